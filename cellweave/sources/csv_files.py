@@ -1,0 +1,59 @@
+"""Keyed and wide CSV files, read without altering their text."""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, StringType, StructField, StructType
+
+from cellweave.bounds import small_table
+
+MAX_COLUMNS = 200_000
+
+# RFC 4180: a quote inside a quoted field is doubled, and spaces belong to the field.
+CSV_DIALECT = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+    return spark.read.options(
+        **CSV_DIALECT, multiLine=line_breaks, mode="FAILFAST", maxColumns=MAX_COLUMNS
+    )
+
+
+def read_keyed_csv(
+    spark: SparkSession, path: str, schema: str, line_breaks: bool = True
+) -> DataFrame:
+    """Read CSV whose header matches `schema`: each distinct record once, with its `copies`.
+
+    Only an empty field is null; 'NA' and keys that look like numbers stay text. A file whose
+    fields may hold `line_breaks` cannot be split, so turn that off for large files without any.
+    """
+    records = _reader(spark, line_breaks).csv(path, schema, header=True, enforceSchema=False)
+    texts = [name for name, kind in records.dtypes if kind == "string"]
+    records = records.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+    return records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
+
+
+def read_wide_csv(
+    spark: SparkSession, path: str, line_breaks: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Read a matrix with a text key in the first column and one column per measurement.
+
+    Returns the rows, `(cell_id, readings)`, and the columns, `(col_pos, col_name)`. Values are
+    read by position straight into one array, so names may repeat or hold any character.
+    """
+    _, *names = _reader(spark, line_breaks).csv(path).first()
+    values = [StructField(f"v{at}", FloatType()) for at in range(len(names))]
+    schema = StructType([StructField("cell_id", StringType()), *values])
+    wide = _reader(spark, line_breaks).csv(path, schema, header=True)
+    rows = wide.selectExpr("coalesce(cell_id, '') AS cell_id", "array(* EXCEPT (cell_id)) readings")
+    return rows, small_table(spark, enumerate(names), "col_pos int, col_name string")
+
+
+def to_long_form(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Unnest the result of `read_wide_csv` to one labelled `reading` per cell and column."""
+    values = rows.select("cell_id", F.posexplode("readings").alias("col_pos", "reading"))
+    return values.join(columns, "col_pos", "left").select("cell_id", "col_pos", "col_name", "reading")

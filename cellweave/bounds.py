@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,14 @@ def collect_small(df: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) ->
     return [row.asDict() for row in rows]
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+    """Mark a narrow table that is cheap to count for broadcast, if it has at most `max_rows`.
+
+    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def require_shareable(n_bytes: int, what: str) -> None:
     """Fail unless `n_bytes` may be held by every executor."""
     if n_bytes > MAX_SHARED_BYTES:
@@ -56,12 +65,15 @@ def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
     return max(1, busy, math.ceil(work / most))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     """Hash `df` over all cores, for work that costs far more than the rows' bytes suggest.
 
-    Adaptive execution sizes partitions by bytes, and would merge these into a few tasks.
+    Adaptive execution sizes partitions by bytes, and would merge these into a few tasks. Several
+    `tasks_per_core` even out keys that are few and heavy.
     """
     spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    return df.repartition(min(max(configured, cores), 4 * cores), *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        cores = max(cores, configured)
+    return df.repartition(cores * tasks_per_core, *keys)

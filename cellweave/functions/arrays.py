@@ -43,6 +43,18 @@ def standardize_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return centered / np.where(deviation > 0, deviation, 1)[:, None], deviation
 
 
+def blend_rows(matrix: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """Average weight times z-scores over runs of `counts` rows; null if one of them is constant."""
+    scores, deviation = standardize_rows(matrix)
+    scores *= weights[:, None]
+    starts = np.cumsum(counts) - counts
+    totals = scores[starts]
+    for member in range(1, counts.max()):
+        totals[counts > member] += scores[starts[counts > member] + member]
+    constant = np.minimum.reduceat(deviation, starts) == 0
+    return to_vectors(totals / counts[:, None], missing=constant)
+
+
 def closest_rows(points: np.ndarray, others: np.ndarray, k: int) -> np.ndarray:
     """Per point, the row numbers of the `k` nearest `others`, nearest first.
 

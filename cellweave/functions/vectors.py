@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellweave.functions.arrays import row_dots, standardize_rows, to_matrix, to_vectors
+from cellweave.functions.arrays import blend_rows, row_dots, standardize_rows, to_matrix, to_vectors
 
 ColumnOrName = Column | str
 
@@ -101,12 +101,8 @@ def weighted_z_mean(vectors: ColumnOrName, weights: ColumnOrName) -> Column:
 
     @F.arrow_udf("array<double>")
     def blend(members: pa.Array, member_weights: pa.Array) -> pa.Array:
-        scores, deviation = standardize_rows(to_matrix(members.flatten()))
-        scores *= member_weights.flatten().to_numpy()[:, None]
         counts = np.diff(members.offsets.to_numpy())
-        starts = np.cumsum(counts) - counts
-        means = np.add.reduceat(scores, starts) / counts[:, None]
-        return to_vectors(means, missing=np.minimum.reduceat(deviation, starts) == 0)
+        return blend_rows(to_matrix(members.flatten()), member_weights.flatten().to_numpy(), counts)
 
     return blend(vectors, weights)
 

@@ -82,6 +82,6 @@ def _sum_gradients(
             yield str(number), total
 
     try:
-        return sum_arrays(shards, work, n_shards * n_bytes)
+        return sum_arrays(shards, work, n_shards)
     finally:
         weights.destroy()

@@ -1,6 +1,6 @@
 """Applying saved models to cells, in double precision. These functions also work on streams."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +8,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweave.assay import N_FEATURES
 from cellweave.bounds import share
-from cellweave.functions.arrays import to_matrix, to_vectors
-from cellweave.functions.vectors import is_sound, weighted_z_mean
+from cellweave.functions.arrays import blend_rows, to_matrix, to_vectors
+from cellweave.functions.vectors import is_sound
 from cellweave.learning.layers import Tensors
 from cellweave.learning.models import Model, model_of
 from cellweave.learning.shards import in_batches
@@ -19,7 +20,7 @@ from cellweave.sources.model_store import SavedModel
 ModelOf = Callable[[Tensors], Model]
 
 # Activations of this many cells stay in the processor's cache.
-_CELLS_AT_ONCE = 128
+_CELLS_AT_ONCE = 64
 
 
 def _share_tensors(spark: SparkSession, models: Sequence[SavedModel]) -> Broadcast:
@@ -44,37 +45,59 @@ def obstacle(models: Sequence[SavedModel], width: int) -> Column:
     )
 
 
-def all_outputs(spark: SparkSession, models: Sequence[SavedModel], kind: ModelOf = model_of) -> Column:
-    """The output vectors of all `models`, in their order, for a cell's `inputs` and `type_code`."""
-    shared = _share_tensors(spark, models)
-
-    @F.arrow_udf("array<array<double>>")
-    def score(inputs: pa.Array, type_codes: pa.Array) -> pa.Array:
-        matrix, codes = to_matrix(inputs), type_codes.to_numpy()
-        outputs = np.stack([_apply(kind(t), t, matrix, codes) for t in shared.value], axis=1)
-        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * outputs.shape[1]
-        return pa.ListArray.from_arrays(offsets, to_vectors(outputs.reshape(-1, outputs.shape[2])))
-
-    return score("inputs", "type_code")
+def with_obstacles(
+    features: DataFrame, cohort: DataFrame, models: Sequence[SavedModel], width: int = N_FEATURES
+) -> DataFrame:
+    """Turn features and the coded `cohort` into `(cell_id, inputs, type_code, obstacle)`."""
+    cells = features.select("cell_id", F.col("features").alias("inputs"))
+    coded = cells.join(cohort.select("cell_id", "type_code"), "cell_id", "left")
+    return coded.withColumn("obstacle", obstacle(models, width))
 
 
 def predict(cells: DataFrame, models: Sequence[SavedModel], kind: ModelOf = model_of) -> DataFrame:
-    """Score every cell with every model: `(cell_id, run_name, fold, pred)`."""
-    outputs = F.posexplode(all_outputs(cells.sparkSession, models, kind)).alias("model", "pred")
-    return cells.select("cell_id", outputs).select(
-        "cell_id",
-        F.get(F.lit([m.run_name for m in models]).cast("array<string>"), "model").alias("run_name"),
-        F.get(F.lit([m.fold for m in models]).cast("array<int>"), "model").alias("fold"),
-        "pred",
-    )
+    """Score `inputs` and `type_code` with every model: `(cell_id, run_name, fold, pred)`."""
+    shared = _share_tensors(cells.sparkSession, models)
+    keys = [(model.run_name, model.fold) for model in models]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs, codes = to_matrix(batch["inputs"]), batch["type_code"].to_numpy()
+            for (run_name, fold), tensors in zip(keys, shared.value, strict=True):
+                yield pa.record_batch(
+                    {
+                        "cell_id": batch["cell_id"],
+                        "run_name": pa.repeat(run_name, batch.num_rows),
+                        "fold": np.full(batch.num_rows, fold, np.int32),
+                        "pred": to_vectors(_apply(kind(tensors), tensors, inputs, codes)),
+                    }
+                )
+
+    schema = "cell_id string, run_name string, fold int, pred array<double>"
+    return cells.select("cell_id", "inputs", "type_code").mapInArrow(score, schema)
+
+
+def predict_blend(
+    cells: DataFrame, models: Sequence[SavedModel], kind: ModelOf = model_of
+) -> DataFrame:
+    """Add `blend`, the mean over `models` of score times z-scored outputs, without a shuffle.
+
+    It is null for a cell that has an `obstacle`, or for which some model's outputs are constant.
+    """
+    shared = _share_tensors(cells.sparkSession, models)
+    scores = np.array([model.score for model in models])
 
+    @F.arrow_udf("array<double>")
+    def blend(inputs: pa.Array, type_codes: pa.Array, ready: pa.Array) -> pa.Array:
+        if not ready.true_count:
+            return pa.nulls(len(ready), pa.list_(pa.float64()))
+        matrix, codes = to_matrix(inputs.filter(ready)), type_codes.filter(ready).to_numpy()
+        outputs = np.stack([_apply(kind(t), t, matrix, codes) for t in shared.value], axis=1)
+        counts = np.full(len(matrix), len(scores))
+        blends = blend_rows(np.concatenate(outputs), np.tile(scores, len(matrix)), counts)
+        scored = ready.to_numpy(zero_copy_only=False)
+        return blends.take(pa.array(np.cumsum(scored) - 1, mask=~scored))
 
-def blended_outputs(
-    spark: SparkSession, models: Sequence[SavedModel], kind: ModelOf = model_of
-) -> Column:
-    """Blend `all_outputs` in place, by the models' scores; null if some model's are constant."""
-    scores = F.lit([model.score for model in models]).cast("array<double>")
-    return weighted_z_mean(all_outputs(spark, models, kind), scores)
+    return cells.withColumn("blend", blend("inputs", "type_code", F.col("obstacle").isNull()))
 
 
 def predict_held_out(

@@ -13,7 +13,7 @@ from cellweave.bounds import spread
 Summands = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[str, np.ndarray]]]
 
 _PIECE_VALUES = 1 << 17
-_MAX_UNREDUCED_BYTES = 96 << 20
+_MAX_UNREDUCED_PARTITIONS = 2
 _PIECES = "name string, piece long, task long, dtype string, data binary"
 
 
@@ -37,14 +37,14 @@ def _add_pieces(batches: Iterable[pa.RecordBatch]) -> dict[tuple[str, int], np.n
 
 
 def sum_arrays(
-    df: DataFrame, summands: Summands, unreduced_bytes: int | None = None
+    df: DataFrame, summands: Summands, n_partitions: int | None = None
 ) -> dict[str, np.ndarray]:
     """Add up, by name, the arrays that `summands` yields per partition, and return them flat.
 
     Arrays travel in pieces that are summed on the executors, so the application receives each
-    sum once however many tasks there are. That shuffle is skipped if `unreduced_bytes`, a bound
-    on the arrays of all tasks together, is small. Pieces are added in task order either way,
-    which makes the sums repeatable. A shorter array counts as ending in zeros.
+    sum once however many tasks there are. That shuffle is skipped if `df` is known to have
+    very few `n_partitions`. Pieces are added in task order either way, which makes the sums
+    repeatable. A shorter array counts as ending in zeros.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +58,7 @@ def sum_arrays(
             yield _piece_row(name, piece, values)
 
     pieces = df.mapInArrow(cut, _PIECES)
-    if unreduced_bytes is None or unreduced_bytes > _MAX_UNREDUCED_BYTES:
+    if n_partitions is None or n_partitions > _MAX_UNREDUCED_PARTITIONS:
         gathered = spread(pieces, "name", "piece").sortWithinPartitions("task")
         pieces = gathered.mapInArrow(add, _PIECES)
     totals = _add_pieces(pieces.toArrow().to_batches())

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.bounds import broadcast_if_small
 from cellweave.functions.metrics import correlation
 from cellweave.functions.vectors import weighted_z_mean
 from cellweave.operators.evaluation import by_position
@@ -22,7 +23,7 @@ def blend_predictions(predictions: DataFrame, scores: DataFrame, *extras: Column
     """
     members = F.sort_array(F.collect_set(F.struct("run_name", "fold", "score", "pred")))
     grouped = (
-        predictions.join(scores, ["run_name", "fold"])
+        predictions.join(broadcast_if_small(scores), ["run_name", "fold"])
         .groupBy("cell_id")
         .agg(members.alias("members"), *extras)
     )

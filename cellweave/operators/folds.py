@@ -37,7 +37,8 @@ def group_folds(
         loads[fold] += row["n_cells"]
         dealt.append((row[group], row["n_cells"], fold))
     schema = f"{group} long, n_cells long, fold int, fold_cells long"
-    return small_table(df.sparkSession, [(*row, loads[row[-1]]) for row in dealt], schema)
+    rows = [(*row, loads[row[-1]]) for row in dealt]
+    return F.broadcast(small_table(df.sparkSession, rows, schema))
 
 
 def _deal_equal_groups(

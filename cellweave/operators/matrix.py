@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.assay import TEST, TRAIN
+from cellweave.bounds import broadcast_if_small
 from cellweave.functions.vectors import is_stored_value
 from cellweave.operators.ordering import number_rows, running_total
 from cellweave.operators.skew import look_up
@@ -52,7 +53,7 @@ def assemble_matrix(cells: DataFrame, genes: DataFrame, entries: DataFrame) -> S
     holds at most one per gene however often they were delivered.
     """
     known = entries.where(is_stored_value("reading") & F.col("cell_id").isNotNull()).join(
-        genes.select("gene_id", "col_pos"), "gene_id"
+        broadcast_if_small(genes.select("gene_id", "col_pos")), "gene_id"
     )
     packed = known.groupBy("cell_id").agg(
         F.sort_array(F.collect_set(F.struct("col_pos", "reading"))).alias("_entries")

@@ -28,7 +28,7 @@ def label_codes(
     if listed is None:
         return rank_rows(labels, [label], code).withColumn(code, F.col(code).cast("int"))
     coded = [(text, number) for number, text in enumerate(sorted(listed[label].to_pylist()))]
-    return small_table(df.sparkSession, coded, f"{label} string, {code} int")
+    return F.broadcast(small_table(df.sparkSession, coded, f"{label} string, {code} int"))
 
 
 def flag_unless(name: str, zero_values: Sequence) -> Column:

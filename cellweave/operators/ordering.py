@@ -22,10 +22,9 @@ _HASH_SHIFT = 50
 def _sum_before(
     df: DataFrame, by: list[str], levels: list[str], order: Sequence, weight: Column, name: str
 ) -> DataFrame:
-    earlier = (
-        Window.partitionBy(*by, *levels).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inside = df.withColumn(name, F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
+    bucket = Window.partitionBy(*by, *levels).orderBy(*order)
+    so_far = F.sum(weight).over(bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inside = df.withColumn(name, so_far - weight)
     if not levels:
         return inside
     start = f"_start{len(levels)}"

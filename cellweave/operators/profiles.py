@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.assay import STACK
+from cellweave.bounds import broadcast_if_small
 from cellweave.functions.vectors import is_finite, is_stored_value
 from cellweave.operators.matrix import SparseMatrix, split_sizes
 from cellweave.operators.pruning import kept_genes, prune
@@ -126,7 +127,7 @@ def audit_entries(entries: DataFrame, cells: DataFrame, genes: DataFrame) -> Dat
     )
     # Each unknown gene is a group of its own, so no set outgrows the list of known genes.
     per_cell = (
-        entries.join(genes.select("gene_id", "col_pos"), "gene_id", "left")
+        entries.join(broadcast_if_small(genes.select("gene_id", "col_pos")), "gene_id", "left")
         .groupBy("donor", "cell_id", status.alias("status"), F.when(unknown_gene, F.col("gene_id")))
         .agg(F.count("*").alias("n_rows"), F.size(F.collect_set("gene_id")).alias("n_entries"))
     )

@@ -59,6 +59,10 @@ class Inputs:
         usable = self.table("cell_targets").where(is_usable("targets", N_TARGETS, varying))
         return usable.dropDuplicates(["cell_id"])
 
+    def delivered_features(self) -> DataFrame:
+        """`(cell_id, features)` once per cell, damaged vectors included."""
+        return self.table("cell_features").dropDuplicates(["cell_id"])
+
     def features(self, varying: bool = False) -> DataFrame:
         """`(cell_id, features)` with 256 finite values."""
         usable = self.table("cell_features").where(is_usable("features", N_FEATURES, varying))

@@ -1,17 +1,15 @@
 """Queries that make, transform, blend and check predictions."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.assay import N_FEATURES, N_LATENT, N_TARGETS, TEST
+from cellweave.assay import N_LATENT, N_TARGETS, TEST
 from cellweave.bounds import collect_small, spread
 from cellweave.functions.vectors import times_matrix, z_scores
-from cellweave.learning.scoring import obstacle, predict
+from cellweave.learning.scoring import predict, with_obstacles
 from cellweave.operators.blending import blend_predictions
-from cellweave.operators.duplicates import align
 from cellweave.operators.evaluation import prediction_problems, shape_problems
 from cellweave.plans.inputs import ALPHA, BETA, LATENT, MODEL_KEY, PREDICTION_KEY, Inputs, in_run
 from cellweave.sources import model_store
@@ -39,28 +37,13 @@ def store_fold_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def with_obstacles(
-    features: DataFrame,
-    cohort: DataFrame,
-    models: Sequence[model_store.SavedModel],
-    width: int = N_FEATURES,
-) -> DataFrame:
-    """Turn features into `(cell_id, inputs, type_code, obstacle)`, once per cell.
-
-    `obstacle` says why `models` cannot score the cell, and is null if they can.
-    """
-    cells = features.dropDuplicates(["cell_id"]).select("cell_id", F.col("features").alias("inputs"))
-    coded = align(cells, cohort.select("cell_id", "type_code"))
-    return coded.withColumn("obstacle", obstacle(models, width))
-
-
 def score_with_fold_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Score every cell with each saved network. The others go to the table `unscorable_cells`."""
     inputs = Inputs(spark, data_dir)
     models = inputs.networks()
-    cells = with_obstacles(inputs.table("cell_features"), inputs.coded_cohort(), models)
+    cells = with_obstacles(inputs.delivered_features(), inputs.coded_cohort(), models)
     cells = materialize(spread(cells, "cell_id"))
     unscorable = cells.select("cell_id", "obstacle").dropna()
     stored = write_table(unscorable, out_dir or new_folder(spark, "scoring"), UNSCORABLE_CELLS)

@@ -62,7 +62,7 @@ def assemble_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_duplicate_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every test cell its features, or zeros if they are missing or repeat an earlier cell's."""
     inputs = Inputs(spark, data_dir)
-    features = inputs.table("cell_features").dropDuplicates(["cell_id"])
+    features = inputs.delivered_features()
     return blank_repeated_vectors(inputs.cells(TEST), features, "features", N_FEATURES)
 
 
@@ -72,10 +72,8 @@ def store_feature_blocks(
     """Store the features block by block and split by split, and return them as read back."""
     out_dir = out_dir or new_folder(spark, "feature-blocks")
     inputs = Inputs(spark, data_dir)
-    features = inputs.table("cell_features").where(has_width("features", N_FEATURES))
-    cells = materialize(
-        features.dropDuplicates(["cell_id"]).join(index_splits(inputs.cells()), "cell_id")
-    )
+    features = inputs.delivered_features().where(has_width("features", N_FEATURES))
+    cells = materialize(features.join(index_splits(inputs.cells()), "cell_id"))
 
     def store(number: int) -> DataFrame:
         vector = F.slice("features", number * BLOCK_WIDTH + 1, BLOCK_WIDTH).alias("vec")

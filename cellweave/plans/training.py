@@ -47,7 +47,7 @@ def _held_out(samples: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
     """Add each cell's held-out `pred`, and its fold's `best_epoch` and `last_epoch`."""
     epochs = [(model.fold, *epochs_of(model)) for model in models]
     table = small_table(samples.sparkSession, epochs, "fold int, best_epoch int, last_epoch int")
-    return predict_held_out(samples, models).join(table, "fold")
+    return predict_held_out(samples, models).join(F.broadcast(table), "fold")
 
 
 def _report(held_out: DataFrame, *labels: str) -> DataFrame:

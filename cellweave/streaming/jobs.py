@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellweave.assay import N_TARGETS, TEST, TRAIN
+from cellweave.bounds import broadcast_if_small
 from cellweave.functions.metrics import count_undefined
 from cellweave.functions.vectors import is_stored_value, pearson
-from cellweave.learning.scoring import blended_outputs
+from cellweave.learning.scoring import predict_blend, with_obstacles
 from cellweave.operators.blending import blend_predictions
 from cellweave.operators.history import FOLD_KEY, epoch_scores, fold_status
 from cellweave.operators.pruning import is_kept
 from cellweave.plans.inputs import ALPHA, PREDICTION_KEY, Inputs, in_run, is_usable
-from cellweave.plans.predictions import UNSCORABLE_CELLS, with_obstacles
-from cellweave.sources.tables import stream_input
+from cellweave.sources.tables import read_table, stream_input
+from cellweave.streaming.repeats import first_arrivals, first_deliveries
 from cellweave.streaming.sinks import KeyedTable, Pace, start
-from cellweave.workspace import cached, child, new_folder
+from cellweave.workspace import child, new_folder
+
+SCORED_CELLS = "scored_cells"
 
 
 @dataclass(frozen=True)
@@ -55,26 +58,24 @@ def _table(rows: DataFrame, out_dir: str, name: str, keys: Sequence[str]) -> Key
 
 
 def follow_cells(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Follower:
-    """Score arriving cells once each into `blends`, or set them aside in `unscorable_cells`."""
-    models = inputs.networks()
-    cells = with_obstacles(_arrivals(inputs, "cell_features", pace), inputs.coded_cohort(), models)
-    blend = blended_outputs(inputs.spark, models).alias("blend")
-    blends = _table(cells.select("cell_id", blend), out_dir, "blends", ["cell_id"])
-    set_aside = _table(cells.select("cell_id", "obstacle"), out_dir, UNSCORABLE_CELLS, ["cell_id"])
+    """Append each arriving cell to `scored_cells` once, in the partition of its `status`.
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            ready = batch.where(F.col("obstacle").isNull())
-            scored = blends.upsert(ready.select("cell_id", blend), batch_id)
-            constant = scored.where(F.col("blend").isNull())
-            constant = constant.select("cell_id", F.lit("constant_outputs").alias("obstacle"))
-            set_aside.upsert(batch.select("cell_id", "obstacle").dropna().union(constant), batch_id)
+    That is 'scored' for a cell with a blend; other cells are set aside under the reason.
+    """
+    models = inputs.networks()
+    features = first_arrivals(_arrivals(inputs, "cell_features", pace), ["cell_id"])
+    cells = with_obstacles(features, inputs.coded_cohort(), models)
+    outcome = F.when(F.col("blend").isNull(), "constant_outputs").otherwise("scored")
+    status = F.coalesce("obstacle", outcome).alias("status")
+    scored = predict_blend(cells, models).select("cell_id", "blend", status)
+    writer = scored.writeStream.format("parquet").option("path", child(out_dir, SCORED_CELLS))
 
     def read() -> DataFrame:
+        stored = read_table(inputs.spark, out_dir, SCORED_CELLS, scored.schema)
         values = F.posexplode("blend").alias("target_pos", "blend")
-        return blends.read(inputs.spark).select("cell_id", values)
+        return stored.where(F.col("status") == "scored").select("cell_id", values)
 
-    return Follower(_start_updates(cells, store, out_dir, pace), read)
+    return Follower(start(inputs.spark, writer.partitionBy("status"), out_dir, pace), read)
 
 
 def follow_blends(inputs: Inputs, out_dir: str, pace: Pace = Pace(), run: str = ALPHA) -> Follower:
@@ -101,9 +102,9 @@ def follow_daily_scores(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Fo
     arrivals = _arrivals(inputs, "fold_predictions", pace).where(is_usable("pred", N_TARGETS))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / 86_400).cast("int"))
     updates = (
-        arrivals.join(inputs.targets(), "cell_id")
-        .select(*PREDICTION_KEY, day.alias("scored_on"), pearson("targets", "pred").alias("pearson"))
-        .dropDuplicates(PREDICTION_KEY)
+        first_arrivals(arrivals, PREDICTION_KEY)
+        .join(inputs.targets(), "cell_id")
+        .select("run_name", day.alias("scored_on"), pearson("targets", "pred").alias("pearson"))
         .groupBy("run_name", "scored_on")
         .agg(
             F.count("*").alias("n_pairs"),
@@ -119,23 +120,18 @@ def follow_daily_scores(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Fo
 def follow_gene_totals(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Follower:
     """Keep every gene's train sum, and with it the keep list, in `gene_totals`."""
     genes = inputs.table("genes").select("gene_id")
-    updates = (
-        _arrivals(inputs, "matrix_entries", pace)
-        .where(is_stored_value("reading"))
-        .join(genes, "gene_id", "left_semi")
-        .join(inputs.cells(TRAIN), "cell_id", "left_semi")
-        .select("cell_id", "gene_id", "reading")
-        .dropDuplicates(["cell_id", "gene_id"])
-        .groupBy("gene_id")
-        .agg(F.count("*").alias("n_cells"), F.sum("reading").alias("train_sum"))
+    entries = _arrivals(inputs, "matrix_entries", pace).where(is_stored_value("reading"))
+    known = entries.join(broadcast_if_small(genes), "gene_id", "left_semi")
+    gains = first_deliveries(known, inputs.cells(TRAIN)).select(
+        "gene_id", F.lit(1).cast("long").alias("n_cells"), F.expr("double(reading) AS train_sum")
     )
-    totals = _table(updates, out_dir, "gene_totals", ["gene_id"])
+    totals = _table(gains, out_dir, "gene_totals", ["gene_id"])
 
     def read() -> DataFrame:
         every_gene = genes.join(totals.read(inputs.spark), "gene_id", "left").fillna(0)
         return every_gene.withColumn("kept", is_kept())
 
-    return Follower(_start_updates(updates, totals.upsert, out_dir, pace), read)
+    return Follower(_start_updates(gains, totals.add, out_dir, pace), read)
 
 
 def follow_training_logs(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Follower:

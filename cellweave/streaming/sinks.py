@@ -65,6 +65,12 @@ class KeyedTable:
             changes = self._latest(earlier.unionByName(changes.withColumn("batch", F.lit(batch_id))))
         return write_table(changes, self.folder, f"batch={batch_id}")
 
+    def add(self, gains: DataFrame, batch_id: int) -> DataFrame:
+        """Add a micro-batch's amounts to the stored totals. All keys are written, so keep them few."""
+        earlier = self._latest(self._versions(gains.sparkSession, before=batch_id))
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        return self.upsert(gains.unionByName(earlier).groupBy(*self.keys).agg(*sums), batch_id)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows, as of the last batch that was written completely."""
         return self._latest(self._versions(spark))

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.bounds import require_shareable, small_table
+from cellweave.sources.folders import exists
 from cellweave.sources.tables import read_table, write_partitions
+from cellweave.workspace import child
 
 MODELS = "models"
 _SCHEMA = (
@@ -45,6 +47,8 @@ def write_models(rows: DataFrame, folder: str) -> None:
 
 def read_models(spark: SparkSession, folder: str, run_name: str | None = None) -> DataFrame:
     """The tensor rows of all saved folds, or of those of one run."""
+    if not exists(spark, child(folder, MODELS)):
+        return small_table(spark, [], _SCHEMA)
     rows = read_table(spark, folder, MODELS, _SCHEMA)
     return rows if run_name is None else rows.where(F.col("run_name") == run_name)
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cellweave.workspace import child, exists
+from cellweave.sources.folders import exists, find, make_room, move, staging_folder
+from cellweave.workspace import child
 
 INPUT_SCHEMAS = {
     "genes": "gene_id long, col_pos int, gene_name string",
@@ -36,6 +37,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(child(folder, f"{name}.parquet"))
 
 
+def write_input(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store the declared columns of `df` as the input table `name`, and read it back."""
+    fields = StructType.fromDDL(INPUT_SCHEMAS[name])
+    declared = df.select(*[df[field.name].cast(field.dataType) for field in fields])
+    return write_table(declared, folder, f"{name}.parquet")
+
+
 def stream_input(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -59,16 +67,22 @@ def write_table(
     df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store `df` as the table `name` of `folder`, in place of an earlier one, and read it back."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(child(folder, name))
+    df.write.partitionBy(*partition_by).parquet(make_room(df.sparkSession, folder, name))
     return read_table(df.sparkSession, folder, name, df.schema).select(*df.columns)
 
 
 def write_partitions(df: DataFrame, folder: str, name: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions of a table that `df` has rows for, and leave the others alone."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(child(folder, name))
+    """Replace the partitions of a table that `df` has rows for, and leave the others alone.
+
+    An earlier partition stays in place until its successor is complete.
+    """
+    spark = df.sparkSession
+    with staging_folder(spark, folder) as staging:
+        df.write.partitionBy(*partition_by).parquet(staging)
+        for partition in find(spark, staging, child(*[f"{key}=*" for key in partition_by])):
+            move(spark, child(staging, partition), make_room(spark, folder, child(name, partition)))
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
-    """Tell whether `write_table` has finished writing this table."""
+    """Tell whether a write of this table has finished."""
     return exists(spark, child(folder, name, "_SUCCESS"))

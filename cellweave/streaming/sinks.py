@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cellweave.bounds import small_table
+from cellweave.sources.folders import find
 from cellweave.sources.tables import write_table
-from cellweave.workspace import child, matching_paths
+from cellweave.workspace import child
 
 STREAM_STATE = "stream_state"
 
@@ -76,8 +77,8 @@ class KeyedTable:
         return self._latest(self._versions(spark))
 
     def _versions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        markers = matching_paths(spark, child(self.folder, "batch=*", "_SUCCESS"))
-        written = [int(re.findall(r"batch=(\d+)", marker)[-1]) for marker in markers]
+        markers = find(spark, self.folder, "batch=*/_SUCCESS")
+        written = [int(re.match(r"batch=(\d+)", marker)[1]) for marker in markers]
         written = [batch for batch in written if before is None or batch < before]
         schema = StructType(list(self.schema)).add("batch", "long")
         if not written:

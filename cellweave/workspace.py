@@ -36,18 +36,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob `pattern`, on whichever file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
-    return [status.getPath().toString() for status in found or ()]
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Tell whether `path` exists."""
-    return bool(matching_paths(spark, path))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -52,3 +53,10 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
 def as_tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns of all rows, sorted."""
     return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
+
+
+def by_cell(result: DataFrame, cells: list[str]) -> pd.DataFrame:
+    """The rows in the order of `cells`, after asserting that there is exactly one for each."""
+    rows = result.toArrow().to_pandas()
+    assert sorted(rows["cell_id"]) == sorted(cells)
+    return rows.set_index("cell_id").loc[cells]

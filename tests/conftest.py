@@ -49,3 +49,35 @@ def empty_dir(tmp_path_factory):
     tables = awkward_tables()
     fixed = {name: tables[name] for name in ("genes", "target_basis")}
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(tables, []) | fixed)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Each of the two datasets that have cells."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def out_dir(tmp_path):
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes a session setting until the test ends."""
+    earlier = {}
+
+    def change(key, value):
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def uncoalesced(settings):
+    """Keep small shuffles in many partitions, as large ones would be."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)

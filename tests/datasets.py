@@ -8,8 +8,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
+from cellweave.bounds import small_table
 from cellweave.learning.models import ConvNet
+from cellweave.operators.matrix import SparseMatrix
 
 NAN, INF = math.nan, math.inf
 MIDNIGHT = datetime(2025, 3, 3, tzinfo=UTC)
@@ -70,6 +73,18 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def sparse_matrix(spark: SparkSession, dense: np.ndarray) -> SparseMatrix:
+    """A dense matrix in sparse form, with its row and column numbers as ids."""
+    rows = [
+        (str(at), np.flatnonzero(row), row[row != 0].astype("f4")) for at, row in enumerate(dense)
+    ]
+    genes = [(at, at) for at in range(dense.shape[1])]
+    return SparseMatrix(
+        small_table(spark, rows, "cell_id string, col_positions array<int>, readings array<float>"),
+        small_table(spark, genes, "gene_id long, col_pos int"),
+    )
+
+
 def _sometimes_damaged(rng: np.random.Generator, vector: np.ndarray) -> list | None:
     values = vector.tolist()
     spoiled = [[*values[:5], bad, *values[6:]] for bad in (None, NAN, INF, -INF)]

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -59,21 +59,26 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that fill the cluster, or that make an elastic one grow."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
+
+
 def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
     """Choose a task count that fills the cluster with `least` to `most` units of work each."""
-    busy = min(spark.sparkContext.defaultParallelism, work // least)
+    busy = min(core_count(spark), work // least)
     return max(1, busy, math.ceil(work / most))
 
 
-def spread(df: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
+def spread(df: DataFrame, *keys: Column | str, tasks_per_core: int = 1) -> DataFrame:
     """Hash `df` over all cores, for work that costs far more than the rows' bytes suggest.
 
     Adaptive execution sizes partitions by bytes, and would merge these into a few tasks. Several
     `tasks_per_core` even out keys that are few and heavy.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
-        cores = max(cores, configured)
-    return df.repartition(cores * tasks_per_core, *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return df.repartition(max(core_count(spark) * tasks_per_core, configured), *keys)

@@ -7,7 +7,6 @@ parameters put the parameters' gradients into the dictionary that this function
 from collections.abc import Callable
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
 
 Tensors = dict[str, np.ndarray]
 Backward = Callable[[np.ndarray, Tensors], np.ndarray]
@@ -71,13 +70,24 @@ def _by_place(flat: np.ndarray, channels: int) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(channels, -1, flat.shape[1]).swapaxes(0, 1))
 
 
-def _windows(x: np.ndarray, taps: int) -> np.ndarray:
-    """View zero-padded `[place, channel, cell]` as `[place, tap * channel, cell]`."""
-    places, channels, cells = x.shape
-    padded = np.zeros((places + taps - 1, channels, cells), x.dtype)
-    padded[taps // 2 : taps // 2 + places] = x
-    steps = [x.itemsize * n for n in (channels * cells, cells, 1)]
-    return as_strided(padded, (places, taps * channels, cells), steps, writeable=False)
+def _overlaps(places: int, taps: int, channels: int) -> list[tuple[slice, slice]]:
+    """Per place, the parts of `[tap * channel]` and of `[place * channel]` that meet there."""
+    starts = range(-(taps // 2) * channels, (places - taps // 2) * channels, channels)
+    return [
+        (slice(max(-start, 0), places * channels - start), slice(max(start, 0), start + taps * channels))
+        for start in starts
+    ]
+
+
+def _slide(weight: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Slide `[out, in, tap]` along `[place, in, cell]`, skipping the taps beyond its ends."""
+    n_out, n_in, taps = weight.shape
+    places, _, cells = x.shape
+    kernel, flat = weight.swapaxes(1, 2).reshape(n_out, -1), x.reshape(-1, cells)
+    output = np.empty((places, n_out, cells), x.dtype)
+    for at, (used, sources) in zip(output, _overlaps(places, taps, n_in), strict=True):
+        np.matmul(kernel[:, used], flat[sources], out=at)
+    return output
 
 
 def convolution(tensors: Tensors, name: str) -> Layer:
@@ -86,16 +96,15 @@ def convolution(tensors: Tensors, name: str) -> Layer:
     n_out, n_in, taps = weight.shape
 
     def layer(x: np.ndarray) -> tuple[np.ndarray, Backward]:
-        windows = _windows(x, taps)
-
         def backward(gradient: np.ndarray, gradients: Tensors) -> np.ndarray:
-            by_tap = sum(at @ window.T for at, window in zip(gradient, windows, strict=True))
-            gradients[f"{name}.weight"] = by_tap.reshape(n_out, taps, n_in).transpose(0, 2, 1)
+            by_tap, flat = np.zeros((taps * n_in, n_out), x.dtype), x.reshape(-1, x.shape[2])
+            for at, (used, sources) in zip(gradient, _overlaps(len(x), taps, n_in), strict=True):
+                by_tap[used] += flat[sources] @ at.T
+            gradients[f"{name}.weight"] = by_tap.reshape(taps, n_in, n_out).T
             gradients[f"{name}.bias"] = gradient.sum(axis=0).sum(axis=1)
-            mirrored = weight[:, :, ::-1].transpose(1, 2, 0).reshape(n_in, -1)
-            return mirrored @ _windows(gradient, taps)
+            return _slide(weight[:, :, ::-1].swapaxes(0, 1), gradient)
 
-        output = weight.transpose(0, 2, 1).reshape(n_out, -1) @ windows
+        output = _slide(weight, x)
         output += tensors[f"{name}.bias"][:, None]
         return output, backward
 

@@ -1,5 +1,6 @@
-"""Summing NumPy arrays that every task computes from its rows: Gram matrices, gradients, weights."""
+"""Summing the arrays that every task computes from its rows: Gram matrices, gradients, weights."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
@@ -7,13 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cellweave.bounds import spread
+from cellweave.bounds import core_count
 
 Summands = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[str, np.ndarray]]]
 
 _PIECE_VALUES = 1 << 17
-_MAX_UNREDUCED_PARTITIONS = 2
+_FAN_IN = 64
+_MAX_COLLECTED_COPIES = 2
 _PIECES = "name string, piece long, task long, dtype string, data binary"
 
 
@@ -41,10 +44,10 @@ def sum_arrays(
 ) -> dict[str, np.ndarray]:
     """Add up, by name, the arrays that `summands` yields per partition, and return them flat.
 
-    Arrays travel in pieces that are summed on the executors, so the application receives each
-    sum once however many tasks there are. That shuffle is skipped if `df` is known to have
-    very few `n_partitions`. Pieces are added in task order either way, which makes the sums
-    repeatable. A shorter array counts as ending in zeros.
+    Arrays travel in pieces that the executors sum in a tree, so neither a task nor the
+    application receives more as the number of tasks grows. Knowing the `n_partitions` of `df`
+    fits the tree to it. Pieces are added in task order, which makes the sums repeatable. A
+    shorter array counts as ending in zeros.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,9 +61,12 @@ def sum_arrays(
             yield _piece_row(name, piece, values)
 
     pieces = df.mapInArrow(cut, _PIECES)
-    if n_partitions is None or n_partitions > _MAX_UNREDUCED_PARTITIONS:
-        gathered = spread(pieces, "name", "piece").sortWithinPartitions("task")
-        pieces = gathered.mapInArrow(add, _PIECES)
+    cores = core_count(df.sparkSession)
+    n_copies = n_partitions or max(cores, _FAN_IN)
+    while n_copies > _MAX_COLLECTED_COPIES:
+        n_tasks, n_copies = min(cores, n_copies), math.ceil(n_copies / _FAN_IN)
+        gathered = pieces.repartition(n_tasks, "name", "piece", F.col("task") % n_copies)
+        pieces = gathered.sortWithinPartitions("task").mapInArrow(add, _PIECES)
     totals = _add_pieces(pieces.toArrow().to_batches())
     return {
         name: np.concatenate([totals[key] for key in keys])

@@ -44,7 +44,9 @@ class Moments:
     def ridge(self, penalty: float) -> tuple[np.ndarray, np.ndarray]:
         """The `(weight, bias)` that minimise each target's MSE + `penalty` * squared weights."""
         input_mean, target_mean, covariance, cross = self.centered()
-        weight = np.linalg.solve(covariance + penalty * np.eye(len(covariance)), cross).T
+        # Not `solve`: OpenBLAS 0.3.30 deadlocks in it after the fork that launches Spark's JVM.
+        variances, axes = np.linalg.eigh(covariance)
+        weight = cross.T @ (axes / (np.maximum(variances, 0) + penalty)) @ axes.T
         return weight, target_mean - weight @ input_mean
 
 

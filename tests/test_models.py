@@ -1,6 +1,9 @@
 """The arithmetic that runs inside training and scoring tasks."""
 
 import math
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +94,17 @@ def test_rate_is_cut_at_milestones_and_patience_ends_training():
         assert last == min(99, max(11, best + 6))
 
 
+def test_ridge_fit_does_not_hang_after_a_fork():
+    script = """
+import subprocess
+import numpy as np
+from cellweave.learning.moments import Moments
+subprocess.run("true", preexec_fn=lambda: None)
+Moments(np.eye(257, 397)).ridge(0.1)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=60)
+
+
 def test_full_size_network_has_61_million_parameters():
     assert sum(map(math.prod, ConvNet(**FULL_WIDTHS).shapes().values())) == 61_047_180
 

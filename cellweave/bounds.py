@@ -1,7 +1,8 @@
 """Size checks for everything that is collected or broadcast, and task sizing."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -52,11 +53,26 @@ def share(spark: SparkSession, value: object, n_bytes: int, what: str) -> Broadc
     return spark.sparkContext.broadcast(value)
 
 
+@contextmanager
+def lend(spark: SparkSession, value: object, n_bytes: int, what: str) -> Iterator[Broadcast]:
+    """`share` a value for the jobs of one step, and take it off the executors afterwards."""
+    shared = share(spark, value, n_bytes, what)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """Turn local rows into an Arrow table of a Spark `schema`."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few local rows into a DataFrame that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(arrow_table(rows, fields), fields)
 
 
 def core_count(spark: SparkSession) -> int:

@@ -137,7 +137,7 @@ def times_matrix(vector: ColumnOrName, matrix: np.ndarray) -> Column:
 
 
 def encode_with(vector: ColumnOrName, basis: np.ndarray) -> Column:
-    """A sound vector's `coordinates` on the rows of `basis`, and the `roundtrip_mse` of decoding."""
+    """A sound vector's `coordinates` on the rows of `basis`, and their `roundtrip_mse`."""
 
     @F.arrow_udf("coordinates array<double>, roundtrip_mse double")
     def encode(vectors: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cellweave.bounds import share, task_count
+from cellweave.bounds import lend, task_count
 from cellweave.learning.layers import Tensors
 from cellweave.learning.models import Model, flatten, model_of, unflatten
 from cellweave.learning.settings import Settings, start_state, update
@@ -65,7 +65,6 @@ def _sum_gradients(
     models = [descent.model for descent in descents]
     flats = [descent.state[0] for descent in descents]
     n_bytes = sum(flat.nbytes for flat in flats)
-    weights = share(shards.sparkSession, flats, n_bytes, "model weights")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
         if (shard := read_shard(batches, np.float64)) is None:
@@ -81,7 +80,5 @@ def _sum_gradients(
                     total[1:] += flatten(model, back(slope), np.float64)
             yield str(number), total
 
-    try:
+    with lend(shards.sparkSession, flats, n_bytes, "model weights") as weights:
         return sum_arrays(shards, work, n_shards)
-    finally:
-        weights.destroy()

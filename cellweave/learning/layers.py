@@ -72,10 +72,10 @@ def _by_place(flat: np.ndarray, channels: int) -> np.ndarray:
 
 def _overlaps(places: int, taps: int, channels: int) -> list[tuple[slice, slice]]:
     """Per place, the parts of `[tap * channel]` and of `[place * channel]` that meet there."""
-    starts = range(-(taps // 2) * channels, (places - taps // 2) * channels, channels)
+    length, reach, margin = places * channels, taps * channels, taps // 2 * channels
     return [
-        (slice(max(-start, 0), places * channels - start), slice(max(start, 0), start + taps * channels))
-        for start in starts
+        (slice(max(-start, 0), length - start), slice(max(start, 0), start + reach))
+        for start in range(-margin, length - margin, channels)
     ]
 
 

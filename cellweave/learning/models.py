@@ -7,7 +7,7 @@ from typing import Protocol
 
 import numpy as np
 
-from cellweave.assay import N_FEATURES, N_TARGETS
+from cellweave.assay import BATCH_SIZE, N_FEATURES, N_TARGETS
 from cellweave.learning.layers import (
     Backward,
     Layer,
@@ -37,8 +37,9 @@ FULL_WIDTHS = {"channels": 256, "stage_channels": 512, "head": (2048, 512)}
 _START_ACTIVATION = 0.05
 _START_RESIDUAL_GAIN = 0.1
 _START_OUTPUT = 0.01
-# Its last layer is fitted on this many random inputs per hidden unit, with a token penalty.
-_PROBES_PER_UNIT = 32
+# Its last layer is fitted on random inputs, several per hidden unit, with a token penalty.
+_MIN_PROBES = 1024
+_PROBES_PER_UNIT = 4
 _MIMIC_PENALTY = 1e-6
 
 
@@ -152,13 +153,13 @@ class ConvNet:
 
         mean, _, covariance, _ = moments.centered()
         weight, bias = _cautious_ridge(moments)
-        n_probes = _PROBES_PER_UNIT * self.head[-1]
+        n_probes = max(_MIN_PROBES, _PROBES_PER_UNIT * self.head[-1])
         probes = rng.multivariate_normal(mean, covariance, n_probes, "ignore", method="eigh")
         projection = rng.normal(size=(self.channels * CHANNEL_LENGTH, self.n_outputs)) @ weight
         projection *= _START_ACTIVATION / (((probes - mean) @ projection.T).std() or 1.0)
         tensors |= {"proj.weight": projection, "proj.bias": -projection @ mean}
 
-        chunks = np.split(probes, _PROBES_PER_UNIT)
+        chunks = np.array_split(probes, n_probes // BATCH_SIZE)
         hidden = np.vstack([self._hidden(tensors, x, np.zeros(len(x), int))[0].T for x in chunks])
         wanted = probes @ weight.T + bias
         mimic = Moments.of(hidden, wanted * _START_OUTPUT / (wanted.std() or 1.0))

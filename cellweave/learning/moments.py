@@ -77,4 +77,5 @@ def fold_moments(samples: DataFrame, n_inputs: int) -> FoldMoments:
         yield from totals.items()
 
     sums = sum_arrays(samples.select("fold", "inputs", "targets"), products)
-    return FoldMoments({int(k): Moments(flat.reshape(n_inputs + 1, -1)) for k, flat in sums.items()})
+    by_fold = {int(fold): Moments(flat.reshape(n_inputs + 1, -1)) for fold, flat in sums.items()}
+    return FoldMoments(by_fold)

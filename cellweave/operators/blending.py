@@ -32,7 +32,7 @@ def blend_predictions(predictions: DataFrame, scores: DataFrame, *extras: Column
 
 
 def side_by_side(predictions: DataFrame, runs: Sequence[str]) -> DataFrame:
-    """One row per cell that all `runs` predict, with `<run>` and `<run>_fold` of its lowest fold."""
+    """Per cell that all `runs` predict, the `<run>` and `<run>_fold` of its lowest fold."""
     lowest = [
         F.min(F.when(F.col("run_name") == run, F.struct("fold", "pred"))).alias(run) for run in runs
     ]
@@ -45,7 +45,7 @@ def side_by_side(predictions: DataFrame, runs: Sequence[str]) -> DataFrame:
 
 
 def run_correlations(cells: DataFrame, first: str, second: str) -> DataFrame:
-    """Per cell, correlate `targets` `with_first` and `with_second` prediction, and those `between`."""
+    """Per cell, correlate `targets` `with_first` and `with_second` run, and `between` the two."""
     truth, a, b = F.col("targets"), F.col(first), F.col(second)
     return (
         by_position(cells, ["targets", first, second])

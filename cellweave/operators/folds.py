@@ -88,7 +88,7 @@ def with_folds(df: DataFrame, group: str, n_folds: int = N_FOLDS) -> DataFrame:
 
 def with_roles(df: DataFrame, folds: Sequence[int]) -> DataFrame:
     """Repeat rows that have a `fold` once per chosen fold, with `phase` 'val' or 'train'."""
-    repeated = df.withColumnRenamed("fold", "_own").withColumn("fold", F.explode(F.lit(list(folds))))
+    repeated = df.withColumns({"_own": F.col("fold"), "fold": F.explode(F.lit(list(folds)))})
     phase = F.when(F.col("fold") == F.col("_own"), "val").otherwise("train")
     return repeated.withColumn("phase", phase).drop("_own")
 

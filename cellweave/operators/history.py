@@ -54,7 +54,9 @@ def _with_stop(scores: DataFrame, patience: int, min_epoch: int) -> DataFrame:
     )
 
 
-def stop_trace(scores: DataFrame, patience: int = PATIENCE, min_epoch: int = MIN_EPOCH) -> DataFrame:
+def stop_trace(
+    scores: DataFrame, patience: int = PATIENCE, min_epoch: int = MIN_EPOCH
+) -> DataFrame:
     """Follow each fold's `epoch_scores` up to its stop, with the best epoch so far."""
     return (
         _with_stop(scores, patience, min_epoch)
@@ -69,7 +71,9 @@ def stop_trace(scores: DataFrame, patience: int = PATIENCE, min_epoch: int = MIN
     )
 
 
-def best_epochs(scores: DataFrame, patience: int = PATIENCE, min_epoch: int = MIN_EPOCH) -> DataFrame:
+def best_epochs(
+    scores: DataFrame, patience: int = PATIENCE, min_epoch: int = MIN_EPOCH
+) -> DataFrame:
     """Each fold's best epoch up to its stop, and the number of epochs logged after the stop."""
     best = F.max(F.when(~F.col("too_late"), F.col("best")))
     return (
@@ -84,7 +88,9 @@ def best_epochs(scores: DataFrame, patience: int = PATIENCE, min_epoch: int = MI
     )
 
 
-def fold_status(scores: DataFrame, patience: int = PATIENCE, min_epoch: int = MIN_EPOCH) -> DataFrame:
+def fold_status(
+    scores: DataFrame, patience: int = PATIENCE, min_epoch: int = MIN_EPOCH
+) -> DataFrame:
     """Where each fold stands after its last epoch: its best, and whether patience has run out."""
     best = F.max(_ranked_epoch())
     status = scores.groupBy(*FOLD_KEY).agg(

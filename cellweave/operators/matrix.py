@@ -68,7 +68,7 @@ def assemble_matrix(cells: DataFrame, genes: DataFrame, entries: DataFrame) -> S
 
 def sparsify(df: DataFrame, vector: str, position: str, value: str) -> DataFrame:
     """Replace a dense `vector` by one row per finite, non-zero element and its position."""
-    exploded = df.select("*", F.posexplode(vector).alias(position, value)).drop(vector)
+    exploded = df.select("*", F.posexplode_outer(vector).alias(position, value)).drop(vector)
     return exploded.where(is_stored_value(value))
 
 

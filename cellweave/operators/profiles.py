@@ -65,11 +65,10 @@ def gene_moments(matrix: SparseMatrix, cells: DataFrame) -> DataFrame:
     """
     sizes = {split: n for split, n in split_sizes(cells).items() if n}
     figures = {split: _with_zeros(split, n) for split, n in sizes.items()}
-    stored = matrix.entries().groupBy("col_pos", "split").agg(
-        F.struct(
-            F.count("*").alias("n"), F.avg("reading").alias("mean"), F.var_pop("reading").alias("var")
-        ).alias("moments")
+    moments = F.struct(
+        F.count("*").alias("n"), F.avg("reading").alias("mean"), F.var_pop("reading").alias("var")
     )
+    stored = matrix.entries().groupBy("col_pos", "split").agg(moments.alias("moments"))
     by_split = F.map_from_entries(F.collect_list(F.struct("split", "moments")))
     per_gene = stored.groupBy("col_pos").agg(by_split.alias("stored"))
     rows = [

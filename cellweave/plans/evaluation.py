@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from cellweave.assay import BATCH_SIZE, N_LATENT, TRAIN
 from cellweave.functions.vectors import times_matrix
-from cellweave.operators.blending import blend_predictions, mixing_curve, run_correlations, side_by_side
+from cellweave.operators.blending import (
+    blend_predictions,
+    mixing_curve,
+    run_correlations,
+    side_by_side,
+)
 from cellweave.operators.evaluation import (
     batch_figures,
     compare,
@@ -106,7 +111,7 @@ def decoded_latent_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_cells_per_donor(
     spark: SparkSession, data_dir: str, run: str = ALPHA, count: int = 10
 ) -> DataFrame:
-    """List each donor's worst-predicted cells. Each task keeps only its own worst for the shuffle."""
+    """List each donor's worst-predicted cells. Each task shuffles only its own worst."""
     inputs = Inputs(spark, data_dir)
     scored = score_pairs(inputs.pairs(varying=True).where(in_run(run)))
     described = scored.join(inputs.cohort().dropna(subset="donor"), "cell_id")
@@ -140,7 +145,9 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.withColumnRenamed("step", "alpha_tenths")
 
 
-def compare_runs_by_cell_type(spark: SparkSession, data_dir: str, margin: float = 1e-9) -> DataFrame:
+def compare_runs_by_cell_type(
+    spark: SparkSession, data_dir: str, margin: float = 1e-9
+) -> DataFrame:
     """Compare runs 'alpha' and 'beta' on the same cells, by cell type. A win needs `margin`."""
     inputs = Inputs(spark, data_dir)
     alpha, beta = F.col("with_first"), F.col("with_second")

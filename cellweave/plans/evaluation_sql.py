@@ -54,7 +54,8 @@ SELECT fold, count(*) AS n_cells, count(*) - count(r) AS n_undefined, avg(r) AS
 FROM cells GROUP BY fold"""
 
 WORST_CELLS_PER_DONOR_SQL = f"""WITH {VECTOR_VIEWS}, {COHORT_VIEW}
-SELECT donor, (row_number() OVER (PARTITION BY donor ORDER BY pearson, cell_id, fold))::INT AS place,
+SELECT donor,
+       (row_number() OVER (PARTITION BY donor ORDER BY pearson, cell_id, fold))::INT AS place,
        cell_id, fold, cell_type, pearson
 FROM pairs JOIN cohort USING (cell_id)
 WHERE run_name = 'alpha' AND pearson IS NOT NULL AND donor IS NOT NULL QUALIFY place <= 10"""

@@ -101,8 +101,8 @@ def kept_gene_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = usage.select("gene_id", "col_pos")
     for rule in KEEP_RULES:
         counted = running_total(usage, "col_pos", is_kept(rule).cast("int"), "kept_before")
-        position = F.when(is_kept(rule), F.col("kept_before")).cast("int")
-        columns = columns.join(counted.select("gene_id", position.alias(f"{rule}_rule_pos")), "gene_id")
+        position = F.when(is_kept(rule), F.col("kept_before")).cast("int").alias(f"{rule}_rule_pos")
+        columns = columns.join(counted.select("gene_id", position), "gene_id")
     return columns
 
 

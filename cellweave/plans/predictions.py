@@ -72,14 +72,15 @@ def decode_latent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the latent run's predictions to all targets with the target basis."""
     inputs = Inputs(spark, data_dir)
     values = F.posexplode(times_matrix("pred", inputs.decoder())).alias("target_pos", "decoded")
-    return inputs.predictions(width=N_LATENT).where(in_run(LATENT)).select("cell_id", "fold", values)
+    latent = inputs.predictions(width=N_LATENT).where(in_run(LATENT))
+    return latent.select("cell_id", "fold", values)
 
 
 def check_predictions_complete(spark: SparkSession, data_dir: str, run: str = ALPHA) -> DataFrame:
     """List the test predictions of a run that are missing or unusable; none means all is well."""
     inputs = Inputs(spark, data_dir)
-    folds = [row["fold"] for row in collect_small(inputs.model_scores().where(in_run(run)), "folds")]
-    fold = F.explode(F.lit(folds).cast("array<int>")).alias("fold")
+    models = collect_small(inputs.model_scores().where(in_run(run)), "folds")
+    fold = F.explode(F.lit([model["fold"] for model in models]).cast("array<int>")).alias("fold")
     delivered = inputs.table("fold_predictions").where(in_run(run))
     return prediction_problems(inputs.cells(TEST).select("cell_id", fold), delivered, N_TARGETS)
 

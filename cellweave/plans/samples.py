@@ -60,7 +60,7 @@ def assemble_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_duplicate_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every test cell its features, or zeros if they are missing or repeat an earlier cell's."""
+    """Give each test cell its features, or zeros if they are missing or repeat earlier ones."""
     inputs = Inputs(spark, data_dir)
     features = inputs.delivered_features()
     return blank_repeated_vectors(inputs.cells(TEST), features, "features", N_FEATURES)
@@ -106,7 +106,8 @@ def fuse_stacking_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join three runs' held-out predictions side by side, as input for a second-level model."""
     inputs = Inputs(spark, data_dir)
     runs = (ALPHA, BETA, LATENT)
-    sound = F.when(in_run(LATENT), is_sound("pred", N_LATENT)).otherwise(is_sound("pred", N_TARGETS))
+    is_code, is_panel = is_sound("pred", N_LATENT), is_sound("pred", N_TARGETS)
+    sound = F.when(in_run(LATENT), is_code).otherwise(is_panel)
     blocks = side_by_side(inputs.table("fold_predictions").where(sound), runs)
     return blocks.join(inputs.cells(TRAIN), "cell_id", "left_semi").select(
         "cell_id", *[f"{run}_fold" for run in runs], F.concat(*runs).alias("fused")
@@ -125,8 +126,9 @@ def donor_group_folds(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS
 def fold_roles(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
     """Mark every train cell as training or validation in each fold, with its position there."""
     cells = with_folds(_train_cells_with_donor(Inputs(spark, data_dir)), "donor", n_folds)
-    roles = number_rows(with_roles(cells, range(n_folds)), "line_no", "phase_pos", ["fold", "phase"])
-    return roles.select("fold", "cell_id", "donor", "phase", "phase_pos")
+    roles = with_roles(cells, range(n_folds))
+    numbered = number_rows(roles, "line_no", "phase_pos", by=["fold", "phase"])
+    return numbered.select("fold", "cell_id", "donor", "phase", "phase_pos")
 
 
 def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:

@@ -126,7 +126,7 @@ def cross_validate_stacker(
         .join(inputs.cohort().dropna(subset="donor"), "cell_id")
     )
     stacked = F.concat(*[z_scores(run, constant=0.0) for run in runs]).cast("array<float>")
-    samples = with_folds(cells.select("cell_id", "donor", stacked.alias("inputs"), "targets"), "donor")
+    samples = with_folds(cells.withColumn("inputs", stacked).drop(*runs), "donor")
     run = Run(spark, "stacker", out_dir or new_folder(spark, "stacker"))
     models = cross_validate(samples, Recipe(Linear(len(runs) * N_TARGETS), settings), run)
     return _report(_held_out(samples, models), "fold")
@@ -159,7 +159,8 @@ def fit_with_adjusted_mape(
     held_out = _fit_without_largest_donor(Inputs(spark, data_dir), recipe, run)
     cells = materialize(held_out.select("cell_id", "donor", "targets", "pred"))
     loss = (F.col("mape_term") + F.col("mse")).alias("loss")
-    return cells.join(compare(cells, ["cell_id"]), "cell_id").select("cell_id", "donor", "pred", loss)
+    judged = cells.join(compare(cells, ["cell_id"]), "cell_id")
+    return judged.select("cell_id", "donor", "pred", loss)
 
 
 def linear_pearson_descent(
@@ -173,8 +174,12 @@ def linear_pearson_descent(
     [descent] = descend(samples, [start], n_epochs, settings)
     model = _after_descent(descent, "linear_descent", 0, settings)
     save_models(spark, [model], out_dir or new_folder(spark, "linear-descent"))
-    curve = [(e, settings.rate(e), descent.losses[e], descent.norms[e + 1]) for e in range(n_epochs)]
-    return small_table(spark, curve, "epoch int, learning_rate double, loss double, weight_norm double")
+    curve = [
+        (epoch, settings.rate(epoch), descent.losses[epoch], descent.norms[epoch + 1])
+        for epoch in range(n_epochs)
+    ]
+    schema = "epoch int, learning_rate double, loss double, weight_norm double"
+    return small_table(spark, curve, schema)
 
 
 def _after_descent(descent: Descent, run_name: str, fold: int, settings: Settings) -> SavedModel:
@@ -196,8 +201,8 @@ def continue_stored_models(
     descents = descend(samples, [model.tensors for model in models], n_updates, settings)
     continued, curves = [], []
     for model, descent in zip(models, descents, strict=True):
-        key = (model.run_name, model.fold)
-        continued.append(_after_descent(descent, f"{model.run_name}_continued", model.fold, settings))
+        key, new_run = (model.run_name, model.fold), f"{model.run_name}_continued"
+        continued.append(_after_descent(descent, new_run, model.fold, settings))
         curves += [(*key, done, descent.n_cells, loss) for done, loss in enumerate(descent.losses)]
     save_models(spark, continued, out_dir or new_folder(spark, "continued"))
     schema = "run_name string, fold int, n_updates int, n_cells long, loss double"

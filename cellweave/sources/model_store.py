@@ -1,13 +1,15 @@
 """The model store: one row per tensor, with the model's score and settings, by run and fold."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cellweave.bounds import require_shareable, small_table
+from cellweave.bounds import arrow_table, lend, require_shareable, small_table
 from cellweave.sources.folders import exists
 from cellweave.sources.tables import read_table, write_partitions
 from cellweave.workspace import child
@@ -29,6 +31,11 @@ class SavedModel:
     config: str
     tensors: dict[str, np.ndarray]
 
+    def rows(self) -> list[tuple]:
+        """The model as rows of the store."""
+        labels = (self.run_name, self.fold, self.score, self.config)
+        return [(*labels, k, v.shape, v.astype("f4").ravel()) for k, v in self.tensors.items()]
+
 
 def tensor_rows(fold_models: DataFrame) -> DataFrame:
     """Unnest a table of one row per model into store rows. Models without tensors give none."""
@@ -54,13 +61,18 @@ def read_models(spark: SparkSession, folder: str, run_name: str | None = None) -
 
 
 def save_models(spark: SparkSession, models: Sequence[SavedModel], folder: str) -> None:
-    """Save fitted models, in single precision."""
-    rows = [
-        (m.run_name, m.fold, m.score, m.config, name, tensor.shape, tensor.astype("f4").ravel())
-        for m in models
-        for name, tensor in m.tensors.items()
-    ]
-    write_models(small_table(spark, rows, _SCHEMA).coalesce(max(len(models), 1)), folder)
+    """Save fitted models in single precision. They are broadcast, as they may not fit in a task."""
+    schema = StructType.fromDDL(_SCHEMA)
+    tables = [arrow_table(model.rows(), schema) for model in models]
+    with lend(spark, tables, sum(table.nbytes for table in tables), "model weights") as shared:
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    yield from shared.value[number].to_batches()
+
+        numbers = spark.range(len(models), numPartitions=max(len(models), 1))
+        write_models(numbers.mapInArrow(unpack, schema), folder)
 
 
 def load_models(rows: DataFrame) -> list[SavedModel]:
@@ -68,8 +80,8 @@ def load_models(rows: DataFrame) -> list[SavedModel]:
     n_weights = rows.agg(F.sum(F.array_size("weights"))).first()[0] or 0
     require_shareable(8 * n_weights, "model weights")
     table = rows.toArrow()
-    models = {}
-    for row, weights in zip(table.drop_columns("weights").to_pylist(), table["weights"], strict=True):
+    labels, models = table.drop_columns("weights").to_pylist(), {}
+    for row, weights in zip(labels, table["weights"], strict=True):
         key = (row["run_name"], row["fold"])
         model = models.setdefault(key, SavedModel(*key, row["score"], row["config"], {}))
         model.tensors[row["tensor_name"]] = weights.values.to_numpy().reshape(row["shape"])

@@ -18,6 +18,7 @@ from cellweave.functions.metrics import count_undefined
 from cellweave.functions.vectors import is_stored_value, pearson
 from cellweave.learning.scoring import predict_blend, with_obstacles
 from cellweave.operators.blending import blend_predictions
+from cellweave.operators.evaluation import by_position
 from cellweave.operators.history import FOLD_KEY, epoch_scores, fold_status
 from cellweave.operators.pruning import is_kept
 from cellweave.plans.inputs import ALPHA, PREDICTION_KEY, Inputs, in_run, is_usable
@@ -89,16 +90,14 @@ def follow_blends(inputs: Inputs, out_dir: str, pace: Pace = Pace(), run: str =
     blends = _table(updates, out_dir, "blends", ["cell_id"])
 
     def read() -> DataFrame:
-        values = blends.read(inputs.spark).select("*", F.posexplode("blend").alias("target_pos", "v"))
-        return values.select(
-            "cell_id", "target_pos", "n_models", "complete", "updated_at", F.col("v").alias("blend")
-        )
+        listed = by_position(blends.read(inputs.spark), ["blend"])
+        return listed.select("cell_id", "target_pos", "n_models", "complete", "updated_at", "blend")
 
     return Follower(_start_updates(updates, blends.upsert, out_dir, pace), read)
 
 
 def follow_daily_scores(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Follower:
-    """Keep each run's mean Pearson per UTC day in `daily_scores`; late rows update their own day."""
+    """Keep each run's mean Pearson per UTC day in `daily_scores`; late rows count too."""
     arrivals = _arrivals(inputs, "fold_predictions", pace).where(is_usable("pred", N_TARGETS))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / 86_400).cast("int"))
     updates = (
@@ -152,7 +151,7 @@ def follow_training_logs(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> F
 
 
 def _catch_up(
-    follow: Callable[[Inputs, str], Follower], spark: SparkSession, data_dir: str, out_dir: str | None
+    follow: Callable[..., Follower], spark: SparkSession, data_dir: str, out_dir: str | None
 ) -> DataFrame:
     return follow(Inputs(spark, data_dir), out_dir or new_folder(spark, "stream")).finish()
 
@@ -182,5 +181,5 @@ def stream_gene_totals(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_best_epoch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Follow live training logs for each fold's best epoch, and whether its patience has run out."""
+    """Follow live training logs for each fold's best epoch, and whether it should stop."""
     return _catch_up(follow_training_logs, spark, data_dir, out_dir)

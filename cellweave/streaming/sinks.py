@@ -63,11 +63,12 @@ class KeyedTable:
         """Store a micro-batch's new and changed rows, and return what was written."""
         if batch_id and batch_id % self.snapshot_every == 0:
             earlier = self._versions(changes.sparkSession, before=batch_id)
-            changes = self._latest(earlier.unionByName(changes.withColumn("batch", F.lit(batch_id))))
+            stamped = changes.withColumn("batch", F.lit(batch_id))
+            changes = self._latest(earlier.unionByName(stamped))
         return write_table(changes, self.folder, f"batch={batch_id}")
 
     def add(self, gains: DataFrame, batch_id: int) -> DataFrame:
-        """Add a micro-batch's amounts to the stored totals. All keys are written, so keep them few."""
+        """Add a micro-batch's amounts to the stored totals, and write those of all keys."""
         earlier = self._latest(self._versions(gains.sparkSession, before=batch_id))
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
         return self.upsert(gains.unionByName(earlier).groupBy(*self.keys).agg(*sums), batch_id)

@@ -132,7 +132,8 @@ def _vectors(rng: np.random.Generator, train: list[str], test: list[str]) -> dic
         features.append((cell, _sometimes_damaged(rng, vector)))
         if cell not in test:
             targets.append((cell, _sometimes_damaged(rng, truth)))
-        for run, signal in {"alpha": truth, "beta": truth, "latent": latent, "other": truth}.items():
+        signals = {"alpha": truth, "beta": truth, "latent": latent, "other": truth}
+        for run, signal in signals.items():
             for fold in (0, 1, 2, 7):
                 if rng.random() < (0.95 if cell in test and run == "alpha" else 0.4):
                     noisy = (signal + rng.normal(size=len(signal))) * (1 + fold)
@@ -170,7 +171,7 @@ def _models(rng: np.random.Generator) -> list[tuple]:
     narrow = ConvNet(channels=2, stage_channels=3, head=(8, 6))
     wider = ConvNet(channels=3, stage_channels=2, head=(5, 7), n_residual=2)
     return [
-        *[(run, fold, 0.5 + fold / 8, "{}", None) for run in ("alpha", "beta") for fold in range(3)],
+        *[(run, at, 0.5 + at / 8, "{}", None) for run in ("alpha", "beta") for at in range(3)],
         ("latent", 0, 0.3, "{}", []),
         ("conv", 1, 0.9, json.dumps({"layers": 5}), tensors(narrow)),
         ("conv", 0, 0.6, json.dumps({"inner": {"layers": 2}}), tensors(wider)),
@@ -184,14 +185,15 @@ def _training_log(rng: np.random.Generator) -> list[tuple]:
         return odd[rng.integers(4)] if rng.random() < 0.1 else int(rng.integers(ceiling)) / 32
 
     rows = [(99, 0, epoch, "val/pearson", epoch + 1, None, MIDNIGHT) for epoch in range(14)]
-    rows += [(run, 0, e, "val/pearson", e + 1, 0.5, MIDNIGHT) for run in (97, 98) for e in range(14)]
-    step_tags = ["train/loss_step", "train/mae_step", "val/mse_step", "val/loss_stepx", "Val/mae_step"]
+    for run in (97, 98):
+        rows += [(run, 0, epoch, "val/pearson", epoch + 1, 0.5, MIDNIGHT) for epoch in range(14)]
+    tags = ["train/loss_step", "train/mae_step", "val/mse_step", "val/loss_stepx", "Val/mae_step"]
     for run, fold in np.ndindex(8, 3):
         for epoch in range(rng.integers(3, 30)):
             for _ in range(rng.choice([0, 1, 1, 1, 2, 3])):
                 when = MIDNIGHT + timedelta(minutes=int(rng.integers(2)))
                 rows.append((run, fold, epoch, "val/pearson", epoch + 1, value(epoch + 8), when))
-                for tag in step_tags if run < 2 else ():
+                for tag in tags if run < 2 else ():
                     rows.append((run, fold, epoch, tag, int(rng.integers(1, 4)), value(99), when))
     return _repeated_and_shuffled(rng, rows)
 

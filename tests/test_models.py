@@ -59,7 +59,8 @@ def test_gradient_of_every_tensor_matches_finite_differences(model):
 
 
 @pytest.mark.parametrize(
-    ("name", "expected"), [("pearson", -0.277778), ("adjusted_mape", 83.472222), ("mae", 2), ("mse", 5)]
+    ("name", "expected"),
+    [("pearson", -0.277778), ("adjusted_mape", 83.472222), ("mae", 2), ("mse", 5)],
 )
 def test_loss_by_hand_and_its_gradient(name, expected):
     loss = LOSSES[name]
@@ -102,7 +103,8 @@ from cellweave.learning.moments import Moments
 subprocess.run("true", preexec_fn=lambda: None)
 Moments(np.eye(257, 397)).ridge(0.1)
 """
-    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=60)
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", script], cwd=root, check=True, timeout=60)
 
 
 def test_full_size_network_has_61_million_parameters():
@@ -127,3 +129,5 @@ def test_sparse_products_match_dense_ones(n_rows, width, density):
     batch, factor = SparseBatch.of(columns, readings, width), rng.normal(size=(width, 3))
     assert_allclose(batch.times(factor), dense @ factor, atol=1e-10)
     assert_allclose(batch.transposed().times(dense @ factor), dense.T @ dense @ factor, atol=1e-7)
+    left = rng.normal(size=(n_rows, 3))
+    assert_allclose(batch.dots(left, factor), (left @ factor.T)[dense != 0], atol=1e-12)

@@ -76,7 +76,8 @@ def test_short_batch_weighs_fully_in_the_loss_but_not_in_the_score(spark):
 
 def test_blend_divides_by_the_number_of_models(spark):
     rows = [("c", "r", 0, [2, 4, 6, 8]), *[("c", "r", 1, [1, 1, 2, 4])] * 2]
-    outputs = small_table(spark, rows, "cell_id string, run_name string, fold int, pred array<float>")
+    schema = "cell_id string, run_name string, fold int, pred array<float>"
+    outputs = small_table(spark, rows, schema)
     weights = [("r", 1, 0.6), ("r", 0, 0.9)]
     scores = small_table(spark, weights, "run_name string, fold int, score double")
     blend = blend_predictions(outputs, scores).first().blend

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_LOOKUP_ROWS = 200_000
+MAX_FILTER_KEYS = 1_000_000
 MAX_SHARED_BYTES = 4 << 30
 
 
@@ -41,6 +42,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFr
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def prefilter(df: DataFrame, keys: DataFrame, max_rows: int = MAX_FILTER_KEYS) -> DataFrame:
+    """Drop at the scan what a later join with `keys` would drop, if `keys` can be broadcast."""
+    if keys.count() > max_rows:
+        return df
+    return df.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def require_shareable(n_bytes: int, what: str) -> None:
     """Fail unless `n_bytes` may be held by every executor."""
     if n_bytes > MAX_SHARED_BYTES:

@@ -81,4 +81,4 @@ def _sum_gradients(
             yield str(number), total
 
     with lend(shards.sparkSession, flats, n_bytes, "model weights") as weights:
-        return sum_arrays(shards, work, n_shards)
+        return sum_arrays(shards, work, n_shards, n_bytes)

@@ -34,8 +34,9 @@ def _apply(model: Model, stored: Tensors, inputs: np.ndarray, codes: np.ndarray)
     return np.concatenate([model.forward(tensors, inputs[at], codes[at])[0] for at in chunks])
 
 
-def obstacle(models: Sequence[SavedModel], width: int) -> Column:
+def obstacle(models: Sequence[SavedModel]) -> Column:
     """Why a cell's `inputs` and `type_code` cannot be scored by all `models`; null if they can."""
+    width = model_of(models[0].tensors).n_inputs if models else N_FEATURES
     type_counts = [len(model.tensors["embed"]) for model in models if "embed" in model.tensors]
     return (
         F.when(~is_sound("inputs", width), "damaged_features")
@@ -46,12 +47,12 @@ def obstacle(models: Sequence[SavedModel], width: int) -> Column:
 
 
 def with_obstacles(
-    features: DataFrame, cohort: DataFrame, models: Sequence[SavedModel], width: int = N_FEATURES
+    features: DataFrame, cohort: DataFrame, models: Sequence[SavedModel]
 ) -> DataFrame:
     """Turn features and the coded `cohort` into `(cell_id, inputs, type_code, obstacle)`."""
     cells = features.select("cell_id", F.col("features").alias("inputs"))
     coded = cells.join(cohort.select("cell_id", "type_code"), "cell_id", "left")
-    return coded.withColumn("obstacle", obstacle(models, width))
+    return coded.withColumn("obstacle", obstacle(models))
 
 
 def predict(cells: DataFrame, models: Sequence[SavedModel], kind: ModelOf = model_of) -> DataFrame:

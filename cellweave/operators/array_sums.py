@@ -16,7 +16,7 @@ Summands = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[str, np.ndarray]]
 
 _PIECE_VALUES = 1 << 17
 _FAN_IN = 64
-_MAX_COLLECTED_COPIES = 2
+_MAX_UNSUMMED_BYTES = 8 << 20
 _PIECES = "name string, piece long, task long, dtype string, data binary"
 
 
@@ -40,14 +40,14 @@ def _add_pieces(batches: Iterable[pa.RecordBatch]) -> dict[tuple[str, int], np.n
 
 
 def sum_arrays(
-    df: DataFrame, summands: Summands, n_partitions: int | None = None
+    df: DataFrame, summands: Summands, n_partitions: int | None = None, n_bytes: float = math.inf
 ) -> dict[str, np.ndarray]:
     """Add up, by name, the arrays that `summands` yields per partition, and return them flat.
 
     Arrays travel in pieces that the executors sum in a tree, so neither a task nor the
-    application receives more as the number of tasks grows. Knowing the `n_partitions` of `df`
-    fits the tree to it. Pieces are added in task order, which makes the sums repeatable. A
-    shorter array counts as ending in zeros.
+    application receives more as the number of tasks grows. The tree is lower if the
+    `n_partitions` of `df` and the `n_bytes` that each yields are known to be few. Pieces are added
+    in task order, which makes the sums repeatable. A shorter array counts as ending in zeros.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +63,7 @@ def sum_arrays(
     pieces = df.mapInArrow(cut, _PIECES)
     cores = core_count(df.sparkSession)
     n_copies = n_partitions or max(cores, _FAN_IN)
-    while n_copies > _MAX_COLLECTED_COPIES:
+    while n_copies > 2 and n_copies * n_bytes > _MAX_UNSUMMED_BYTES:
         n_tasks, n_copies = min(cores, n_copies), math.ceil(n_copies / _FAN_IN)
         gathered = pieces.repartition(n_tasks, "name", "piece", F.col("task") % n_copies)
         pieces = gathered.sortWithinPartitions("task").mapInArrow(add, _PIECES)

@@ -1,9 +1,11 @@
 """Reading training logs: epoch scores, the patience rule and run rankings.
 
 A log has `run_id`, `fold`, `epoch`, `tag`, `step`, `metric_value` and `logged_at`. It is first
-reduced to one row per epoch, so a window holds a fold's epochs however much the fold logged.
+reduced to one row per epoch, and a window never holds more than one stretch of a fold's epochs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ PHASES = ("train", "val")
 STEP_METRICS = ("loss", "mae", "mse")
 FOLD_KEY = ("run_id", "fold")
 
+# Epochs that differ only in these low bits form a stretch, of which a fold has at most 2^16.
+_STRETCH_BITS = 16
+_STRETCH_KEY = [*FOLD_KEY, "stretch"]
+
 
 def _latest_value() -> Column:
     """The value logged last, the highest on a tie. Values that are not finite count as null."""
@@ -41,17 +47,28 @@ def _out_of_patience(epoch: str, patience: int, min_epoch: int) -> Column:
     return F.coalesce((F.col(epoch) >= min_epoch) & stale, F.lit(False))
 
 
+def _across_stretches(
+    epochs: DataFrame, name: str, extreme: Callable[..., Column], value: Column, up_to: int
+) -> DataFrame:
+    """Add `name`, the `extreme` of `value` in the fold's stretches, `up_to` a relative one."""
+    frame = Window.partitionBy(*FOLD_KEY).orderBy("stretch")
+    overall = extreme(name).over(frame.rowsBetween(Window.unboundedPreceding, up_to))
+    stretches = epochs.groupBy(_STRETCH_KEY).agg(extreme(value).alias(name))
+    return epochs.join(stretches.withColumn(name, overall).hint("merge"), _STRETCH_KEY)
+
+
 def _with_stop(scores: DataFrame, patience: int, min_epoch: int) -> DataFrame:
-    fold = Window.partitionBy(*FOLD_KEY).orderBy("epoch")
-    best = F.max(_ranked_epoch()).over(fold.rowsBetween(Window.unboundedPreceding, 0))
-    running = scores.withColumn("best", best).withColumns(
+    """Add the `best` epoch so far, the fold's `stop_epoch`, and whether the epoch is `too_late`."""
+    epochs = scores.withColumn("stretch", F.shiftright("epoch", _STRETCH_BITS))
+    epochs = _across_stretches(epochs, "earlier_best", F.max, _ranked_epoch(), up_to=-1)
+    own_best = F.max(_ranked_epoch()).over(Window.partitionBy(_STRETCH_KEY).orderBy("epoch"))
+    running = epochs.withColumn("best", F.greatest("earlier_best", own_best)).withColumns(
         {"best_epoch": F.col("best.epoch"), "best_score": F.col("best.score")}
     )
-    stop = F.min(F.when(_out_of_patience("epoch", patience, min_epoch), F.col("epoch")))
-    whole = fold.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return running.withColumn("stop_epoch", stop.over(whole)).withColumn(
-        "too_late", F.coalesce(F.col("epoch") > F.col("stop_epoch"), F.lit(False))
-    )
+    stop = F.when(_out_of_patience("epoch", patience, min_epoch), F.col("epoch"))
+    stopped = _across_stretches(running, "stop_epoch", F.min, stop, Window.unboundedFollowing)
+    too_late = F.coalesce(F.col("epoch") > F.col("stop_epoch"), F.lit(False))
+    return stopped.withColumn("too_late", too_late)
 
 
 def stop_trace(

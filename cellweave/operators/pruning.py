@@ -46,6 +46,17 @@ def kept_genes(matrix: SparseMatrix, rule: str = "sum") -> DataFrame:
     return matrix.genes.join(_column_usage(matrix).where(is_kept(rule)), "col_pos", "left_semi")
 
 
+def positions_by_rule(matrix: SparseMatrix) -> DataFrame:
+    """Give every gene `<rule>_rule_pos`, its column after pruning by each rule, or null."""
+    verdicts = gene_usage(matrix).withColumns({rule: is_kept(rule) for rule in KEEP_RULES})
+    judged = materialize(verdicts.unpivot(["gene_id", "col_pos"], list(KEEP_RULES), "rule", "kept"))
+    numbered = number_rows(judged, "col_pos", "at", by=["rule", "kept"])
+    position = F.when(F.col("kept"), F.col("at").cast("int"))
+    return numbered.groupBy("gene_id", "col_pos").agg(
+        *[F.max(F.when(F.col("rule") == r, position)).alias(f"{r}_rule_pos") for r in KEEP_RULES]
+    )
+
+
 def prune(matrix: SparseMatrix, rule: str = "sum") -> SparseMatrix:
     """Keep the genes that `rule` keeps, in both splits and in their original order."""
     packed = matrix.materialized()

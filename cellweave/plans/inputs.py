@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.assay import N_FEATURES, N_LATENT, N_TARGETS
-from cellweave.bounds import collect_small
+from cellweave.bounds import collect_small, prefilter
 from cellweave.functions.vectors import is_sound, varies
 from cellweave.operators.matrix import SparseMatrix, assemble_matrix
 from cellweave.operators.metadata import encode_cohort, label_codes, select_cohort
@@ -50,10 +50,15 @@ class Inputs:
         return rows if split is None else rows.where(F.col("split") == split)
 
     def matrix(self, cells: DataFrame | None = None) -> SparseMatrix:
-        """The unpruned matrix, or its rows for `cells`, whose columns become the row labels."""
+        """The unpruned matrix. The columns of `cells`, if given, become the row labels."""
         labels = self.cells() if cells is None else cells
         return assemble_matrix(labels, self.table("genes"), self.table("matrix_entries"))
 
+    def submatrix(self, cells: DataFrame) -> SparseMatrix:
+        """Like `matrix`, for a part of the cells, which is read several times."""
+        entries = prefilter(self.table("matrix_entries"), cells.select("cell_id"))
+        return assemble_matrix(cells, self.table("genes"), entries)
+
     def targets(self, varying: bool = False) -> DataFrame:
         """`(cell_id, targets)` with 140 finite values."""
         usable = self.table("cell_targets").where(is_usable("targets", N_TARGETS, varying))

@@ -3,9 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cellweave.assay import SPARSE_BATCH_SIZE, STACK, TEST
+from cellweave.assay import SPARSE_BATCH_SIZE, STACK, TEST, TRAIN
+from cellweave.bounds import broadcast_if_small
 from cellweave.operators import profiles
 from cellweave.operators.duplicates import equal_row_groups
 from cellweave.operators.matrix import (
@@ -15,8 +15,7 @@ from cellweave.operators.matrix import (
     sparsify,
     with_offsets,
 )
-from cellweave.operators.ordering import running_total
-from cellweave.operators.pruning import KEEP_RULES, gene_usage, is_kept, prune
+from cellweave.operators.pruning import gene_usage, is_kept, positions_by_rule, prune
 from cellweave.plans.inputs import Inputs
 from cellweave.sources.matrix_store import read_shapes, write_matrix, write_row_index
 from cellweave.workspace import materialize, new_folder, run_together
@@ -41,7 +40,8 @@ def preprocess_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     shapes = read_shapes(spark, out_dir)
     logger.info("Dropped %d of %d genes; shapes %s", n_genes - shapes[STACK][1], n_genes, shapes)
-    entries = stored.entries().join(stored.genes.select("col_pos", "gene_id"), "col_pos", "left")
+    gene_ids = broadcast_if_small(stored.genes.select("col_pos", "gene_id"))
+    entries = stored.entries().join(gene_ids, "col_pos", "left")
     return entries.select("row_pos", "col_pos", "cell_id", "gene_id", "split", "reading")
 
 
@@ -78,14 +78,16 @@ def slice_matrix_rows(
     n_cells = inputs.cells().count()
     start = n_cells // 2 if start is None else start
     end = n_cells + SPARSE_BATCH_SIZE if end is None else end
-    cells = slice_rows(index_stack(inputs.cells()), start, end)
-    return inputs.matrix(cells).entries().select("out_row", "col_pos", "cell_id", "reading")
+    cells = materialize(slice_rows(index_stack(inputs.cells()), start, end))
+    return inputs.submatrix(cells).entries().select("out_row", "col_pos", "cell_id", "reading")
 
 
 def gather_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries of the cells on each request list, in the order of the requests."""
     inputs = Inputs(spark, data_dir)
-    entries = gather_rows(inputs.matrix(), inputs.table("row_picks")).entries()
+    picks = inputs.table("row_picks")
+    picked = materialize(picks.select("cell_id").distinct().join(inputs.cells(), "cell_id"))
+    entries = gather_rows(inputs.submatrix(picked), picks).entries()
     return entries.select("list_id", "out_row", "col_pos", "cell_id", "reading")
 
 
@@ -97,13 +99,8 @@ def zero_sum_genes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kept_gene_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every gene to its column after pruning by each rule, or to null if it is dropped."""
-    usage = materialize(gene_usage(Inputs(spark, data_dir).matrix()).drop("gene_name"))
-    columns = usage.select("gene_id", "col_pos")
-    for rule in KEEP_RULES:
-        counted = running_total(usage, "col_pos", is_kept(rule).cast("int"), "kept_before")
-        position = F.when(is_kept(rule), F.col("kept_before")).cast("int").alias(f"{rule}_rule_pos")
-        columns = columns.join(counted.select("gene_id", position), "gene_id")
-    return columns
+    inputs = Inputs(spark, data_dir)
+    return positions_by_rule(inputs.submatrix(inputs.cells(TRAIN)))
 
 
 def matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:

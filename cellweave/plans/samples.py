@@ -21,7 +21,8 @@ from cellweave.assay import (
 from cellweave.functions.vectors import has_width, is_sound
 from cellweave.operators import batches
 from cellweave.operators.blending import side_by_side
-from cellweave.operators.duplicates import align, blank_repeated_vectors
+from cellweave.operators.blocks import align
+from cellweave.operators.duplicates import blank_repeated_vectors
 from cellweave.operators.folds import group_folds, with_folds, with_roles
 from cellweave.operators.matrix import index_splits
 from cellweave.operators.metadata import append_covariates, with_metadata
@@ -152,8 +153,8 @@ def shuffle_epoch_batches(
 
 def _coordinate_batches(inputs: Inputs, cut: DataFrame) -> DataFrame:
     targets = inputs.table("cell_targets").where(has_width("targets", N_TARGETS))
-    cells = materialize(cut.select("batch_id", "batch_row", "cell_id"))
-    values = batches.coordinate_batches(inputs.matrix(cells), targets.dropDuplicates(["cell_id"]))
+    matrix = inputs.submatrix(materialize(cut.select("batch_id", "batch_row", "cell_id")))
+    values = batches.coordinate_batches(matrix, targets.dropDuplicates(["cell_id"]))
     return values.select("batch_id", "batch_row", "side", "col_pos", "cell_id", "amount")
 
 

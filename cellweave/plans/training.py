@@ -24,9 +24,11 @@ from cellweave.operators.folds import hold_out_largest, with_folds
 from cellweave.operators.metadata import encode_cohort
 from cellweave.plans.inputs import ALPHA, BETA, Inputs
 from cellweave.sources.model_store import SavedModel, save_models
+from cellweave.sources.tables import write_table
 from cellweave.workspace import materialize, new_folder
 
 NETWORK_RUN = "network"
+TYPE_CODES = "type_codes"
 
 # Linear models start from a ridge fit in target units, which a higher rate refines in few epochs.
 LINEAR_SETTINGS = Settings(learning_rate=1e-3)
@@ -45,9 +47,11 @@ def _described(inputs: Inputs) -> DataFrame:
 
 def _held_out(samples: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
     """Add each cell's held-out `pred`, and its fold's `best_epoch` and `last_epoch`."""
-    epochs = [(model.fold, *epochs_of(model)) for model in models]
-    table = small_table(samples.sparkSession, epochs, "fold int, best_epoch int, last_epoch int")
-    return predict_held_out(samples, models).join(F.broadcast(table), "fold")
+    epochs = F.lit(None).cast("array<int>")
+    for model in models:
+        epochs = F.when(F.col("fold") == model.fold, F.lit([*epochs_of(model)])).otherwise(epochs)
+    predicted = predict_held_out(samples, models)
+    return predicted.withColumns({"best_epoch": epochs[0], "last_epoch": epochs[1]})
 
 
 def _report(held_out: DataFrame, *labels: str) -> DataFrame:
@@ -65,6 +69,7 @@ def train_networks(
 ) -> tuple[DataFrame, list[SavedModel]]:
     """Train a `ConvNet(**widths)` per donor fold on sound `features`; return samples and models."""
     type_codes = inputs.type_codes()
+    write_table(type_codes, out_dir, TYPE_CODES)
     cohort = encode_cohort(inputs.cohort().dropna(), type_codes)
     samples = with_folds(_labelled(inputs, features).join(cohort, "cell_id"), "donor")
     network = ConvNet(n_types=type_codes.count(), **(widths or {}))
@@ -197,7 +202,7 @@ def continue_stored_models(
     inputs, settings = Inputs(spark, data_dir), Settings()
     models = inputs.networks()
     cells = _labelled(inputs).join(inputs.coded_cohort().select("cell_id", "type_code"), "cell_id")
-    samples = materialize(cells.where(obstacle(models, N_FEATURES).isNull()))
+    samples = materialize(cells.where(obstacle(models).isNull()))
     descents = descend(samples, [model.tensors for model in models], n_updates, settings)
     continued, curves = [], []
     for model, descent in zip(models, descents, strict=True):

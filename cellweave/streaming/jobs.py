@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellweave.assay import N_TARGETS, TEST, TRAIN
-from cellweave.bounds import broadcast_if_small
+from cellweave.bounds import broadcast_if_small, prefilter
 from cellweave.functions.metrics import count_undefined
 from cellweave.functions.vectors import is_stored_value, pearson
 from cellweave.learning.scoring import predict_blend, with_obstacles
@@ -84,9 +84,13 @@ def follow_blends(inputs: Inputs, out_dir: str, pace: Pace = Pace(), run: str =
     scores = inputs.model_scores().where(in_run(run))
     arrivals = _arrivals(inputs, "fold_predictions", pace)
     usable = arrivals.where(in_run(run) & is_usable("pred", N_TARGETS, varying=True))
-    of_test_cells = usable.join(inputs.cells(TEST), "cell_id", "left_semi")
-    updates = blend_predictions(of_test_cells, scores, F.max("scored_at").alias("updated_at"))
-    updates = updates.withColumn("complete", F.col("n_models") == scores.count())
+    test_cells = inputs.cells(TEST).select("cell_id")
+    latest = F.max("scored_at").alias("updated_at")
+    updates = (
+        blend_predictions(prefilter(usable, test_cells), scores, latest)
+        .join(test_cells, "cell_id", "left_semi")
+        .withColumn("complete", F.col("n_models") == scores.count())
+    )
     blends = _table(updates, out_dir, "blends", ["cell_id"])
 
     def read() -> DataFrame:

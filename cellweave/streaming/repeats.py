@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.bounds import prefilter
+
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on the first row of every key.
@@ -31,7 +33,8 @@ def first_deliveries(entries: DataFrame, cells: DataFrame) -> DataFrame:
     repeats merged before the shuffle. A cell remembers its entries with the time of their batch;
     an entry is new if it has this batch's time and no other.
     """
-    stamped = entries.withColumn("batch_time", F.current_timestamp())
+    wanted = prefilter(entries, cells.select("cell_id"))
+    stamped = wanted.withColumn("batch_time", F.current_timestamp())
     sightings = F.sort_array(F.collect_set(F.struct("gene_id", "reading", "batch_time")))
     rows = stamped.groupBy("cell_id").agg(sightings.alias("seen"))
     listed = rows.join(cells, "cell_id", "left_semi").select(

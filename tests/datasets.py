@@ -187,6 +187,8 @@ def _training_log(rng: np.random.Generator) -> list[tuple]:
     rows = [(99, 0, epoch, "val/pearson", epoch + 1, None, MIDNIGHT) for epoch in range(14)]
     for run in (97, 98):
         rows += [(run, 0, epoch, "val/pearson", epoch + 1, 0.5, MIDNIGHT) for epoch in range(14)]
+    endless = {3: 0.25, 2**16 - 1: 0.5, 2**16: None, 2**16 + 4: 0.5, 2**16 + 5: 0.25, 2**30: 0.75}
+    rows += [(96, 0, epoch, "val/pearson", 1, score, MIDNIGHT) for epoch, score in endless.items()]
     tags = ["train/loss_step", "train/mae_step", "val/mse_step", "val/loss_stepx", "Val/mae_step"]
     for run, fold in np.ndindex(8, 3):
         for epoch in range(rng.integers(3, 30)):

@@ -9,11 +9,11 @@ from numpy.testing import assert_array_equal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.bounds import broadcast_if_small
+from cellweave.bounds import broadcast_if_small, prefilter
 from cellweave.operators import array_sums
 from cellweave.operators.ordering import number_rows
 from cellweave.operators.skew import look_up, with_group_totals
-from cellweave.plans import evaluation, history, matrix, predictions, samples
+from cellweave.plans import evaluation, history, matrix, predictions, samples, training
 from cellweave.workspace import shared_folder
 
 N_ROWS = 600_000
@@ -56,6 +56,7 @@ def busiest_share(df: DataFrame) -> float:
         predictions.check_predictions_complete,
         evaluation.blend_weight_search,
         history.best_epoch_per_fold,
+        training.fit_with_holdout,
     ],
 )
 def test_plan_has_no_product_row_udf_or_global_window(spark, tiny_dir, plan_of, query):
@@ -76,9 +77,12 @@ def test_worst_cells_are_cut_down_before_the_shuffle(spark, tiny_dir, plan_of):
 
 
 def test_only_a_table_within_its_bound_is_broadcast(spark, lopsided, plan_of):
+    ids = spark.range(100)
     for max_rows, expected in ((100, True), (99, False)):
-        joined = lopsided.join(broadcast_if_small(spark.range(100), max_rows), "id")
-        assert ("BroadcastHashJoin" in plan_of(joined)) == expected
+        joined = lopsided.join(broadcast_if_small(ids, max_rows), "id")
+        for df in (joined, prefilter(lopsided, ids, max_rows).join(ids, "id")):
+            assert ("BroadcastHashJoin" in plan_of(df)) == expected
+            assert df.count() == 100
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(lopsided):

@@ -34,12 +34,16 @@ def collect_small(df: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) ->
     return [row.asDict() for row in rows]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Mark a narrow table that is cheap to count for broadcast, if it has at most `max_rows`.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS, part_of: DataFrame | None = None
+) -> DataFrame:
+    """Mark a narrow table for broadcast, if it has at most `max_rows`.
 
-    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
+    A larger one is joined by shuffle, where adaptive execution splits the hot keys. For a table
+    that is costly to count, give one that it is `part_of`.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    counted = df if part_of is None else part_of
+    return F.broadcast(df) if counted.count() <= max_rows else df
 
 
 def prefilter(df: DataFrame, keys: DataFrame, max_rows: int = MAX_FILTER_KEYS) -> DataFrame:

@@ -14,12 +14,14 @@ from cellweave.operators.evaluation import by_position
 _NOISE = 1e-13
 
 
-def blend_predictions(predictions: DataFrame, scores: DataFrame, *extras: Column) -> DataFrame:
+def blend_predictions(
+    predictions: DataFrame, scores: DataFrame, *extras: Column, cells: DataFrame | None = None
+) -> DataFrame:
     """Blend each cell's sound predictions: the mean of model `score` times z-scores.
 
     Only the models listed in `scores` take part, which bounds a cell's group. Repeated rows
     count once. Returns `cell_id`, `n_models`, `blend` and any `extras` aggregates; works on
-    streams too.
+    streams too. Joining to `cells` here rather than afterwards saves a shuffle of the blends.
     """
     members = F.sort_array(F.collect_set(F.struct("run_name", "fold", "score", "pred")))
     grouped = (
@@ -27,6 +29,8 @@ def blend_predictions(predictions: DataFrame, scores: DataFrame, *extras: Column
         .groupBy("cell_id")
         .agg(members.alias("members"), *extras)
     )
+    if cells is not None:
+        grouped = grouped.join(cells, "cell_id")
     blend = weighted_z_mean("members.pred", "members.score")
     return grouped.withColumns({"n_models": F.size("members"), "blend": blend}).drop("members")
 

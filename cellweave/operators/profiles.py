@@ -48,7 +48,7 @@ def pruning_loss(matrix: SparseMatrix, split: str) -> DataFrame:
     lost = F.col("col_pos").isNotNull() & F.col("kept").isNull()
     square = F.pow(F.get("readings", "at"), 2)
     return (
-        rows.join(kept, "col_pos", "left")
+        rows.join(broadcast_if_small(kept, part_of=matrix.genes), "col_pos", "left")
         .groupBy("cell_id")
         .agg(
             F.count("col_pos").alias("n_entries"),
@@ -107,7 +107,7 @@ def gene_means_by(matrix: SparseMatrix, group: str) -> DataFrame:
     )
     mean = (F.col("total") / F.col("n_cells")).alias("mean_reading")
     return (
-        sums.join(matrix.genes, "col_pos")
+        sums.join(broadcast_if_small(matrix.genes.select("gene_id", "col_pos")), "col_pos")
         .join(sizes, group)
         .select(group, "gene_id", "n_cells", "n_nonzero", mean)
     )

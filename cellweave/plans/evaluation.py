@@ -123,9 +123,10 @@ def worst_cells_per_donor(
 def blended_score_by_donor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the score-weighted blend of all models matches the truth for each donor."""
     inputs = Inputs(spark, data_dir)
-    blends = blend_predictions(inputs.delivered_predictions(varying=True), inputs.model_scores())
     truth = inputs.targets(varying=True).join(inputs.cohort().select("cell_id", "donor"), "cell_id")
-    pairs = blends.select("cell_id", F.col("blend").alias("pred")).join(truth, "cell_id")
+    predictions = inputs.delivered_predictions(varying=True)
+    blends = blend_predictions(predictions, inputs.model_scores(), cells=truth)
+    pairs = blends.select("cell_id", "donor", "targets", F.col("blend").alias("pred"))
     return (
         score_pairs(pairs)
         .where(F.col("pearson").isNotNull())

@@ -86,11 +86,8 @@ def follow_blends(inputs: Inputs, out_dir: str, pace: Pace = Pace(), run: str =
     usable = arrivals.where(in_run(run) & is_usable("pred", N_TARGETS, varying=True))
     test_cells = inputs.cells(TEST).select("cell_id")
     latest = F.max("scored_at").alias("updated_at")
-    updates = (
-        blend_predictions(prefilter(usable, test_cells), scores, latest)
-        .join(test_cells, "cell_id", "left_semi")
-        .withColumn("complete", F.col("n_models") == scores.count())
-    )
+    updates = blend_predictions(prefilter(usable, test_cells), scores, latest, cells=test_cells)
+    updates = updates.withColumn("complete", F.col("n_models") == scores.count())
     blends = _table(updates, out_dir, "blends", ["cell_id"])
 
     def read() -> DataFrame:

@@ -16,6 +16,9 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Thousands of tiny queries spend their time on compiling and on recording call sites.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a result which depends on the session's zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

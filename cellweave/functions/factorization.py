@@ -1,0 +1,32 @@
+"""The small factorisations that the application makes between two Spark jobs."""
+
+import ctypes
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+
+
+@contextmanager
+def _one_blas_thread() -> Iterator[None]:
+    """Keep the OpenBLAS of NumPy's wheels to one thread; any other BLAS is left alone.
+
+    On small matrices its threads mostly wait for each other, which on a busy machine makes them
+    up to a hundred times slower than one. Spark limits the threads of tasks by itself.
+    """
+    library = ctypes.CDLL(np.linalg._umath_linalg.__file__)
+    if not hasattr(library, "scipy_openblas_set_num_threads64_"):
+        yield
+        return
+    n_threads = library.scipy_openblas_get_num_threads64_()
+    library.scipy_openblas_set_num_threads64_(1)
+    try:
+        yield
+    finally:
+        library.scipy_openblas_set_num_threads64_(n_threads)
+
+
+def eigh(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending eigenvalues of a symmetric matrix, and its eigenvectors as columns."""
+    with _one_blas_thread():
+        return np.linalg.eigh(symmetric)

@@ -8,6 +8,7 @@ from typing import Protocol
 import numpy as np
 
 from cellweave.assay import BATCH_SIZE, N_FEATURES, N_TARGETS
+from cellweave.functions.factorization import eigh
 from cellweave.learning.layers import (
     Backward,
     Layer,
@@ -154,7 +155,8 @@ class ConvNet:
         mean, _, covariance, _ = moments.centered()
         weight, bias = _cautious_ridge(moments)
         n_probes = max(_MIN_PROBES, _PROBES_PER_UNIT * self.head[-1])
-        probes = rng.multivariate_normal(mean, covariance, n_probes, "ignore", method="eigh")
+        variances, axes = eigh(covariance)
+        probes = mean + rng.normal(0, np.sqrt(np.abs(variances)), (n_probes, len(mean))) @ axes.T
         projection = rng.normal(size=(self.channels * CHANNEL_LENGTH, self.n_outputs)) @ weight
         projection *= _START_ACTIVATION / (((probes - mean) @ projection.T).std() or 1.0)
         tensors |= {"proj.weight": projection, "proj.bias": -projection @ mean}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from cellweave.bounds import require_shareable
 from cellweave.functions.arrays import to_matrix
+from cellweave.functions.factorization import eigh
 from cellweave.operators.array_sums import sum_arrays
 
 
@@ -45,7 +46,7 @@ class Moments:
         """The `(weight, bias)` that minimise each target's MSE + `penalty` * squared weights."""
         input_mean, target_mean, covariance, cross = self.centered()
         # Not `solve`: OpenBLAS 0.3.30 deadlocks in it after the fork that launches Spark's JVM.
-        variances, axes = np.linalg.eigh(covariance)
+        variances, axes = eigh(covariance)
         weight = cross.T @ (axes / (np.maximum(variances, 0) + penalty)) @ axes.T
         return weight, target_mean - weight @ input_mean
 

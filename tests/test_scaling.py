@@ -1,15 +1,21 @@
 """What must hold on a cluster: plans, the spread of hot keys, and the shared folder."""
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from numpy.testing import assert_array_equal
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.bounds import broadcast_if_small, prefilter
+from cellweave.learning.models import ConvNet
+from cellweave.learning.moments import Moments
+from cellweave.learning.training import Recipe
 from cellweave.operators import array_sums
 from cellweave.operators.ordering import number_rows
 from cellweave.operators.skew import look_up, with_group_totals
@@ -117,6 +123,13 @@ def test_arrays_are_summed_through_a_tree(spark, monkeypatch, n_partitions):
     assert_array_equal(sums["ones"], np.arange(30, 0, -1))
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    recipe, moments = Recipe(ConvNet(4, 3)), Moments.of(np.eye(4), np.eye(4, 3))
+    task = cloudpickle.dumps(lambda: recipe.start(0, moments))
+    script = "import pickle, sys; sys.modules['cellweave'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, check=True, timeout=60)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     folders = [None]
     context = SimpleNamespace(

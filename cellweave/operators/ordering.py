@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cellweave.workspace import materialize
 
 # Dropping these low bits of a unique integer key gives its coarse and its fine bucket. A fine
-# bucket then holds at most 2^16 rows, and each level above it at most 2^24 totals.
-_KEY_SHIFTS = (40, 16)
+# bucket then holds at most 2^12 rows, and each level above it at most 2^26 totals.
+_KEY_SHIFTS = (38, 12)
 # Hashes spread evenly, so their 14 high bits alone give buckets of equal size.
 _HASH_SHIFT = 50
 

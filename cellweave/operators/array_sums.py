@@ -16,6 +16,8 @@ Summands = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[str, np.ndarray]]
 
 _PIECE_VALUES = 1 << 17
 _FAN_IN = 64
+# The application adds the last copies itself once they are this few, or this small in total.
+_MAX_UNSUMMED_COPIES = 2
 _MAX_UNSUMMED_BYTES = 8 << 20
 _PIECES = "name string, piece long, task long, dtype string, data binary"
 
@@ -63,7 +65,7 @@ def sum_arrays(
     pieces = df.mapInArrow(cut, _PIECES)
     cores = core_count(df.sparkSession)
     n_copies = n_partitions or max(cores, _FAN_IN)
-    while n_copies > 2 and n_copies * n_bytes > _MAX_UNSUMMED_BYTES:
+    while n_copies > _MAX_UNSUMMED_COPIES and n_copies * n_bytes > _MAX_UNSUMMED_BYTES:
         n_tasks, n_copies = min(cores, n_copies), math.ceil(n_copies / _FAN_IN)
         gathered = pieces.repartition(n_tasks, "name", "piece", F.col("task") % n_copies)
         pieces = gathered.sortWithinPartitions("task").mapInArrow(add, _PIECES)

@@ -72,6 +72,12 @@ def sparsify(df: DataFrame, vector: str, position: str, value: str) -> DataFrame
     return exploded.where(is_stored_value(value))
 
 
+def stack(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Put the rows of both splits into one table, each labelled with its `split`."""
+    tested = test.withColumn("split", F.lit(TEST))
+    return train.withColumn("split", F.lit(TRAIN)).unionByName(tested)
+
+
 def split_sizes(cells: DataFrame) -> dict[str, int]:
     """Count the cells of the train and test splits."""
     counts = [F.count_if(F.col("split") == split).alias(split) for split in (TRAIN, TEST)]

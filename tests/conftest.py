@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from tests.datasets import awkward_tables, write_tables
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +19,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Thousands of tiny queries spend their time on compiling and on recording call sites.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a result which depends on the session's zone fails.

@@ -60,13 +60,20 @@ def _across_stretches(
 def _with_stop(scores: DataFrame, patience: int, min_epoch: int) -> DataFrame:
     """Add the `best` epoch so far, the fold's `stop_epoch`, and whether the epoch is `too_late`."""
     epochs = scores.withColumn("stretch", F.shiftright("epoch", _STRETCH_BITS))
-    epochs = _across_stretches(epochs, "earlier_best", F.max, _ranked_epoch(), up_to=-1)
-    own_best = F.max(_ranked_epoch()).over(Window.partitionBy(_STRETCH_KEY).orderBy("epoch"))
-    running = epochs.withColumn("best", F.greatest("earlier_best", own_best)).withColumns(
+    one_stretch = scores.where(~F.col("epoch").between(0, 2**_STRETCH_BITS - 1)).isEmpty()
+    stretch = Window.partitionBy(_STRETCH_KEY)
+    best = F.max(_ranked_epoch()).over(stretch.orderBy("epoch"))
+    if not one_stretch:
+        epochs = _across_stretches(epochs, "earlier_best", F.max, _ranked_epoch(), up_to=-1)
+        best = F.greatest("earlier_best", best)
+    running = epochs.withColumn("best", best).withColumns(
         {"best_epoch": F.col("best.epoch"), "best_score": F.col("best.score")}
     )
     stop = F.when(_out_of_patience("epoch", patience, min_epoch), F.col("epoch"))
-    stopped = _across_stretches(running, "stop_epoch", F.min, stop, Window.unboundedFollowing)
+    if one_stretch:
+        stopped = running.withColumn("stop_epoch", F.min(stop).over(stretch))
+    else:
+        stopped = _across_stretches(running, "stop_epoch", F.min, stop, Window.unboundedFollowing)
     too_late = F.coalesce(F.col("epoch") > F.col("stop_epoch"), F.lit(False))
     return stopped.withColumn("too_late", too_late)
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from cellweave.workspace import materialize
 
-# Dropping these low bits of a unique integer key gives its coarse and its fine bucket. A fine
-# bucket then holds at most 2^12 rows, and each level above it at most 2^26 totals.
-_KEY_SHIFTS = (38, 12)
+# Each level of buckets drops this many more low bits of a unique integer key. Whatever the gaps
+# between the keys, a window thus sees at most 2^13 rows or totals.
+_LEVEL_BITS = 13
 # Hashes spread evenly, so their 14 high bits alone give buckets of equal size.
 _HASH_SHIFT = 50
 
@@ -35,7 +35,7 @@ def _sum_before(
     return joined.withColumn(name, F.col(name) + F.col(start)).drop(start)
 
 
-def _bucketed_total(
+def bucketed_total(
     df: DataFrame,
     by: Sequence[str],
     buckets: Sequence[Column],
@@ -43,6 +43,10 @@ def _bucketed_total(
     weight: Column,
     name: str,
 ) -> DataFrame:
+    """Add `name`, the sum of `weight` over the rows before this one in its `by` group.
+
+    Rows are ordered by `buckets`, from coarse to fine, and within the finest by `order`.
+    """
     levels = {f"_bucket{depth}": bucket for depth, bucket in enumerate(buckets)}
     summed = _sum_before(df.withColumns(levels), list(by), list(levels), order, weight, name)
     return summed.select(*df.columns, name)
@@ -53,10 +57,13 @@ def running_total(
 ) -> DataFrame:
     """Add `name`, the sum of `weight` over the group's rows with a lower `key`.
 
-    `key` is an integer column that is unique within each `by` group and may have gaps.
+    `key` is an integer column that is unique within each `by` group and may have gaps. Its range
+    is read first, to use no more levels of buckets than it needs.
     """
-    buckets = [F.shiftright(F.col(key).cast("long"), bits) for bits in _KEY_SHIFTS]
-    return _bucketed_total(df, by, buckets, [key], weight, name)
+    low, high = (end or 0 for end in df.agg(F.min(key), F.max(key)).first())
+    shifts = range(_LEVEL_BITS, max((high - low).bit_length(), _LEVEL_BITS + 1), _LEVEL_BITS)
+    buckets = [F.shiftright(F.col(key).cast("long"), bits) for bits in reversed(shifts)]
+    return bucketed_total(df, by, buckets, [key], weight, name)
 
 
 def number_rows(df: DataFrame, key: str, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +80,7 @@ def number_randomly(
     tasks reproduce it.
     """
     draw = F.xxhash64(F.lit(seed), *by, key)
-    return _bucketed_total(df, by, [F.shiftright(draw, _HASH_SHIFT)], [draw, key], F.lit(1), name)
+    return bucketed_total(df, by, [F.shiftright(draw, _HASH_SHIFT)], [draw, key], F.lit(1), name)
 
 
 def rank_rows(df: DataFrame, order: Sequence, name: str) -> DataFrame:
@@ -82,4 +89,4 @@ def rank_rows(df: DataFrame, order: Sequence, name: str) -> DataFrame:
     The buckets are sampled ranges. They are materialised so that every use sees the same ones.
     """
     ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    return _bucketed_total(ranged, (), [F.col("_range")], order, F.lit(1), name).drop("_range")
+    return bucketed_total(ranged, (), [F.col("_range")], order, F.lit(1), name).drop("_range")

@@ -31,16 +31,29 @@ def spark():
     session.stop()
 
 
+def sample_folder(name):
+    """One of the sample datasets in the folder that `TEST_DATA_DIR` names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     """Sample tables with 100 cells."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
     """Sample tables with 1,000 cells."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """Sample tables with 10,000 cells."""
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

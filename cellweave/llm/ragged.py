@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+SPANS_TYPE = "array<struct<start int, end int>>"
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
@@ -90,6 +92,12 @@ def as_lists(rows: np.ndarray, values: pa.Array, n_rows: int) -> pa.ListArray:
 
 
 def span_lists(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_rows: int) -> pa.ListArray:
-    """One list of `struct<start int, end int>` per row."""
+    """One value of `SPANS_TYPE` per row."""
     fields = [pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
     return as_lists(rows, pa.StructArray.from_arrays(fields, ["start", "end"]), n_rows)
+
+
+def flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, starts and ends in `span_lists`. A null list is empty."""
+    starts, ends = (field.to_numpy().astype(np.int64) for field in spans.flatten().flatten())
+    return owners(spans.value_lengths().fill_null(0).to_numpy()), starts, ends

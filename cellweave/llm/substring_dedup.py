@@ -10,15 +10,18 @@ only decide which block a suffix is sorted in.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.llm.ragged import (
+    SPANS_TYPE,
+    flat_spans,
     merge_spans,
     merge_spans_by_row,
     offsets_of,
@@ -60,7 +63,6 @@ _PLACE = np.dtype(
     [("doc_id", "<i8"), ("variant", "<i4"), ("offset", "<i4"), ("size", "<i4"), ("block", "u1")]
 )
 _SPAN = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("end", "<i4")])
-_SPANS_TYPE = "array<struct<start int, end int>>"
 
 
 def _pack(records: np.ndarray) -> bytes:
@@ -228,11 +230,6 @@ def _bucket_repeats(packets: Iterator[dict], length: int) -> Iterator[np.ndarray
             yield gathered.take(rows).repeats(length)
 
 
-def _flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    starts, ends = (field.to_numpy().astype(np.int64) for field in spans.flatten().flatten())
-    return owners(spans.value_lengths().fill_null(0).to_numpy()), starts, ends
-
-
 def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """`doc_id`, `variant` and the merged `spans` of every document that loses something."""
     if length < 8:
@@ -250,9 +247,9 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             for spans in filter(len, _bucket_repeats(bucket, length)):
                 yield pa.record_batch({name: spans[name].copy() for name in _SPAN.names})
 
-    @F.arrow_udf(_SPANS_TYPE)
+    @F.arrow_udf(SPANS_TYPE)
     def merged(spans: pa.Array) -> pa.Array:
-        return span_lists(*merge_spans_by_row(*_flat_spans(spans)), len(spans))
+        return span_lists(*merge_spans_by_row(*flat_spans(spans)), len(spans))
 
     pieces = (
         _packets(docs, _fit_cutter(docs, length, n_bytes), n_buckets)
@@ -266,8 +263,9 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         return as_table(by_document.agg(spans))
 
 
-def _cut_out(texts: Texts, spans: pa.ListArray, whole_characters: bool) -> pa.Array:
-    rows, starts, ends = _flat_spans(spans)
+def _cut_out(column: pa.Array, spans: pa.ListArray, whole_characters: bool) -> pa.Array:
+    texts = Texts.from_arrow(column)
+    rows, starts, ends = flat_spans(spans)
     starts, ends = starts + texts.offsets[rows], ends + texts.offsets[rows]
     if whole_characters:
         inside = np.append(texts.data & 0xC0 == 0x80, False)
@@ -291,18 +289,11 @@ def _with_spans(docs: DataFrame, length: int) -> tuple[DataFrame, str]:
     return docs.join(spans, same, "left").drop(*keys), name
 
 
-def _remainder(spans: str, whole_characters: bool) -> Column:
-    @F.arrow_udf("binary")
-    def cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        parts = [
-            _cut_out(Texts.from_arrow(texts[rows]), cuts[rows], whole_characters).cast(pa.binary())
-            for rows in text_portions(texts)
-        ]
-        return pa.chunked_array(parts, pa.binary()).combine_chunks()
-
-    text, touched = F.col("text").cast("string").cast("binary"), F.col(spans).isNotNull()
+def _remainder(spark: SparkSession, spans: str, whole_characters: bool) -> Column:
+    cut_out = text_function(spark, partial(_cut_out, whole_characters=whole_characters), "binary")
+    text, touched = F.col("text").cast("string"), F.col(spans).isNotNull()
     # Texts that lose nothing stay in the JVM.
-    return F.when(touched, cut_out.asNondeterministic()(F.when(touched, text), spans)).otherwise(text)
+    return F.when(touched, cut_out(F.when(touched, text), spans)).otherwise(text.cast("binary"))
 
 
 def excise_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame:
@@ -316,11 +307,12 @@ def excise_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
     row without an id loses nothing and takes nothing from others. Other columns are ignored.
     """
     joined, spans = _with_spans(id_and_text(docs), length)
+    kept = _remainder(docs.sparkSession, spans, whole_characters=False)
     return joined.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.coalesce(spans, F.array().cast(_SPANS_TYPE)).alias("spans"),
-        F.coalesce(_remainder(spans, whole_characters=False), F.lit(b"")).alias("kept"),
+        F.coalesce(spans, F.array().cast(SPANS_TYPE)).alias("spans"),
+        F.coalesce(kept, F.lit(b"")).alias("kept"),
     )
 
 
@@ -331,5 +323,6 @@ def drop_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame:
     texts that were empty or null from the start stay.
     """
     joined, spans = _with_spans(docs, length)
-    cut = joined.withColumn("text", _remainder(spans, whole_characters=True).cast("string"))
+    kept = _remainder(docs.sparkSession, spans, whole_characters=True)
+    cut = joined.withColumn("text", kept.cast("string"))
     return cut.where(F.col(spans).isNull() | (F.col("text") != "")).drop(spans)

@@ -39,8 +39,9 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slice]:
-    """Cut a column into slices of whole texts of about `budget` bytes."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    """Cut a column into slices of whole texts of about `budget` bytes, or tokens if it has lists."""
+    measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    sizes = measure(texts).fill_null(0).to_numpy().astype(np.int64)
     return portions(sizes + _ROW_BYTES, budget)
 
 
@@ -82,21 +83,27 @@ def shipped(spark: SparkSession, value: T, what: str) -> Callable[[], T]:
 
 
 def text_function(
-    spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], result_type: str
-) -> Callable[[Column], Column]:
-    """Turn a `kernel` that gives one value per text into a column function.
+    spark: SparkSession,
+    kernel: Callable[..., pa.Array],
+    result_type: str,
+    portion_bytes: int = PORTION_BYTES,
+) -> Callable[..., Column]:
+    """Turn a `kernel` of texts, and maybe of further columns, into a column function.
 
     The kernel is broadcast with whatever model it holds, and sees a portion of a batch at a time.
     """
     load = shipped(spark, kernel, "text model")
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         run = load()
-        for texts in batches:
-            parts = [run(texts[rows]).cast(arrow_type) for rows in text_portions(texts)]
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            parts = [
+                run(*(column[rows] for column in columns)).cast(arrow_type)
+                for rows in text_portions(columns[0], portion_bytes)
+            ]
             yield pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # The mark keeps Catalyst from copying the call into every filter that reads its result.
-    function = F.arrow_udf(apply, result_type).asNondeterministic()
-    return lambda text: function(text.cast("string"))
+    return F.arrow_udf(apply, result_type).asNondeterministic()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from cellweave.llm.ragged import offsets_of, ranges
+from cellweave.llm.ragged import offsets_of, portions, ranges
 
 SPACE = ord(" ")
 ASCII_NON_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
@@ -68,6 +68,12 @@ class Texts:
         lengths = np.concatenate([part.lengths for part in parts])
         return cls(np.concatenate([part.data for part in parts]), offsets_of(lengths))
 
+    @classmethod
+    def cut_from(cls, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> "Texts":
+        """Copy slices of `data`, which may overlap."""
+        parts = [data[ranges(starts[rows], lengths[rows])] for rows in portions(lengths, 1 << 18)]
+        return cls(np.concatenate([data[:0], *parts]), offsets_of(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

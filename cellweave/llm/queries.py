@@ -1,10 +1,24 @@
 """Each corpus operator applied, with its default parameters, to the tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.llm import simhash, substring_dedup
-from cellweave.workspace import child
+from cellweave.llm import (
+    capture_index,
+    decontamination,
+    language,
+    licenses,
+    sharding,
+    simhash,
+    substring_dedup,
+    tokenization,
+    toxicity,
+    vector_search,
+    warc,
+)
+from cellweave.workspace import child, new_folder
+
+QUERY_EVERY = 100
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,12 +26,76 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the CRC-32 of `doc_id`, as text, leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and the smallest id among its near copies."""
     groups = simhash.near_duplicates(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license texts and notices, with their coverage and spans."""
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place among 40 shards of nearly equal bytes, with equal texts together.
+
+    `law` names what is kept equal. `grown_shard`, a row's shard if there were one more, is null,
+    because here that does not follow from the row alone.
+    """
+    return sharding.shard_documents(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def checked_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """`doc_id`, `n_tokens`, `token_ids`, and `round_trip` if decoding them gives back the text."""
+    vocabulary = tokenization.load_vocabulary(model_path)
+    decoded = tokenization.decode(docs.sparkSession, "token_ids", vocabulary)
+    return tokenization.encode(docs, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.xxhash64(decoded) == F.col("text_hash")).alias("round_trip"),
+    )
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, checked by decoding them again."""
+    return checked_tokens(read_corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document quote the benchmark, and a digest of the quoted items' ids."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    vector = vector_search.quantize(F.col("embedding")).alias("vector")
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return vector_search.top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier ones, and a digest of what is left of it."""
     cut = substring_dedup.excise_repeats(read_corpus_table(spark, data_dir, "documents"))
@@ -28,3 +106,33 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned and calibrated without the labels of a held-out fifth.
+
+    `predicted` applies the default threshold and `rejected` that of the document's language.
+    """
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(0, 5)
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return toxicity.screen(docs, labels.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "rejected"
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive and index all pages, then find each by its URL and report what its record holds."""
+    pages, folder = read_corpus_table(spark, data_dir, "pages"), out_dir or new_folder(spark, "warc")
+    capture_index.build_index(warc.write_archives(pages, folder), folder)
+    captures = capture_index.look_up(pages.select(warc.target_uri().alias("url")), folder)
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    records = warc.read_records(captures, folder)
+    return records.select("page_id", size, "payload_digest", "record_type", "refers_to")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learned without a held-out quarter."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    predicted = language.identify(docs, language.fit_filters(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

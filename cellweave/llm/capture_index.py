@@ -158,4 +158,4 @@ def look_up(urls: DataFrame, folder: str, prefix: bool = False) -> DataFrame:
     ranged = requests.repartitionByRange(n_tasks, "part", "key").sortWithinPartitions("part", "key")
     lines = ranged.mapInArrow(search, "line string")
     lines = lines.distinct() if prefix else lines
-    return lines.select(F.inline(F.array(F.from_json("line", _CAPTURE))))
+    return lines.select(F.inline(F.array(F.from_json(F.split("line", " ", 3)[2], _CAPTURE))))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.bounds import collect_small
-from cellweave.llm.ragged import blocks_of_rows, offsets_of, owners, run_offsets
+from cellweave.llm.ragged import blocks_of_rows, owners, run_offsets
 from cellweave.llm.tasks import id_and_text, text_function, text_portions
 from cellweave.llm.texts import ASCII_NON_LETTERS, LOW_BYTES, Texts, Words, folding, limbs, mix
 from cellweave.workspace import as_table

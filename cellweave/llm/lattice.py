@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from cellweave.llm.pieces import Vocabulary
-from cellweave.llm.ragged import offsets_of, owner_at, owners, portions, ranges, run_offsets
+from cellweave.llm.ragged import offsets_of, owner_at, owners, portions, run_offsets
 from cellweave.llm.texts import Texts
 
 _LATTICE_BYTES = 1 << 17

@@ -38,6 +38,7 @@ from cellweave.llm.tasks import (
     releasing_shuffles,
     shipped,
     shuffle_width,
+    text_function,
     text_portions,
     unused_name,
 )

@@ -22,6 +22,7 @@ T = TypeVar("T")
 PORTION_BYTES = 1 << 20
 # What a row weighs beside its text, so that a portion of empty texts is bounded too.
 _ROW_BYTES = 128
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -75,6 +76,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches, unless it names one itself.
+
+    A batch is held several times over outside the heap, by the JVM and by each Python worker. At
+    Spark's default of 64 MB that is more than a small executor has to spare.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def shipped(spark: SparkSession, value: T, what: str) -> Callable[[], T]:
     """Broadcast a model behind a check of its size, and return what loads it in a task."""
     frozen = cloudpickle.dumps(value)
@@ -92,6 +103,7 @@ def text_function(
 
     The kernel is broadcast with whatever model it holds, and sees a portion of a batch at a time.
     """
+    use_small_batches(spark)
     load = shipped(spark, kernel, "text model")
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cellweave.workspace import as_table
+
 MAX_LOOKUP_ROWS = 200_000
+MAX_LOOKUP_BYTES = 64 << 20
 MAX_FILTER_KEYS = 1_000_000
 MAX_SHARED_BYTES = 4 << 30
 
@@ -34,21 +37,46 @@ def collect_small(df: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) ->
     return [row.asDict() for row in rows]
 
 
+def result_limit(spark: SparkSession) -> float:
+    """How many bytes Spark lets one action return."""
+    settings = spark.sparkContext.getConf()._jconf
+    return settings.getSizeAsBytes("spark.driver.maxResultSize", "1g") or math.inf
+
+
+def fetch_parameters(df: DataFrame, n_bytes: int, what: str) -> pa.Table:
+    """Fetch about `n_bytes` of fitted parameters, in as many actions as the result limit needs."""
+    require_shareable(n_bytes, what)
+    n_parts = math.ceil(2 * n_bytes / result_limit(df.sparkSession))
+    if n_parts <= 1:
+        return df.toArrow()
+    dealt = df.repartition(2 * n_parts).withColumn("_part", F.spark_partition_id())
+    stored = as_table(dealt)
+    parts = (stored.where(F.col("_part") == part).drop("_part") for part in range(2 * n_parts))
+    return pa.concat_tables(part.toArrow() for part in parts)
+
+
+def _is_small(df: DataFrame, max_rows: int) -> bool:
+    texts = [
+        F.sum(F.octet_length(name)) for name, kind in df.dtypes if kind in ("string", "binary")
+    ]
+    n_rows, *n_bytes = df.agg(F.count("*"), *texts).first()
+    return n_rows <= max_rows and sum(filter(None, n_bytes)) <= MAX_LOOKUP_BYTES
+
+
 def broadcast_if_small(
     df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS, part_of: DataFrame | None = None
 ) -> DataFrame:
-    """Mark a narrow table for broadcast, if it has at most `max_rows`.
+    """Mark a narrow table for broadcast, if it has at most `max_rows` and little text.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys. For a table
     that is costly to count, give one that it is `part_of`.
     """
-    counted = df if part_of is None else part_of
-    return F.broadcast(df) if counted.count() <= max_rows else df
+    return F.broadcast(df) if _is_small(df if part_of is None else part_of, max_rows) else df
 
 
 def prefilter(df: DataFrame, keys: DataFrame, max_rows: int = MAX_FILTER_KEYS) -> DataFrame:
     """Drop at the scan what a later join with `keys` would drop, if `keys` can be broadcast."""
-    if keys.count() > max_rows:
+    if not _is_small(keys, max_rows):
         return df
     return df.join(F.broadcast(keys), keys.columns, "left_semi")
 

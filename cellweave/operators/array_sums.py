@@ -10,29 +10,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.bounds import core_count
+from cellweave.bounds import core_count, fetch_parameters, result_limit
 
 Summands = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[str, np.ndarray]]]
 
 _PIECE_VALUES = 1 << 17
 _FAN_IN = 64
-# The application adds the last copies itself once they are this few, or this small in total.
-_MAX_UNSUMMED_COPIES = 2
-_MAX_UNSUMMED_BYTES = 8 << 20
-_PIECES = "name string, piece long, task long, dtype string, data binary"
+# The application adds the last copies itself once they are this small in total.
+_MAX_UNSUMMED_BYTES = 32 << 20
+_PIECES = "name string, piece long, copy long, dtype string, data binary"
 
 
-def _piece_row(name: str, piece: int, values: np.ndarray) -> pa.RecordBatch:
-    task = TaskContext.get().partitionId()
-    row = {"name": name, "piece": piece, "task": task, "dtype": values.dtype.name}
+def _piece_row(name: str, piece: int, copy: int, values: np.ndarray) -> pa.RecordBatch:
+    row = {"name": name, "piece": piece, "copy": copy, "dtype": values.dtype.name}
     return pa.RecordBatch.from_pylist([{**row, "data": values.tobytes()}])
 
 
-def _add_pieces(batches: Iterable[pa.RecordBatch]) -> dict[tuple[str, int], np.ndarray]:
+def _add_pieces(batches: Iterable[pa.RecordBatch], n_copies: int) -> dict[tuple, np.ndarray]:
     totals = {}
     for batch in batches:
         for row, data in zip(batch.drop_columns("data").to_pylist(), batch["data"], strict=True):
-            key = (row["name"], row["piece"])
+            key = (row["name"], row["piece"], row["copy"] % n_copies)
             values = np.frombuffer(data.as_buffer(), row["dtype"])
             total = totals.setdefault(key, np.zeros_like(values))
             if len(values) > len(total):
@@ -41,35 +39,42 @@ def _add_pieces(batches: Iterable[pa.RecordBatch]) -> dict[tuple[str, int], np.n
     return totals
 
 
+def _reduced(pieces: DataFrame, n_tasks: int, n_copies: int) -> DataFrame:
+    """Add up the copies of every piece until `n_copies` are left."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_piece_row(*key, values) for key, values in _add_pieces(batches, n_copies).items())
+
+    gathered = pieces.repartition(n_tasks, "name", "piece", F.col("copy") % n_copies)
+    return gathered.sortWithinPartitions("copy").mapInArrow(add, _PIECES)
+
+
 def sum_arrays(
-    df: DataFrame, summands: Summands, n_partitions: int | None = None, n_bytes: float = math.inf
+    df: DataFrame, summands: Summands, n_copies: int | None = None, n_bytes: int | None = None
 ) -> dict[str, np.ndarray]:
     """Add up, by name, the arrays that `summands` yields per partition, and return them flat.
 
     Arrays travel in pieces that the executors sum in a tree, so neither a task nor the
-    application receives more as the number of tasks grows. The tree is lower if the
-    `n_partitions` of `df` and the `n_bytes` that each yields are known to be few. Pieces are added
-    in task order, which makes the sums repeatable. A shorter array counts as ending in zeros.
+    application receives more as the number of tasks grows. The tree is lower if the `n_copies` of
+    each name and the `n_bytes` of one set of sums are known to be few. Pieces are added in task
+    order, which makes the sums repeatable. A shorter array counts as ending in zeros.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         for name, array in summands(batches):
             flat = np.ravel(array)
             for piece, start in enumerate(range(0, max(flat.size, 1), _PIECE_VALUES)):
-                yield _piece_row(name, piece, flat[start : start + _PIECE_VALUES])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (name, piece), values in _add_pieces(batches).items():
-            yield _piece_row(name, piece, values)
+                yield _piece_row(name, piece, task, flat[start : start + _PIECE_VALUES])
 
     pieces = df.mapInArrow(cut, _PIECES)
     cores = core_count(df.sparkSession)
-    n_copies = n_partitions or max(cores, _FAN_IN)
-    while n_copies > _MAX_UNSUMMED_COPIES and n_copies * n_bytes > _MAX_UNSUMMED_BYTES:
+    affordable = min(_MAX_UNSUMMED_BYTES, result_limit(df.sparkSession) / 2)
+    n_copies = n_copies or max(cores, _FAN_IN)
+    while n_copies > 1 and (n_bytes is None or n_copies * n_bytes > affordable):
         n_tasks, n_copies = min(cores, n_copies), math.ceil(n_copies / _FAN_IN)
-        gathered = pieces.repartition(n_tasks, "name", "piece", F.col("task") % n_copies)
-        pieces = gathered.sortWithinPartitions("task").mapInArrow(add, _PIECES)
-    totals = _add_pieces(pieces.toArrow().to_batches())
+        pieces = _reduced(pieces, n_tasks, n_copies)
+    totals = _add_pieces(fetch_parameters(pieces, n_bytes or 0, "sums").to_batches(), 1)
     return {
         name: np.concatenate([totals[key] for key in keys])
         for name, keys in groupby(sorted(totals), key=lambda key: key[0])

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.assay import TEST, TRAIN
@@ -10,9 +10,17 @@ from cellweave.bounds import broadcast_if_small
 from cellweave.functions.vectors import is_stored_value
 from cellweave.operators.ordering import number_rows, running_total
 from cellweave.operators.skew import look_up
-from cellweave.workspace import materialize
+from cellweave.workspace import as_table
 
 _PACKED = ("col_positions", "readings")
+COLUMN_SUMS = ("n_entries", "total", "total_square", "least_size")
+
+
+def column_aggregates() -> list[Column]:
+    """The `COLUMN_SUMS` of a column's entries."""
+    value = F.col("reading").cast("double")
+    sums = [F.count("*"), F.sum(value), F.sum(value * value), F.min(F.abs(value))]
+    return [total.alias(name) for total, name in zip(sums, COLUMN_SUMS, strict=True)]
 
 
 @dataclass(frozen=True)
@@ -20,7 +28,8 @@ class SparseMatrix:
     """A matrix with one DataFrame row per cell, so that width never becomes a column count.
 
     `rows` has `cell_id`, any further labels, and the parallel arrays `col_positions` (ascending)
-    and `readings`. `genes` has `gene_id` and `col_pos`. Both list empty rows and columns too.
+    and `readings`. `genes` has `gene_id` and `col_pos`, and after pruning the `COLUMN_SUMS`. Both
+    list empty rows and columns too.
     """
 
     rows: DataFrame
@@ -33,17 +42,23 @@ class SparseMatrix:
 
     def only(self, split: str) -> "SparseMatrix":
         """The rows of one split."""
-        return SparseMatrix(self.rows.where(F.col("split") == split), self.genes)
+        return SparseMatrix(self.rows.where(F.col("split") == split), self.genes.drop(*COLUMN_SUMS))
 
     def materialized(self) -> "SparseMatrix":
         """The same matrix, computed once for a job that reads it several times."""
-        return SparseMatrix(materialize(self.rows), self.genes)
+        return SparseMatrix(as_table(self.rows), self.genes)
 
     def entries(self) -> DataFrame:
         """Coordinate form: the labels, `col_pos` and `reading` of every non-zero value."""
         exploded = self.rows.select("*", F.posexplode("col_positions").alias("_at", "col_pos"))
         return exploded.select(*self.labels, "col_pos", F.get("readings", "_at").alias("reading"))
 
+    def column_sums(self) -> DataFrame:
+        """`col_pos` and the `COLUMN_SUMS` of the used columns, without a pass if they are known."""
+        if set(COLUMN_SUMS) <= set(self.genes.columns):
+            return self.genes.select("col_pos", *COLUMN_SUMS)
+        return self.entries().groupBy("col_pos").agg(*column_aggregates())
+
 
 def assemble_matrix(cells: DataFrame, genes: DataFrame, entries: DataFrame) -> SparseMatrix:
     """Pack delivered `(cell_id, gene_id, reading)` entries into the matrix `cells` by `genes`.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.assay import COHORT_TECHNOLOGY, GENDER_ZERO_DONORS
-from cellweave.bounds import MAX_LOOKUP_ROWS, collect_if_small, small_table
+from cellweave.bounds import MAX_LOOKUP_BYTES, MAX_LOOKUP_ROWS, collect_if_small, small_table
 from cellweave.operators.ordering import rank_rows
 
 
@@ -21,11 +21,12 @@ def label_codes(
 ) -> DataFrame:
     """Number the distinct non-null texts of `label` from 0 in code-point order.
 
-    Up to `max_lookup` labels become a local dictionary; more are ranked on the cluster.
+    Up to `max_lookup` labels become a local dictionary; more, or very long ones, are ranked on the
+    cluster.
     """
     labels = df.select(label).dropna().distinct()
     listed = collect_if_small(labels, max_lookup)
-    if listed is None:
+    if listed is None or listed.nbytes > MAX_LOOKUP_BYTES:
         return rank_rows(labels, [label], code).withColumn(code, F.col(code).cast("int"))
     coded = [(text, number) for number, text in enumerate(sorted(listed[label].to_pylist()))]
     return F.broadcast(small_table(df.sparkSession, coded, f"{label} string, {code} int"))

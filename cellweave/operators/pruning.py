@@ -1,5 +1,7 @@
 """Dropping the genes that carry nothing in the train split."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,16 +10,16 @@ from pyspark.sql import functions as F
 
 from cellweave.assay import TEST, TRAIN
 from cellweave.bounds import MAX_LOOKUP_ROWS, collect_if_small
-from cellweave.operators.matrix import SparseMatrix, assemble_matrix
+from cellweave.operators.matrix import COLUMN_SUMS, SparseMatrix, assemble_matrix, column_aggregates
 from cellweave.operators.ordering import number_rows
-from cellweave.workspace import materialize
+from cellweave.workspace import cached, materialize
 
 # The usage figure that must not be 0 for a gene to be kept. Under the sum rule, signed readings
 # that cancel drop a gene as well.
 KEEP_RULES = {"sum": "train_sum", "any": "train_nonzero"}
 
 
-def _column_usage(matrix: SparseMatrix) -> DataFrame:
+def _column_usage(matrix: SparseMatrix, *more: Column) -> DataFrame:
     in_train = F.col("split") == TRAIN
     return (
         matrix.entries()
@@ -26,6 +28,7 @@ def _column_usage(matrix: SparseMatrix) -> DataFrame:
             F.sum(F.when(in_train, F.col("reading"))).alias("train_sum"),
             F.count_if(in_train).alias("train_nonzero"),
             F.count_if(F.col("split") == TEST).alias("test_nonzero"),
+            *more,
         )
     )
 
@@ -57,10 +60,20 @@ def positions_by_rule(matrix: SparseMatrix) -> DataFrame:
     )
 
 
-def prune(matrix: SparseMatrix, rule: str = "sum") -> SparseMatrix:
-    """Keep the genes that `rule` keeps, in both splits and in their original order."""
-    packed = matrix.materialized()
-    return select_genes(packed, kept_genes(packed, rule))
+def prune(
+    matrix: SparseMatrix,
+    rule: str = "sum",
+    store: Callable[[SparseMatrix], SparseMatrix] = SparseMatrix.materialized,
+) -> SparseMatrix:
+    """Keep the genes that `rule` keeps, in both splits and in their original order.
+
+    The rows are packed once and written once, by `store`. The pass that judges the genes also
+    gives them their `COLUMN_SUMS`.
+    """
+    with cached(matrix.rows):
+        kept = _column_usage(matrix, *column_aggregates()).where(is_kept(rule))
+        genes = matrix.genes.join(kept, "col_pos").select(*matrix.genes.columns, *COLUMN_SUMS)
+        return store(select_genes(matrix, genes))
 
 
 def select_genes(

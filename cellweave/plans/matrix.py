@@ -30,12 +30,12 @@ def preprocess_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_folder(spark, "matrix")
     inputs = Inputs(spark, data_dir)
-    raw = inputs.matrix(index_stack(inputs.cells()))
-    pruned = prune(raw)
+    index = index_stack(inputs.cells())
+    raw = inputs.matrix(index)
     stored, _, n_genes = run_together(
         spark,
-        lambda: write_matrix(pruned, out_dir),
-        lambda: write_row_index(pruned.rows, out_dir),
+        lambda: prune(raw, store=lambda pruned: write_matrix(pruned, out_dir)),
+        lambda: write_row_index(index, out_dir),
         raw.genes.count,
     )
     shapes = read_shapes(spark, out_dir)

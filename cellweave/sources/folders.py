@@ -7,23 +7,17 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import quote
 
-from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from cellweave.workspace import child
+from cellweave.workspace import child, locate
 
 REPLACED = "_replaced"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and host that Spark takes it to have."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -36,23 +30,23 @@ def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether `path` exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match the glob `pattern`, relative to `folder`."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = _locate(spark, child(literal, pattern))
+    file_system, location = locate(spark, child(literal, pattern))
     paths = [status.getPath().toString() for status in file_system.globStatus(location) or ()]
     return [child(*path.split("/")[-len(pattern.split("/")) :]) for path in paths]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename `source` to `target`, which must not exist yet."""
-    file_system, new = _locate(spark, target)
+    file_system, new = locate(spark, target)
     file_system.mkdirs(new.getParent())
-    if not file_system.rename(_locate(spark, source)[1], new):
+    if not file_system.rename(locate(spark, source)[1], new):
         raise OSError(f"cannot move {source} to {target}")
 
 
@@ -69,10 +63,28 @@ def make_room(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has itself written in this run."""
+    file_system, own = locate(spark, path)
+    file_system.delete(own, True)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, folder: str) -> Iterator[str]:
     """Name a new, hidden folder beside the outputs, and remove what is left of it afterwards."""
     path = child(folder, f"_staging-{uuid.uuid4().hex}")
-    yield path
-    file_system, own = _locate(spark, path)
-    file_system.delete(own, True)
+    try:
+        yield path
+    finally:
+        remove_own(spark, path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Name the path to write the output `name` to. An earlier one stays until that succeeds."""
+    if not exists(spark, child(folder, name)):
+        yield child(folder, name)
+        return
+    with staging_folder(spark, folder) as staging:
+        yield staging
+        move(spark, staging, make_room(spark, folder, name))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellweave.bounds import arrow_table, lend, require_shareable, small_table
+from cellweave.bounds import arrow_table, fetch_parameters, lend, small_table
 from cellweave.sources.folders import exists
 from cellweave.sources.tables import read_table, write_partitions
 from cellweave.workspace import child
@@ -47,9 +47,9 @@ def integer_setting(name: str) -> Column:
     return F.from_json("config", f"{name} int", {"allowSingleQuotes": "false"})[name]
 
 
-def write_models(rows: DataFrame, folder: str) -> None:
+def write_models(rows: DataFrame, folder: str, own: set[str] | None = None) -> None:
     """Save tensor rows. Each run and fold among them replaces its earlier version alone."""
-    write_partitions(rows, folder, MODELS, ["run_name", "fold"])
+    write_partitions(rows, folder, MODELS, ["run_name", "fold"], own)
 
 
 def read_models(spark: SparkSession, folder: str, run_name: str | None = None) -> DataFrame:
@@ -60,7 +60,9 @@ def read_models(spark: SparkSession, folder: str, run_name: str | None = None) -
     return rows if run_name is None else rows.where(F.col("run_name") == run_name)
 
 
-def save_models(spark: SparkSession, models: Sequence[SavedModel], folder: str) -> None:
+def save_models(
+    spark: SparkSession, models: Sequence[SavedModel], folder: str, own: set[str] | None = None
+) -> None:
     """Save fitted models in single precision. They are broadcast, as they may not fit in a task."""
     schema = StructType.fromDDL(_SCHEMA)
     tables = [arrow_table(model.rows(), schema) for model in models]
@@ -72,14 +74,13 @@ def save_models(spark: SparkSession, models: Sequence[SavedModel], folder: str)
                     yield from shared.value[number].to_batches()
 
         numbers = spark.range(len(models), numPartitions=max(len(models), 1))
-        write_models(numbers.mapInArrow(unpack, schema), folder)
+        write_models(numbers.mapInArrow(unpack, schema), folder, own)
 
 
 def load_models(rows: DataFrame) -> list[SavedModel]:
     """Fetch the models in tensor rows, ordered by run and fold, once their size is checked."""
     n_weights = rows.agg(F.sum(F.array_size("weights"))).first()[0] or 0
-    require_shareable(8 * n_weights, "model weights")
-    table = rows.toArrow()
+    table = fetch_parameters(rows, 4 * n_weights, "model weights")
     labels, models = table.drop_columns("weights").to_pylist(), {}
     for row, weights in zip(labels, table["weights"], strict=True):
         key = (row["run_name"], row["fold"])

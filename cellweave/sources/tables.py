@@ -3,9 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellweave.sources.folders import exists, find, make_room, move, staging_folder
+from cellweave.sources.folders import (
+    exists,
+    find,
+    make_room,
+    move,
+    remove_own,
+    replacing,
+    staging_folder,
+)
 from cellweave.workspace import child
 
 INPUT_SCHEMAS = {
@@ -29,21 +38,33 @@ INPUT_SCHEMAS = {
     ),
     "result_template": "row_id long, target double",
     "row_picks": "list_id long, pick_no long, cell_id string",
+    "raw_records": "file_id long, file_kind string, record_no long, record string",
 }
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the file or folder `<folder>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(child(folder, f"{name}.parquet"))
+def read_input(spark: SparkSession, folder: str, name: str, *optional: str) -> DataFrame:
+    """Read the file or folder `<folder>/<name>.parquet` with its declared schema.
+
+    Further, `optional` columns are null where the table lacks them.
+    """
+    schema = ", ".join([INPUT_SCHEMAS[name], *optional])
+    return spark.read.schema(schema).parquet(child(folder, f"{name}.parquet"))
 
 
-def write_input(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store the declared columns of `df` as the input table `name`, and read it back."""
+def write_input(df: DataFrame, folder: str, name: str, *more: str) -> DataFrame:
+    """Store the declared columns of `df`, and `more`, as the input table `name`; read it back."""
     fields = StructType.fromDDL(INPUT_SCHEMAS[name])
-    declared = df.select(*[df[field.name].cast(field.dataType) for field in fields])
+    declared = df.select(*[df[field.name].cast(field.dataType) for field in fields], *more)
     return write_table(declared, folder, f"{name}.parquet")
 
 
+def input_version(spark: SparkSession, folder: str, *names: str) -> int:
+    """A digest of the paths, sizes and times of the files of some input tables."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([child(folder, f"{name}.parquet") for name in names])
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def stream_input(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -67,20 +88,27 @@ def write_table(
     df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store `df` as the table `name` of `folder`, in place of an earlier one, and read it back."""
-    df.write.partitionBy(*partition_by).parquet(make_room(df.sparkSession, folder, name))
+    with replacing(df.sparkSession, folder, name) as path:
+        df.write.partitionBy(*partition_by).parquet(path)
     return read_table(df.sparkSession, folder, name, df.schema).select(*df.columns)
 
 
-def write_partitions(df: DataFrame, folder: str, name: str, partition_by: Sequence[str]) -> None:
+def write_partitions(
+    df: DataFrame, folder: str, name: str, partition_by: Sequence[str], own: set[str] | None = None
+) -> None:
     """Replace the partitions of a table that `df` has rows for, and leave the others alone.
 
-    An earlier partition stays in place until its successor is complete.
+    An earlier partition stays in place until its successor is complete. A job that saves again and
+    again passes the same set `own`: what it notes there as its own writing is not archived.
     """
-    spark = df.sparkSession
+    spark, own = df.sparkSession, set() if own is None else own
     with staging_folder(spark, folder) as staging:
         df.write.partitionBy(*partition_by).parquet(staging)
         for partition in find(spark, staging, child(*[f"{key}=*" for key in partition_by])):
+            if (path := child(folder, name, partition)) in own:
+                remove_own(spark, path)
             move(spark, child(staging, partition), make_room(spark, folder, child(name, partition)))
+            own.add(path)
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for `path`."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder inside the shared folder."""
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
@@ -46,9 +53,12 @@ def as_table(df: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, so that Spark knows the true size when it plans a join.
 
     It then broadcasts the table if it is small, and else can split the other side's hot keys.
+    The table's own new folder is released when the application ends.
     """
     folder = new_folder(df.sparkSession, "table")
     df.write.parquet(folder)
+    file_system, own = locate(df.sparkSession, folder)
+    file_system.deleteOnExit(own)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -3,7 +3,9 @@
 from pathlib import Path
 
 import numpy as np
+import pytest
 from numpy.testing import assert_array_equal
+from pyspark.errors import SparkRuntimeException
 
 from cellweave.bounds import small_table
 from cellweave.plans import evaluation, matrix, samples
@@ -26,6 +28,15 @@ def test_a_rerun_replaces_a_table_and_deletes_nothing(spark, out_dir):
     assert spark.read.parquet(f"{out_dir}/{REPLACED}/*/numbers/*.parquet").count() == 5
 
 
+def test_a_failed_rerun_leaves_the_earlier_table_current(spark, out_dir):
+    write_table(spark.range(2), out_dir, "numbers")
+    with pytest.raises(SparkRuntimeException, match="made up"):
+        failing = spark.range(1).selectExpr("long(raise_error('a made up failure')) AS id")
+        write_table(failing, out_dir, "numbers")
+    assert as_tuples(read_table(spark, out_dir, "numbers"), "id") == [(0,), (1,)]
+    assert [path.name for path in Path(out_dir).iterdir()] == ["numbers"]
+
+
 def test_stored_matrix_keeps_its_shape_labels_and_empty_rows(spark, tiny_dir, awkward_dir, out_dir):
     cells, n_train, dense = brute_force.pruned_matrix(awkward_dir)
     matrix.preprocess_matrix(spark, tiny_dir, out_dir)

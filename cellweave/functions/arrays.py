@@ -1,15 +1,8 @@
 """Conversions between Arrow list columns and NumPy matrices, and row-wise arithmetic."""
 
-import math
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 
-_ROWS_AT_ONCE = 256
-# Products of coordinates up to this size cannot overflow single precision.
-_FARTHEST = 1e15
-
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """Stack a list column of one width into a matrix with a row per list."""
@@ -58,39 +51,9 @@ def blend_rows(matrix: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> p
     return to_vectors(totals / counts[:, None], missing=constant)
 
 
-def _highest(scores: np.ndarray, k: int) -> np.ndarray:
-    """Per row of `[row, member, group]`, the flat places of the `k` highest scores, in order.
-
-    They all lie in the `k` groups with the highest maxima, so only those groups are sorted.
-    """
-    n_rows, n_members, n_groups = scores.shape
-    groups = np.argpartition(-scores.max(axis=1), k - 1, axis=1)[:, :k]
-    places = (groups[:, :, None] + n_groups * np.arange(n_members)).reshape(n_rows, -1)
-    for pick in (partial(np.argpartition, kth=k - 1), np.argsort):
-        values = np.take_along_axis(scores.reshape(n_rows, -1), places, axis=1)
-        places = np.take_along_axis(places, pick(-values, axis=1)[:, :k], axis=1)
-    return places
-
-
-def closest_rows(points: np.ndarray, others: np.ndarray, k: int) -> np.ndarray:
-    """Per point, the row numbers of the `k` nearest `others`, nearest first.
-
-    Ranking is done in single precision, around an origin and on a scale that outliers don't move.
-    """
-    typical = others[:_ROWS_AT_ONCE]
-    origin = np.median(typical, axis=0)
-    unit = np.median(np.abs(typical - origin).max(axis=1)) or 1.0
-    points, others = (
-        np.clip((x - origin) / unit, -_FARTHEST, _FARTHEST).astype("f4") for x in (points, others)
-    )
-    k = min(k, len(others))
-    group_size = math.isqrt(len(others) // k)
-    padding = (0, -len(others) % group_size)
-    half_norms = np.pad(row_dots(others, others) / 2, padding, constant_values=np.inf)
-    others = np.pad(others, (padding, (0, 0)))
-    found = []
-    for start in range(0, len(points), _ROWS_AT_ONCE):
-        closeness = points[start : start + _ROWS_AT_ONCE] @ others.T
-        closeness -= half_norms
-        found.append(_highest(closeness.reshape(len(closeness), group_size, -1), k))
-    return np.concatenate(found)
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From every point to all `others`, computed around an origin that outliers do not move."""
+    origin = others[np.argsort(row_dots(others, others))[(len(others) - 1) // 2]]
+    points, others = points - origin, others - origin
+    squares = row_dots(points, points)[:, None] + row_dots(others, others) - 2 * points @ others.T
+    return np.maximum(squares, 0)

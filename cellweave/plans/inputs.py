@@ -1,12 +1,13 @@
 """The input tables of a dataset, and the cleaned views of them that the queries share."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.assay import N_FEATURES, N_LATENT, N_TARGETS
+from cellweave.assay import N_FEATURES, N_TARGETS
 from cellweave.bounds import collect_small, prefilter
 from cellweave.functions.vectors import is_sound, varies
 from cellweave.operators.matrix import SparseMatrix, assemble_matrix
@@ -44,6 +45,28 @@ class Inputs:
         """A table as it was delivered."""
         return read_input(self.spark, self.folder, name)
 
+    def _width(self, table: str, vector: str, usual: int) -> int:
+        """The `usual` width if any vector has it, else the most common one."""
+        widths = self.table(table).select(F.array_size(vector).alias("width")).where("width > 0")
+        if not widths.where(F.col("width") == usual).isEmpty():
+            return usual
+        return widths.agg(F.mode("width", deterministic=True)).first()[0] or usual
+
+    @cached_property
+    def n_targets(self) -> int:
+        """The size of the protein panel."""
+        return self._width("cell_targets", "targets", N_TARGETS)
+
+    @cached_property
+    def n_features(self) -> int:
+        """The width of the delivered features."""
+        return self._width("cell_features", "features", N_FEATURES)
+
+    def template(self) -> DataFrame:
+        """The result template with `line_no`, its order: as imported, or else that of `row_id`."""
+        rows = read_input(self.spark, self.folder, "result_template", "line_no long")
+        return rows.withColumn("line_no", F.coalesce("line_no", "row_id"))
+
     def cells(self, split: str | None = None) -> DataFrame:
         """The matrix's row labels, or those of one split."""
         rows = self.table("matrix_rows")
@@ -60,8 +83,8 @@ class Inputs:
         return assemble_matrix(cells, self.table("genes"), entries)
 
     def targets(self, varying: bool = False) -> DataFrame:
-        """`(cell_id, targets)` with 140 finite values."""
-        usable = self.table("cell_targets").where(is_usable("targets", N_TARGETS, varying))
+        """`(cell_id, targets)` with `n_targets` finite values."""
+        usable = self.table("cell_targets").where(is_usable("targets", self.n_targets, varying))
         return usable.dropDuplicates(["cell_id"])
 
     def delivered_features(self) -> DataFrame:
@@ -69,16 +92,16 @@ class Inputs:
         return self.table("cell_features").dropDuplicates(["cell_id"])
 
     def features(self, varying: bool = False) -> DataFrame:
-        """`(cell_id, features)` with 256 finite values."""
-        usable = self.table("cell_features").where(is_usable("features", N_FEATURES, varying))
+        """`(cell_id, features)` with `n_features` finite values."""
+        usable = self.table("cell_features").where(is_usable("features", self.n_features, varying))
         return usable.dropDuplicates(["cell_id"])
 
-    def delivered_predictions(self, varying: bool = False, width: int = N_TARGETS) -> DataFrame:
+    def delivered_predictions(self, varying: bool = False, width: int | None = None) -> DataFrame:
         """`(cell_id, run_name, fold, pred)` with `width` finite values, repeats included."""
-        usable = self.table("fold_predictions").where(is_usable("pred", width, varying))
-        return usable.select(*PREDICTION_KEY, "pred")
+        usable = is_usable("pred", width or self.n_targets, varying)
+        return self.table("fold_predictions").where(usable).select(*PREDICTION_KEY, "pred")
 
-    def predictions(self, varying: bool = False, width: int = N_TARGETS) -> DataFrame:
+    def predictions(self, varying: bool = False, width: int | None = None) -> DataFrame:
         """`delivered_predictions`, each once."""
         return self.delivered_predictions(varying, width).dropDuplicates(PREDICTION_KEY)
 
@@ -108,5 +131,5 @@ class Inputs:
 
     def decoder(self) -> np.ndarray:
         """The target basis as a matrix with a row per latent component."""
-        rows = collect_small(self.table("target_basis"), "latent components", N_LATENT)
+        rows = collect_small(self.table("target_basis"), "latent components")
         return np.array([row["loading"] for row in sorted(rows, key=lambda row: row["component"])])

@@ -1,5 +1,7 @@
 """Slow, literal NumPy versions of the results that SQL cannot state. No library code is used."""
 
+import csv
+import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import cache
@@ -36,6 +38,35 @@ def pruned_matrix(data_dir: str) -> tuple[list[str], int, np.ndarray]:
     return cells, len(train), dense[:, dense[: len(train)].sum(axis=0) != 0]
 
 
+@cache
+def imported(data_dir: str) -> list[tuple]:
+    """The sorted rows that an import of the table `raw_records` keeps."""
+    headers, names, kept = {}, {}, {}
+    for row in sorted(table(data_dir, "raw_records"), key=lambda r: (r["file_id"], r["record_no"])):
+        key, *fields = next(csv.reader([row["record"]])) or [""]
+        header = headers.setdefault(row["file_id"], fields)
+        names.setdefault(row["file_kind"], header)
+        if row["record_no"] and key and len(fields) == len(header):
+            kept.setdefault(row["file_kind"], {}).setdefault(
+                key, dict(zip(header, fields, strict=True))
+            )
+
+    def values(kind: str, record: dict) -> tuple:
+        if kind == "metadata":
+            donor, *texts = (record[name] or None for name in ("donor", "cell_type", "technology"))
+            return None, None, donor and int(donor), *texts
+        texts = enumerate(map(record.get, names["train" if kind == "test" else kind]))
+        numbers = {at: float(t) if re.search(r"\d", t) else None for at, t in texts if t != "0"}
+        numbers = {at: number for at, number in numbers.items() if number != 0}
+        return list(numbers), list(numbers.values()), None, None, None
+
+    return [
+        (kind, at, key, *values(kind, record))
+        for kind in sorted(kept)
+        for at, (key, record) in enumerate(kept[kind].items())
+    ]
+
+
 def singular_directions(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The exact `k` leading singular values and right directions, both 0 beyond the rank."""
     squares, left = np.linalg.eigh(matrix @ matrix.T)
@@ -212,9 +243,8 @@ def neighbours_kept(before: np.ndarray, after: np.ndarray, k: int = 16) -> float
     return (old[:, :, None] == new[:, None, :]).sum() / old.size
 
 
-def umap(points: np.ndarray, k: int = 16, n_epochs: int = 200) -> np.ndarray:
-    """The layout of McInnes et al. (2018): stochastic descent over edges and negative samples."""
-    rng, a, b = np.random.default_rng(0), 1.577, 0.895
+def fuzzy_weights(points: np.ndarray, k: int = 16) -> np.ndarray:
+    """The symmetric edge weights of McInnes et al. (2018)."""
     gaps = distances(points)
     gaps[gaps > np.sort(gaps, axis=1)[:, [k - 1]]] = np.inf
     gaps -= gaps.min(axis=1, keepdims=True)
@@ -224,9 +254,20 @@ def umap(points: np.ndarray, k: int = 16, n_epochs: int = 200) -> np.ndarray:
         weights = np.exp(-gaps / scale)
         too_wide = weights.sum(axis=1, keepdims=True) > np.log2(k)
         low, high = np.where(too_wide, low, scale), np.where(too_wide, scale, high)
-    weights = weights + weights.T - weights * weights.T
+    return weights + weights.T - weights * weights.T
+
+
+def layout_loss(weights: np.ndarray, layout: np.ndarray) -> float:
+    """What `umap` minimises: the edges' attraction plus five random repulsions for every two."""
+    curve = 1.577 * np.nan_to_num(distances(layout), posinf=1) ** (2 * 0.895)
+    return (weights * np.log1p(curve)).sum() + 2.5 * weights.sum(1) @ np.log1p(1 / curve).mean(1)
+
+
+def umap(points: np.ndarray, width: int | None = None, n_epochs: int = 200) -> np.ndarray:
+    """Their layout, from the first `width` coordinates: descent over edges and negative samples."""
+    rng, a, b, weights = np.random.default_rng(0), 1.577, 0.895, fuzzy_weights(points)
     tails, heads = np.nonzero(weights)
-    layout = 10 * points / np.abs(points).max()
+    layout = 10 * points[:, :width] / np.abs(points[:, :width]).max()
     for rate in np.linspace(1, 0, n_epochs, endpoint=False):
         drawn = np.flatnonzero(rng.random(len(tails)) < weights[tails, heads])
         for edges in np.array_split(rng.permutation(drawn), 40):

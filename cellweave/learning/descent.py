@@ -6,13 +6,15 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellweave.bounds import lend, task_count
 from cellweave.learning.layers import Tensors
 from cellweave.learning.models import Model, flatten, model_of, unflatten
 from cellweave.learning.settings import Settings, start_state, update
-from cellweave.learning.shards import cached_shards, in_batches, read_shard
+from cellweave.learning.shards import as_shards, mini_batches, model_columns
 from cellweave.operators.array_sums import sum_arrays
+from cellweave.workspace import cached
 
 
 @dataclass
@@ -46,7 +48,9 @@ def descend(
     ]
     spark = samples.sparkSession
     n_shards = task_count(spark, n_cells, settings.batch_size, settings.max_shard_cells)
-    with cached_shards(samples, n_shards) as shards:
+    draw = F.xxhash64("cell_id")
+    places = {"draw": draw, "task": F.pmod(draw, n_shards), "held_out": F.lit(False)}
+    with cached(as_shards(model_columns(samples).withColumns(places), n_shards)) as shards:
         for epoch in range(n_updates + 1):
             sums = _sum_gradients(shards, n_shards, descents, settings, learn=epoch < n_updates)
             for number, descent in enumerate(descents):
@@ -67,18 +71,16 @@ def _sum_gradients(
     n_bytes = sum(flat.nbytes for flat in flats)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-        if (shard := read_shard(batches, np.float64)) is None:
-            return
-        for number, (model, flat) in enumerate(zip(models, weights.value, strict=True)):
-            tensors = unflatten(model, flat)
-            total = np.zeros(1 + flat.size * learn)
-            for rows in in_batches(np.arange(len(shard.inputs)), settings.batch_size):
-                outputs, back = model.forward(tensors, shard.inputs[rows], shard.type_codes[rows])
-                losses, slope = settings.loss_function(shard.targets[rows], outputs)
+        totals = [np.zeros(1 + flat.size * learn) for flat in weights.value]
+        for cells in mini_batches(batches, settings.batch_size):
+            for model, flat, total in zip(models, weights.value, totals, strict=True):
+                tensors = unflatten(model, flat)
+                outputs, back = model.forward(tensors, cells.inputs, cells.type_codes)
+                losses, slope = settings.loss_function(cells.targets, outputs)
                 total[0] += losses.sum()
                 if learn:
                     total[1:] += flatten(model, back(slope), np.float64)
-            yield str(number), total
+        return ((str(number), total) for number, total in enumerate(totals))
 
     with lend(shards.sparkSession, flats, n_bytes, "model weights") as weights:
         return sum_arrays(shards, work, n_shards, n_bytes)

@@ -8,7 +8,6 @@ from typing import Protocol
 import numpy as np
 
 from cellweave.assay import BATCH_SIZE, N_FEATURES, N_TARGETS
-from cellweave.functions.factorization import eigh
 from cellweave.learning.layers import (
     Backward,
     Layer,
@@ -42,6 +41,8 @@ _START_OUTPUT = 0.01
 _MIN_PROBES = 1024
 _PROBES_PER_UNIT = 4
 _MIMIC_PENALTY = 1e-6
+# Type offsets start at 0 beside weights that are already fitted, and so must learn faster.
+OFFSET_GAIN = 32
 
 
 class Model(Protocol):
@@ -81,10 +82,11 @@ def _cautious_ridge(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Linear:
-    """An affine map, which ignores the cell type and starts from a ridge fit."""
+    """An affine map that starts from a ridge fit, plus a learned offset for each of `n_types`."""
 
     n_inputs: int = N_FEATURES
     n_outputs: int = N_TARGETS
+    n_types: int = 0
 
     @staticmethod
     def tensors_of(weight: np.ndarray, bias: np.ndarray) -> Tensors:
@@ -92,18 +94,27 @@ class Linear:
         return {"linear.weight": weight, "linear.bias": bias}
 
     def shapes(self) -> Shapes:
-        return {"linear.weight": (self.n_outputs, self.n_inputs), "linear.bias": (self.n_outputs,)}
+        shapes = self.tensors_of((self.n_outputs, self.n_inputs), (self.n_outputs,))
+        return shapes | ({"embed": (self.n_types, self.n_outputs)} if self.n_types else {})
 
     def start(self, rng: np.random.Generator, moments: Moments) -> Tensors:
-        return self.tensors_of(*_cautious_ridge(moments))
+        zeros = {name: np.zeros(shape) for name, shape in self.shapes().items()}
+        return zeros | self.tensors_of(*_cautious_ridge(moments))
 
     def forward(
         self, tensors: Tensors, inputs: np.ndarray, type_codes: np.ndarray
     ) -> tuple[np.ndarray, Gradients]:
         def gradients(gradient: np.ndarray) -> Tensors:
-            return {"linear.weight": gradient.T @ inputs, "linear.bias": gradient.sum(axis=0)}
+            found = self.tensors_of(gradient.T @ inputs, gradient.sum(axis=0))
+            if self.n_types:
+                found["embed"] = np.zeros_like(tensors["embed"])
+                np.add.at(found["embed"], type_codes, OFFSET_GAIN * gradient)
+            return found
 
-        return inputs @ tensors["linear.weight"].T + tensors["linear.bias"], gradients
+        outputs = inputs @ tensors["linear.weight"].T + tensors["linear.bias"]
+        if self.n_types:
+            outputs += OFFSET_GAIN * tensors["embed"][type_codes]
+        return outputs, gradients
 
 
 @dataclass(frozen=True)
@@ -118,9 +129,9 @@ class ConvNet:
     n_inputs: int = N_FEATURES
     n_outputs: int = N_TARGETS
     n_types: int = 7
-    channels: int = 4
-    stage_channels: int = 8
-    head: tuple[int, int] = (64, 32)
+    channels: int = 8
+    stage_channels: int = 16
+    head: tuple[int, int] = (128, 64)
     n_residual: int = 5
 
     def shapes(self) -> Shapes:
@@ -155,7 +166,7 @@ class ConvNet:
         mean, _, covariance, _ = moments.centered()
         weight, bias = _cautious_ridge(moments)
         n_probes = max(_MIN_PROBES, _PROBES_PER_UNIT * self.head[-1])
-        variances, axes = eigh(covariance)
+        variances, axes = np.linalg.eigh(covariance)
         probes = mean + rng.normal(0, np.sqrt(np.abs(variances)), (n_probes, len(mean))) @ axes.T
         projection = rng.normal(size=(self.channels * CHANNEL_LENGTH, self.n_outputs)) @ weight
         projection *= _START_ACTIVATION / (((probes - mean) @ projection.T).std() or 1.0)
@@ -212,7 +223,7 @@ class ConvNet:
 def model_of(tensors: Tensors) -> Model:
     """Work out a saved model's kind, widths and depth from its own tensors."""
     if "linear.weight" in tensors:
-        model = Linear(*reversed(tensors["linear.weight"].shape))
+        model = Linear(*reversed(tensors["linear.weight"].shape), len(tensors.get("embed", ())))
     else:
         model = ConvNet(
             n_inputs=tensors["proj.weight"].shape[1],

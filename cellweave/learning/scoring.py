@@ -78,11 +78,15 @@ def predict(cells: DataFrame, models: Sequence[SavedModel], kind: ModelOf = mode
 
 
 def predict_blend(
-    cells: DataFrame, models: Sequence[SavedModel], kind: ModelOf = model_of
+    cells: DataFrame,
+    models: Sequence[SavedModel],
+    decoder: np.ndarray | None = None,
+    kind: ModelOf = model_of,
 ) -> DataFrame:
     """Add `blend`, the mean over `models` of score times z-scored outputs, without a shuffle.
 
     It is null for a cell that has an `obstacle`, or for which some model's outputs are constant.
+    Latent outputs are multiplied by `decoder` first.
     """
     shared = _share_tensors(cells.sparkSession, models)
     scores = np.array([model.score for model in models])
@@ -93,6 +97,7 @@ def predict_blend(
             return pa.nulls(len(ready), pa.list_(pa.float64()))
         matrix, codes = to_matrix(inputs.filter(ready)), type_codes.filter(ready).to_numpy()
         outputs = np.stack([_apply(kind(t), t, matrix, codes) for t in shared.value], axis=1)
+        outputs = outputs if decoder is None else outputs @ decoder
         counts = np.full(len(matrix), len(scores))
         blends = blend_rows(np.concatenate(outputs), np.tile(scores, len(matrix)), counts)
         scored = ready.to_numpy(zero_copy_only=False)

@@ -1,7 +1,6 @@
-"""Random, bounded shares of the training cells, one per task."""
+"""Random shares of the training cells, one per task, and the mini-batches in them."""
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,43 +9,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import to_matrix
-from cellweave.workspace import cached
 
 
 @dataclass(frozen=True)
-class Shard:
-    """One task's cells."""
+class MiniBatch:
+    """A few cells that all train, or are all held out."""
 
     inputs: np.ndarray
     targets: np.ndarray
     type_codes: np.ndarray
-    folds: np.ndarray
+    held_out: bool
 
 
-def cached_shards(samples: DataFrame, n_shards: int) -> AbstractContextManager[DataFrame]:
-    """Hash samples into `n_shards` cached partitions, whatever the sizes of donors and folds.
+def model_columns(samples: DataFrame) -> DataFrame:
+    """What training reads of its samples. Those without a `type_code` or `fold` get 0."""
+    absent = {name: F.lit(0) for name in ("type_code", "fold") if name not in samples.columns}
+    return samples.withColumns(absent).select("cell_id", "fold", "inputs", "targets", "type_code")
+
 
-    Each is sorted, so a shard that is lost with its executor comes back exactly as it was.
-    Samples without a `type_code` or `fold` get 0.
+def as_shards(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Send rows to their `task`: first those `held_out`, then the others, each by their `draw`.
+
+    The order is total, so a shard that is lost with its executor comes back exactly as it was.
     """
-    absent = {name: F.lit(0) for name in ("type_code", "fold") if name not in samples.columns}
-    hashed = samples.withColumns(absent).repartition(n_shards, "cell_id")
-    ordered = hashed.sortWithinPartitions("cell_id", "fold")
-    return cached(ordered.select("inputs", "targets", "type_code", "fold"))
-
-
-def read_shard(batches: Iterator[pa.RecordBatch], dtype: type) -> Shard | None:
-    """Gather a partition of `cached_shards`; None if it is empty."""
-    parts = [
-        (
-            to_matrix(batch["inputs"], dtype),
-            to_matrix(batch["targets"], dtype),
-            batch["type_code"].to_numpy(),
-            batch["fold"].to_numpy(),
-        )
-        for batch in batches
-    ]
-    return Shard(*map(np.concatenate, zip(*parts, strict=True))) if parts else None
+    dealt = rows.repartitionById(n_tasks, F.col("task").cast("int"))
+    ordered = dealt.sortWithinPartitions(F.desc("held_out"), "draw", "cell_id")
+    return ordered.select("inputs", "targets", "type_code", "held_out")
+
+
+def mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[MiniBatch]:
+    """Cut one of `as_shards` as it streams by. Each kind of cells may end in a short batch."""
+
+    def first_of(rows: pa.RecordBatch) -> MiniBatch:
+        n_held_out = rows["held_out"][:size].true_count
+        part = rows[: n_held_out or size]
+        inputs, targets = to_matrix(part["inputs"]), to_matrix(part["targets"])
+        return MiniBatch(inputs, targets, part["type_code"].to_numpy(), n_held_out > 0)
+
+    waiting = ()
+    for batch in batches:
+        waiting = pa.concat_batches([waiting, batch]) if len(waiting) else batch
+        while len(waiting) >= size:
+            yield (cells := first_of(waiting))
+            waiting = waiting[len(cells.inputs) :]
+    while len(waiting):
+        yield (cells := first_of(waiting))
+        waiting = waiting[len(cells.inputs) :]
 
 
 def in_batches(rows: np.ndarray, batch_size: int) -> list[np.ndarray]:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.assay import N_LATENT, N_TARGETS, TEST
+from cellweave.assay import N_LATENT, TEST
 from cellweave.bounds import collect_small, spread
 from cellweave.functions.vectors import times_matrix, z_scores
 from cellweave.learning.scoring import predict, with_obstacles
@@ -82,7 +82,8 @@ def check_predictions_complete(spark: SparkSession, data_dir: str, run: str = AL
     models = collect_small(inputs.model_scores().where(in_run(run)), "folds")
     fold = F.explode(F.lit([model["fold"] for model in models]).cast("array<int>")).alias("fold")
     delivered = inputs.table("fold_predictions").where(in_run(run))
-    return prediction_problems(inputs.cells(TEST).select("cell_id", fold), delivered, N_TARGETS)
+    wanted = inputs.cells(TEST).select("cell_id", fold)
+    return prediction_problems(wanted, delivered, inputs.n_targets)
 
 
 def check_conformable(spark: SparkSession, data_dir: str, run: str = BETA) -> DataFrame:

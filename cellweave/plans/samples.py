@@ -1,6 +1,7 @@
 """Queries that prepare model inputs: metadata, feature blocks, folds and batches."""
 
 import logging
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,10 +11,8 @@ from pyspark.sql import functions as F
 from cellweave.assay import (
     BATCH_SIZE,
     BLOCK_WIDTH,
-    N_FEATURES,
     N_FOLDS,
     N_LATENT,
-    N_TARGETS,
     SPARSE_BATCH_SIZE,
     TEST,
     TRAIN,
@@ -64,7 +63,7 @@ def zero_duplicate_test_features(spark: SparkSession, data_dir: str) -> DataFram
     """Give each test cell its features, or zeros if they are missing or repeat earlier ones."""
     inputs = Inputs(spark, data_dir)
     features = inputs.delivered_features()
-    return blank_repeated_vectors(inputs.cells(TEST), features, "features", N_FEATURES)
+    return blank_repeated_vectors(inputs.cells(TEST), features, "features", inputs.n_features)
 
 
 def store_feature_blocks(
@@ -73,14 +72,14 @@ def store_feature_blocks(
     """Store the features block by block and split by split, and return them as read back."""
     out_dir = out_dir or new_folder(spark, "feature-blocks")
     inputs = Inputs(spark, data_dir)
-    features = inputs.delivered_features().where(has_width("features", N_FEATURES))
+    features = inputs.delivered_features().where(has_width("features", inputs.n_features))
     cells = materialize(features.join(index_splits(inputs.cells()), "cell_id"))
 
     def store(number: int) -> DataFrame:
         vector = F.slice("features", number * BLOCK_WIDTH + 1, BLOCK_WIDTH).alias("vec")
         return write_block(cells.select("cell_id", "split", "split_pos", vector), out_dir, number)
 
-    numbers = range(N_FEATURES // BLOCK_WIDTH)
+    numbers = range(math.ceil(inputs.n_features / BLOCK_WIDTH))
     first, *_ = run_together(spark, *[partial(store, number) for number in numbers])
     stored = read_blocks(spark, out_dir, first.schema)
     return stored.select("cell_id", F.col("block").alias("block_no"), "split", "split_pos", "vec")
@@ -107,7 +106,7 @@ def fuse_stacking_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join three runs' held-out predictions side by side, as input for a second-level model."""
     inputs = Inputs(spark, data_dir)
     runs = (ALPHA, BETA, LATENT)
-    is_code, is_panel = is_sound("pred", N_LATENT), is_sound("pred", N_TARGETS)
+    is_code, is_panel = is_sound("pred", N_LATENT), is_sound("pred", inputs.n_targets)
     sound = F.when(in_run(LATENT), is_code).otherwise(is_panel)
     blocks = side_by_side(inputs.table("fold_predictions").where(sound), runs)
     return blocks.join(inputs.cells(TRAIN), "cell_id", "left_semi").select(
@@ -152,7 +151,7 @@ def shuffle_epoch_batches(
 
 
 def _coordinate_batches(inputs: Inputs, cut: DataFrame) -> DataFrame:
-    targets = inputs.table("cell_targets").where(has_width("targets", N_TARGETS))
+    targets = inputs.table("cell_targets").where(has_width("targets", inputs.n_targets))
     matrix = inputs.submatrix(materialize(cut.select("batch_id", "batch_row", "cell_id")))
     values = batches.coordinate_batches(matrix, targets.dropDuplicates(["cell_id"]))
     return values.select("batch_id", "batch_row", "side", "col_pos", "cell_id", "amount")

@@ -8,30 +8,32 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.assay import N_FEATURES, N_LATENT, N_TARGETS
+from cellweave.assay import N_LATENT, TEST
 from cellweave.bounds import small_table
-from cellweave.functions.vectors import pearson, z_scores
+from cellweave.functions.vectors import pearson, times_matrix, z_scores
 from cellweave.learning.baselines import group_mean_scores, ridge_scores
 from cellweave.learning.descent import Descent, descend
-from cellweave.learning.models import ConvNet, Linear
+from cellweave.learning.models import ConvNet, Linear, Model
 from cellweave.learning.records import Run, epochs_of
-from cellweave.learning.scoring import obstacle, predict_held_out
+from cellweave.learning.scoring import obstacle, predict_blend, predict_held_out, with_obstacles
 from cellweave.learning.settings import Settings
 from cellweave.learning.training import Recipe, cross_validate, fit
 from cellweave.operators.blending import side_by_side
 from cellweave.operators.evaluation import compare
 from cellweave.operators.folds import hold_out_largest, with_folds
 from cellweave.operators.metadata import encode_cohort
+from cellweave.plans.features import fit_target_basis
 from cellweave.plans.inputs import ALPHA, BETA, Inputs
 from cellweave.sources.model_store import SavedModel, save_models
 from cellweave.sources.tables import write_table
-from cellweave.workspace import materialize, new_folder
+from cellweave.workspace import as_table, materialize, new_folder
 
 NETWORK_RUN = "network"
 TYPE_CODES = "type_codes"
 
-# Linear models start from a ridge fit in target units, which a higher rate refines in few epochs.
-LINEAR_SETTINGS = Settings(learning_rate=1e-3)
+# Linear models start from a ridge fit in target units, which higher rates refine in few epochs.
+LINEAR_SETTINGS = Settings(learning_rate=5e-4, milestones=(10, 20), rate_cut=0.5)
+LATENT_SETTINGS = replace(LINEAR_SETTINGS, learning_rate=4e-3)
 
 
 def _labelled(inputs: Inputs, features: DataFrame | None = None) -> DataFrame:
@@ -40,9 +42,10 @@ def _labelled(inputs: Inputs, features: DataFrame | None = None) -> DataFrame:
     return renamed.join(inputs.targets(varying=True), "cell_id")
 
 
-def _described(inputs: Inputs) -> DataFrame:
-    """The labelled cells of the cohort that have a donor and a cell type."""
-    return _labelled(inputs).join(inputs.cohort().dropna(), "cell_id")
+def _coded(inputs: Inputs) -> tuple[DataFrame, int]:
+    """The cohort with `type_code`, and the number of its cell types."""
+    type_codes = as_table(inputs.type_codes())
+    return encode_cohort(inputs.cohort(), type_codes), type_codes.count()
 
 
 def _held_out(samples: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
@@ -67,12 +70,16 @@ def train_networks(
     widths: Mapping[str, object] | None = None,
     folds: Sequence[int] | None = None,
 ) -> tuple[DataFrame, list[SavedModel]]:
-    """Train a `ConvNet(**widths)` per donor fold on sound `features`; return samples and models."""
-    type_codes = inputs.type_codes()
-    write_table(type_codes, out_dir, TYPE_CODES)
+    """Train a `ConvNet(**widths)` per donor fold on sound `features`; return samples and models.
+
+    The widths of the network's input and output are those of the data.
+    """
+    type_codes = write_table(inputs.type_codes(), out_dir, TYPE_CODES)
     cohort = encode_cohort(inputs.cohort().dropna(), type_codes)
-    samples = with_folds(_labelled(inputs, features).join(cohort, "cell_id"), "donor")
-    network = ConvNet(n_types=type_codes.count(), **(widths or {}))
+    cells = _labelled(inputs, features).join(cohort, "cell_id")
+    samples = with_folds(cells, "donor", settings.n_folds)
+    [n_inputs] = samples.select(F.size("inputs")).first() or [0]
+    network = ConvNet(n_inputs, inputs.n_targets, type_codes.count(), **(widths or {}))
     run = Run(inputs.spark, NETWORK_RUN, out_dir)
     return samples, cross_validate(samples, Recipe(network, settings), run, folds)
 
@@ -95,23 +102,64 @@ def cross_validate_network(
     return _report(_held_out(samples, models), "donor", "fold")
 
 
+def _train_latent(
+    inputs: Inputs, decoder: np.ndarray, settings: Settings, out_dir: str
+) -> tuple[DataFrame, list[SavedModel]]:
+    """The held-out `pred` of every training cell with its decoded `pearson`, and the models."""
+    cohort, n_types = _coded(inputs)
+    cells = _labelled(inputs).join(cohort.dropna(), "cell_id")
+    samples = with_folds(cells, "donor", settings.n_folds)
+    recipe = Recipe(Linear(inputs.n_features, len(decoder), n_types), settings, decoder)
+    models = cross_validate(samples, recipe, Run(inputs.spark, "latent", out_dir))
+    score = pearson("targets", "pred", decoder)
+    return _held_out(samples, models).withColumn("pearson", score), models
+
+
 def cross_validate_latent(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: Settings = LINEAR_SETTINGS,
+    settings: Settings = LATENT_SETTINGS,
+    basis_dir: str | None = None,
 ) -> DataFrame:
-    """Train fold models that predict the latent code, judged by Pearson after decoding."""
-    inputs = Inputs(spark, data_dir)
-    decoder = inputs.decoder()
-    samples = with_folds(_described(inputs), "donor")
-    run = Run(spark, "latent", out_dir or new_folder(spark, "latent"))
-    models = cross_validate(samples, Recipe(Linear(n_outputs=N_LATENT), settings, decoder), run)
-    score = pearson("targets", "pred", decoder).alias("pearson")
-    return _held_out(samples, models).select(
-        "cell_id", "fold", "best_epoch", "last_epoch", F.col("pred").alias("latent"), score
+    """Train fold models that predict the latent code, judged by Pearson after decoding.
+
+    The basis, and with it the latent width, is the table `target_basis` of `basis_dir` or the data.
+    """
+    decoder = Inputs(spark, basis_dir or data_dir).decoder()
+    out_dir = out_dir or new_folder(spark, "latent")
+    held_out, _ = _train_latent(Inputs(spark, data_dir), decoder, settings, out_dir)
+    latent = F.col("pred").alias("latent")
+    return held_out.select("cell_id", "fold", "best_epoch", "last_epoch", latent, "pearson")
+
+
+def latent_train_and_predict(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = LATENT_SETTINGS,
+    k: int = N_LATENT,
+) -> DataFrame:
+    """Fit and store a target basis, train latent fold models on it, and predict the test cells.
+
+    A training cell has the `role` 'held_out', its decoded `pred` and its `pearson`. A test cell has
+    the role 'test' and the score-weighted blend of the folds' decoded, standardised outputs.
+    """
+    inputs, out_dir = Inputs(spark, data_dir), out_dir or new_folder(spark, "latent")
+    fit_target_basis(spark, data_dir, out_dir, k)
+    decoder = Inputs(spark, out_dir).decoder()
+    held_out, models = _train_latent(inputs, decoder, settings, out_dir)
+    decoded = times_matrix("pred", decoder).alias("pred")
+    trained = held_out.select(
+        "cell_id", F.lit("held_out").alias("role"), "fold", decoded, "pearson"
     )
 
+    features = inputs.features().join(inputs.cells(TEST), "cell_id", "left_semi")
+    cells = with_obstacles(features, inputs.coded_cohort(), models).where("obstacle IS NULL")
+    blends = predict_blend(cells, models, decoder)
+    tested = blends.select("cell_id", F.lit(TEST).alias("role"), F.col("blend").alias("pred"))
+    return trained.unionByName(tested, allowMissingColumns=True)
+
 
 def cross_validate_stacker(
     spark: SparkSession,
@@ -125,20 +173,25 @@ def cross_validate_stacker(
     Each base prediction is standardised first, because fold models differ in scale.
     """
     inputs = Inputs(spark, data_dir)
+    cohort, n_types = _coded(inputs)
     cells = (
         side_by_side(inputs.delivered_predictions(), runs)
         .join(inputs.targets(varying=True), "cell_id")
-        .join(inputs.cohort().dropna(subset="donor"), "cell_id")
+        .join(cohort.dropna(subset="donor").fillna({"type_code": n_types}), "cell_id")
     )
     stacked = F.concat(*[z_scores(run, constant=0.0) for run in runs]).cast("array<float>")
-    samples = with_folds(cells.withColumn("inputs", stacked).drop(*runs), "donor")
+    samples = with_folds(cells.withColumn("inputs", stacked).drop(*runs), "donor", settings.n_folds)
+    model = Linear(len(runs) * inputs.n_targets, inputs.n_targets, n_types + 1)
     run = Run(spark, "stacker", out_dir or new_folder(spark, "stacker"))
-    models = cross_validate(samples, Recipe(Linear(len(runs) * N_TARGETS), settings), run)
+    models = cross_validate(samples, Recipe(model, settings), run)
     return _report(_held_out(samples, models), "fold")
 
 
-def _fit_without_largest_donor(inputs: Inputs, recipe: Recipe, run: Run) -> DataFrame:
-    cohort = inputs.coded_cohort() if isinstance(recipe.model, ConvNet) else inputs.cohort()
+def _fit_without_largest_donor(
+    inputs: Inputs, run: Run, settings: Settings, model: Model | None = None
+) -> DataFrame:
+    cohort, n_types = _coded(inputs)
+    recipe = Recipe(model or Linear(inputs.n_features, inputs.n_targets, n_types), settings)
     samples = _labelled(inputs).join(cohort.dropna(), "cell_id")
     train, validation = hold_out_largest(samples, "donor")
     return _held_out(validation.withColumn("fold", F.lit(0)), fit(train, validation, recipe, run))
@@ -148,20 +201,25 @@ def fit_with_holdout(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    recipe: Recipe = Recipe(Linear(), LINEAR_SETTINGS),
+    settings: Settings = LINEAR_SETTINGS,
+    model: Model | None = None,
 ) -> DataFrame:
-    """Train one model with the largest donor as validation set, and predict that donor's cells."""
+    """Train one model, by default a linear one, without the largest donor, and predict that."""
     run = Run(spark, "holdout", out_dir or new_folder(spark, "holdout"))
-    return _report(_fit_without_largest_donor(Inputs(spark, data_dir), recipe, run), "donor")
+    held_out = _fit_without_largest_donor(Inputs(spark, data_dir), run, settings, model)
+    return _report(held_out, "donor")
 
 
 def fit_with_adjusted_mape(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = LINEAR_SETTINGS,
 ) -> DataFrame:
     """Train in target units on the zero-safe percentage loss, holding the largest donor out."""
     run = Run(spark, "adjusted_mape", out_dir or new_folder(spark, "adjusted-mape"))
-    recipe = Recipe(Linear(), replace(LINEAR_SETTINGS, loss="adjusted_mape"))
-    held_out = _fit_without_largest_donor(Inputs(spark, data_dir), recipe, run)
+    settings = replace(settings, loss="adjusted_mape")
+    held_out = _fit_without_largest_donor(Inputs(spark, data_dir), run, settings)
     cells = materialize(held_out.select("cell_id", "donor", "targets", "pred"))
     loss = (F.col("mape_term") + F.col("mse")).alias("loss")
     judged = cells.join(compare(cells, ["cell_id"]), "cell_id")
@@ -172,10 +230,11 @@ def linear_pearson_descent(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_epochs: int = 12
 ) -> DataFrame:
     """Train a linear model by whole-data updates, which gives a reproducible loss curve."""
-    settings = Settings()
+    inputs, settings = Inputs(spark, data_dir), Settings()
     # A constant output has no gradient, so the biases start on a faint slope.
-    start = Linear.tensors_of(np.zeros((N_TARGETS, N_FEATURES)), np.arange(N_TARGETS) / 10_000)
-    samples = materialize(_labelled(Inputs(spark, data_dir)))
+    slope = np.arange(inputs.n_targets) / 10_000
+    start = Linear.tensors_of(np.zeros((inputs.n_targets, inputs.n_features)), slope)
+    samples = materialize(_labelled(inputs))
     [descent] = descend(samples, [start], n_epochs, settings)
     model = _after_descent(descent, "linear_descent", 0, settings)
     save_models(spark, [model], out_dir or new_folder(spark, "linear-descent"))
@@ -216,8 +275,9 @@ def continue_stored_models(
 
 def linear_cross_validation(spark: SparkSession, data_dir: str, penalty: float = 0.1) -> DataFrame:
     """Cross-validate ridge regression by donor fold, as the yardstick for the networks."""
-    samples = with_folds(_described(Inputs(spark, data_dir)), "donor")
-    return ridge_scores(samples, N_FEATURES, penalty)
+    inputs = Inputs(spark, data_dir)
+    samples = with_folds(_labelled(inputs).join(inputs.cohort().dropna(), "cell_id"), "donor")
+    return ridge_scores(samples, inputs.n_features, penalty)
 
 
 def cell_type_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellweave.assay import N_TARGETS, TEST, TRAIN
+from cellweave.assay import TEST, TRAIN
 from cellweave.bounds import broadcast_if_small, prefilter
 from cellweave.functions.metrics import count_undefined
 from cellweave.functions.vectors import is_stored_value, pearson
@@ -23,7 +23,7 @@ from cellweave.operators.history import FOLD_KEY, epoch_scores, fold_status
 from cellweave.operators.pruning import is_kept
 from cellweave.plans.inputs import ALPHA, PREDICTION_KEY, Inputs, in_run, is_usable
 from cellweave.sources.tables import read_table, stream_input
-from cellweave.streaming.repeats import first_arrivals, first_deliveries
+from cellweave.streaming.repeats import first_arrivals
 from cellweave.streaming.sinks import KeyedTable, Pace, start
 from cellweave.workspace import child, new_folder
 
@@ -32,14 +32,17 @@ SCORED_CELLS = "scored_cells"
 
 @dataclass(frozen=True)
 class Follower:
-    """A running stream, and a reader of the result that it has stored so far."""
+    """A running stream, a reader of what it has stored so far, and the table it keeps cached."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    lookup: DataFrame | None = None
 
     def finish(self) -> DataFrame:
         """Wait for the stream to end, and read its result."""
         self.query.awaitTermination()
+        if self.lookup is not None:
+            self.lookup.unpersist()
         return self.read()
 
 
@@ -47,6 +50,12 @@ def _arrivals(inputs: Inputs, name: str, pace: Pace) -> DataFrame:
     return stream_input(inputs.spark, inputs.folder, name, pace.max_files_per_batch)
 
 
+def _prepared(table: DataFrame) -> DataFrame:
+    """Cache a static table by cell, so that no micro-batch scans, cleans or shuffles it again."""
+    n_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartition(n_partitions, "cell_id").sortWithinPartitions("cell_id").persist()
+
+
 def _start_updates(
     updates: DataFrame, store: Callable[[DataFrame, int], object], out_dir: str, pace: Pace
 ) -> StreamingQuery:
@@ -63,9 +72,9 @@ def follow_cells(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Follower:
 
     That is 'scored' for a cell with a blend; other cells are set aside under the reason.
     """
-    models = inputs.networks()
+    models, cohort = inputs.networks(), _prepared(inputs.coded_cohort())
     features = first_arrivals(_arrivals(inputs, "cell_features", pace), ["cell_id"])
-    cells = with_obstacles(features, inputs.coded_cohort(), models)
+    cells = with_obstacles(features, cohort, models)
     outcome = F.when(F.col("blend").isNull(), "constant_outputs").otherwise("scored")
     status = F.coalesce("obstacle", outcome).alias("status")
     scored = predict_blend(cells, models).select("cell_id", "blend", status)
@@ -76,14 +85,14 @@ def follow_cells(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Follower:
         values = F.posexplode("blend").alias("target_pos", "blend")
         return stored.where(F.col("status") == "scored").select("cell_id", values)
 
-    return Follower(start(inputs.spark, writer.partitionBy("status"), out_dir, pace), read)
+    return Follower(start(inputs.spark, writer.partitionBy("status"), out_dir, pace), read, cohort)
 
 
 def follow_blends(inputs: Inputs, out_dir: str, pace: Pace = Pace(), run: str = ALPHA) -> Follower:
     """Upsert a test cell's row in `blends` whenever one of the run's folds arrives for it."""
     scores = inputs.model_scores().where(in_run(run))
     arrivals = _arrivals(inputs, "fold_predictions", pace)
-    usable = arrivals.where(in_run(run) & is_usable("pred", N_TARGETS, varying=True))
+    usable = arrivals.where(in_run(run) & is_usable("pred", inputs.n_targets, varying=True))
     test_cells = inputs.cells(TEST).select("cell_id")
     latest = F.max("scored_at").alias("updated_at")
     updates = blend_predictions(prefilter(usable, test_cells), scores, latest, cells=test_cells)
@@ -99,11 +108,13 @@ def follow_blends(inputs: Inputs, out_dir: str, pace: Pace = Pace(), run: str =
 
 def follow_daily_scores(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Follower:
     """Keep each run's mean Pearson per UTC day in `daily_scores`; late rows count too."""
-    arrivals = _arrivals(inputs, "fold_predictions", pace).where(is_usable("pred", N_TARGETS))
+    targets = _prepared(inputs.targets())
+    arrivals = _arrivals(inputs, "fold_predictions", pace)
+    arrivals = arrivals.where(is_usable("pred", inputs.n_targets))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / 86_400).cast("int"))
     updates = (
         first_arrivals(arrivals, PREDICTION_KEY)
-        .join(inputs.targets(), "cell_id")
+        .join(targets, "cell_id")
         .select("run_name", day.alias("scored_on"), pearson("targets", "pred").alias("pearson"))
         .groupBy("run_name", "scored_on")
         .agg(
@@ -114,15 +125,20 @@ def follow_daily_scores(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Fo
     )
     days = _table(updates, out_dir, "daily_scores", ["run_name", "scored_on"])
     query = _start_updates(updates, days.upsert, out_dir, pace)
-    return Follower(query, lambda: days.read(inputs.spark))
+    return Follower(query, lambda: days.read(inputs.spark), targets)
 
 
 def follow_gene_totals(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Follower:
-    """Keep every gene's train sum, and with it the keep list, in `gene_totals`."""
+    """Keep every gene's train sum, and with it the keep list, in `gene_totals`.
+
+    The state holds only the keys of the entries seen, each once however often it is delivered.
+    """
     genes = inputs.table("genes").select("gene_id")
     entries = _arrivals(inputs, "matrix_entries", pace).where(is_stored_value("reading"))
     known = entries.join(broadcast_if_small(genes), "gene_id", "left_semi")
-    gains = first_deliveries(known, inputs.cells(TRAIN)).select(
+    cells = _prepared(inputs.cells(TRAIN).select("cell_id"))
+    of_train = known.join(broadcast_if_small(cells), "cell_id", "left_semi").drop("donor")
+    gains = first_arrivals(of_train, ["cell_id", "gene_id"]).select(
         "gene_id", F.lit(1).cast("long").alias("n_cells"), F.expr("double(reading) AS train_sum")
     )
     totals = _table(gains, out_dir, "gene_totals", ["gene_id"])
@@ -131,7 +147,7 @@ def follow_gene_totals(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Fol
         every_gene = genes.join(totals.read(inputs.spark), "gene_id", "left").fillna(0)
         return every_gene.withColumn("kept", is_kept())
 
-    return Follower(_start_updates(gains, totals.add, out_dir, pace), read)
+    return Follower(_start_updates(gains, totals.add, out_dir, pace), read, cells)
 
 
 def follow_training_logs(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Follower:

@@ -5,9 +5,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from cellweave.bounds import prefilter
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,23 +21,3 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["row_min"].combine_chunks())
 
     return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
-
-
-def first_deliveries(entries: DataFrame, cells: DataFrame) -> DataFrame:
-    """Pass on the `(gene_id, reading)` of each entry of `cells` in the batch that first brings it.
-
-    This is `dropDuplicates` with one state row per cell instead of one per entry, and with
-    repeats merged before the shuffle. A cell remembers its entries with the time of their batch;
-    an entry is new if it has this batch's time and no other.
-    """
-    wanted = prefilter(entries, cells.select("cell_id"))
-    stamped = wanted.withColumn("batch_time", F.current_timestamp())
-    sightings = F.sort_array(F.collect_set(F.struct("gene_id", "reading", "batch_time")))
-    rows = stamped.groupBy("cell_id").agg(sightings.alias("seen"))
-    listed = rows.join(cells, "cell_id", "left_semi").select(
-        "seen", F.posexplode("seen").alias("at", "entry")
-    )
-    before, after = (F.get("seen", F.col("at") + step)["gene_id"] for step in (-1, 1))
-    alone = ~before.eqNullSafe(F.col("entry.gene_id")) & ~after.eqNullSafe(F.col("entry.gene_id"))
-    fresh = listed.where(alone & (F.col("entry.batch_time") == F.current_timestamp()))
-    return fresh.select("entry.gene_id", "entry.reading")

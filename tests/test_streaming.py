@@ -8,6 +8,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from cellweave.bounds import small_table
+from cellweave.plans.inputs import Inputs
 from cellweave.streaming import jobs, jobs_sql
 from cellweave.streaming.sinks import STREAM_STATE, KeyedTable
 from tests import brute_force
@@ -52,6 +53,20 @@ def test_cells_in_instalments_are_scored_once(spark, awkward_dir, tmp_path):
     assert_allclose(rows["blend"], expected, atol=1e-10)
 
 
+def test_entries_that_are_delivered_again_do_not_grow_the_state(spark, tmp_path, out_dir):
+    tables, sizes = awkward_tables(), []
+    entries = to_arrow("matrix_entries", tables.pop("matrix_entries"))
+    arrivals = Path(write_tables(tmp_path / "in", tables), "matrix_entries.parquet")
+    arrivals.mkdir()
+    for delivery in range(2):
+        pq.write_table(entries, arrivals / f"{delivery}.parquet")
+        follower = jobs.follow_gene_totals(Inputs(spark, str(arrivals.parent)), out_dir)
+        follower.finish()
+        [state] = follower.query.lastProgress.stateOperators
+        sizes.append((state.numRowsTotal, state.numRowsUpdated))
+    assert sizes[0][0] > 0 and sizes[1] == (sizes[0][0], 0)
+
+
 def test_keyed_table_reads_only_from_its_last_snapshot(spark, out_dir):
     def changes(*rows: tuple):
         return small_table(spark, rows, "key int, value long")

@@ -40,10 +40,10 @@ _STREAMS = {
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `plans` that take a session and the folder of the input tables."""
-    modules = (matrix, samples, features, predictions, evaluation, history, training, submission)
+    modules = (importing, matrix, samples, features, predictions, evaluation, history, training)
     return {
         name: function
-        for module in modules
+        for module in (*modules, submission)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
         and not name.startswith("_")
@@ -98,7 +98,7 @@ _ARGUMENTS = {
 _TRAINING = ("data_dir", "out_dir", "--settings", "--widths")
 _COMMANDS = {
     "import": (
-        importing.import_experiment,
+        importing.import_files,
         ("train_inputs", "test_inputs", "train_targets", "metadata", "template", "data_dir"),
     ),
     "preprocess": (matrix.preprocess_matrix, ("data_dir", "out_dir")),

@@ -16,10 +16,11 @@ from cellweave.bounds import broadcast_if_small, prefilter
 from cellweave.learning.models import ConvNet
 from cellweave.learning.moments import Moments
 from cellweave.learning.training import Recipe
-from cellweave.operators import array_sums
+from cellweave.operators import array_sums, decomposition, ordering
 from cellweave.operators.ordering import number_rows
 from cellweave.operators.skew import look_up, with_group_totals
-from cellweave.plans import evaluation, history, matrix, predictions, samples, training
+from cellweave.operators.submission import paginate
+from cellweave.plans import evaluation, features, history, matrix, predictions, samples, training
 from cellweave.workspace import shared_folder
 
 N_ROWS = 600_000
@@ -97,6 +98,38 @@ def test_a_hot_group_is_numbered_by_many_tasks(lopsided):
     assert busiest_share(numbered) < 0.5
 
 
+@pytest.mark.parametrize("gap", [1, 5000, 2**40])
+def test_gaps_between_keys_crowd_no_window_and_empty_no_page(spark, monkeypatch, gap):
+    largest, sum_before = [], ordering._sum_before
+
+    def watched(df: DataFrame, by: list[str], levels: list[str], *rest: object) -> DataFrame:
+        largest.append(df.groupBy(*by, *levels).count().agg(F.max("count")).first()[0])
+        return sum_before(df, by, levels, *rest)
+
+    rows = spark.range(100_000).selectExpr("id AS row_id", f"id * {gap} AS line_no", "0D AS target")
+    assert paginate(rows).count() == 49
+    monkeypatch.setattr(ordering, "_sum_before", watched)
+    assert number_rows(rows, "line_no", "at").where("at <> row_id").isEmpty()
+    assert max(largest) <= 8192
+
+
+def test_the_packed_matrix_is_written_once_and_not_shuffled_again(
+    spark, tiny_dir, plan_of, monkeypatch
+):
+    plans, gram_pass = [], decomposition._gram_pass
+
+    def watched(rows: DataFrame, *rest: object) -> np.ndarray:
+        plans.append(plan_of(rows))
+        return gram_pass(rows, *rest)
+
+    monkeypatch.setattr(decomposition, "_gram_pass", watched)
+    monkeypatch.delattr(type(spark.range(0)), "checkpoint")
+    for query in (features.truncated_svd, features.engineer_features):
+        assert not query(spark, tiny_dir).isEmpty()
+    assert plans and all("Scan parquet" in plan for plan in plans)
+    assert not re.search("Exchange|ExistingRDD|EvalPython", "".join(plans))
+
+
 def test_a_hot_group_gets_its_totals_in_many_tasks(lopsided):
     sized = with_group_totals(lopsided, "key", ["id"], {"size": (F.sum, F.lit(1))})
     assert sized.where(f"key = 0 AND size = {N_ROWS // 2}").count() == N_ROWS // 2

@@ -22,8 +22,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_BYTES = 32 << 10
 
 # Texts are encoded in portions this large, within which a repeated word costs nothing.
-_PORTION_BYTES = 6 << 20
-_DOCUMENT = ("document", "doc_id", "text_hash")
+_PORTION_BYTES = 4 << 20
+_DOCUMENT = ("document", "doc_id")
+_ENCODED_TYPE = "struct<token_ids array<int>, round_trip boolean>"
 _TRANSFER_TYPE = "struct<matrix array<double>, entry_starts array<int>, exit_starts array<int>>"
 
 
@@ -42,9 +43,31 @@ def _traced(vocabulary: Vocabulary, normalized: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces)
 
 
-def _encoded(vocabulary: Vocabulary, column: pa.Array) -> pa.ListArray:
-    texts = map(vocabulary.normalize, column.cast(pa.binary()).to_pylist())
-    return _traced(vocabulary, pa.array(texts, pa.large_binary()))
+def _decoded(vocabulary: Vocabulary, token_ids: pa.ListArray) -> pa.Array:
+    pieces = token_ids.flatten().fill_null(-1).to_numpy()
+    pieces = np.where((pieces >= 0) & (pieces < vocabulary.none), pieces, vocabulary.unknown)
+    spelled = vocabulary.surfaces.take(pieces)
+    offsets = spelled.offsets[offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())]
+    added = offsets[:-1][(np.diff(offsets) > 0) & vocabulary.leading_space]
+    added = added[spelled.data[added] == SPACE]
+    texts = Texts(np.delete(spelled.data, added), offsets - np.searchsorted(added, offsets))
+    try:
+        decoded = texts.to_arrow().cast(pa.string())
+    except pa.ArrowInvalid:
+        decoded = pa.array([texts[row].decode(errors="replace") for row in range(len(texts))])
+    return pc.if_else(token_ids.is_valid(), decoded, None)
+
+
+def _encoded(vocabulary: Vocabulary, column: pa.Array) -> pa.StructArray:
+    texts = Texts.from_arrow(column)
+    normalized = Texts.of(vocabulary.normalize(texts[row]) for row in range(len(texts)))
+    token_ids = _traced(vocabulary, normalized.to_arrow())
+    round_trip = pc.equal(_decoded(vocabulary, token_ids), column)
+    return pa.StructArray.from_arrays([token_ids, round_trip], ["token_ids", "round_trip"])
+
+
+def _document_key(text: Column | str) -> Column:
+    return F.concat_ws(":", "doc_id", F.sha2(text, 256))
 
 
 def _transfers(vocabulary: Vocabulary, *columns: pa.Array) -> pa.StructArray:
@@ -80,8 +103,8 @@ def _chunks(giants: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> Data
                 columns += zip(*chunks, strict=True)
                 yield pa.record_batch(columns, [*_DOCUMENT, "chunk", *Chunk._fields])
 
-    named = giants.withColumn("document", F.concat_ws(":", "doc_id", F.sha2("text", 256)))
-    schema = "document string, doc_id long, text_hash long, chunk long, data binary, entry long, exit long"
+    named = giants.withColumn("document", _document_key("text"))
+    schema = "document string, doc_id long, chunk long, data binary, entry long, exit long"
     chunks = named.mapInArrow(cut, schema)
     return chunks.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
 
@@ -105,7 +128,8 @@ def _encode_in_chunks(giants: DataFrame, vocabulary: Vocabulary, chunk_bytes: in
     traced = chunks.join(spans, ["document", "chunk"]).withColumn("pieces", trace(own_part))
     whole = traced.groupBy(*_DOCUMENT, "copies").agg(F.flatten(_in_order("pieces")).alias("token_ids"))
     copied = whole.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return copied.select("doc_id", "text_hash", "token_ids")
+    round_trip = _document_key(decode(spark, "token_ids", vocabulary)) == F.col("document")
+    return copied.select("doc_id", "token_ids", round_trip.alias("round_trip"))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -114,32 +138,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYT
     A text of one chunk is traced where it is read. A longer one is cut up, and its chunks get their
     transfer matrices, and later their pieces, in any task; only the small matrices meet in between.
 
-    Returns one row per row of `docs`: `doc_id`, `text_hash` (Spark's `xxhash64` of the text, by
-    which a decoding can be checked) and `token_ids`. A null text is empty and has no tokens. Ids
-    may be null or repeated. Other columns are ignored.
+    Returns one row per row of `docs`: `doc_id`, `n_tokens`, `token_ids`, and `round_trip` if decoding
+    them gives back the text. A null text is empty and has no tokens. Ids may be null or repeated.
+    Other columns are ignored.
     """
     if chunk_bytes < 2 * margin(vocabulary):
         raise ValueError(f"a chunk needs at least {2 * margin(vocabulary)} bytes")
-    rows = id_and_text(docs).fillna("", ["text"]).withColumn("text_hash", F.xxhash64("text"))
+    rows = id_and_text(docs).fillna("", ["text"])
     giant = F.octet_length("text") > chunk_bytes
-    whole = text_function(docs.sparkSession, partial(_encoded, vocabulary), "array<int>", _PORTION_BYTES)
-    ordinary = rows.where(~giant).select("doc_id", "text_hash", whole("text").alias("token_ids"))
-    return ordinary.union(_encode_in_chunks(rows.where(giant), vocabulary, chunk_bytes))
-
-
-def _decoded(vocabulary: Vocabulary, token_ids: pa.ListArray) -> pa.Array:
-    pieces = token_ids.flatten().fill_null(-1).to_numpy()
-    pieces = np.where((pieces >= 0) & (pieces < vocabulary.none), pieces, vocabulary.unknown)
-    spelled = vocabulary.surfaces.take(pieces)
-    offsets = spelled.offsets[offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())]
-    added = offsets[:-1][(np.diff(offsets) > 0) & vocabulary.leading_space]
-    added = added[spelled.data[added] == SPACE]
-    texts = Texts(np.delete(spelled.data, added), offsets - np.searchsorted(added, offsets))
-    try:
-        decoded = texts.to_arrow().cast(pa.string())
-    except pa.ArrowInvalid:
-        decoded = pa.array([texts[row].decode(errors="replace") for row in range(len(texts))])
-    return pc.if_else(token_ids.is_valid(), decoded, None)
+    kernel = partial(_encoded, vocabulary)
+    whole = text_function(docs.sparkSession, kernel, _ENCODED_TYPE, _PORTION_BYTES)("text")
+    ordinary = rows.where(~giant).withColumn("whole", whole).select("doc_id", "whole.*")
+    encoded = ordinary.union(_encode_in_chunks(rows.where(giant), vocabulary, chunk_bytes))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def decode(spark: SparkSession, token_ids: Column | str, vocabulary: Vocabulary) -> Column:

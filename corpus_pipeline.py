@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.llm.decontamination import drop_contaminated
-from cellweave.llm.queries import checked_tokens, read_corpus_table
+from cellweave.llm.queries import read_corpus_table
 from cellweave.llm.simhash import drop_near_duplicates
 from cellweave.llm.substring_dedup import drop_repeats
+from cellweave.llm.tokenization import encode, load_vocabulary
 from cellweave.llm.toxicity import drop_toxic
 from cellweave.workspace import as_table
 
@@ -42,7 +43,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def sentencepiece(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document, and check its ids by decoding them."""
-    return checked_tokens(docs)
+    return encode(docs, load_vocabulary())
 
 
 STAGES = [

@@ -75,8 +75,9 @@ def test_awkward_corpus_with_giant_documents(spark, vocabulary):
     giant = prose("giant", 40_000)
     texts = [*ODD_TEXTS, giant, giant.replace(" ", "")[:9000], "a" * 5001, " " * 1500, "🧪" * 400]
     rows = [*enumerate(texts), (10, giant), (10, giant[:3000]), (None, giant[:3000]), (None, "x")]
-    found = encode(documents(spark, rows), vocabulary, 500).select("doc_id", "token_ids").collect()
-    expected = [(doc_id, vocabulary.processor.encode(text or "")) for doc_id, text in rows]
+    rows += [(20, "a▁mark"), (21, "a▁mark" * 200)]
+    found = encode(documents(spark, rows), vocabulary, 500).drop("n_tokens").collect()
+    expected = [(i, vocabulary.processor.encode(text or ""), i not in (20, 21)) for i, text in rows]
     assert in_order(found) == in_order(expected)
 
 
@@ -88,8 +89,8 @@ def test_decoding_odd_ids(spark, vocabulary):
     assert found == ["  Hello wörld\n", "  Hello wörld\n", "", None, "⁇ ", "⁇  ⁇ ", "�"]
 
 
-def test_empty_table(spark):
-    assert queries.checked_tokens(documents(spark, [])).collect() == []
+def test_empty_table(spark, vocabulary):
+    assert encode(documents(spark, []), vocabulary).collect() == []
 
 
 def test_query_on_the_sample(spark, sample_dir, vocabulary):

@@ -41,6 +41,7 @@ from cellweave.llm.tasks import (
     text_function,
     text_portions,
     unused_name,
+    use_small_batches,
 )
 from cellweave.llm.texts import Texts, mix
 from cellweave.workspace import as_table
@@ -52,7 +53,7 @@ _BUCKET_BYTES = 8 << 20
 _BLOCKS_PER_BUCKET = 64
 _MAX_BUCKETS_PER_TASK = 64
 # How many bytes of stretches a task gathers before it sends them, and before it thins them out.
-_SEND_BYTES = 24 << 20
+_SEND_BYTES = 16 << 20
 _THIN_BYTES = 64 << 20
 # Crowded keys are estimated from a sample. They decide where work is done, never its result.
 _CROWDED_STRETCHES = 1 << 15
@@ -166,42 +167,44 @@ def _fit_cutter(docs: DataFrame, length: int, n_bytes: int) -> Cutter:
 def _routed(
     batches: Iterator[pa.RecordBatch], cutter: Cutter, n_buckets: int
 ) -> Iterator[tuple[_Stretches, np.ndarray]]:
-    """A partition's stretches and their buckets, in loads of bounded size."""
+    """A partition's stretches and their buckets, a few at a time."""
+    for part in (batch[rows] for batch in batches for rows in text_portions(batch["text"])):
+        ids, variants = part["doc_id"].to_numpy(), part["variant"].to_numpy()
+        for rows, offsets, keys, contents in cutter.cut(Texts.from_arrow(part["text"])):
+            draws, places = mix(keys.astype(np.uint64)), np.empty(len(rows), _PLACE)
+            places["doc_id"], places["variant"] = ids[rows], variants[rows]
+            places["offset"], places["size"] = offsets, contents.lengths
+            places["block"] = (draws >> 56) % _BLOCKS_PER_BUCKET
+            buckets = ((draws >> 16) % n_buckets).astype(np.min_scalar_type(n_buckets))
+            yield _Stretches(places, contents), buckets
+
+
+def _next_packets(routed: Iterator[tuple[_Stretches, np.ndarray]], n_buckets: int) -> list[tuple]:
+    """Pack a bounded load of stretches by bucket. A packet without contents holds finished spans."""
     parts, buckets, n_bytes = [], [], 0
-    for batch in batches:
-        for portion in text_portions(batch["text"]):
-            ids, variants = (batch[name][portion].to_numpy() for name in ("doc_id", "variant"))
-            for rows, offsets, keys, contents in cutter.cut(Texts.from_arrow(batch["text"][portion])):
-                draws = mix(keys.astype(np.uint64))
-                places = np.empty(len(rows), _PLACE)
-                places["doc_id"], places["variant"] = ids[rows], variants[rows]
-                places["offset"], places["size"] = offsets, contents.lengths
-                places["block"] = (draws >> 56) % _BLOCKS_PER_BUCKET
-                parts.append(_Stretches(places, contents))
-                buckets.append(((draws >> 16) % n_buckets).astype(np.min_scalar_type(n_buckets)))
-                if (n_bytes := n_bytes + len(contents.data)) >= _SEND_BYTES:
-                    load = _Stretches.concat(parts), np.concatenate(buckets)
-                    parts, buckets, n_bytes = [], [], 0
-                    yield load
-    if n_bytes:
-        yield _Stretches.concat(parts), np.concatenate(buckets)
+    while n_bytes < _SEND_BYTES and (more := next(routed, None)):
+        parts.append(more[0])
+        buckets.append(more[1])
+        n_bytes += len(more[0].contents.data)
+    if not n_bytes:
+        return []
+    stretches, parts = _Stretches.concat(parts), []
+    open_rows, spans = stretches.thinned()
+    couriers = (mix(spans["doc_id"].astype(np.uint64)) >> 16) % n_buckets
+    packets = [(bucket, _pack(spans[rows]), None) for bucket, rows in _groups(couriers)]
+    for bucket, rows in _groups(np.concatenate(buckets)[open_rows]):
+        part = stretches.take(open_rows[rows])
+        packets.append((bucket, _pack(part.places), zstandard.compress(part.contents.data, 1)))
+    return packets
 
 
 def _packets(docs: DataFrame, cutter: Cutter, n_buckets: int) -> DataFrame:
-    """Compressed stretches by bucket. A packet without `contents` holds finished spans."""
     load = shipped(docs.sparkSession, cutter, "crowded keys")
     schema = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "contents": pa.binary()})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretches, buckets in _routed(batches, load(), n_buckets):
-            open_rows, spans = stretches.thinned()
-            packets = [
-                (bucket, _pack(spans[rows]), None)
-                for bucket, rows in _groups((mix(spans["doc_id"].astype("u8")) >> 16) % n_buckets)
-            ]
-            for bucket, rows in _groups(buckets[open_rows]):
-                part = stretches.take(open_rows[rows])
-                packets.append((bucket, _pack(part.places), zstandard.compress(part.contents.data, 1)))
+        routed = _routed(batches, load(), n_buckets)
+        while packets := _next_packets(routed, n_buckets):
             yield pa.record_batch(list(zip(*packets, strict=True)), schema)
 
     return docs.mapInArrow(send, "bucket int, places binary, contents binary")
@@ -236,6 +239,7 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     if length < 8:
         raise ValueError("a repeat must be at least 8 bytes long")
     spark = docs.sparkSession
+    use_small_batches(spark)
     docs = id_and_text(docs).dropna().withColumn("variant", F.hash("text"))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     needed = math.ceil(n_bytes / _BUCKET_BYTES)

@@ -28,6 +28,9 @@ SETTLED_SHARE = 0.01
 
 # Requests of about equal worth are admitted in this many random lots.
 _LOTS = 256
+# If a document fills more than this share of a shard, the small ones are placed last, to even out.
+_COARSE_SHARE = 0.01
+_MIDDLE = "before + size / 2"
 _ROWS_PER_TASK = (10_000, 4_000_000)
 
 
@@ -143,6 +146,17 @@ def _interval_of(position: Column, starts: list[float]) -> Column:
     return F.aggregate(steps, F.lit(0), bisect)
 
 
+def _fill(settled: DataFrame, loose: DataFrame, n_shards: int, capacity: float) -> DataFrame:
+    """Add the `loose` rows to the `settled` ones, each shard taking in proportion to its room."""
+    loads = dict(settled.groupBy("shard").agg(F.sum("size")).collect())
+    rooms = [max(capacity - loads.get(shard, 0), 0.0) for shard in range(n_shards)]
+    n_rows, n_bytes = loose.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    scale = n_bytes / (sum(rooms) or 1)
+    shard = _interval_of(F.expr(_MIDDLE), [scale * at for at in accumulate([0.0, *rooms[:-1]])])
+    filled = _total_before(loose, [], F.col("size"), n_rows).select(*loose.columns, shard)
+    return as_table(settled.union(filled))
+
+
 def balanced_shards(
     rows: DataFrame, links: DataFrame, n_shards: int = N_SHARDS, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
@@ -154,25 +168,22 @@ def balanced_shards(
     """
     if not 0 < n_shards <= MAX_SHARDS:
         raise ValueError(f"n_shards must be between 1 and {MAX_SHARDS}")
-    n_rows, n_bytes = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    totals = rows.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+    n_rows, n_bytes, largest = (total or 0 for total in totals)
     capacity = n_bytes / n_shards
     placement = propagate_labels(rows, links, n_shards, capacity, max_rounds)
 
     # What a shard holds beyond its capacity is dealt out again with the documents without links.
-    middle = F.col("before") + F.col("size") / 2
     linked = _total_before(rows.join(placement, "doc_id"), ["shard"], F.col("size"), n_rows)
-    linked = as_table(linked.withColumn("fits", middle <= capacity))
+    linked = as_table(linked.withColumn("fits", F.expr(_MIDDLE) <= capacity))
     settled = linked.where("fits").select(*rows.columns, "shard")
     loose = rows.join(placement, "doc_id", "left_anti").select(*rows.columns)
     loose = loose.union(linked.where("NOT fits").select(*rows.columns))
-
-    loads = dict(settled.groupBy("shard").agg(F.sum("size")).collect())
-    rooms = [max(capacity - loads.get(shard, 0), 0.0) for shard in range(n_shards)]
-    scale = (n_bytes - sum(loads.values())) / (sum(rooms) or 1)
-    starts = [scale * start for start in accumulate(rooms[:-1], initial=0.0)]
-    filled = _total_before(loose, [], F.col("size"), n_rows)
-    filled = filled.select(*rows.columns, _interval_of(middle, starts).alias("shard"))
-    slotted = _total_before(as_table(settled.union(filled)), ["shard"], F.lit(1), n_rows // n_shards)
+    if largest > _COARSE_SHARE * capacity:
+        large = F.col("size") > n_bytes / n_rows
+        settled, loose = _fill(settled, loose.where(large), n_shards, capacity), loose.where(~large)
+    placed = _fill(settled, loose, n_shards, capacity)
+    slotted = _total_before(placed, ["shard"], F.lit(1), n_rows // n_shards)
     return slotted.withColumnRenamed("before", "slot")
 
 

@@ -91,7 +91,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep of each group of `near_duplicates` the document with the smallest id, with all columns.
 
-    Of rows with the same id and text one stays. Rows without an id cannot be named, and all stay.
+    Rows that share an id stay or go together, and of those that also share the text one stays. Rows
+    without an id cannot be named, and all stay.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
     first, copy = unused_name(docs, "_first"), unused_name(docs, "_copy")

@@ -31,7 +31,7 @@ def test_a_rerun_replaces_a_table_and_deletes_nothing(spark, out_dir):
 def test_a_failed_rerun_leaves_the_earlier_table_current(spark, out_dir):
     write_table(spark.range(2), out_dir, "numbers")
     with pytest.raises(SparkRuntimeException, match="made up"):
-        failing = spark.range(1).selectExpr("long(raise_error('a made up failure')) AS id")
+        failing = spark.range(1).selectExpr("bigint(raise_error('a made up failure')) AS id")
         write_table(failing, out_dir, "numbers")
     assert as_tuples(read_table(spark, out_dir, "numbers"), "id") == [(0,), (1,)]
     assert [path.name for path in Path(out_dir).iterdir()] == ["numbers"]

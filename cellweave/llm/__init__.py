@@ -1,4 +1,5 @@
 """Operators that prepare a text corpus for training a language model.
 
-Nothing else in the library depends on this subpackage. `queries` applies each operator to its table.
+Nothing else in the library depends on this subpackage. `queries` applies each operator to its
+table.
 """

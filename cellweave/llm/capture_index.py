@@ -1,10 +1,10 @@
 """A two-level index from URLs to the captures in a collection of WARC archives.
 
 Captures are sorted by a key that starts with the reversed host, so that a site is one range, and
-written as CDXJ lines in gzip blocks. A sparse directory holds each block's first key and byte range.
-A lookup bisects the directory, reads only the blocks that can hold its keys, and bisects those.
-Blocks and directory are divided into parts of bounded size, each written and searched by its own
-tasks; a URL with very many captures simply spans several.
+written as CDXJ lines in gzip blocks. A sparse directory holds each block's first key and byte
+range. A lookup bisects the directory, reads only the blocks that can hold its keys, and bisects
+those. Blocks and directory are divided into parts of bounded size, each written and searched by its
+own tasks; a URL with very many captures simply spans several.
 """
 
 import re
@@ -41,7 +41,7 @@ _CAPTURE = (
 
 
 def url_key(url: str) -> str:
-    """The sort key of a URL, such as `org,example)/a?x=1&y=2` for `http://www.Example.org/a?y=2&x=1#z`.
+    """A URL's sort key: `org,example)/a?x=1&y=2` for `http://www.Example.org/a?y=2&x=1#z`.
 
     Case, scheme, user, default port, a leading `www.`, the order of arguments and the fragment do
     not count. Text that is no URL with a host is its own key.

@@ -123,8 +123,9 @@ def find_contamination(
     """Search every document for every `window_words` consecutive words of a `benchmark` item.
 
     Words are runs of digits, ASCII letters in any case and non-ASCII characters. An item of fewer
-    words is one window. Returns one row per row of `docs`: `doc_id`, `n_words`, `n_hit` (words inside
-    an occurrence), `spans` (their half-open word ranges) and `item_ids` (distinct, sorted as text).
+    words is one window. Returns one row per row of `docs`: `doc_id`, `n_words`, `n_hit` (words
+    inside an occurrence), `spans` (their half-open word ranges) and `item_ids` (distinct, sorted as
+    text).
 
     Null and empty texts, of documents or items, have no words. An item without an `item_id` is
     searched for but not listed. An empty benchmark hits nothing. Other columns are ignored.

@@ -44,7 +44,8 @@ def _grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
     words = Words.split(texts, folding(ASCII_NON_LETTERS)).single_spaced()
     spaces, ahead = np.r_[0, words.ends][words.offsets], limbs(words.data)
     for block, rows, offsets in blocks_of_rows(spaces, _GRAMS_AT_ONCE):
-        room = np.repeat(spaces[rows + 1] + 1, np.diff(offsets)) - np.arange(block.start, block.stop)
+        ends = np.repeat(spaces[rows + 1] + 1, np.diff(offsets))
+        room = ends - np.arange(block.start, block.stop)
         for size in GRAM_BYTES:
             whole = room >= size
             counts = np.add.reduceat(whole, offsets[:-1], dtype=np.int64)
@@ -107,7 +108,9 @@ def _gram_counts(examples: DataFrame, languages: list[str]) -> DataFrame:
 
     def portion_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.uint64)
-        keys = [grams << 16 | np.repeat(numbers[rows], n) for rows, n, grams in _grams(batch["text"])]
+        keys = [
+            grams << 16 | np.repeat(numbers[rows], n) for rows, n, grams in _grams(batch["text"])
+        ]
         return np.unique(np.concatenate([numbers[:0], *keys]).view(np.int64), return_counts=True)
 
     def as_rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -141,7 +144,9 @@ def fit_filters(docs: DataFrame, bits: int = FILTER_BITS) -> LanguageFilters:
         slots = np.zeros(1 << bits, bool)
         for chosen in _slots(typical["gram"].to_numpy().view(np.uint64), bits):
             slots[chosen] = True
-        return pa.table({"language": typical["language"][:1], "slots": [np.packbits(slots).tobytes()]})
+        return pa.table(
+            {"language": typical["language"][:1], "slots": [np.packbits(slots).tobytes()]}
+        )
 
     counts = as_table(_gram_counts(examples, languages))
     totals = F.broadcast(counts.groupBy("language").agg(F.sum("n").alias("total")))
@@ -159,10 +164,10 @@ def fit_filters(docs: DataFrame, bits: int = FILTER_BITS) -> LanguageFilters:
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Predict the language of every whole text.
 
-    Returns one row per row of `docs`: `doc_id`, `lang_pred` and `score`, that language's part, from 0
-    to 1, of all corrected hits. Ties, as in a text without any known n-gram, go to the more common
-    language. A text that is null or has no letter is 'und' with score 0, and so is every text if no
-    language was learned. Ids may be null or repeated. Other columns are ignored.
+    Returns one row per row of `docs`: `doc_id`, `lang_pred` and `score`, that language's part, from
+    0 to 1, of all corrected hits. Ties, as in a text without any known n-gram, go to the more
+    common language. A text that is null or has no letter is 'und' with score 0, and so is every
+    text if no language was learned. Ids may be null or repeated. Other columns are ignored.
     """
     guess = text_function(docs.sparkSession, filters, "struct<lang_pred string, score double>")
-    return id_and_text(docs).select("doc_id", guess("text").alias("guess")).select("doc_id", "guess.*")
+    return id_and_text(docs).withColumn("guess", guess("text")).select("doc_id", "guess.*")

@@ -36,7 +36,9 @@ class Transfer(NamedTuple):
     exit_starts: np.ndarray
 
 
-def _forward(vocabulary: Vocabulary, texts: Texts, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _forward(
+    vocabulary: Vocabulary, texts: Texts, before: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The weight and last piece of the best path to every position, all texts in step.
 
     Position p of the data, as a position of text i, is node p + i. Text i follows `before[i]`.

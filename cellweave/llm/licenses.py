@@ -78,7 +78,9 @@ class _Scanner:
         n_entries = np.searchsorted(self.keys, grams[found], side="right") - first[found]
         entries, found = ranges(first[found], n_entries), np.repeat(found, n_entries)
         rows = owner_at(offsets, found)
-        votes = np.stack([found - offsets[rows] - self.places[entries], self.templates[entries], rows])
+        votes = np.stack(
+            [found - offsets[rows] - self.places[entries], self.templates[entries], rows]
+        )
         diagonals, templates, rows = votes[:, np.lexsort(votes)]
         runs = run_offsets(rows, templates)
         for run in np.flatnonzero(np.diff(runs) >= self.votes_needed[templates[runs[:-1]]]):
@@ -105,7 +107,13 @@ class _Scanner:
         """First word, end, template and matched words of the best match of every passage."""
         hashes, offsets = words.hashes(), words.offsets
         found = [
-            (-match.score, offsets[row] + match.start, offsets[row] + match.end, kind, match.n_matched)
+            (
+                -match.score,
+                offsets[row] + match.start,
+                offsets[row] + match.end,
+                kind,
+                match.n_matched,
+            )
             for row, kind, diagonals in self._candidates(hashes, offsets)
             for match in self._align(kind, hashes[offsets[row] : offsets[row + 1]], diagonals)
         ]

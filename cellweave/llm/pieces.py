@@ -117,7 +117,9 @@ class Vocabulary:
         scores = sp.get_score(list(numbers))
         self.rules = None if _is_unigram(sp) else _MergeRules(ids, scores)
         self.weights = np.zeros(self.none + 1) if self.rules else np.array([*scores, 0.0])
-        self._index({i: surfaces[i] for i in ids.values() if not self.rules or self.rules.reachable[i]})
+        self._index(
+            {i: surfaces[i] for i in ids.values() if not self.rules or self.rules.reachable[i]}
+        )
 
     def _index(self, usable: dict[int, bytes]) -> None:
         """Build a trie, in which branch b leads to node b + 1, and the byte pairs inside pieces."""
@@ -131,7 +133,9 @@ class Vocabulary:
             ends[node] = number
             self.joinable[list(surface[:-1]), list(surface[1:])] = True
         self.branches = pd.Index(list(branches), np.int64)
-        self.piece_at = np.array([ends.get(node, -1) for node in range(len(branches) + 1)], np.int32)
+        self.piece_at = np.array(
+            [ends.get(node, -1) for node in range(len(branches) + 1)], np.int32
+        )
 
     def normalize(self, text: bytes) -> bytes:
         """A text as the model reads it."""
@@ -161,7 +165,7 @@ class Vocabulary:
         return np.r_[spelled, places], np.r_[self.byte_ids[texts.data[spelled]], pieces]
 
     def step_weights(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """What a path gains by `pieces` after the pieces `before`; -inf where that is not allowed."""
+        """What a path gains by `pieces` after those `before`; -inf where that is not allowed."""
         if self.rules is None:
             return self.weights[pieces]
         return np.where(self.rules.allow(before, pieces), 0.0, -np.inf)

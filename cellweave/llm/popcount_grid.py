@@ -92,27 +92,31 @@ def _cell_entries(fingerprints: DataFrame, grids: list[Grid], segment_bits: int)
                     exists = ((target >= 0) & (target <= segment_bits)).all(axis=0)
                     columns = [home[exists] + strides[axes] @ steps, values[exists]]
                     yield pa.record_batch(
-                        [*columns, np.full(exists.sum(), resides)], ["cell", "fingerprint", "resides"]
+                        [*columns, np.full(exists.sum(), resides)], [
+                            "cell", "fingerprint", "resides"
+                        ]
                     )
 
     return fingerprints.mapInArrow(enter, "cell long, fingerprint long, resides boolean")
 
 
 def _tiled(entries: DataFrame) -> DataFrame:
-    """Replace `cell` by `tile`: each slice of a cell's residents meets each slice of its visitors."""
+    """Replace `cell` by `tile`: one per slice of a cell's residents and slice of its visitors."""
 
     def n_slices(side: Column) -> Column:
         return F.ceil(F.count_if(side) / _TILE_SIDE)
 
     resides = F.col("resides")
-    sliced = entries.groupBy("cell").agg(n_slices(resides).alias("r"), n_slices(~resides).alias("v"))
+    sliced = entries.groupBy("cell").agg(
+        n_slices(resides).alias("r"), n_slices(~resides).alias("v")
+    )
     crowded = broadcast_if_small(as_table(sliced.where("r > 1 OR v > 1")))
     sized = entries.join(crowded, "cell", "left").fillna(1, ["r", "v"]).where("r > 0")
     own = F.pmod(F.xxhash64("fingerprint"), F.when(resides, F.col("r")).otherwise(F.col("v")))
     n_others = F.when(resides, F.col("v")).otherwise(F.col("r"))
     copied = sized.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_others - 1)))
-    tile = F.when(resides, F.xxhash64("cell", own, "other")).otherwise(F.xxhash64("cell", "other", own))
-    return copied.select(tile.alias("tile"), "fingerprint", "resides")
+    slices = F.when(resides, F.array(own, "other")).otherwise(F.array("other", own))
+    return copied.select(F.xxhash64("cell", slices).alias("tile"), "fingerprint", "resides")
 
 
 def _forest(tiles: pa.Table, max_distance: int, segment_bits: int) -> pa.RecordBatch:

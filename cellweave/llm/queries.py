@@ -66,7 +66,7 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document quote the benchmark, and a digest of the quoted items' ids."""
+    """How many words of each document quote the benchmark, and a digest of those items' ids."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(docs, items).select(
         "doc_id",
@@ -112,7 +112,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive and index all pages, then find each by its URL and report what its record holds."""
-    pages, folder = read_corpus_table(spark, data_dir, "pages"), out_dir or new_folder(spark, "warc")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    folder = out_dir or new_folder(spark, "warc")
     capture_index.build_index(warc.write_archives(pages, folder), folder)
     captures = capture_index.look_up(pages.select(warc.target_uri().alias("url")), folder)
     size = F.length("payload").cast("long").alias("payload_bytes")

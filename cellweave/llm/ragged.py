@@ -55,7 +55,9 @@ def pairs_in_ranges(
         yield owners(lengths[rows]) + rows.start, ranges(starts[rows], lengths[rows])
 
 
-def blocks_of_rows(offsets: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def blocks_of_rows(
+    offsets: np.ndarray, size: int
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Cut the elements into blocks of `size`, wherever rows end.
 
     Yields each block with the rows that have elements in it and their offsets within the block.

@@ -180,7 +180,7 @@ def _routed(
 
 
 def _next_packets(routed: Iterator[tuple[_Stretches, np.ndarray]], n_buckets: int) -> list[tuple]:
-    """Pack a bounded load of stretches by bucket. A packet without contents holds finished spans."""
+    """Packets by bucket for a load of stretches. One without contents holds finished spans."""
     parts, buckets, n_bytes = [], [], 0
     while n_bytes < _SEND_BYTES and (more := next(routed, None)):
         parts.append(more[0])
@@ -243,7 +243,9 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     docs = id_and_text(docs).dropna().withColumn("variant", F.hash("text"))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     needed = math.ceil(n_bytes / _BUCKET_BYTES)
-    n_tasks = max(min(shuffle_width(spark), 8 * needed), math.ceil(needed / _MAX_BUCKETS_PER_TASK), 1)
+    n_tasks = max(
+        min(shuffle_width(spark), 8 * needed), math.ceil(needed / _MAX_BUCKETS_PER_TASK), 1
+    )
     n_buckets = n_tasks * max(1, math.ceil(needed / n_tasks))
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,7 +292,9 @@ def _with_spans(docs: DataFrame, length: int) -> tuple[DataFrame, str]:
     name = unused_name(docs, "_spans")
     keys = [unused_name(docs, key) for key in ("_doc_id", "_variant")]
     spans = _repeated_spans(docs, length).toDF(*keys, name)
-    same = [F.col("doc_id") == spans[keys[0]], F.hash(F.col("text").cast("string")) == spans[keys[1]]]
+    same = [
+        F.col("doc_id") == spans[keys[0]], F.hash(F.col("text").cast("string")) == spans[keys[1]]
+    ]
     return docs.join(spans, same, "left").drop(*keys), name
 
 

@@ -48,7 +48,7 @@ def _sort_directly(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nda
 
 
 def _induce(text: np.ndarray, direct: np.ndarray, pending: np.ndarray) -> np.ndarray:
-    """Add the `pending` suffixes to the sorted `direct` ones, each when its successor is scanned."""
+    """Add the `pending` suffixes to the sorted `direct` ones, each as its successor is scanned."""
     n_direct = np.bincount(text[direct], minlength=256)
     sizes = n_direct + np.bincount(text[np.flatnonzero(pending)], minlength=256)
     ends = np.cumsum(sizes)

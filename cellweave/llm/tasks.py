@@ -40,14 +40,14 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slice]:
-    """Cut a column into slices of whole texts of about `budget` bytes, or tokens if it has lists."""
+    """Cut a column into slices of whole texts or lists, of about `budget` bytes or elements."""
     measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
     sizes = measure(texts).fill_null(0).to_numpy().astype(np.int64)
     return portions(sizes + _ROW_BYTES, budget)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Recut batches that are sorted by `key`, so that no group, each of bounded size, is divided."""
+    """Recut batches that are sorted by `key`, so that none of the bounded groups is divided."""
     held = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()

@@ -1,8 +1,8 @@
 """A convolutional text classifier in NumPy (Kim, 2014).
 
 A word's vector is the sum of a few rows of a hashed table, some chosen by the word and some by its
-stem, so that a single collision cannot stand in for a word. Filters of several widths slide over the
-vectors. Each keeps its few highest responses (k-max pooling), which tells one stray word from
+stem, so that a single collision cannot stand in for a word. Filters of several widths slide over
+the vectors. Each keeps its few highest responses (k-max pooling), which tells one stray word from
 several, and a logistic layer reads those.
 """
 
@@ -48,14 +48,17 @@ class Design:
         """For each text, the four table rows of each of its words, as a 4 x words array."""
         words = Words.split(Texts.from_arrow(pc.utf8_lower(texts)), _FOLD)
         keys = [words.hashes(), mix(~words.stems(self.stem_bytes))]
-        rows = np.stack([(key << shift) >> (64 - self.table_bits) for key in keys for shift in (0, 24)])
+        rows = np.stack(
+            [(key << shift) >> (64 - self.table_bits) for key in keys for shift in (0, 24)]
+        )
         return np.split(rows.astype(np.int32), words.offsets[1:-1], axis=1)[: len(texts)]
 
 
 def _highest(responses: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's `count` highest values, as columns, and their places. Uses up `responses`."""
     rows = np.arange(len(responses))
-    values, places = np.empty((count, len(rows)), responses.dtype), np.empty((count, len(rows)), int)
+    values = np.empty((count, len(rows)), responses.dtype)
+    places = np.empty(values.shape, int)
     for rank in range(count):
         places[rank] = at = responses.argmax(axis=1)
         values[rank] = responses[rows, at]
@@ -111,8 +114,8 @@ class TextCnn:
         return windows.reshape(n_places, -1)
 
     def pooled(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every filter's highest activations over a whole text, and the words at which they begin."""
-        peaks, places = np.full(self.readout.shape, -np.inf, np.float32), np.zeros(self.readout.shape, int)
+        """Every filter's highest activations over a whole text, and the words they begin at."""
+        peaks, places = np.full_like(self.readout, -np.inf), np.zeros(self.readout.shape, int)
         for start in range(0, rows.shape[1], _WORDS_AT_ONCE):
             values, at = _highest(self.filters @ self._windows(rows, start).T, self.design.peaks)
             if start:
@@ -134,7 +137,9 @@ class TextCnn:
         """The weights other than the table."""
         return [self.filters, self.biases, self.readout, self.offset]
 
-    def gradients(self, rows: np.ndarray, label: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    def gradients(
+        self, rows: np.ndarray, label: int
+    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of one text's log loss: those of `dense`, then table rows and the gradient of each."""
         activations, places = self.pooled(rows)
         error = self._probability(activations) - label
@@ -159,11 +164,15 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, design: Design) -> Te
     n_epochs = min(design.max_epochs, math.ceil(design.max_updates / per_epoch)) if texts else 0
     orders = (np.array_split(rng.permutation(len(texts)), per_epoch) for _ in range(n_epochs))
     for step, batch in enumerate((batch for order in orders for batch in order), 1):
-        dense, rows, sparse = zip(*(network.gradients(texts[i], labels[i]) for i in batch), strict=True)
+        dense, rows, sparse = zip(
+            *(network.gradients(texts[i], labels[i]) for i in batch), strict=True
+        )
         fading = 1 - (step - 1) / (n_epochs * per_epoch)
         change = np.concatenate(sparse) * (-fading * design.embedding_rate / len(batch))
         np.add.at(network.table, np.concatenate(rows), change.astype(np.float32))
-        for number, (weights, (mean, square)) in enumerate(zip(network.dense, moments, strict=True)):
+        for number, (weights, (mean, square)) in enumerate(
+            zip(network.dense, moments, strict=True)
+        ):
             gradient = np.mean([each[number] for each in dense], axis=0)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)

@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding, with the chunks of a giant document spread over the cluster."""
+"""SentencePiece encoding and decoding, with a giant document's chunks spread over the cluster."""
 
 import os
 from collections.abc import Iterator
@@ -83,9 +83,15 @@ def _piece_borders(chains: pa.ListArray) -> pa.ListArray:
     """For each document's transfers, in order: where the pieces of each chunk start and end."""
     borders = []
     for chain in chains:
-        matrices, entries, exits = (f.to_numpy(zero_copy_only=False) for f in chain.values.flatten())
-        states = best_states([m.reshape(len(e), -1) for m, e in zip(matrices, entries, strict=True)])
-        borders.append([[entries[i][states[i]], exits[i][states[i + 1]]] for i in range(len(exits))])
+        matrices, entries, exits = (
+            f.to_numpy(zero_copy_only=False) for f in chain.values.flatten()
+        )
+        states = best_states(
+            [m.reshape(len(e), -1) for m, e in zip(matrices, entries, strict=True)]
+        )
+        borders.append(
+            [[entries[i][states[i]], exits[i][states[i + 1]]] for i in range(len(exits))]
+        )
     return pa.array(borders, pa.list_(pa.list_(pa.int32())))
 
 
@@ -126,7 +132,9 @@ def _encode_in_chunks(giants: DataFrame, vocabulary: Vocabulary, chunk_bytes: in
     spans = plans.select("document", F.posexplode("borders").alias("chunk", "span"))
     own_part = F.expr("substring(data, span[0] + 1, span[1] - span[0])")
     traced = chunks.join(spans, ["document", "chunk"]).withColumn("pieces", trace(own_part))
-    whole = traced.groupBy(*_DOCUMENT, "copies").agg(F.flatten(_in_order("pieces")).alias("token_ids"))
+    whole = traced.groupBy(*_DOCUMENT, "copies").agg(
+        F.flatten(_in_order("pieces")).alias("token_ids")
+    )
     copied = whole.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     round_trip = _document_key(decode(spark, "token_ids", vocabulary)) == F.col("document")
     return copied.select("doc_id", "token_ids", round_trip.alias("round_trip"))
@@ -138,9 +146,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYT
     A text of one chunk is traced where it is read. A longer one is cut up, and its chunks get their
     transfer matrices, and later their pieces, in any task; only the small matrices meet in between.
 
-    Returns one row per row of `docs`: `doc_id`, `n_tokens`, `token_ids`, and `round_trip` if decoding
-    them gives back the text. A null text is empty and has no tokens. Ids may be null or repeated.
-    Other columns are ignored.
+    Returns one row per row of `docs`: `doc_id`, `n_tokens`, `token_ids`, and `round_trip` if
+    decoding them gives back the text. A null text is empty and has no tokens. Ids may be null or
+    repeated. Other columns are ignored.
     """
     if chunk_bytes < 2 * margin(vocabulary):
         raise ValueError(f"a chunk needs at least {2 * margin(vocabulary)} bytes")

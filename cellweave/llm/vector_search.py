@@ -53,11 +53,17 @@ class VerticalVectors:
 
 
 def surviving_pairs(
-    queries: VerticalVectors, group: slice, candidates: VerticalVectors, strip: slice, floors: np.ndarray
+    queries: VerticalVectors,
+    group: slice,
+    candidates: VerticalVectors,
+    strip: slice,
+    floors: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The queries of `group`, candidates of `strip` and scores that may beat the queries' floors."""
+    """The queries of `group`, candidates of `strip` and scores that may reach their `floors`."""
     partial, columns = 0.0, np.arange(strip.start, strip.stop)
-    steps = zip(queries.blocks, queries.remaining, candidates.blocks, candidates.remaining, strict=True)
+    steps = zip(
+        queries.blocks, queries.remaining, candidates.blocks, candidates.remaining, strict=True
+    )
     for query_block, query_rest, block, rest in steps:
         partial = partial + query_block[:, group].T @ block[:, columns]
         alive = partial + np.outer(query_rest[group], rest[columns]) >= floors[group, None]
@@ -80,7 +86,9 @@ def surviving_pairs(
     return rows, columns, scores
 
 
-def _search(queries: VerticalVectors, candidates: VerticalVectors, k: int) -> Iterator[pa.RecordBatch]:
+def _search(
+    queries: VerticalVectors, candidates: VerticalVectors, k: int
+) -> Iterator[pa.RecordBatch]:
     floors = np.full(len(queries.ids), -np.inf)
     for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
         group, best, start = slice(first, first + _QUERIES_AT_ONCE), np.zeros((3, 0), np.int64), 0
@@ -110,7 +118,9 @@ def _one_per_id(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _search_tile(tile: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     width = pc.max(pc.list_value_length(tile["vector"])).as_py()
     asks = tile["asks"]
-    queries, candidates = (_one_per_id(tile.filter(side), width) for side in (asks, pc.invert(asks)))
+    queries, candidates = (
+        _one_per_id(tile.filter(side), width) for side in (asks, pc.invert(asks))
+    )
     # The dimensions that weigh most in the queries come first, so that the bounds fall fastest.
     order = np.argsort(-(queries[1].astype(np.float64) ** 2).sum(axis=0), kind="stable")
     return _search(VerticalVectors(*queries, order), VerticalVectors(*candidates, order), k)
@@ -124,10 +134,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each query's `k` candidates with the highest inner product, or all if there are fewer.
 
-    Both tables have `vec_id` and an integer `vector`; other columns are ignored. Returns `query_id`,
-    `rank` from 1, `vec_id` and the exact `score`, which saturates at the limits of a long. Ties go
-    to the smaller id, and a query never finds its own id. Rows with a null id, vector or component
-    take no part. Of rows with one id the least vector counts, and a shorter vector ends in zeros.
+    Both tables have `vec_id` and an integer `vector`; other columns are ignored. Returns
+    `query_id`, `rank` from 1, `vec_id` and the exact `score`, which saturates at the limits of a
+    long. Ties go to the smaller id, and a query never finds its own id. Rows with a null id, vector
+    or component take no part. Of rows with one id the least vector counts, and a shorter vector
+    ends in zeros.
     """
     if k < 1:
         raise ValueError("k must be positive")

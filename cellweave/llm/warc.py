@@ -32,7 +32,9 @@ GZIP_LEVEL = 3
 
 _GZIP_WINDOW = 31
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URI_CHARACTERS = "%:/?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
 _BATCH_BYTES = 4 << 20
@@ -87,7 +89,8 @@ def _record_id(*identity: object) -> str:
 
 def _page_record(page: dict, date: str) -> tuple[tuple, bytes]:
     """What the table of captures says of a page, and its record."""
-    url, digest, original = escaped(page["url"]), payload_digest(page["payload"]), page["original_id"]
+    url, digest = escaped(page["url"]), payload_digest(page["payload"])
+    original = page["original_id"]
     kind = "response" if original in (None, page["page_id"]) else "revisit"
     fields = {
         "WARC-Target-URI": url,
@@ -105,7 +108,9 @@ def _page_record(page: dict, date: str) -> tuple[tuple, bytes]:
             "WARC-Refers-To-Target-URI": escaped(page["original_url"]),
             "WARC-Refers-To-Date": date,
         }
-    record = _record(kind, _record_id(page["page_id"], page["url"], digest, date), date, fields, block)
+    record = _record(
+        kind, _record_id(page["page_id"], page["url"], digest, date), date, fields, block
+    )
     return (page["page_id"], url, date, kind, digest, original), record
 
 
@@ -149,7 +154,9 @@ def _write(pages: Iterator[dict], folder: str, date: str, max_bytes: int) -> Ite
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Give each page whose payload repeats the id and address of the one that keeps it."""
     payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("long"), target_uri().alias("url"), payload.alias("payload"))
+    rows = pages.select(
+        F.col("page_id").cast("long"), target_uri().alias("url"), payload.alias("payload")
+    )
     # Payloads are compared by SHA-256, since different ones with the same SHA-1 can be made.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = (
@@ -172,8 +179,9 @@ def write_archives(
     """Write one record per `(page_id, url, html)` row into a shared `folder`; return its captures.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a
-    response and the others revisit it. A capture has `page_id`, `url`, `date`, `record_type`, `digest`,
-    and the archive, offset and length of its `record` and, for a revisit, of the `original`.
+    response and the others revisit it. A capture has `page_id`, `url`, `date`, `record_type`,
+    `digest`, and the archive, offset and length of its `record` and, for a revisit, of the
+    `original`.
 
     A null `html` is empty. A repeated row is written again as the same type. A null id is the
     smallest, and is never referred to. Other columns are ignored.

@@ -54,7 +54,9 @@ class _Tables:
         """Positions and the patterns to test there, a bounded number at a time."""
         places = self.stops(ahead)
         hashes = self._hash(ahead[places + self.last])
-        first, end = (np.searchsorted(self.bucket_hashes, hashes, side) for side in ("left", "right"))
+        first, end = (
+            np.searchsorted(self.bucket_hashes, hashes, side) for side in ("left", "right")
+        )
         for stops, entries in pairs_in_ranges(first, end - first):
             yield places[stops], self.bucket_patterns[entries]
 

@@ -75,11 +75,14 @@ def test_search_finds_every_occurrence_and_nothing_else(text, cuts):
     packed = Texts.of(patterns)
     found = PatternSet(packed.data, packed.offsets[:-1], packed.lengths).find(Texts.of([data]).data)
     pairs = ((at, number) for at in range(len(data)) for number in range(len(patterns)))
-    assert sorted(zip(*found, strict=True)) == [p for p in pairs if data.startswith(patterns[p[1]], p[0])]
+    assert sorted(zip(*found, strict=True)) == [
+        p for p in pairs if data.startswith(patterns[p[1]], p[0])
+    ]
 
 
 def test_shift_table_rules_out_nearly_every_position():
-    packed, text = Texts.of(prose(i, 12) for i in range(200)), Texts.of([prose("text", 20_000)]).data
+    packed = Texts.of(prose(i, 12) for i in range(200))
+    text = Texts.of([prose("text", 20_000)]).data
     [tables] = PatternSet(packed.data, packed.offsets[:-1], packed.lengths).tables
     assert len(tables.stops(limbs(text))) < len(text) / 1000
 

@@ -13,13 +13,16 @@ from tests.llm.corpora import documents, in_order, sample_rows
 
 # Ten made-up languages, more than one plane of the filters holds, that differ in their letters.
 ALPHABETS = {
-    f"l{i}": letters for i, letters in enumerate("abcd cdef efgh ijkl mnop qrst uvwx éèàç абвг 日本語字".split())
+    f"l{i}": letters
+    for i, letters in enumerate("abcd cdef efgh ijkl mnop qrst uvwx éèàç абвг 日本語字".split())
 }
 
 
 def speech(lang, seed, n_words=30):
     rng = random.Random(f"{lang}{seed}")
-    return " ".join("".join(rng.choices(ALPHABETS[lang], k=rng.randint(2, 7))) for _ in range(n_words))
+    return " ".join(
+        "".join(rng.choices(ALPHABETS[lang], k=rng.randint(2, 7))) for _ in range(n_words)
+    )
 
 
 def grams(text):

@@ -39,7 +39,9 @@ def write_corpus(spark, folder, rows):
 def stored(monkeypatch):
     """The result of every stage that has run."""
     tables, store = [], corpus_pipeline.as_table
-    monkeypatch.setattr(corpus_pipeline, "as_table", lambda df: tables.append(store(df)) or tables[-1])
+    monkeypatch.setattr(
+        corpus_pipeline, "as_table", lambda df: tables.append(store(df)) or tables[-1]
+    )
     return tables
 
 

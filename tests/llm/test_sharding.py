@@ -44,7 +44,9 @@ def test_query_on_the_sample_runs_without_python(spark, sample_dir, monkeypatch,
 def test_a_group_larger_than_a_shard_is_divided_and_small_ones_are_not(spark):
     pairs = [prose(i, 10) for i in range(100)]
     texts = [*pairs, *pairs, *[prose("hot", 10)] * 300, *(prose(-i, 10) for i in range(101, 500))]
-    rows = [*enumerate(texts + ODD_TEXTS), (0, pairs[0]), (None, pairs[1]), (None, None), (None, None)]
+    rows = [
+        *enumerate(texts + ODD_TEXTS), (0, pairs[0]), (None, pairs[1]), (None, None), (None, None)
+    ]
     found = shard_documents(documents(spark, rows), 8).collect()
     assert in_order(row[:3] for row in found) == described(rows)
     assert_even_and_gapless(found, 8)

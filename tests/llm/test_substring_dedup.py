@@ -1,4 +1,4 @@
-"""The suffix sorter against plain sorting, and the removal of repeats against a table of windows."""
+"""The suffix sorter against plain sorting, and removed repeats against a table of windows."""
 
 import hashlib
 import os
@@ -90,7 +90,9 @@ def test_every_window_is_in_one_stretch_and_equal_windows_share_a_key(values, le
             for shift in range(len(contents[i]) - length + 1):
                 assert keys.setdefault(contents[i][shift : shift + length], key) == key
                 places.append((row, offset + shift))
-    assert places == [(r, s) for r, data in enumerate(values) for s in range(len(data) - length + 1)]
+    assert places == [
+        (r, s) for r, data in enumerate(values) for s in range(len(data) - length + 1)
+    ]
 
 
 @pytest.mark.parametrize("length", [50, 12])
@@ -105,7 +107,9 @@ def test_crowded_keys_are_split_without_changing_the_result(spark, monkeypatch):
     for name, value in tight.items():
         monkeypatch.setattr(substring_dedup, name, value)
     phrase, passage = "a phrase that is shorter than a window", prose("hot", 30)
-    rows = [(i, f"{prose(i, 9)} {phrase} {prose(-i - 1, 9)} {passage * (i % 3)}") for i in range(300)]
+    rows = [
+        (i, f"{prose(i, 9)} {phrase} {prose(-i - 1, 9)} {passage * (i % 3)}") for i in range(300)
+    ]
     docs = documents(spark, rows)
     assert len(substring_dedup._fit_cutter(id_and_text(docs), 50, 10**6).crowded) == 2
     assert excised(docs) == in_order(brute_force(rows))
@@ -129,6 +133,8 @@ def test_empty_table(spark):
 def test_query_on_the_sample(spark, tiny_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(sample_rows(tiny_dir, "documents", "doc_id", "text"))
+        for doc_id, size, spans, kept in brute_force(
+            sample_rows(tiny_dir, "documents", "doc_id", "text")
+        )
     ]
     assert in_order(queries.suffix_array_dedup(spark, tiny_dir).collect()) == in_order(expected)

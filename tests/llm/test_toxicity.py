@@ -59,7 +59,9 @@ def test_pooling_in_blocks_equals_pooling_at_once(monkeypatch):
 
 def test_wide_filters_learn_a_phrase_of_harmless_words():
     truth = np.arange(1400) % 2
-    texts = pa.array([with_phrases(i, ["go away"] if y else ["away go"]) for i, y in enumerate(truth)])
+    texts = pa.array(
+        [with_phrases(i, ["go away"] if y else ["away go"]) for i, y in enumerate(truth)]
+    )
     network = text_cnn.train(Design().table_rows(texts[:1000]), truth[:1000], Design())
     assert np.mean((network(texts[1000:]).to_numpy() >= 0.5) == truth[1000:]) > 0.9
 
@@ -75,7 +77,9 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
 
 def test_toxic_documents_go_and_odd_ones_stay(spark):
     texts = [with_phrases(i, random.Random(i).sample(INSULTS, i % 2 * 2)) for i in range(400)]
-    known = labels(spark, [*((i, i % 2) for i in range(300)), (1, 1), (2, None), (None, 1), (-9, 1)])
+    known = labels(
+        spark, [*((i, i % 2) for i in range(300)), (1, 1), (2, None), (None, 1), (-9, 1)]
+    )
     clean = [*enumerate(ODD_TEXTS, 500), (0, texts[0]), (None, texts[2])]
     toxic = [(600, f"{prose('long', 60_000)} grolk and snarfle"), (None, texts[1]), (3, texts[3])]
     rows = [*enumerate(texts), *clean, *toxic]

@@ -31,14 +31,18 @@ PAGES = [
 
 def pages(spark, rows):
     types = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
-    columns = {name: pa.array([row[i] for row in rows], types[name]) for i, name in enumerate(types)}
+    columns = {
+        name: pa.array([row[i] for row in rows], types[name]) for i, name in enumerate(types)
+    }
     clashing = dict.fromkeys(("payload", "content", "offset", "original_id"), columns["url"])
     return spark.createDataFrame(pa.table(columns | clashing))
 
 
 def expected_records(rows, min_bytes=0):
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
-    last = {payload: page_id for page_id, payload in sorted(p for p in payloads if p[0] is not None)}
+    last = {
+        payload: page_id for page_id, payload in sorted(p for p in payloads if p[0] is not None)
+    }
     for page_id, payload in payloads:
         original = last.get(payload) if len(payload) >= min_bytes else None
         kind = ("response", None) if original in (None, page_id) else ("revisit", original)
@@ -47,7 +51,9 @@ def expected_records(rows, min_bytes=0):
 
 def read_back(captures, folder):
     rows = read_records(captures, folder).collect()
-    return [(r.page_id, bytes(r.payload), r.payload_digest, r.record_type, r.refers_to) for r in rows]
+    return [
+        (r.page_id, bytes(r.payload), r.payload_digest, r.record_type, r.refers_to) for r in rows
+    ]
 
 
 def sequential_records(path):
@@ -114,14 +120,18 @@ def test_lookups_of_a_hot_url_a_site_and_nothing(spark, collection):
 
 
 def test_a_revisit_that_is_led_to_another_payload_is_refused(collection):
-    misled = collection[1].where("record_type = 'revisit'").selectExpr("record", "record AS original")
+    misled = collection[1].where("record_type = 'revisit'").selectExpr(
+        "record", "record AS original"
+    )
     with pytest.raises(PythonException, match="does not match its payload"):
         read_records(misled, collection[0]).collect()
 
 
 def test_small_payloads_can_be_spared_and_tables_can_be_empty(spark, tmp_path):
     captures = write_archives(pages(spark, PAGES[:162]), f"{tmp_path}/a", min_revisit_bytes=20)
-    assert in_order(read_back(captures, f"{tmp_path}/a")) == in_order(expected_records(PAGES[:162], 20))
+    assert in_order(read_back(captures, f"{tmp_path}/a")) == in_order(
+        expected_records(PAGES[:162], 20)
+    )
     pages(spark, []).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.warc_round_trip(spark, str(tmp_path)).collect() == []
 

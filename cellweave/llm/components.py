@@ -58,9 +58,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = as_table(_local_stars(links, salt=len(rounds)))
         leaders = as_table(stars.groupBy("node").agg(F.min_by("root", "rank").alias("label")))
         rounds.append(leaders)
-        merged = stars.join(leaders.toDF("node", "a"), "node").join(
-            leaders.toDF("root", "b"), "root"
-        )
+        merged = stars.join(leaders.toDF("node", "a"), "node")
+        merged = merged.join(leaders.toDF("root", "b"), "root")
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         links = as_table(merged.where("a != b").select(*ends).distinct())
     labels = rounds.pop()

@@ -90,11 +90,12 @@ def _cell_entries(fingerprints: DataFrame, grids: list[Grid], segment_bits: int)
                     axes, steps = list(move), np.array(list(move.values()), np.int64)
                     target = points[axes] + steps[:, None]
                     exists = ((target >= 0) & (target <= segment_bits)).all(axis=0)
-                    columns = [home[exists] + strides[axes] @ steps, values[exists]]
                     yield pa.record_batch(
-                        [*columns, np.full(exists.sum(), resides)], [
-                            "cell", "fingerprint", "resides"
-                        ]
+                        {
+                            "cell": home[exists] + strides[axes] @ steps,
+                            "fingerprint": values[exists],
+                            "resides": np.full(exists.sum(), resides),
+                        }
                     )
 
     return fingerprints.mapInArrow(enter, "cell long, fingerprint long, resides boolean")

@@ -57,10 +57,9 @@ class Cutter:
             runs = run_offsets(keys)
             values = keys[runs[:-1]]
             hot = crowded[np.searchsorted(crowded, values) % len(crowded)] == values
-            if not hot.any():
-                break
-            finer = _least_hashes(data, anchor, self.length)
-            keys = np.where(np.repeat(hot, np.diff(runs)), finer, keys)
+            if hot.any():
+                finer = _least_hashes(data, anchor, self.length)
+                keys = np.where(np.repeat(hot, np.diff(runs)), finer, keys)
         return keys
 
     def _runs(self, texts: Texts, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

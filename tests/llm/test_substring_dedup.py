@@ -95,6 +95,15 @@ def test_every_window_is_in_one_stretch_and_equal_windows_share_a_key(values, le
     ]
 
 
+def test_a_key_does_not_depend_on_the_other_texts_of_its_batch():
+    texts = [prose(seed, 30).encode()[:50] for seed in (1, 2)]
+    [(_, _, plain, _)] = Cutter(50).cut(Texts.of(texts))
+    # By a collision, the first text's short anchor has the key of a crowded long one.
+    cutter = Cutter(50, (plain[1:], plain[:1]))
+    [(_, _, together, _)], [(_, _, alone, _)] = (cutter.cut(Texts.of(texts[:n])) for n in (2, 1))
+    assert together[0] == alone[0]
+
+
 @pytest.mark.parametrize("length", [50, 12])
 def test_awkward_corpus(spark, length):
     rows = awkward_rows()

@@ -71,7 +71,9 @@ class _Graph:
         return requests.join(self.lookup(waiting.distinct()), "doc_id", "left_anti")
 
 
-def _admitted(requests: DataFrame, placement: DataFrame, capacity: float) -> DataFrame:
+def _admitted(
+    graph: _Graph, requests: DataFrame, placement: DataFrame, capacity: float
+) -> DataFrame:
     """The requests within the quotas, those that mend the most links per byte first.
 
     Two shards may exchange equal amounts, and a shard's free room is shared out among the rest.
@@ -82,23 +84,20 @@ def _admitted(requests: DataFrame, placement: DataFrame, capacity: float) -> Dat
             "lot": F.pmod(F.xxhash64("doc_id", "shard"), _LOTS),
         }
     )
-    lot = ["shard", "target", "cost", "lot"]
-    route, arrivals = Window.partitionBy("pair", "target"), Window.partitionBy("target")
-    asked = F.sum("bytes").over(route)
-    exchanged = F.least(asked, F.sum("bytes").over(Window.partitionBy("pair")) - asked)
-    lots = (
-        requests.groupBy(*lot)
-        .agg(F.sum("size").alias("bytes"))
-        .withColumn("pair", F.array_sort(F.array("shard", "target")))
-        .withColumn("so_far", F.sum("bytes").over(route.orderBy("cost", "lot")))
-        .withColumns({"exchanged": exchanged, "surplus": asked - exchanged, "asked": asked})
-    )
+    route, lot = ["shard", "target"], ["shard", "target", "cost", "lot"]
+    flows = requests.groupBy(*route).agg(F.sum("size").alias("asked"))
+    both_ways = F.sum("asked").over(Window.partitionBy(F.least(*route), F.greatest(*route)))
+    flows = flows.withColumn("exchanged", F.least("asked", both_ways - F.col("asked")))
     free = F.greatest(capacity - F.sum("size"), F.lit(0.0)).alias("room")
     rooms = placement.groupBy(F.col("shard").alias("target")).agg(free)
-    all_surplus = F.sum(F.try_divide("bytes", "asked") * F.col("surplus")).over(arrivals)
-    extra = F.coalesce(F.try_divide(F.col("room") * F.col("surplus"), all_surplus), F.lit(0.0))
-    quotas = lots.join(F.broadcast(rooms), "target").withColumn("quota", F.col("exchanged") + extra)
-    return requests.join(quotas.where("so_far <= quota").select(*lot), lot, "left_semi")
+    surplus = F.col("asked") - F.col("exchanged")
+    extra = F.try_divide(F.col("room") * surplus, F.sum(surplus).over(Window.partitionBy("target")))
+    quota = (F.col("exchanged") + F.zeroifnull(extra)).alias("quota")
+    quotas = flows.join(F.broadcast(rooms), "target").select(*route, quota)
+    so_far = F.sum("bytes").over(Window.partitionBy(*route).orderBy("cost", "lot"))
+    lots = requests.groupBy(*lot).agg(F.sum("size").alias("bytes")).withColumn("so_far", so_far)
+    within = lots.join(graph.lookup(quotas), route).where("so_far <= quota").select(*lot)
+    return requests.join(graph.lookup(within), lot, "left_semi").select("doc_id", "target", "gain")
 
 
 def propagate_labels(
@@ -118,7 +117,7 @@ def propagate_labels(
         if requests.isEmpty():
             break
         movers = graph.stored(graph.unopposed(requests, hubs_first=len(mended) % 2 == 1))
-        moves = graph.stored(_admitted(movers, placement, capacity).select("doc_id", "target", "gain"))
+        moves = graph.stored(_admitted(graph, movers, placement, capacity))
         moved = placement.join(graph.lookup(moves), "doc_id", "left")
         moved = moved.withColumn("shard", F.coalesce("target", "shard"))
         placement = graph.stored(moved.select(*placement.columns))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.bounds import broadcast_if_small
+from cellweave.bounds import broadcast_if_small, prefilter
 from cellweave.llm import text_cnn
 from cellweave.llm.tasks import id_and_text, text_function, text_portions, unused_name
 from cellweave.llm.text_cnn import Design, TextCnn
@@ -83,7 +83,8 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> DataFrame:
     above = language.orderBy(F.desc("step"))
     n_toxic, n_all = F.sum("n_toxic").over(language), F.sum("n").over(language)
     # Any threshold from the next occupied bin's upper edge to this bin's lower edge does the same.
-    lowest, highest = (F.lead("step", 1, 0).over(above) + 1) / _SCORE_BINS, F.col("step") / _SCORE_BINS
+    lowest = (F.lead("step", 1, 0).over(above) + 1) / _SCORE_BINS
+    highest = F.col("step") / _SCORE_BINS
     options = counts.select(
         "lang",
         F.least(highest, F.greatest(lowest, F.lit(DEFAULT_THRESHOLD))).alias("threshold"),
@@ -91,22 +92,25 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> DataFrame:
         F.least(n_toxic, n_all - n_toxic).alias("n_rarer"),
     )
     merit = F.struct("f1", -F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
-    usable = options.where((F.col("n_rarer") >= MIN_CALIBRATION_DOCUMENTS) & (F.col("threshold") > 0))
+    usable = options.where(
+        (F.col("n_rarer") >= MIN_CALIBRATION_DOCUMENTS) & (F.col("threshold") > 0)
+    )
     return usable.groupBy("lang").agg(F.max_by("threshold", merit).alias("threshold"))
 
 
 def _judged(
-    docs: DataFrame, labels: DataFrame, network: TextCnn, with_text: bool
+    docs: DataFrame, labels: DataFrame, network: TextCnn | None
 ) -> tuple[DataFrame, Column, Column]:
-    """`docs`, stored with their scores, and the columns of the score and of the threshold."""
+    """`docs` with two more columns, the score and the threshold. No text is shuffled or stored."""
     score, lang, threshold = (unused_name(docs, name) for name in ("_score", "_lang", "_threshold"))
-    classify = text_function(docs.sparkSession, network, "double")
-    scored = docs.withColumn(score, classify(F.col("text").cast("string")))
-    scored = as_table(scored if with_text else scored.drop("text"))
-    thresholds = calibrate(scored.select("doc_id", "lang", F.col(score).alias("score")), labels)
+    classify = text_function(docs.sparkSession, network or fit_classifier(docs, labels), "double")
+    labelled = prefilter(id_and_text(docs, "lang"), _verdicts(labels).select("doc_id"))
+    thresholds = calibrate(labelled.withColumn("score", classify("text")), labels)
     thresholds = broadcast_if_small(as_table(thresholds.toDF(lang, threshold)))
+    scored = docs.withColumn(score, classify(F.col("text").cast("string")))
     judged = scored.join(thresholds, F.col("lang") == F.col(lang), "left").drop(lang)
-    return judged.fillna(DEFAULT_THRESHOLD, [threshold]), F.col(score), F.col(threshold)
+    filled = F.coalesce(threshold, F.lit(DEFAULT_THRESHOLD))
+    return judged.withColumn(threshold, filled), F.col(score), F.col(threshold)
 
 
 def screen(docs: DataFrame, labels: DataFrame, network: TextCnn | None = None) -> DataFrame:
@@ -117,14 +121,12 @@ def screen(docs: DataFrame, labels: DataFrame, network: TextCnn | None = None) -
     texts score as texts without words. A language that is null or has few labels gets the default
     threshold. Ids may be null or repeated. Other columns are ignored.
     """
-    network = network or fit_classifier(docs, labels)
-    judged, score, threshold = _judged(id_and_text(docs, "lang"), labels, network, with_text=False)
+    judged, score, threshold = _judged(id_and_text(docs, "lang"), labels, network)
     rejected = (score >= threshold).alias("rejected")
     return judged.select("doc_id", score.alias("score"), threshold.alias("threshold"), rejected)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, network: TextCnn | None = None) -> DataFrame:
     """The rows of `docs`, with all their columns, that `screen` does not reject."""
-    network = network or fit_classifier(docs, labels)
-    judged, score, threshold = _judged(docs, labels, network, with_text=True)
+    judged, score, threshold = _judged(docs, labels, network)
     return judged.where(score < threshold).drop(score, threshold)

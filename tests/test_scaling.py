@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from cellweave.bounds import broadcast_if_small, prefilter
 from cellweave.learning.models import ConvNet
 from cellweave.learning.moments import Moments
+from cellweave.learning.settings import Settings
 from cellweave.learning.training import Recipe
 from cellweave.operators import array_sums, decomposition, ordering
 from cellweave.operators.ordering import number_rows
@@ -63,7 +65,7 @@ def busiest_share(df: DataFrame) -> float:
         predictions.check_predictions_complete,
         evaluation.blend_weight_search,
         history.best_epoch_per_fold,
-        training.fit_with_holdout,
+        partial(training.fit_with_holdout, settings=Settings(max_epochs=2)),
     ],
 )
 def test_plan_has_no_product_row_udf_or_global_window(spark, tiny_dir, plan_of, query):

@@ -8,7 +8,7 @@ only decide which block a suffix is sorted in.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -98,9 +98,10 @@ class _Stretches:
     contents: Texts
 
     @classmethod
-    def concat(cls, parts: Sequence["_Stretches"]) -> "_Stretches":
-        places = np.concatenate([part.places for part in parts])
-        return cls(places, Texts.concat([part.contents for part in parts]))
+    def view(cls, places: bytearray, contents: bytearray) -> "_Stretches":
+        """The stretches that were gathered in two growing buffers, which saves joining parts."""
+        records = np.frombuffer(places, _PLACE)
+        return cls(records, Texts(np.frombuffer(contents, np.uint8), offsets_of(records["size"])))
 
     def take(self, rows: np.ndarray) -> "_Stretches":
         return _Stretches(self.places.take(rows), self.contents.take(rows))
@@ -181,14 +182,16 @@ def _routed(
 
 def _next_packets(routed: Iterator[tuple[_Stretches, np.ndarray]], n_buckets: int) -> list[tuple]:
     """Packets by bucket for a load of stretches. One without contents holds finished spans."""
-    parts, buckets, n_bytes = [], [], 0
-    while n_bytes < _SEND_BYTES and (more := next(routed, None)):
-        parts.append(more[0])
-        buckets.append(more[1])
-        n_bytes += len(more[0].contents.data)
-    if not n_bytes:
+    places, contents, buckets = bytearray(), bytearray(), []
+    for more, their_buckets in routed:
+        places += more.places.tobytes()
+        contents += more.contents.data.data
+        buckets.append(their_buckets)
+        if len(contents) >= _SEND_BYTES:
+            break
+    if not contents:
         return []
-    stretches, parts = _Stretches.concat(parts), []
+    stretches = _Stretches.view(places, contents)
     open_rows, spans = stretches.thinned()
     couriers = (mix(spans["doc_id"].astype(np.uint64)) >> 16) % n_buckets
     packets = [(bucket, _pack(spans[rows]), None) for bucket, rows in _groups(couriers)]
@@ -212,26 +215,24 @@ def _packets(docs: DataFrame, cutter: Cutter, n_buckets: int) -> DataFrame:
 
 def _bucket_repeats(packets: Iterator[dict], length: int) -> Iterator[np.ndarray]:
     """The spans to remove, for all packets of one bucket."""
-    parts, n_bytes, limit = [], 0, _THIN_BYTES
+    places, contents, limit = bytearray(), bytearray(), _THIN_BYTES
     for packet in packets:
         if packet["contents"] is None:
             yield _unpack(packet["places"], _SPAN)
             continue
-        places = _unpack(packet["places"], _PLACE)
-        data = np.frombuffer(zstandard.decompress(packet["contents"]), np.uint8)
-        parts.append(_Stretches(places, Texts(data, offsets_of(places["size"]))))
-        if (n_bytes := n_bytes + len(data)) > limit:
+        places += _unpack(packet["places"], _PLACE).tobytes()
+        contents += zstandard.decompress(packet["contents"])
+        if len(contents) > limit:
             # A passage that is everywhere arrives once from every sender.
-            gathered = _Stretches.concat(parts)
+            gathered = _Stretches.view(places, contents)
             open_rows, spans = gathered.thinned()
-            parts = [gathered.take(open_rows)]
-            n_bytes = len(parts[0].contents.data)
-            limit = max(limit, 2 * n_bytes)
+            gathered = gathered.take(open_rows)
+            places, contents = bytearray(gathered.places), bytearray(gathered.contents.data)
+            limit = max(limit, 2 * len(contents))
             yield spans
-    if parts:
-        gathered, parts = _Stretches.concat(parts), []
-        for _, rows in _groups(gathered.places["block"].copy()):
-            yield gathered.take(rows).repeats(length)
+    gathered = _Stretches.view(places, contents)
+    for _, rows in _groups(gathered.places["block"].copy()):
+        yield gathered.take(rows).repeats(length)
 
 
 def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """A batch of texts as one byte array, and the words in it."""
 
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,12 +62,6 @@ class Texts:
         """Pack local values."""
         return cls.from_arrow(pa.array(list(values), pa.large_binary()))
 
-    @classmethod
-    def concat(cls, parts: Sequence["Texts"]) -> "Texts":
-        """The texts of one or more batches."""
-        lengths = np.concatenate([part.lengths for part in parts])
-        return cls(np.concatenate([part.data for part in parts]), offsets_of(lengths))
-
     @classmethod
     def cut_from(cls, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> "Texts":
         """Copy slices of `data`, which may overlap."""

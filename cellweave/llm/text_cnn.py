@@ -33,7 +33,8 @@ class Design:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 6
     peaks: int = 3
-    # The start values count each table row as if it were also in this many negative texts.
+    # The start values count a table row up to `peaks` times per text, as pooling does, and as if
+    # it also stood that often in this many negative texts.
     evidence_prior: float = 2.0
     evidence_rounds: int = 8
     batch_size: int = 32
@@ -69,21 +70,25 @@ def _highest(responses: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]
 def _evidence(design: Design, texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """How strongly each table row alone makes a text positive, by EM on a noisy OR of the rows.
 
-    Rows compete to explain a positive text, so those that merely accompany a cause fade away.
+    Rows compete to explain a positive text, so those that merely accompany a cause fade away. A
+    stem that comes back within a text outweighs the text's many rare words, even with few labels.
     """
-    seen = np.full(1 << design.table_bits, design.evidence_prior)
-    for rows in texts:
-        seen[rows.ravel()] += 1
-    positives = [np.unique(rows) for rows, label in zip(texts, labels, strict=True) if label]
+    seen, positives = np.full(1 << design.table_bits, design.evidence_prior * design.peaks), []
+    for text, label in zip(texts, labels, strict=True):
+        rows, counts = np.unique(text, return_counts=True)
+        counts = np.minimum(counts, design.peaks).astype(np.int32)
+        seen[rows] += counts
+        if label:
+            positives.append(np.stack([rows, counts]))
     if not positives:
         return np.zeros(len(seen))
-    rows, holders = np.concatenate(positives), owners([len(rows) for rows in positives])
+    (rows, counts), holders = np.hstack(positives), owners([part.shape[1] for part in positives])
     strengths = np.full(len(seen), 1e-4)
     for _ in range(design.evidence_rounds):
-        explained = 1 - (1 - _UNEXPLAINED) * np.exp(-np.bincount(holders, strengths[rows]))
-        strengths *= np.bincount(rows, 1 / explained[holders], len(seen)) / seen
+        explained = 1 - (1 - _UNEXPLAINED) * np.exp(-np.bincount(holders, counts * strengths[rows]))
+        strengths *= np.bincount(rows, counts / explained[holders], len(seen)) / seen
         alive = strengths[rows] > 1e-7
-        rows, holders = rows[alive], holders[alive]
+        rows, counts, holders = rows[alive], counts[alive], holders[alive]
     return strengths
 
 

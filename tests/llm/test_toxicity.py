@@ -66,6 +66,18 @@ def test_wide_filters_learn_a_phrase_of_harmless_words():
     assert np.mean((network(texts[1000:]).to_numpy() >= 0.5) == truth[1000:]) > 0.9
 
 
+def test_a_recurring_stem_is_learned_from_four_toxic_texts():
+    def text(number, toxic):
+        forms = [f"snarfle{number}{ending}" for ending in "abc"] if toxic else []
+        rare = [f"{number:03}{place:03}" for place in range(200)]
+        return with_phrases(number, [*forms, *rare])
+
+    truth = np.r_[np.arange(60) < 4, np.arange(40) % 2]
+    texts = pa.array([text(number, toxic) for number, toxic in enumerate(truth)])
+    network = text_cnn.train(Design().table_rows(texts[:60]), truth[:60], Design())
+    assert ((network(texts[60:]).to_numpy() >= 0.5) == truth[60:]).all()
+
+
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     ranges = {"low": (0.1, 0.3), "high": (0.755, 0.9), "wide": (0.1, 0.9)}
     rows = [(lang, scores[i % 2], i % 2) for lang, scores in ranges.items() for i in range(60)]

@@ -7,7 +7,8 @@ lower bound of the fingerprints' Hamming distance.
 A grid over all axes has too many neighbouring cells to visit. The axes are therefore divided among
 a few grids whose reaches, each plus one, add up to more than the distance: two near points are then
 within reach on one of them. Every point resides in one cell per grid and visits the cells in reach.
-Visitors and residents are compared by Manhattan distance, and the survivors bit by bit.
+Cells fill up as the corpus grows, so a task divides a full one again, by grids that share out the
+axes another way. Points that meet are compared by Manhattan distance, and the survivors bit by bit.
 """
 
 import math
@@ -24,14 +25,18 @@ from cellweave.bounds import broadcast_if_small
 from cellweave.llm.components import unite
 from cellweave.llm.ragged import offsets_of, owners, pairs_in_ranges, run_offsets
 from cellweave.llm.tasks import shuffle_width, whole_groups
-from cellweave.llm.texts import mix
+from cellweave.llm.texts import GOLDEN, mix
 from cellweave.workspace import as_table
 
 SEGMENT_BITS = 2
 # A cell with more residents or visitors than this is cut into tiles of about this side.
-_TILE_SIDE = 2048
-# From here on, fewer chance meetings in larger grids outweigh ten times as many visits.
-_WIDE_REACH_FROM = 200_000_000
+_TILE_SIDE = 8192
+# Up to this many points are compared with a visitor faster than they are looked up in grids.
+_FEW_HOSTS = 128
+# From here on, emptier cells in larger grids outweigh ten times as many visits.
+_WIDE_REACH_FROM = 2_000_000_000
+# A cell is named by a linear hash of its coordinates. Cells that share a name merely meet too.
+_STRIDES = mix(np.arange(1, 65, dtype=np.uint64)).view(np.int64)
 
 
 def segment_counts(fingerprints: np.ndarray, segment_bits: int) -> np.ndarray:
@@ -54,47 +59,54 @@ class Grid:
     axes: tuple[int, ...]
     reach: int
 
-    def moves(self) -> Iterator[dict[int, int]]:
-        """The steps per axis to each cell in reach; of two opposite moves, one is enough."""
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        """The name of each point's own cell."""
+        return _STRIDES[list(self.axes)] @ points[list(self.axes)]
+
+    def moves(self) -> Iterator[tuple[list[int], np.ndarray]]:
+        """The axes and steps that lead to each cell in reach; of two opposite moves only one."""
         steps = [step for step in range(-self.reach, self.reach + 1) if step]
-        yield {}
+        yield [], np.zeros(0, np.int64)
         for n_axes in range(1, self.reach + 1):
             for move in product(steps, repeat=n_axes):
                 if move[0] > 0 and sum(map(abs, move)) <= self.reach:
                     for axes in combinations(self.axes, n_axes):
-                        yield dict(zip(axes, move, strict=True))
+                        yield list(axes), np.array(move)
+
 
+def plan_grids(
+    max_distance: int, segment_bits: int, reach: int, across: bool = False
+) -> list[Grid]:
+    """Divide the axes among the fewest grids of at most `reach` that miss no near pair.
 
-def plan_grids(max_distance: int, segment_bits: int, reach: int) -> list[Grid]:
-    """Divide the axes among the fewest grids of at most `reach` that miss no near pair."""
+    A grid takes consecutive axes, or with `across` axes that are spread evenly over all.
+    """
     n_grids = math.ceil((max_distance + 1) / (reach + 1))
     reaches = [len(share) - 1 for share in np.array_split(range(max_distance + 1), n_grids)]
     # A grid that reaches farther meets more strangers, and gets more axes to tell them apart.
     weights = offsets_of(np.array(reaches) + 2)
     cuts = (weights * (64 // segment_bits) // weights[-1]).tolist()
-    return [Grid(tuple(range(cuts[i], cuts[i + 1])), reaches[i]) for i in range(n_grids)]
+    axes = np.argsort(np.arange(cuts[-1], dtype=np.uint64) * (GOLDEN if across else 1)).tolist()
+    return [Grid(tuple(axes[cuts[i] : cuts[i + 1]]), reaches[i]) for i in range(n_grids)]
 
 
 def _cell_entries(fingerprints: DataFrame, grids: list[Grid], segment_bits: int) -> DataFrame:
-    """One row per cell in which a fingerprint resides, and one per cell that it visits."""
-    # A cell is named by a linear hash of its coordinates. Cells that share a name merely meet too.
-    strides = mix(np.arange(1, 65, dtype=np.uint64)).view(np.int64)
+    """One row per cell in which a fingerprint resides, and one per other cell that it visits."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["fingerprint"].to_numpy()
             points = segment_counts(values.view(np.uint64), segment_bits)
             for number, grid in enumerate(grids):
-                home = strides[list(grid.axes)] @ points[list(grid.axes)] + number
-                for resides, move in [(True, {}), *((False, move) for move in grid.moves())]:
-                    axes, steps = list(move), np.array(list(move.values()), np.int64)
+                home = grid.cells(points) + number
+                for axes, steps in grid.moves():
                     target = points[axes] + steps[:, None]
                     exists = ((target >= 0) & (target <= segment_bits)).all(axis=0)
                     yield pa.record_batch(
                         {
-                            "cell": home[exists] + strides[axes] @ steps,
+                            "cell": home[exists] + _STRIDES[axes] @ steps,
                             "fingerprint": values[exists],
-                            "resides": np.full(exists.sum(), resides),
+                            "resides": np.full(exists.sum(), not axes),
                         }
                     )
 
@@ -102,37 +114,74 @@ def _cell_entries(fingerprints: DataFrame, grids: list[Grid], segment_bits: int)
 
 
 def _tiled(entries: DataFrame) -> DataFrame:
-    """Replace `cell` by `tile`: one per slice of a cell's residents and slice of its visitors."""
+    """Replace `cell` by a `tile` of bounded size, where whoever `asks` meets whoever `hosts`.
+
+    The residents and then the visitors of a crowded cell are cut into numbered slices. Each slice
+    of residents hosts itself and every later slice, in a tile each. Any other cell is one slice.
+    """
 
     def n_slices(side: Column) -> Column:
         return F.ceil(F.count_if(side) / _TILE_SIDE)
 
-    resides = F.col("resides")
+    resides, r, v, own, other = map(F.col, ("resides", "r", "v", "own", "other"))
     sliced = entries.groupBy("cell").agg(
         n_slices(resides).alias("r"), n_slices(~resides).alias("v")
     )
-    crowded = broadcast_if_small(as_table(sliced.where("r > 1 OR v > 1")))
-    sized = entries.join(crowded, "cell", "left").fillna(1, ["r", "v"]).where("r > 0")
-    own = F.pmod(F.xxhash64("fingerprint"), F.when(resides, F.col("r")).otherwise(F.col("v")))
-    n_others = F.when(resides, F.col("v")).otherwise(F.col("r"))
-    copied = sized.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_others - 1)))
-    slices = F.when(resides, F.array(own, "other")).otherwise(F.array("other", own))
-    return copied.select(F.xxhash64("cell", slices).alias("tile"), "fingerprint", "resides")
+    crowded = broadcast_if_small(as_table(sliced.where((r > 1) | (v > 1))))
+    sized = entries.join(crowded, "cell", "left").fillna({"r": 1, "v": 0}).where(r > 0)
+    draw = F.xxhash64("fingerprint")
+    drawn = F.when(resides, F.pmod(draw, r)).when(v > 0, r + F.pmod(draw, v)).otherwise(0)
+    others = F.sequence(F.lit(0).cast("long"), F.when(resides, r + v).otherwise(r) - 1)
+    return sized.select("*", drawn.alias("own"), F.explode(others).alias("other")).select(
+        F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"),
+        "fingerprint",
+        (resides & (own <= other)).alias("hosts"),
+        (own >= other).alias("asks"),
+    )
+
+
+def _pairs_in_reach(
+    grid: Grid, cells: np.ndarray, guests: np.ndarray, hosts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair the rows `guests` with the rows `hosts` whose `cells` are within the grid's reach."""
+    guests, hosts = (rows[np.argsort(cells[rows])] for rows in (guests, hosts))
+    homes, occupied = cells[guests], cells[hosts]
+    shifts = np.array([_STRIDES[axes] @ steps for axes, steps in grid.moves()])
+    for shift in np.union1d(shifts, -shifts):
+        first, end = (np.searchsorted(occupied, homes + shift, side) for side in ("left", "right"))
+        for asking, found in pairs_in_ranges(first, end - first):
+            yield guests[asking], hosts[found]
+
+
+def meetings(
+    tiles: pa.Table, max_distance: int, segment_bits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a row that asks and a row that hosts in one tile, among them all that are near.
+
+    A tile's hosts come first. If they are few, a row meets all that stand before it. If they are
+    many, it meets those in reach on grids that run across the grid which the tile came from.
+    """
+    names, hosts, asks = (tiles[name].to_numpy() for name in ("tile", "hosts", "asks"))
+    runs = run_offsets(names)
+    tile = owners(np.diff(runs))
+    n_hosts = np.add.reduceat(hosts, runs[:-1], dtype=np.int64)[tile]
+    large = n_hosts > _FEW_HOSTS
+    n_before = np.minimum(n_hosts, np.arange(len(names)) - runs[tile])
+    yield from pairs_in_ranges(runs[tile], np.where(asks & ~large, n_before, 0))
+    if large.any():
+        points = segment_counts(tiles["fingerprint"].to_numpy().view(np.uint64), segment_bits)
+        sides = np.flatnonzero(large & asks), np.flatnonzero(large & hosts)
+        for grid in plan_grids(max_distance, segment_bits, reach=1, across=True):
+            yield from _pairs_in_reach(grid, names + grid.cells(points), *sides)
 
 
 def _forest(tiles: pa.Table, max_distance: int, segment_bits: int) -> pa.RecordBatch:
-    """Links that connect what is near within the tiles, whose residents come first."""
-    resides = tiles["resides"].to_numpy()
-    runs = run_offsets(tiles["tile"].to_numpy())
+    """Links that connect what is near within the tiles."""
     values, nodes = np.unique(tiles["fingerprint"].to_numpy(), return_inverse=True)
     bits = values.view(np.uint64)
     points = unary_points(bits, segment_bits)[nodes]
-    visitors = np.flatnonzero(~resides)
-    visited = owners(np.diff(runs))[visitors]
-    n_residents = np.add.reduceat(resides, runs[:-1], dtype=np.int64)
     roots = np.arange(len(values))
-    for guests, hosts in pairs_in_ranges(runs[visited], n_residents[visited]):
-        guests = visitors[guests]
+    for guests, hosts in meetings(tiles, max_distance, segment_bits):
         in_range = np.bitwise_count(points[guests] ^ points[hosts]) <= max_distance
         left, right = nodes[guests[in_range]], nodes[hosts[in_range]]
         near = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
@@ -165,5 +214,5 @@ def spanning_links(
             yield _forest(table, max_distance, segment_bits)
 
     gathered = tiles.repartition(shuffle_width(tiles.sparkSession), "tile")
-    ordered = gathered.sortWithinPartitions("tile", F.desc("resides"))
+    ordered = gathered.sortWithinPartitions("tile", F.desc("hosts"))
     return ordered.mapInArrow(compare, "a long, b long")

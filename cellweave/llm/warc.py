@@ -7,6 +7,7 @@ belong to the collection. What a lost executor leaves behind is therefore never
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,9 +29,9 @@ from cellweave.workspace import as_table, child
 
 ARCHIVES, CAPTURES = "archives", "captures"
 MAX_ARCHIVE_BYTES = 1 << 30
-GZIP_LEVEL = 3
+GZIP_LEVEL, GZIP_WINDOW = 3, 31
 
-_GZIP_WINDOW = 31
+_SHA1 = re.compile("sha1:([A-Z2-7]{32})")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -52,12 +53,12 @@ _READ = (
 
 def gzip_member(data: bytes) -> bytes:
     """Compress `data` to one gzip member."""
-    return zlib.compress(data, GZIP_LEVEL, _GZIP_WINDOW)
+    return zlib.compress(data, GZIP_LEVEL, GZIP_WINDOW)
 
 
 def read_member(file: pa.NativeFile, offset: int, length: int) -> bytes:
     """Read and decompress the gzip member in a byte range."""
-    return zlib.decompress(file.read_at(length, offset), _GZIP_WINDOW)
+    return zlib.decompress(file.read_at(length, offset), GZIP_WINDOW)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -124,7 +125,24 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:-4].partition(_BLANK_LINE)[2]
 
 
-def _in_batches(rows: Iterator[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+def stated_digest(fields: dict[str, str]) -> str | None:
+    """The `payload_digest` that a record states; None if it states none, or one of another kind."""
+    found = _SHA1.fullmatch(fields.get("WARC-Payload-Digest", ""))
+    return found and found[1]
+
+
+def _page_id(fields: dict[str, str]) -> int | None:
+    return int(fields["WARC-Page-ID"]) if "WARC-Page-ID" in fields else None
+
+
+def describe(fields: dict[str, str]) -> tuple[int | None, str, str, str]:
+    """A capture's page id, address, date and type. WARC 1.0 may put the address in brackets."""
+    url = fields["WARC-Target-URI"].strip("<>")
+    return _page_id(fields), url, fields["WARC-Date"], fields["WARC-Type"]
+
+
+def in_batches(rows: Iterator[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    """Gather rows of a Spark `schema` into Arrow batches of bounded size."""
     held, n_bytes = [], 0
     for row in rows:
         held.append(row)
@@ -192,7 +210,7 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in text_portions(batch["payload"]))
         rows = (page for part in parts for page in part.to_pylist())
-        return _in_batches(_write(rows, folder, date, max_archive_bytes), schema)
+        return in_batches(_write(rows, folder, date, max_archive_bytes), schema)
 
     written = as_table(_with_originals(pages, min_revisit_bytes).mapInArrow(write, schema))
     written = written.withColumn("record", F.struct("archive", "offset", "length"))
@@ -213,31 +231,31 @@ def _read(captures: Iterator[dict], folder: str) -> Iterator[tuple]:
     def fetch(archive: str, offset: int, length: int) -> tuple[dict[str, str], bytes]:
         return parse_record(read_member(opened(archive), offset, length))
 
-    def page_id(fields: dict[str, str]) -> int | None:
-        return int(fields["WARC-Page-ID"]) if "WARC-Page-ID" in fields else None
-
     for capture in captures:
         (fields, payload), original = fetch(**capture["record"]), {}
         if fields["WARC-Type"] == "revisit":
+            if capture["original"] is None:
+                yield *describe(fields), None, stated_digest(fields), None
+                continue
             original, payload = fetch(**capture["original"])
-        digest = payload_digest(payload)
-        stated = fields["WARC-Payload-Digest"], fields.get("WARC-Refers-To")
-        if stated != (f"sha1:{digest}", original.get("WARC-Record-ID")):
+        digest, original_id = payload_digest(payload), original.get("WARC-Record-ID")
+        stated = stated_digest(fields) or digest, fields.get("WARC-Refers-To", original_id)
+        if stated != (digest, original_id):
             raise ValueError(f"the record at {capture['record']} does not match its payload")
-        about = [fields[name] for name in ("WARC-Target-URI", "WARC-Date", "WARC-Type")]
-        yield page_id(fields), *about, page_id(original), digest, payload
+        yield *describe(fields), _page_id(original), digest, payload
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
-    """Read the record of each capture by its byte range, and fail if its digest does not hold.
+    """Read the record of each capture by its byte range, and fail if a stated SHA-1 is wrong.
 
     Returns, all from the archives: `page_id`, `url`, `date`, `record_type`, `refers_to` (the page
-    that a revisit refers to), `payload_digest` and the full `payload`, also for a revisit.
+    that a revisit refers to), `payload_digest` and the full `payload`, also for a revisit. The
+    payload of a revisit without an `original` is null.
     """
     folder, schema = qualified(captures.sparkSession, folder), StructType.fromDDL(_READ)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_batches(_read((row for b in batches for row in b.to_pylist()), folder), schema)
+        return in_batches(_read((row for b in batches for row in b.to_pylist()), folder), schema)
 
     stretch = F.shiftright("record.offset", _READ_STRETCH_BITS)
     places = spread(captures.select("record", "original"), "record.archive", stretch)

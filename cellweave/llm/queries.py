@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cellweave.llm import (
     capture_index,
     decontamination,
+    infilling,
     language,
     licenses,
     sharding,
@@ -126,3 +127,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
     predicted = language.identify(docs, language.fit_filters(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cuts and form, with digests of its sample and of the restored text."""
+    return infilling.round_trip(read_corpus_table(spark, data_dir, "documents"))

@@ -46,3 +46,25 @@ SELECT query_id,
        vec_id, score
 FROM scored QUALIFY rank <= 10
 """
+
+FILL_IN_MIDDLE_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n,
+           [('0x' || sha256('1:' || doc_id)[8 * k + 1:8 * k + 8])::BIGINT FOR k IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || left(body, a) AS head, '<S>' || substr(body, b + 1) AS tail,
+           '<M>' || substr(body, a + 1, b - a) AS middle
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars,
+       if(form = 'plain', NULL, b - a) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN head || tail || middle
+                        WHEN 'spm' THEN tail || head || middle ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""

@@ -6,15 +6,13 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cellweave.bounds import lend, task_count
 from cellweave.learning.layers import Tensors
 from cellweave.learning.models import Model, flatten, model_of, unflatten
 from cellweave.learning.settings import Settings, start_state, update
-from cellweave.learning.shards import as_shards, mini_batches, model_columns
+from cellweave.learning.shards import ordered_batches, resident_shards
 from cellweave.operators.array_sums import sum_arrays
-from cellweave.workspace import cached
 
 
 @dataclass
@@ -48,11 +46,9 @@ def descend(
     ]
     spark = samples.sparkSession
     n_shards = task_count(spark, n_cells, settings.batch_size, settings.max_shard_cells)
-    draw = F.xxhash64("cell_id")
-    places = {"draw": draw, "task": F.pmod(draw, n_shards), "held_out": F.lit(False)}
-    with cached(as_shards(model_columns(samples).withColumns(places), n_shards)) as shards:
+    with resident_shards(samples, n_shards, 1, settings.seed) as shards:
         for epoch in range(n_updates + 1):
-            sums = _sum_gradients(shards, n_shards, descents, settings, learn=epoch < n_updates)
+            sums = _sum_gradients(shards.blocks, n_shards, descents, settings, epoch < n_updates)
             for number, descent in enumerate(descents):
                 means = sums[str(number)] / n_cells if n_cells else None
                 descent.losses.append(float(means[0]) if n_cells else None)
@@ -72,11 +68,12 @@ def _sum_gradients(
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
         totals = [np.zeros(1 + flat.size * learn) for flat in weights.value]
-        for cells in mini_batches(batches, settings.batch_size):
+        for cells in ordered_batches(batches, settings.batch_size):
+            inputs, targets = cells.inputs.astype(np.float64), cells.targets.astype(np.float64)
             for model, flat, total in zip(models, weights.value, totals, strict=True):
                 tensors = unflatten(model, flat)
-                outputs, back = model.forward(tensors, cells.inputs, cells.type_codes)
-                losses, slope = settings.loss_function(cells.targets, outputs)
+                outputs, back = model.forward(tensors, inputs, cells.type_codes)
+                losses, slope = settings.loss_function(targets, outputs)
                 total[0] += losses.sum()
                 if learn:
                     total[1:] += flatten(model, back(slope), np.float64)

@@ -41,6 +41,11 @@ _START_OUTPUT = 0.01
 _MIN_PROBES = 1024
 _PROBES_PER_UNIT = 4
 _MIMIC_PENALTY = 1e-6
+# Random weights keep activations small too. The last layer is so faint that its first update,
+# at the default rate, outweighs what was drawn.
+_RANDOM_GAIN = 0.5
+_RANDOM_OUTPUT_GAIN = 0.01
+_RANDOM_EMBEDDING = 0.15
 # Type offsets start at 0 beside weights that are already fitted, and so must learn faster.
 OFFSET_GAIN = 32
 
@@ -56,12 +61,20 @@ class Model(Protocol):
     def start(self, rng: np.random.Generator, moments: Moments) -> Tensors:
         """Fresh parameters, given the moments of the training cells."""
 
+    def random_start(self, rng: np.random.Generator) -> Tensors:
+        """Fresh parameters that do not depend on any cell."""
+
     def forward(
         self, tensors: Tensors, inputs: np.ndarray, type_codes: np.ndarray
     ) -> tuple[np.ndarray, Gradients]:
         """A row of outputs per row of inputs, and a map from their gradient to the tensors'."""
 
 
+def count_parameters(model: Model) -> int:
+    """The number of values in all of a model's tensors."""
+    return sum(map(math.prod, model.shapes().values()))
+
+
 def flatten(model: Model, tensors: Tensors, dtype: type) -> np.ndarray:
     """Lay a model's tensors end to end."""
     return np.concatenate([tensors[name].ravel() for name in model.shapes()], dtype=dtype)
@@ -101,6 +114,11 @@ class Linear:
         zeros = {name: np.zeros(shape) for name, shape in self.shapes().items()}
         return zeros | self.tensors_of(*_cautious_ridge(moments))
 
+    def random_start(self, rng: np.random.Generator) -> Tensors:
+        zeros = {name: np.zeros(shape) for name, shape in self.shapes().items()}
+        weight = rng.normal(0, _RANDOM_OUTPUT_GAIN, (self.n_outputs, self.n_inputs))
+        return zeros | {"linear.weight": weight / math.sqrt(self.n_inputs)}
+
     def forward(
         self, tensors: Tensors, inputs: np.ndarray, type_codes: np.ndarray
     ) -> tuple[np.ndarray, Gradients]:
@@ -117,6 +135,10 @@ class Linear:
         return outputs, gradients
 
 
+def _ends_residual(name: str) -> bool:
+    return name.endswith("conv1.weight") and not name.startswith("stage0.")
+
+
 @dataclass(frozen=True)
 class ConvNet:
     """A residual, multi-scale convolutional network that is conditioned on the cell type.
@@ -159,8 +181,7 @@ class ConvNet:
         tensors = {name: np.zeros(shape) for name, shape in self.shapes().items()}
         for name, tensor in tensors.items():
             if name.endswith(".weight"):
-                ends_residual = name.endswith("conv1.weight") and not name.startswith("stage0.")
-                gain = _START_RESIDUAL_GAIN if ends_residual else 1.0
+                gain = _START_RESIDUAL_GAIN if _ends_residual(name) else 1.0
                 tensor += rng.normal(0, gain / math.sqrt(tensor[0].size), tensor.shape)
 
         mean, _, covariance, _ = moments.centered()
@@ -179,6 +200,19 @@ class ConvNet:
         last = mimic.ridge(_MIMIC_PENALTY * hidden.var() or 1.0)
         return tensors | dict(zip(("head2.weight", "head2.bias"), last, strict=True))
 
+    def random_start(self, rng: np.random.Generator) -> Tensors:
+        """Normal weights that are scaled by their layer's fan-in, and biases of 0."""
+        tensors = {name: np.zeros(shape, np.float32) for name, shape in self.shapes().items()}
+        for name, tensor in tensors.items():
+            if name.endswith(".weight"):
+                gain = _START_RESIDUAL_GAIN if _ends_residual(name) else _RANDOM_GAIN
+                gain = _RANDOM_OUTPUT_GAIN if name == "head2.weight" else gain
+                rng.standard_normal(dtype=np.float32, out=tensor)
+                tensor *= gain / math.sqrt(tensor[0].size)
+        # These are drawn last, so that the number of types changes no other weight.
+        tensors["embed"] += rng.normal(0, _RANDOM_EMBEDDING, tensors["embed"].shape)
+        return tensors
+
     def forward(
         self, tensors: Tensors, inputs: np.ndarray, type_codes: np.ndarray
     ) -> tuple[np.ndarray, Gradients]:

@@ -1,4 +1,4 @@
-"""Applying saved models to cells, in double precision. These functions also work on streams."""
+"""Applying saved models to cells, in double precision. Loaded models also score streams."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -9,18 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.assay import N_FEATURES
-from cellweave.bounds import share
+from cellweave.bounds import share, task_count
 from cellweave.functions.arrays import blend_rows, to_matrix, to_vectors
 from cellweave.functions.vectors import is_sound
 from cellweave.learning.layers import Tensors
-from cellweave.learning.models import Model, model_of
+from cellweave.learning.models import Model, model_of, unflatten
 from cellweave.learning.shards import in_batches
+from cellweave.learning.state import table_loader
 from cellweave.sources.model_store import SavedModel
 
 ModelOf = Callable[[Tensors], Model]
 
 # Activations of this many cells stay in the processor's cache.
 _CELLS_AT_ONCE = 64
+_MAX_TASK_CELLS = 65_536
 
 
 def _share_tensors(spark: SparkSession, models: Sequence[SavedModel]) -> Broadcast:
@@ -29,7 +31,7 @@ def _share_tensors(spark: SparkSession, models: Sequence[SavedModel]) -> Broadca
 
 
 def _apply(model: Model, stored: Tensors, inputs: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    tensors = {name: tensor.astype(np.float64) for name, tensor in stored.items()}
+    tensors = {name: tensor.astype(np.float64, copy=False) for name, tensor in stored.items()}
     chunks = in_batches(np.arange(len(inputs)), _CELLS_AT_ONCE)
     return np.concatenate([model.forward(tensors, inputs[at], codes[at])[0] for at in chunks])
 
@@ -127,3 +129,20 @@ def predict_held_out(
     codes = F.col("type_code") if "type_code" in samples.columns else F.lit(0)
     covered = samples.where(F.col("fold").isin(model_folds))
     return covered.withColumn("pred", score("inputs", codes, "fold"))
+
+
+def predict_from_state(cells: DataFrame, model: Model, path: str) -> DataFrame:
+    """Add `pred` under the weights of the state table at `path`, which only the tasks read."""
+    spark = cells.sparkSession
+    load = table_loader(spark, model, path)
+
+    @F.arrow_udf("array<double>")
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        tensors = unflatten(model, load()[0].astype(np.float64))
+        for inputs, type_codes in batches:
+            yield to_vectors(_apply(model, tensors, to_matrix(inputs), type_codes.to_numpy()))
+
+    n_tasks = task_count(spark, cells.count(), _CELLS_AT_ONCE // 2, _MAX_TASK_CELLS)
+    # The mark keeps Catalyst from running the network again for every use of its outputs.
+    pred = score.asNondeterministic()("inputs", "type_code")
+    return cells.repartition(n_tasks, "cell_id").withColumn("pred", pred)

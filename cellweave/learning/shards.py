@@ -1,6 +1,13 @@
-"""Random shares of the training cells, one per task, and the mini-batches in them."""
+"""Random shares of the training cells, which stay on their executors for a whole training.
 
+The cells are exchanged once, by a hash of their ids, into the blocks of each shard, and cached
+there as packed arrays. An epoch then gets its order without moving a cell: it permutes the blocks
+over its rounds, and each shard permutes all cells of a round's blocks (Xu et al., 2022).
+"""
+
+import io
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import to_matrix
+from cellweave.workspace import cached
+
+# Up to ten listed values, Spark skips the cached batches that a filter on `block` excludes.
+BLOCKS_PER_ROUND = 8
+
+_BLOCKS = "block int, fold int, cells binary"
 
 
 @dataclass(frozen=True)
@@ -27,36 +40,91 @@ def model_columns(samples: DataFrame) -> DataFrame:
     return samples.withColumns(absent).select("cell_id", "fold", "inputs", "targets", "type_code")
 
 
-def as_shards(rows: DataFrame, n_tasks: int) -> DataFrame:
-    """Send rows to their `task`: first those `held_out`, then the others, each by their `draw`.
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each stretch of cells with one block and fold into a single row."""
+    for batch in filter(len, batches):
+        columns = {
+            name: to_matrix(batch[name], batch[name].type.value_type.to_pandas_dtype())
+            for name in ("inputs", "targets")
+        } | {"type_codes": batch["type_code"].to_numpy()}
+        cells = np.empty(len(batch), [(name, x.dtype, x.shape[1:]) for name, x in columns.items()])
+        for name, values in columns.items():
+            cells[name] = values
+        keys = np.column_stack([batch["block"], batch["fold"]])
+        starts = np.flatnonzero(np.r_[True, np.diff(keys, axis=0).any(axis=1)])
+        files = [io.BytesIO() for _ in starts]
+        for file, part in zip(files, np.split(cells, starts[1:]), strict=True):
+            np.save(file, part)
+        labels = batch.select(["block", "fold"]).take(starts)
+        yield labels.append_column("cells", pa.array([file.getvalue() for file in files]))
 
-    The order is total, so a shard that is lost with its executor comes back exactly as it was.
-    """
-    dealt = rows.repartitionById(n_tasks, F.col("task").cast("int"))
-    ordered = dealt.sortWithinPartitions(F.desc("held_out"), "draw", "cell_id")
-    return ordered.select("inputs", "targets", "type_code", "held_out")
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.load(io.BytesIO(row.as_buffer())) for batch in batches for row in batch["cells"])
 
-def mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[MiniBatch]:
-    """Cut one of `as_shards` as it streams by. Each kind of cells may end in a short batch."""
 
-    def first_of(rows: pa.RecordBatch) -> MiniBatch:
-        n_held_out = rows["held_out"][:size].true_count
-        part = rows[: n_held_out or size]
-        inputs, targets = to_matrix(part["inputs"]), to_matrix(part["targets"])
-        return MiniBatch(inputs, targets, part["type_code"].to_numpy(), n_held_out > 0)
+@dataclass(frozen=True)
+class Shards:
+    """The cached `blocks`, with one partition per shard and `BLOCKS_PER_ROUND` for each round."""
 
-    waiting = ()
-    for batch in batches:
-        waiting = pa.concat_batches([waiting, batch]) if len(waiting) else batch
-        while len(waiting) >= size:
-            yield (cells := first_of(waiting))
-            waiting = waiting[len(cells.inputs) :]
-    while len(waiting):
-        yield (cells := first_of(waiting))
-        waiting = waiting[len(cells.inputs) :]
+    blocks: DataFrame
+    n_shards: int
+    n_rounds: int
+
+    def held_out(self, fold: int) -> DataFrame:
+        """The cells of `fold`, for `ordered_batches`."""
+        return self.blocks.where(f"fold = {fold}")
+
+    def rounds(self, fold: int, rng: np.random.Generator) -> Iterator[DataFrame]:
+        """Deal the cells of all other folds to an epoch's rounds, each for `shuffled_batches`."""
+        for numbers in rng.permutation(self.n_rounds * BLOCKS_PER_ROUND).reshape(self.n_rounds, -1):
+            listed = ", ".join(map(str, sorted(numbers)))
+            yield self.blocks.where(f"fold != {fold} AND block IN ({listed})")
+
+
+@contextmanager
+def resident_shards(
+    samples: DataFrame, n_shards: int, n_rounds: int, seed: int
+) -> Iterator[Shards]:
+    """Pack `samples` into shards, and keep those on the executors while they are in use.
+
+    A cell's place depends on its id alone and the order is total. So the shards are the same on any
+    cluster, and one that is lost with its executor comes back exactly as it was.
+    """
+    lot = f"pmod(xxhash64({seed}, cell_id), {n_shards * n_rounds * BLOCKS_PER_ROUND})"
+    dealt = model_columns(samples).repartitionById(n_shards, F.expr(f"int({lot} % {n_shards})"))
+    keys = {"block": F.expr(f"int({lot} div {n_shards})"), "fold": F.col("fold").cast("int")}
+    ordered = dealt.withColumns(keys).sortWithinPartitions("block", "fold", "cell_id")
+    with cached(ordered.drop("cell_id").mapInArrow(_packed, _BLOCKS)) as blocks:
+        blocks.write.format("noop").mode("append").save()
+        yield Shards(blocks, n_shards, n_rounds)
 
 
 def in_batches(rows: np.ndarray, batch_size: int) -> list[np.ndarray]:
-    """Cut row numbers into batches, keeping the last, short one."""
+    """Cut rows into batches, keeping the last, short one."""
     return [rows[start : start + batch_size] for start in range(0, len(rows), batch_size)]
+
+
+def _mini_batch(cells: np.ndarray, held_out: bool) -> MiniBatch:
+    return MiniBatch(cells["inputs"], cells["targets"], cells["type_codes"], held_out)
+
+
+def shuffled_batches(
+    batches: Iterator[pa.RecordBatch], size: int, rng: np.random.Generator
+) -> Iterator[MiniBatch]:
+    """Cut the cells of one shard and round, in a random order, into batches to train on."""
+    if blocks := list(_unpacked(batches)):
+        cells = np.concatenate(blocks)
+        blocks.clear()
+        for rows in in_batches(rng.permutation(len(cells)), size):
+            yield _mini_batch(cells[rows], held_out=False)
+
+
+def ordered_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[MiniBatch]:
+    """Cut any number of blocks, as they stream by, into held-out batches. The last may be short."""
+    waiting = []
+    for block in _unpacked(batches):
+        *full, rest = in_batches(np.concatenate([*waiting, block]), size)
+        yield from (_mini_batch(cells, held_out=True) for cells in full)
+        waiting = [rest]
+    yield from (_mini_batch(cells, held_out=True) for cells in waiting)

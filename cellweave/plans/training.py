@@ -13,11 +13,17 @@ from cellweave.bounds import small_table
 from cellweave.functions.vectors import pearson, times_matrix, z_scores
 from cellweave.learning.baselines import group_mean_scores, ridge_scores
 from cellweave.learning.descent import Descent, descend
-from cellweave.learning.models import ConvNet, Linear, Model
+from cellweave.learning.models import FULL_WIDTHS, ConvNet, Linear, Model, count_parameters
 from cellweave.learning.records import Run, epochs_of
-from cellweave.learning.scoring import obstacle, predict_blend, predict_held_out, with_obstacles
+from cellweave.learning.scoring import (
+    obstacle,
+    predict_blend,
+    predict_from_state,
+    predict_held_out,
+    with_obstacles,
+)
 from cellweave.learning.settings import Settings
-from cellweave.learning.training import Recipe, cross_validate, fit
+from cellweave.learning.training import Recipe, cross_validate, fit, train_session
 from cellweave.operators.blending import side_by_side
 from cellweave.operators.evaluation import compare
 from cellweave.operators.folds import hold_out_largest, with_folds
@@ -29,12 +35,18 @@ from cellweave.sources.tables import write_table
 from cellweave.workspace import as_table, materialize, new_folder
 
 NETWORK_RUN = "network"
+FULL_SIZE_RUN = "full_size"
 TYPE_CODES = "type_codes"
 
 # Linear models start from a ridge fit in target units, which higher rates refine in few epochs.
 LINEAR_SETTINGS = Settings(learning_rate=5e-4, milestones=(10, 20), rate_cut=0.5)
 LATENT_SETTINGS = replace(LINEAR_SETTINGS, learning_rate=4e-3)
 
+_SESSION_REPORT = (
+    "cell_id string, epochs_done int, donor long, n_parameters long, "
+    "pred array<double>, pearson double"
+)
+
 
 def _labelled(inputs: Inputs, features: DataFrame | None = None) -> DataFrame:
     features = inputs.features() if features is None else features
@@ -62,6 +74,16 @@ def _report(held_out: DataFrame, *labels: str) -> DataFrame:
     return held_out.select("cell_id", *labels, "best_epoch", "last_epoch", "pred", score)
 
 
+def _network_samples(
+    inputs: Inputs, features: DataFrame, type_codes: DataFrame, n_folds: int, widths: Mapping
+) -> tuple[DataFrame, ConvNet]:
+    """The usable cells with their donor folds, and a network that is as wide as their vectors."""
+    cohort = encode_cohort(inputs.cohort().dropna(), type_codes)
+    samples = with_folds(_labelled(inputs, features).join(cohort, "cell_id"), "donor", n_folds)
+    [n_inputs] = samples.select(F.size("inputs")).first() or [0]
+    return samples, ConvNet(n_inputs, inputs.n_targets, type_codes.count(), **widths)
+
+
 def train_networks(
     inputs: Inputs,
     features: DataFrame,
@@ -75,11 +97,8 @@ def train_networks(
     The widths of the network's input and output are those of the data.
     """
     type_codes = write_table(inputs.type_codes(), out_dir, TYPE_CODES)
-    cohort = encode_cohort(inputs.cohort().dropna(), type_codes)
-    cells = _labelled(inputs, features).join(cohort, "cell_id")
-    samples = with_folds(cells, "donor", settings.n_folds)
-    [n_inputs] = samples.select(F.size("inputs")).first() or [0]
-    network = ConvNet(n_inputs, inputs.n_targets, type_codes.count(), **(widths or {}))
+    widths = widths or {}
+    samples, network = _network_samples(inputs, features, type_codes, settings.n_folds, widths)
     run = Run(inputs.spark, NETWORK_RUN, out_dir)
     return samples, cross_validate(samples, Recipe(network, settings), run, folds)
 
@@ -94,7 +113,8 @@ def cross_validate_network(
 ) -> DataFrame:
     """Train one convolutional network per donor fold, and return the held-out predictions.
 
-    To complete a stopped run, give its `out_dir` and the `folds` that it had not finished.
+    Given the `out_dir` of a stopped run, each fold goes on after its last stored epoch. With
+    `folds`, only those are trained, and the run's other finished folds are kept.
     """
     inputs = Inputs(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "network")
@@ -102,6 +122,42 @@ def cross_validate_network(
     return _report(_held_out(samples, models), "donor", "fold")
 
 
+def train_full_size_network(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fold: int = 0,
+    epochs_per_session: int = 1,
+    n_sessions: int = 2,
+    settings: Settings = Settings(),
+    widths: Mapping[str, object] = FULL_WIDTHS,
+) -> DataFrame:
+    """Train the 61-million-parameter network from random weights, in sessions that resume.
+
+    The donors of `fold` are held out. Each session starts from the checkpoint in `out_dir`, so a
+    later call goes on where this one ends, until the stopping rule holds. The held-out cells get a
+    `pred` and `pearson` for the `epochs_done` before the first session and after each one.
+    `n_parameters` leaves out the type embedding, whose size depends on the data.
+    """
+    inputs, out_dir = Inputs(spark, data_dir), out_dir or new_folder(spark, "full-size")
+    codes, run = inputs.type_codes(), Run(spark, FULL_SIZE_RUN, out_dir)
+    samples, network = _network_samples(inputs, inputs.features(), codes, settings.n_folds, widths)
+    recipe = Recipe(network, settings, from_scratch=True)
+    size = F.lit(count_parameters(replace(network, n_types=0)))
+    report = small_table(spark, [], _SESSION_REPORT)
+    for n_epochs in [0] + n_sessions * [epochs_per_session]:
+        if not (checkpoint := train_session(samples, recipe, run, [fold], n_epochs).get(fold)):
+            break
+        cells = predict_from_state(samples.where(F.col("fold") == fold), network, checkpoint.path)
+        done, score = F.lit(checkpoint.standing.epochs_done), pearson("targets", "pred")
+        rows = cells.select("cell_id", done, "donor", size, "pred", score).toDF(*report.columns)
+        report = report.union(as_table(rows))
+        if checkpoint.standing.stopped:
+            break
+    write_table(codes, out_dir, TYPE_CODES)
+    return report
+
+
 def _train_latent(
     inputs: Inputs, decoder: np.ndarray, settings: Settings, out_dir: str
 ) -> tuple[DataFrame, list[SavedModel]]:

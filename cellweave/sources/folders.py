@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -50,6 +50,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short, new text file, which is either there whole or not at all."""
+    file_system, draft = locate(spark, f"{path}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    move(spark, f"{path}.draft", path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """Read what `write_note` wrote."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make_room(spark: SparkSession, folder: str, name: str) -> str:
     """Return the free path of the output `name`, keeping an earlier one under `_replaced`.
 

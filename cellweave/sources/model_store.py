@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cellweave.bounds import arrow_table, fetch_parameters, lend, small_table
 from cellweave.sources.folders import exists
-from cellweave.sources.tables import read_table, write_partitions
+from cellweave.sources.tables import write_partitions
 from cellweave.workspace import child
 
 MODELS = "models"
@@ -36,6 +36,12 @@ class SavedModel:
         labels = (self.run_name, self.fold, self.score, self.config)
         return [(*labels, k, v.shape, v.astype("f4").ravel()) for k, v in self.tensors.items()]
 
+    def label(self, tensors: DataFrame) -> DataFrame:
+        """Rows of `tensor_name`, `shape` and `weights` as rows of the store for this model."""
+        names = ("run_name", "fold", "score", "config")
+        labels = [F.lit(getattr(self, name)).alias(name) for name in names]
+        return tensors.select(*labels, "tensor_name", "shape", "weights")
+
 
 def tensor_rows(fold_models: DataFrame) -> DataFrame:
     """Unnest a table of one row per model into store rows. Models without tensors give none."""
@@ -52,11 +58,18 @@ def write_models(rows: DataFrame, folder: str, own: set[str] | None = None) -> N
     write_partitions(rows, folder, MODELS, ["run_name", "fold"], own)
 
 
-def read_models(spark: SparkSession, folder: str, run_name: str | None = None) -> DataFrame:
-    """The tensor rows of all saved folds, or of those of one run."""
-    if not exists(spark, child(folder, MODELS)):
+def read_models(
+    spark: SparkSession, folder: str, run_name: str | None = None, fold: int | None = None
+) -> DataFrame:
+    """The tensor rows of all saved folds, or of those of one run.
+
+    One `fold` of a plainly named run is read alone, so others may be replaced meanwhile.
+    """
+    store = child(folder, MODELS)
+    if not exists(spark, store):
         return small_table(spark, [], _SCHEMA)
-    rows = read_table(spark, folder, MODELS, _SCHEMA)
+    path = store if fold is None else child(store, f"run_name={run_name}", f"fold={fold}")
+    rows = spark.read.schema(_SCHEMA).option("basePath", store).parquet(path)
     return rows if run_name is None else rows.where(F.col("run_name") == run_name)
 
 

@@ -87,6 +87,23 @@ def test_updates_follow_adamw_with_amsgrad():
     assert_allclose(state[0], weights, rtol=1e-12)
 
 
+def test_updates_at_the_last_rate_equal_plain_adamw_in_single_precision():
+    rng = np.random.default_rng(3)
+    start = weights = (rng.normal(size=40_000) * np.resize([1, 0, 1e-6], 40_000)).astype("f4")
+    state, literal = start_state(weights), brute_force.AdamW()
+    for step in range(1, 5):
+        gradient = rng.normal(size=40_000).astype("f4")
+        update(state, gradient, step, 1e-10, Settings())
+        weights = literal.updated(weights, gradient, 1e-10)
+    assert_allclose(state[0], weights, rtol=1e-6, atol=1e-16)
+    assert (state[0] != start).mean() > 0.6
+
+
+def test_random_start_is_repeatable_whatever_the_number_of_types():
+    few, many = (ConvNet(n_types=n).random_start(np.random.default_rng(1)) for n in (3, 9))
+    assert all((tensor == many[name][: len(tensor)]).all() for name, tensor in few.items())
+
+
 def test_rate_is_cut_at_milestones_and_patience_ends_training():
     how = Settings()
     assert_allclose([how.rate(epoch) for epoch in (5, 6, 10, 30)], [1e-4, 1e-5, 1e-6, 1e-10])

@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 
 from cellweave.assay import TEST, TRAIN
 from cellweave.bounds import MAX_LOOKUP_ROWS, collect_if_small
+from cellweave.operators.exact_sums import exact_sum, with_limbs
 from cellweave.operators.matrix import COLUMN_SUMS, SparseMatrix, assemble_matrix, column_aggregates
 from cellweave.operators.ordering import number_rows
 from cellweave.workspace import cached, materialize
 
 # The usage figure that must not be 0 for a gene to be kept. Under the sum rule, signed readings
-# that cancel drop a gene as well.
+# that cancel drop a gene as well. The sum is exact, so no order of the entries changes a verdict.
 KEEP_RULES = {"sum": "train_sum", "any": "train_nonzero"}
 
 
 def _column_usage(matrix: SparseMatrix, *more: Column) -> DataFrame:
     in_train = F.col("split") == TRAIN
     return (
-        matrix.entries()
+        with_limbs(matrix.entries(), F.when(in_train, F.col("reading")))
         .groupBy("col_pos")
         .agg(
-            F.sum(F.when(in_train, F.col("reading"))).alias("train_sum"),
+            exact_sum().alias("train_sum"),
             F.count_if(in_train).alias("train_nonzero"),
             F.count_if(F.col("split") == TEST).alias("test_nonzero"),
             *more,

@@ -19,6 +19,7 @@ from cellweave.functions.vectors import is_stored_value, pearson
 from cellweave.learning.scoring import predict_blend, with_obstacles
 from cellweave.operators.blending import blend_predictions
 from cellweave.operators.evaluation import by_position
+from cellweave.operators.exact_sums import LIMBS, total_of, with_limbs
 from cellweave.operators.history import FOLD_KEY, epoch_scores, fold_status
 from cellweave.operators.pruning import is_kept
 from cellweave.plans.inputs import ALPHA, PREDICTION_KEY, Inputs, in_run, is_usable
@@ -132,20 +133,21 @@ def follow_gene_totals(inputs: Inputs, out_dir: str, pace: Pace = Pace()) -> Fol
     """Keep every gene's train sum, and with it the keep list, in `gene_totals`.
 
     The state holds only the keys of the entries seen, each once however often it is delivered.
+    Sums are stored as exact `LIMBS`, so they do not depend on the order of the deliveries.
     """
     genes = inputs.table("genes").select("gene_id")
     entries = _arrivals(inputs, "matrix_entries", pace).where(is_stored_value("reading"))
     known = entries.join(broadcast_if_small(genes), "gene_id", "left_semi")
     cells = _prepared(inputs.cells(TRAIN).select("cell_id"))
     of_train = known.join(broadcast_if_small(cells), "cell_id", "left_semi").drop("donor")
-    gains = first_arrivals(of_train, ["cell_id", "gene_id"]).select(
-        "gene_id", F.lit(1).cast("long").alias("n_cells"), F.expr("double(reading) AS train_sum")
-    )
+    fresh = with_limbs(first_arrivals(of_train, ["cell_id", "gene_id"]), F.col("reading"))
+    gains = fresh.select("gene_id", F.lit(1).cast("long").alias("n_cells"), *LIMBS)
     totals = _table(gains, out_dir, "gene_totals", ["gene_id"])
 
     def read() -> DataFrame:
         every_gene = genes.join(totals.read(inputs.spark), "gene_id", "left").fillna(0)
-        return every_gene.withColumn("kept", is_kept())
+        train_sum = total_of([F.col(name) for name in LIMBS]).alias("train_sum")
+        return every_gene.select("gene_id", "n_cells", train_sum).withColumn("kept", is_kept())
 
     return Follower(_start_updates(gains, totals.add, out_dir, pace), read, cells)
 

@@ -7,13 +7,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.assay import N_FEATURES, N_TARGETS
 from cellweave.bounds import collect_small, prefilter
 from cellweave.functions.vectors import is_sound, varies
 from cellweave.operators.matrix import SparseMatrix, assemble_matrix
 from cellweave.operators.metadata import encode_cohort, label_codes, select_cohort
 from cellweave.sources.model_store import SavedModel, load_models, tensor_rows
 from cellweave.sources.tables import read_input
+from cellweave.sources.widths import width_of
 
 # The delivered runs: two that predict the targets, and one that predicts their latent code.
 ALPHA = "alpha"
@@ -45,22 +45,15 @@ class Inputs:
         """A table as it was delivered."""
         return read_input(self.spark, self.folder, name)
 
-    def _width(self, table: str, vector: str, usual: int) -> int:
-        """The `usual` width if any vector has it, else the most common one."""
-        widths = self.table(table).select(F.array_size(vector).alias("width")).where("width > 0")
-        if not widths.where(F.col("width") == usual).isEmpty():
-            return usual
-        return widths.agg(F.mode("width", deterministic=True)).first()[0] or usual
-
     @cached_property
     def n_targets(self) -> int:
-        """The size of the protein panel."""
-        return self._width("cell_targets", "targets", N_TARGETS)
+        """The declared size of the protein panel."""
+        return width_of(self.spark, self.folder, "targets")
 
     @cached_property
     def n_features(self) -> int:
-        """The width of the delivered features."""
-        return self._width("cell_features", "features", N_FEATURES)
+        """The declared width of the delivered features."""
+        return width_of(self.spark, self.folder, "features")
 
     def template(self) -> DataFrame:
         """The result template with `line_no`, its order: as imported, or else that of `row_id`."""

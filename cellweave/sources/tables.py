@@ -1,6 +1,6 @@
 """The Parquet input tables, and named Parquet tables inside an output folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +52,15 @@ def read_input(spark: SparkSession, folder: str, name: str, *optional: str) -> D
 
 
 def write_input(df: DataFrame, folder: str, name: str, *more: str) -> DataFrame:
-    """Store the declared columns of `df`, and `more`, as the input table `name`; read it back."""
+    """Store the declared columns of `df`, and `more`, as the input table `name`; read it back.
+
+    The columns' metadata is stored for the table as a whole, so files added later cannot hide it.
+    """
     fields = StructType.fromDDL(INPUT_SCHEMAS[name])
-    declared = df.select(*[df[field.name].cast(field.dataType) for field in fields], *more)
-    return write_table(declared, folder, f"{name}.parquet")
+    notes = {field.name: df.schema[field.name].metadata for field in fields}
+    declared = [df[f.name].cast(f.dataType).alias(f.name, metadata=notes[f.name]) for f in fields]
+    options = {"parquet.summary.metadata.level": "COMMON_ONLY"} if any(notes.values()) else {}
+    return write_table(df.select(*declared, *more), folder, f"{name}.parquet", options=options)
 
 
 def input_version(spark: SparkSession, folder: str, *names: str) -> int:
@@ -85,11 +90,15 @@ def read_table(
 
 
 def write_table(
-    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Store `df` as the table `name` of `folder`, in place of an earlier one, and read it back."""
     with replacing(df.sparkSession, folder, name) as path:
-        df.write.partitionBy(*partition_by).parquet(path)
+        df.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
     return read_table(df.sparkSession, folder, name, df.schema).select(*df.columns)
 
 

@@ -62,6 +62,15 @@ def as_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def with_fixed_partitions(df: DataFrame) -> DataFrame:
+    """Have every pass over a file scan see the same splits, without storing its rows.
+
+    Spark otherwise cuts the files anew for each query, by the cores that it has at that moment.
+    """
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for a series of passes. Lost partitions are recomputed."""

@@ -67,6 +67,45 @@ def imported(data_dir: str) -> list[tuple]:
     ]
 
 
+def _record_from(lines: list[str], first: int) -> tuple[int, list[str]] | None:
+    """The number of lines and the fields of the record that begins at line `first`, if any does."""
+    if '"' not in lines[first]:
+        return 1, lines[first].split(",")
+    fields, state = [""], "fresh"
+    for at in range(first, len(lines)):
+        for character in lines[at]:
+            if character == '"' and state != "plain":
+                fields[-1] += '"' if state == "shut" else ""
+                state = "shut" if state == "open" else "open"
+            elif character == "," and state != "open":
+                fields.append("")
+                state = "fresh"
+            elif character == '"' or state == "shut":
+                return None
+            else:
+                fields[-1] += character
+                state = "open" if state == "open" else "plain"
+        if state != "open":
+            return at + 1 - first, fields
+        fields[-1] += "\n"
+    return None
+
+
+def recovered(text: str) -> list[tuple]:
+    """`(line_no, n_lines, status, record, label)` of a CSV text, read character by character."""
+    lines, found = text.removesuffix("\n").split("\n"), []
+    at, header = _record_from(lines, 0) or (1, [])
+    while at < len(lines):
+        n_lines, fields = _record_from(lines, at) or (1, None)
+        if fields is None or len(fields) != len(header):
+            found.append((at, 1, "malformed", lines[at], None))
+        else:
+            record, status = "\n".join(lines[at : at + n_lines]), "ok" if fields[0] else "empty_key"
+            found.append((at, n_lines, status, record, fields[0] or None))
+        at += found[-1][1]
+    return found
+
+
 def singular_directions(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The exact `k` leading singular values and right directions, both 0 beyond the rank."""
     squares, left = np.linalg.eigh(matrix @ matrix.T)

@@ -60,3 +60,8 @@ def by_cell(result: DataFrame, cells: list[str]) -> pd.DataFrame:
     rows = result.toArrow().to_pandas()
     assert sorted(rows["cell_id"]) == sorted(cells)
     return rows.set_index("cell_id").loc[cells]
+
+
+def plan_text(df: DataFrame) -> str:
+    """The physical plan."""
+    return df._jdf.queryExecution().executedPlan().toString()

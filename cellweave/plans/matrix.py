@@ -17,24 +17,33 @@ from cellweave.operators.matrix import (
 )
 from cellweave.operators.pruning import gene_usage, is_kept, positions_by_rule, prune
 from cellweave.plans.inputs import Inputs
-from cellweave.sources.matrix_store import read_shapes, write_matrix, write_row_index
+from cellweave.sources.matrix_store import (
+    read_cells,
+    read_ranges,
+    read_shapes,
+    write_matrix,
+    write_row_index,
+)
 from cellweave.workspace import materialize, new_folder, run_together
 
 logger = logging.getLogger(__name__)
 
 
-def preprocess_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def preprocess_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clustered: bool = False
+) -> DataFrame:
     """Stack train over test, drop the zero-sum genes and store the matrix with its row labels.
 
-    Returns the stored non-zero entries with their `row_pos` and `col_pos`.
+    Returns the stored non-zero entries with their `row_pos` and `col_pos`. A matrix from which
+    rows will be sliced or gathered should be `clustered`.
     """
     out_dir = out_dir or new_folder(spark, "matrix")
     inputs = Inputs(spark, data_dir)
     index = index_stack(inputs.cells())
-    raw = inputs.matrix(index)
+    raw, n_clustered = inputs.matrix(index), inputs.cells().count() if clustered else None
     stored, _, n_genes = run_together(
         spark,
-        lambda: prune(raw, store=lambda pruned: write_matrix(pruned, out_dir)),
+        lambda: prune(raw, store=lambda pruned: write_matrix(pruned, out_dir, n_clustered)),
         lambda: write_row_index(index, out_dir),
         raw.genes.count,
     )
@@ -52,11 +61,12 @@ def stacked_row_index(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def store_sparse_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the unpruned matrix as compressed sparse rows, and return them as read back."""
+    """Store the unpruned matrix as clustered sparse rows, and return them as read back."""
     inputs = Inputs(spark, data_dir)
     matrix = inputs.matrix(index_stack(inputs.cells()))
     packed = with_offsets(matrix.materialized())
-    return write_matrix(packed, out_dir or new_folder(spark, "sparse-rows")).rows.select(
+    out_dir = out_dir or new_folder(spark, "sparse-rows")
+    return write_matrix(packed, out_dir, inputs.cells().count()).rows.select(
         "cell_id", "row_pos", "first_offset", "n_entries", "col_positions", "readings"
     )
 
@@ -67,6 +77,11 @@ def sparsify_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sparsify(targets, "targets", "target_pos", "amount")
 
 
+def _row_range(n_cells: int, start: int | None, end: int | None) -> tuple[int, int]:
+    start = n_cells // 2 if start is None else start
+    return start, n_cells + SPARSE_BATCH_SIZE if end is None else end
+
+
 def slice_matrix_rows(
     spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None
 ) -> DataFrame:
@@ -75,9 +90,7 @@ def slice_matrix_rows(
     By default the range runs from the middle to one batch past the last row, where it is cut.
     """
     inputs = Inputs(spark, data_dir)
-    n_cells = inputs.cells().count()
-    start = n_cells // 2 if start is None else start
-    end = n_cells + SPARSE_BATCH_SIZE if end is None else end
+    start, end = _row_range(inputs.cells().count(), start, end)
     cells = materialize(slice_rows(index_stack(inputs.cells()), start, end))
     return inputs.submatrix(cells).entries().select("out_row", "col_pos", "cell_id", "reading")
 
@@ -91,6 +104,40 @@ def gather_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("list_id", "out_row", "col_pos", "cell_id", "reading")
 
 
+def _clustered_store(inputs: Inputs) -> str:
+    folder = new_folder(inputs.spark, "sparse-rows")
+    write_matrix(inputs.matrix(index_stack(inputs.cells())), folder, inputs.cells().count())
+    return folder
+
+
+def slice_stored_rows(
+    spark: SparkSession,
+    data_dir: str,
+    matrix_dir: str | None = None,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
+    """Like `slice_matrix_rows`, reading only the range's own row groups of a stored matrix.
+
+    That is the one in `matrix_dir`; without it, the unpruned matrix is stored first.
+    """
+    matrix_dir = matrix_dir or _clustered_store(Inputs(spark, data_dir))
+    start, end = _row_range(read_shapes(spark, matrix_dir)[STACK][0], start, end)
+    entries = slice_rows(read_ranges(spark, matrix_dir, [(start, end)]).entries(), start, end)
+    return entries.select("out_row", "col_pos", "cell_id", "reading")
+
+
+def gather_stored_rows(
+    spark: SparkSession, data_dir: str, matrix_dir: str | None = None
+) -> DataFrame:
+    """Like `gather_matrix_rows`, reading only the picked cells' row groups of a stored matrix."""
+    inputs = Inputs(spark, data_dir)
+    picks = inputs.table("row_picks")
+    rows = read_cells(spark, matrix_dir or _clustered_store(inputs), picks)
+    entries = gather_rows(rows, picks).entries()
+    return entries.select("list_id", "out_row", "col_pos", "cell_id", "reading")
+
+
 def zero_sum_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the genes that pruning drops, with the number of cells that use them all the same."""
     dropped = gene_usage(Inputs(spark, data_dir).matrix()).where(~is_kept())

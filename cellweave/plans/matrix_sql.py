@@ -38,6 +38,9 @@ picks AS (
     FROM row_picks)
 SELECT list_id, out_row, col_pos, cell_id, reading FROM picks JOIN entries USING (cell_id)"""
 
+SLICE_STORED_ROWS_SQL = SLICE_MATRIX_ROWS_SQL
+GATHER_STORED_ROWS_SQL = GATHER_MATRIX_ROWS_SQL
+
 ZERO_SUM_GENES_SQL = f"""WITH {MATRIX_VIEWS}
 SELECT gene_id, gene_name, col_pos, train_nonzero, test_nonzero
 FROM gene_usage WHERE train_sum = 0"""

@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from cellweave.assay import (
 from cellweave.functions.vectors import has_width, is_sound
 from cellweave.operators import batches
 from cellweave.operators.blending import side_by_side
-from cellweave.operators.blocks import align
+from cellweave.operators.blocks import align, fuse
 from cellweave.operators.duplicates import blank_repeated_vectors
 from cellweave.operators.folds import group_folds, with_folds, with_roles
 from cellweave.operators.matrix import index_splits
@@ -29,6 +29,7 @@ from cellweave.operators.ordering import number_rows
 from cellweave.plans.inputs import ALPHA, BETA, LATENT, Inputs, in_run
 from cellweave.sources.matrix_store import read_blocks, write_block
 from cellweave.sources.tables import write_table
+from cellweave.sources.widths import VECTORS, width_of
 from cellweave.workspace import materialize, new_folder, run_together
 
 logger = logging.getLogger(__name__)
@@ -66,25 +67,55 @@ def zero_duplicate_test_features(spark: SparkSession, data_dir: str) -> DataFram
     return blank_repeated_vectors(inputs.cells(TEST), features, "features", inputs.n_features)
 
 
-def store_feature_blocks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Store the features block by block and split by split, and return them as read back."""
-    out_dir = out_dir or new_folder(spark, "feature-blocks")
-    inputs = Inputs(spark, data_dir)
+def _stored_blocks(inputs: Inputs, out_dir: str) -> list[DataFrame]:
     features = inputs.delivered_features().where(has_width("features", inputs.n_features))
     cells = materialize(features.join(index_splits(inputs.cells()), "cell_id"))
+    n_cells = inputs.cells().count()
 
     def store(number: int) -> DataFrame:
         vector = F.slice("features", number * BLOCK_WIDTH + 1, BLOCK_WIDTH).alias("vec")
-        return write_block(cells.select("cell_id", "split", "split_pos", vector), out_dir, number)
+        block = cells.select("cell_id", "split", "split_pos", vector)
+        return write_block(block, out_dir, number, n_cells)
 
     numbers = range(math.ceil(inputs.n_features / BLOCK_WIDTH))
-    first, *_ = run_together(spark, *[partial(store, number) for number in numbers])
+    return run_together(inputs.spark, *[partial(store, number) for number in numbers])
+
+
+def store_feature_blocks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the features block by block and split by split, and return them as read back."""
+    out_dir = out_dir or new_folder(spark, "feature-blocks")
+    first, *_ = _stored_blocks(Inputs(spark, data_dir), out_dir)
     stored = read_blocks(spark, out_dir, first.schema)
     return stored.select("cell_id", F.col("block").alias("block_no"), "split", "split_pos", "vec")
 
 
+def fuse_feature_blocks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the feature blocks in shared buckets, and join them again without a shuffle."""
+    blocks = _stored_blocks(Inputs(spark, data_dir), out_dir or new_folder(spark, "feature-blocks"))
+    return fuse(blocks, "vec").withColumnRenamed("vec", "features")
+
+
+def audit_vector_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the cells by the width of their features and targets, beside the declared width.
+
+    This shows how many cells the jobs leave out, or that a table needs its width declared.
+    """
+
+    def census(vector: str) -> DataFrame:
+        rows = Inputs(spark, data_dir).table(VECTORS[vector][0])
+        sized = rows.select("cell_id", F.array_size(vector).alias("width")).distinct()
+        declared = F.lit(width_of(spark, data_dir, vector)).alias("declared_width")
+        keys = F.lit(vector).alias("vector"), declared, "width"
+        return sized.groupBy(*keys).agg(F.count("*").alias("n_cells"))
+
+    counted = reduce(DataFrame.union, map(census, VECTORS))
+    return counted.withColumn("accepted", F.col("width").eqNullSafe(F.col("declared_width")))
+
+
 def pair_inputs_with_targets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

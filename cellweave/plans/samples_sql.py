@@ -95,3 +95,18 @@ SELECT split_pos // 512 AS batch_id, (split_pos % 512)::INT AS batch_row, side,
        amount
 FROM amounts JOIN row_index USING (cell_id)
 WHERE split = 'train' AND isfinite(amount) AND amount <> 0"""
+
+FUSE_FEATURE_BLOCKS_SQL = """
+SELECT cell_id, split, split_pos, features
+FROM (SELECT *, row_number() OVER (PARTITION BY split ORDER BY line_no) - 1 AS split_pos
+      FROM matrix_rows)
+JOIN (SELECT DISTINCT ON (cell_id) * FROM cell_features WHERE len(features) = 256) USING (cell_id)
+"""
+
+AUDIT_VECTOR_WIDTHS_SQL = """
+SELECT vector, declared_width, width::INT AS width, count(*) AS n_cells,
+       width IS NOT DISTINCT FROM declared_width AS accepted
+FROM (SELECT 'features' AS vector, 256 AS declared_width, cell_id, len(features) AS width
+      FROM cell_features
+      UNION SELECT 'targets', 140, cell_id, len(targets) FROM cell_targets)
+GROUP BY ALL"""

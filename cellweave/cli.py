@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cellweave.learning.models import FULL_WIDTHS
 from cellweave.learning.settings import Settings
 from cellweave.plans import (
+    deployment,
     evaluation,
     features,
     history,
     importing,
     matrix,
     predictions,
+    recovery,
     samples,
     submission,
     training,
@@ -43,7 +45,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     modules = (importing, matrix, samples, features, predictions, evaluation, history, training)
     return {
         name: function
-        for module in (*modules, submission)
+        for module in (*modules, submission, deployment)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
         and not name.startswith("_")
@@ -77,6 +79,11 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder of the input tables"},
     "out_dir": {"help": "folder for the job's tables; a rerun replaces them"},
     "matrix_dir": {"help": "output folder of `preprocess`"},
+    "blocks_dir": {"help": "output folder of `features`"},
+    "train_dir": {"help": "folder of the input tables"},
+    "model_dir": {"help": "folder of the fitted predictor"},
+    "delivery_dir": {"help": "folder with matrix_rows, matrix_entries and cell_metadata"},
+    "path": {"help": "CSV file, or folder of them"},
     "train_inputs": {"help": "wide matrix, CSV or *.parquet"},
     "test_inputs": {"help": "wide matrix with the same columns"},
     "train_targets": {"help": "wide matrix of protein levels"},
@@ -90,6 +97,10 @@ _ARGUMENTS = {
     "--stage": {"choices": submission.STAGES, "help": "run only this stage"},
     "--blocks": {"nargs": "+", "choices": features.THREE_BLOCKS, "help": "blocks to fuse"},
     "--folds": {"nargs": "+", "type": int, "help": "train only these folds and keep the others"},
+    "--fold": {"type": int, "help": "the fold whose donors are held out"},
+    "--epochs-per-session": {"type": int},
+    "--n-sessions": {"type": int},
+    "--clustered": {"action": "store_true", "help": "lay the rows out for slices and gathers"},
     "--settings": {"type": _settings, "help": 'JSON, such as {"learning_rate": 0.001}'},
     "--widths": {"type": _widths, "help": '`full`, or JSON such as {"channels": 8}'},
     "--interval": {"help": "keep running at this pace, such as '1 minute'"},
@@ -101,9 +112,20 @@ _COMMANDS = {
         importing.import_files,
         ("train_inputs", "test_inputs", "train_targets", "metadata", "template", "data_dir"),
     ),
-    "preprocess": (matrix.preprocess_matrix, ("data_dir", "out_dir")),
+    "recover": (recovery.recover_records, ("path", "out_dir")),
+    "preprocess": (matrix.preprocess_matrix, ("data_dir", "out_dir", "--clustered")),
     "features": (features.build_features, ("matrix_dir", "out_dir", "--blocks")),
+    "fuse": (features.fuse_stored_blocks, ("blocks_dir", "out_dir", "--blocks")),
     "train": (training.cross_validate_network, (*_TRAINING, "--folds")),
+    "train-full-size": (
+        training.train_full_size_network,
+        (*_TRAINING, "--fold", "--epochs-per-session", "--n-sessions"),
+    ),
+    "fit-predictor": (
+        deployment.fit_predictor,
+        ("train_dir", "model_dir", "--settings", "--widths"),
+    ),
+    "predict": (deployment.predict_delivery, ("model_dir", "delivery_dir", "out_dir")),
     "score": (submission.score_and_submit, ("data_dir", "out_dir", "--model-dir")),
     "train-and-submit": (submission.train_and_submit, (*_TRAINING, "--folds")),
     "export": (submission.export_submission, ("data_dir", "out_dir", "--run")),

@@ -31,7 +31,7 @@ from cellweave.operators.metadata import encode_cohort
 from cellweave.plans.features import fit_target_basis
 from cellweave.plans.inputs import ALPHA, BETA, Inputs
 from cellweave.sources.model_store import SavedModel, save_models
-from cellweave.sources.tables import write_table
+from cellweave.sources.tables import read_table, write_table
 from cellweave.workspace import as_table, materialize, new_folder
 
 NETWORK_RUN = "network"
@@ -91,18 +91,25 @@ def train_networks(
     settings: Settings = Settings(),
     widths: Mapping[str, object] | None = None,
     folds: Sequence[int] | None = None,
+    type_codes: DataFrame | None = None,
 ) -> tuple[DataFrame, list[SavedModel]]:
     """Train a `ConvNet(**widths)` per donor fold on sound `features`; return samples and models.
 
-    The widths of the network's input and output are those of the data.
+    The widths of the network's input and output are those of the data. By default, `type_codes`
+    covers the whole cohort.
     """
-    type_codes = write_table(inputs.type_codes(), out_dir, TYPE_CODES)
-    widths = widths or {}
+    type_codes = inputs.type_codes() if type_codes is None else type_codes
+    type_codes, widths = write_table(type_codes, out_dir, TYPE_CODES), widths or {}
     samples, network = _network_samples(inputs, features, type_codes, settings.n_folds, widths)
     run = Run(inputs.spark, NETWORK_RUN, out_dir)
     return samples, cross_validate(samples, Recipe(network, settings), run, folds)
 
 
+def read_type_codes(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The codes under which the networks in `model_dir` learned the cell types."""
+    return read_table(spark, model_dir, TYPE_CODES, "cell_type string, type_code int")
+
+
 def cross_validate_network(
     spark: SparkSession,
     data_dir: str,

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`.
@@ -53,13 +56,23 @@ def as_table(df: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, so that Spark knows the true size when it plans a join.
 
     It then broadcasts the table if it is small, and else can split the other side's hot keys.
-    The table's own new folder is released when the application ends.
+    The table's own new folder is released by `discard`, or else when the application ends.
     """
     folder = new_folder(df.sparkSession, "table")
     df.write.parquet(folder)
     file_system, own = locate(df.sparkSession, folder)
     file_system.deleteOnExit(own)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the folders of results of `as_table` that nothing will read again."""
+    for table in tables:
+        file_system, own = locate(table.sparkSession, _table_folders.pop(table))
+        file_system.cancelDeleteOnExit(own)
+        file_system.delete(own, True)
 
 
 def with_fixed_partitions(df: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """From raw documents to token ids: toxic, repeated and benchmark text is taken out on the way.
 
 Every stage takes `(spark, docs, sf_dir)`, works on all that the stage before it kept, and is stored
-before the next one starts. All but the last return the columns of `documents`. Null and empty texts
-pass the filters as texts without words; the operators' docstrings define every other odd case.
+before the next one starts; its input is then released. All but the last return the columns of
+`documents`. Null and empty texts have no words, which makes them copies of one another: the first
+passes all stages and the others go as near copies. Very long texts are processed whole, and an
+empty table gives no rows. The operators' docstrings define every other odd case.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from cellweave.llm.simhash import drop_near_duplicates
 from cellweave.llm.substring_dedup import drop_repeats
 from cellweave.llm.tokenization import encode, load_vocabulary
 from cellweave.llm.toxicity import drop_toxic
-from cellweave.workspace import as_table
+from cellweave.workspace import as_table, discard
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +59,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in the folder `sf_dir`."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, spent = read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir))
+        discard(*spent)
+        spent = [docs]
     return docs

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -21,13 +22,14 @@ def align_in_band(template: np.ndarray, text: np.ndarray, low: int, high: int) -
 
     Of equally good ones, the one that ends first in the template, then in the text, is returned.
     """
-    lanes = np.arange(high - low + 1)
-    places = np.arange(len(template))[:, None] + low + lanes
-    equal = (places >= 0) & (places < len(text))
-    equal[equal] = text[places[equal]] == np.broadcast_to(template[:, None], places.shape)[equal]
-    paired = np.where(equal, MATCH, MISMATCH)
+    if not (len(template) and len(text)):
+        return Alignment(0, 0, low, low)
+    lanes, places = np.arange(high - low + 1, dtype=np.int32), np.arange(low, high + len(template))
+    equal = sliding_window_view(text.take(places, mode="clip"), len(lanes)) == template[:, None]
+    equal &= sliding_window_view((places >= 0) & (places < len(text)), len(lanes))
+    paired = np.where(equal, np.int8(MATCH), np.int8(MISMATCH))
     # Row i + 1 belongs to template[i], and the last column stays 0 as the band's edge.
-    scores = np.zeros((len(template) + 1, len(lanes) + 1), np.int64)
+    scores = np.zeros((len(template) + 1, len(lanes) + 1), np.int32)
     for above, row, gains in zip(scores, scores[1:], paired, strict=False):
         entering = np.maximum(np.maximum(above[:-1] + gains, above[1:] + GAP), 0)
         row[:-1] = np.maximum.accumulate(entering - GAP * lanes) + GAP * lanes

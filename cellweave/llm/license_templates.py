@@ -1,4 +1,24 @@
-"""The wording of common licenses and of their notices, by SPDX identifier."""
+"""The wording of common licenses and of their notices, by SPDX identifier.
+
+The long licenses are kept verbatim, as their stewards publish them, in `license_texts`.
+"""
+
+from importlib import resources
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """A `text` that stands for a `license`.
+
+    In an `exact` template every word matters: a match has them all, with none in between. Any other
+    may be edited, except for its `key_phrases`, which tell the license from its relatives.
+    """
+
+    license: str
+    text: str
+    exact: bool = False
+    key_phrases: tuple[str, ...] = ()
+
 
 # How one-line notices begin, and what they call each license.
 _LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
@@ -10,12 +30,16 @@ _NAMES = {
     "BSD-3-Clause": "the BSD 3-Clause License",
     "BSL-1.0": "the Boost Software License, Version 1.0",
     "MPL-2.0": "the Mozilla Public License, Version 2.0",
-    "GPL-2.0": "the GNU General Public License, version 2",
-    "GPL-3.0": "the GNU General Public License, version 3",
-    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "the GNU Affero General Public License, version 3",
     "CC0-1.0": "CC0 1.0",
 }
+_GNU_KINDS = {
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -100,20 +124,48 @@ LICENSE_TEXTS = {
     "BSD-2-Clause": _BSD.format(more=""),
     "BSD-3-Clause": _BSD.format(more=_BSD_THIRD_CLAUSE),
     "MPL-2.0": _MOZILLA,
-    "GPL-2.0": _GNU.format(kind="General", version=2),
-    "GPL-3.0": _GNU.format(kind="General", version=3),
-    "LGPL-3.0": _GNU.format(kind="Lesser General", version=3),
-    "AGPL-3.0": _GNU.format(kind="Affero General", version=3),
+    **{key: _GNU.format(kind=kind, version=version) for key, (kind, version) in _GNU_KINDS.items()},
     "Unlicense": _UNLICENSE,
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
+_KEY_PHRASES = {
+    "Apache-2.0": ("Apache", "2.0"),
+    "MPL-2.0": ("Mozilla", "2.0"),
+    **{key: (f"GNU {kind}", f"version {version}") for key, (kind, version) in _GNU_KINDS.items()},
+}
+# The Affero license has nearly all words of this one and even names it, but not in this sentence.
+_WHOLE_TEXT_PHRASES = _KEY_PHRASES | {"GPL-3.0": ("to version 3 of the GNU General",)}
 
 
-def standard_templates() -> list[tuple[str, str]]:
-    """Every built-in template as its license and its text."""
+def _notices() -> list[tuple[str, str]]:
+    """The one-line notices and the SPDX tags."""
     names = list(_NAMES.items())
+    for key, (kind, version) in _GNU_KINDS.items():
+        for number in dict.fromkeys([version, key.rpartition("-")[2]]):
+            names.append((key, f"the GNU {kind} Public License, version {number}"))
+            names.append((key, f"the GNU {kind} Public License v{number}"))
     for code, terms in _CREATIVE_COMMONS.items():
         names.append((f"CC-{code}-4.0", f"CC {code} 4.0"))
         names.append((f"CC-{code}-4.0", f"Creative Commons {terms} 4.0"))
-    notices = [(key, f"{lead_in} {name}.") for key, name in names for lead_in in _LEAD_INS]
-    return [*LICENSE_TEXTS.items(), *notices]
+    tags = [
+        (key, f"SPDX-License-Identifier: {key}{scope}")
+        for key in dict(names) | LICENSE_TEXTS
+        for scope in (("", "-only", "-or-later") if key in _GNU_KINDS else ("",))
+    ]
+    lines = [(key, f"{lead_in} {name}.") for key, name in names for lead_in in _LEAD_INS]
+    return [*lines, *tags, ("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
+
+
+def whole_texts() -> dict[str, str]:
+    """The full wording of the long licenses."""
+    files = (resources.files(__package__) / "license_texts").iterdir()
+    return dict(sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files))
+
+
+def standard_templates() -> list[Template]:
+    """Every built-in template."""
+    worded = [
+        Template(key, text, key_phrases=phrases.get(key, ()))
+        for texts, phrases in ((LICENSE_TEXTS, _KEY_PHRASES), (whole_texts(), _WHOLE_TEXT_PHRASES))
+        for key, text in texts.items()
+    ]
+    return worded + [Template(key, text, exact=True) for key, text in _notices()]

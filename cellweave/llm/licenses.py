@@ -2,7 +2,8 @@
 
 Each template is winnowed to fingerprints of word trigrams (Schleimer, Wilkerson and Aiken, 2003),
 which an inverted index maps to their places. Where enough of a template's fingerprints stand in a
-document at about their own distances, the two are aligned within that band.
+document at about their own distances, the two are aligned within that band. Licenses of one family
+share most of their words, so a match must also have the template's name and version unchanged.
 """
 
 import math
@@ -15,23 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.llm.alignment import Alignment, align_in_band
-from cellweave.llm.license_templates import standard_templates
+from cellweave.llm.license_templates import Template, standard_templates
 from cellweave.llm.ragged import as_lists, owner_at, owners, ranges, run_offsets
 from cellweave.llm.tasks import id_and_text, text_function
 from cellweave.llm.texts import ASCII_NON_ALPHANUMERICS, Texts, Words, folding, mix
 
 MIN_COVERAGE = 0.7
-# One word can change the meaning of a short notice, so templates up to this long must match whole.
-WHOLE_UP_TO_WORDS = 16
 GRAM_WORDS = 3
 WINNOW_WINDOW = 2
 
 _FOLD = folding(ASCII_NON_ALPHANUMERICS)
+# A byte that no UTF-8 text has stands for the point within a number.
+_POINT = 0xFF
 # How far an alignment may drift from its diagonal: some words, and a share of the template.
 _DRIFT_WORDS, _DRIFT_SHARE = 4, 0.15
 _MATCHES_TYPE = "array<struct<license string, coverage double, n_words int, start int, end int>>"
 
 
+def words_of(texts: Texts) -> Words:
+    """Runs of letters and digits. A version such as 2.1 is one word, and so is not version 2."""
+    data = texts.data.copy()
+    dots = np.setdiff1d(np.flatnonzero(data == ord(".")), [texts.offsets, texts.offsets - 1])
+    between_digits = (data[dots - 1] - ord("0") < 10) & (data[dots + 1] - ord("0") < 10)
+    data[dots[between_digits]] = _POINT
+    return Words.split(Texts(data, texts.offsets), _FOLD)
+
+
 def gram_hashes(word_hashes: np.ndarray) -> np.ndarray:
     """A hash of every `GRAM_WORDS` consecutive words."""
     hashes = word_hashes
@@ -49,11 +59,16 @@ def winnow(hashes: np.ndarray, window: int = WINNOW_WINDOW) -> np.ndarray:
 class _Scanner:
     """The templates' words, and the inverted index of their fingerprints."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float):
-        words = Words.split(Texts.of(text for _, text in templates), _FOLD)
+    def __init__(self, templates: Sequence[Template], min_coverage: float):
+        words = words_of(Texts.of(template.text for template in templates))
         if not templates or words.counts.min() < GRAM_WORDS:
             raise ValueError(f"there must be templates, each of at least {GRAM_WORDS} words")
-        self.licenses = pa.array([name for name, _ in templates], pa.string())
+        self.licenses = pa.array([template.license for template in templates], pa.string())
+        self.exact = np.array([template.exact for template in templates])
+        self.key_phrases = [
+            [words_of(Texts.of([phrase])).hashes().tobytes() for phrase in template.key_phrases]
+            for template in templates
+        ]
         self.words, self.sizes = np.split(words.hashes(), words.offsets[1:-1]), words.counts
         grams = [gram_hashes(hashes) for hashes in self.words]
         chosen = [winnow(hashes) for hashes in grams]
@@ -62,11 +77,10 @@ class _Scanner:
         order = np.argsort(keys)
         self.keys, self.templates = keys[order], owners(n_chosen)[order]
         self.places = np.concatenate(chosen)[order]
-        whole = np.minimum(self.sizes, WHOLE_UP_TO_WORDS)
-        self.words_needed = np.maximum(np.ceil(min_coverage * self.sizes), whole)
+        self.words_needed = np.where(self.exact, self.sizes, np.ceil(min_coverage * self.sizes))
         # Half of the fingerprints that would survive if the missing words were scattered evenly.
         surviving = (self.words_needed / self.sizes) ** GRAM_WORDS
-        self.votes_needed = np.ceil(n_chosen * surviving / 2)
+        self.votes_needed = np.where(self.exact, n_chosen, np.ceil(n_chosen * surviving / 2))
 
     def _candidates(
         self, hashes: np.ndarray, offsets: np.ndarray
@@ -86,10 +100,17 @@ class _Scanner:
         for run in np.flatnonzero(np.diff(runs) >= self.votes_needed[templates[runs[:-1]]]):
             yield rows[runs[run]], templates[runs[run]], diagonals[runs[run] : runs[run + 1]]
 
+    def _accepts(self, template: int, passage: np.ndarray, n_matched: int) -> bool:
+        if n_matched < self.words_needed[template]:
+            return False
+        if self.exact[template]:
+            return len(passage) == n_matched
+        return all(phrase in passage.tobytes() for phrase in self.key_phrases[template])
+
     def _align(self, template: int, text: np.ndarray, diagonals: np.ndarray) -> Iterator[Alignment]:
         """The template's occurrences in one text, from left to right."""
         words, taken, seed = self.words[template], 0, 0
-        drift = _DRIFT_WORDS + math.ceil(_DRIFT_SHARE * len(words))
+        drift = 0 if self.exact[template] else _DRIFT_WORDS + math.ceil(_DRIFT_SHARE * len(words))
         while seed < len(diagonals):
             reach = diagonals[seed] + min(2 * drift, len(words) - 1)
             end = np.searchsorted(diagonals, reach, side="right")
@@ -98,14 +119,21 @@ class _Scanner:
                 continue
             low, high = int(diagonals[seed]) - drift, int(diagonals[end - 1]) + drift
             found = align_in_band(words, text[taken:], low - taken, high - taken)
-            if found.n_matched >= self.words_needed[template]:
+            if self._accepts(template, text[taken:][found.start : found.end], found.n_matched):
                 yield found._replace(start=found.start + taken, end=found.end + taken)
                 taken += found.end
             seed = end
 
-    def _matches(self, words: Words) -> np.ndarray:
+    def _matches(self, texts: Texts, words: Words) -> np.ndarray:
         """First word, end, template and matched words of the best match of every passage."""
         hashes, offsets = words.hashes(), words.offsets
+
+        def goes_on(row: int, end: int) -> bool:
+            """Whether a hyphen ties word `end` to the one before, as in the name MIT-0."""
+            gap = words.ends[end - 1]
+            is_near = end < offsets[row + 1] and words.starts[end] == gap + 1
+            return is_near and texts.data[gap - row - 1] == ord("-")
+
         found = [
             (
                 -match.score,
@@ -116,6 +144,7 @@ class _Scanner:
             )
             for row, kind, diagonals in self._candidates(hashes, offsets)
             for match in self._align(kind, hashes[offsets[row] : offsets[row + 1]], diagonals)
+            if not (self.exact[kind] and goes_on(row, offsets[row] + match.end))
         ]
         claimed, best = np.zeros(len(hashes), bool), []
         for _, start, end, template, n_matched in sorted(found):
@@ -126,8 +155,8 @@ class _Scanner:
 
     def __call__(self, column: pa.Array) -> pa.ListArray:
         texts = Texts.from_arrow(column)
-        words = Words.split(texts, _FOLD)
-        firsts, ends, templates, n_matched = self._matches(words)
+        words = words_of(texts)
+        firsts, ends, templates, n_matched = self._matches(texts, words)
         rows = owner_at(words.offsets, firsts)
         inner_bytes = np.flatnonzero(texts.data & 0xC0 == 0x80)
 
@@ -147,10 +176,12 @@ class _Scanner:
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] | None = None,
+    templates: Sequence[Template | tuple[str, str]] | None = None,
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
-    """Find `(license, text)` templates, by default the built-in ones, in every document.
+    """Find `templates`, by default the built-in ones, in every document.
+
+    One that is not `exact` matches with `min_coverage` of its words and all its key phrases.
 
     Returns one row per row of `docs`: `doc_id`, the `license` and `coverage` of the match with the
     most words (of equals, the first), and all `matches` in text order. A match has its `license`,
@@ -159,9 +190,11 @@ def scan_licenses(
     match the same passage, the best alignment wins, and of equals the earlier template.
 
     A text that is null, empty or without a match has no `matches` and a null `license` and
-    `coverage`. Ids may be null or repeated. Other columns are ignored.
+    `coverage`. A very long text is scanned whole, and an empty table gives no rows. Ids may be null
+    or repeated. Other columns are ignored.
     """
-    scanner = _Scanner(standard_templates() if templates is None else templates, min_coverage)
+    templates = standard_templates() if templates is None else templates
+    scanner = _Scanner([Template(*template) for template in templates], min_coverage)
     scan = text_function(docs.sparkSession, scanner, _MATCHES_TYPE)
     scanned = id_and_text(docs).select("doc_id", scan(F.col("text")).alias("matches"))
     sizes = F.col("matches.n_words")

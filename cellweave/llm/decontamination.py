@@ -128,7 +128,8 @@ def find_contamination(
     text).
 
     Null and empty texts, of documents or items, have no words. An item without an `item_id` is
-    searched for but not listed. An empty benchmark hits nothing. Other columns are ignored.
+    searched for but not listed. An empty benchmark hits nothing, and an empty table gives no rows.
+    A very long text is searched whole. Rows may repeat. Other columns are ignored.
     """
     searched, found = _with_hits(id_and_text(docs), benchmark, window_words, max_pass_bytes)
     return searched.select("doc_id", f"{found}.*")

@@ -4,6 +4,10 @@ A cursor reads the block of bytes at the end of a window as long as the shortest
 table tells how far it may skip without passing an occurrence. Where it may not skip, the block's
 hash selects the patterns whose window ends in it, and they are compared with the text. Many cursors
 advance side by side, each through its own part of the text.
+
+A common block ends the windows of thousands of patterns. Each bucket is therefore divided by a
+second hash, which takes in eight bytes at a time until it covers a whole pattern, and is given up
+as soon as no pattern goes on that way.
 """
 
 from collections.abc import Iterator
@@ -11,28 +15,49 @@ from collections.abc import Iterator
 import numpy as np
 
 from cellweave.llm.ragged import pairs_in_ranges
-from cellweave.llm.texts import GOLDEN, LOW_BYTES, limbs
+from cellweave.llm.texts import GOLDEN, LOW_BYTES, limbs, mix
 
 # Patterns get tables by length, so that a very short one does not shorten every skip.
 _LENGTH_CLASSES = (8, 16, 32)
 _MAX_WINDOW = 64
 _TABLE_BITS = (12, 25)
 _CURSOR_BYTES = 512
+# Bit n of a way is set if a pattern ends after n more bytes, and this one if any is longer.
+_GOES_ON = 9
+
+
+def _extended(keys: np.ndarray, limb: np.ndarray, n_bytes: np.ndarray | int) -> np.ndarray:
+    return mix(mix(keys + LOW_BYTES[n_bytes]) + (limb & LOW_BYTES[n_bytes]))
 
 
 class _Tables:
     """The shift table and the hash buckets of some of the patterns."""
 
-    def __init__(self, ahead: np.ndarray, starts: np.ndarray, numbers: np.ndarray, window: int):
+    def __init__(
+        self, ahead: np.ndarray, starts: np.ndarray, lengths: np.ndarray, numbers: np.ndarray
+    ):
+        starts, lengths = starts[numbers], lengths[numbers]
+        window, self.longest = min(int(lengths.min()), _MAX_WINDOW), int(lengths.max())
         self.window, self.block = window, min(8, window // 2 + 2, window)
         self.last = window - self.block
         self.bits = int(np.clip((len(numbers) * (self.last + 1)).bit_length() + 3, *_TABLE_BITS))
         self.shifts = np.full(1 << self.bits, self.last + 1, np.uint8)
         for place in range(self.last + 1):
-            hashes = self._hash(ahead[starts[numbers] + place])
+            hashes = self._hash(ahead[starts + place])
             self.shifts[hashes] = self.last - place
-        order = np.argsort(hashes)
-        self.bucket_hashes, self.bucket_patterns = hashes[order], numbers[order]
+        self.way_bits = int(np.clip(int(lengths.sum()).bit_length(), *_TABLE_BITS))
+        self.ways = np.zeros(1 << self.way_bits, np.uint16)
+        keys, going = mix(hashes.view(np.uint64)), np.arange(len(numbers))
+        for done in range(0, self.longest, 8):
+            left, limb = np.minimum(lengths[going] - done, _GOES_ON), ahead[starts[going] + done]
+            np.bitwise_or.at(self.ways, self._way(keys[going]), (1 << left).astype(np.uint16))
+            keys[going] = _extended(keys[going], limb, np.minimum(left, 8))
+            going = going[left == _GOES_ON]
+        order = np.argsort(keys)
+        self.bucket_keys, self.bucket_patterns = keys[order], numbers[order]
+
+    def _way(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> (64 - self.way_bits)).view(np.int64)
 
     def _hash(self, blocks: np.ndarray) -> np.ndarray:
         return (((blocks & LOW_BYTES[self.block]) * GOLDEN) >> (64 - self.bits)).view(np.int64)
@@ -50,13 +75,27 @@ class _Tables:
             cursors, limits = cursors[going], limits[going]
         return np.concatenate(found)
 
+    def _whole_keys(self, ahead: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Stops, each with the key of every length at which a pattern of its bucket may end."""
+        places = self.stops(ahead)
+        keys = mix(self._hash(ahead[places + self.last]).view(np.uint64))
+        for done in range(0, self.longest, 8):
+            ways = self.ways[self._way(keys)]
+            limb = ahead[np.minimum(places + done, len(ahead) - 1)]
+            ending = np.flatnonzero(ways % (1 << _GOES_ON))
+            stops, n_bytes = np.nonzero(ways[ending, None] >> np.arange(_GOES_ON, dtype="u2") & 1)
+            ending = ending[stops]
+            yield places[ending], _extended(keys[ending], limb[ending], n_bytes)
+            if not len(going := np.flatnonzero(ways >> _GOES_ON)):
+                return
+            places, keys = places[going], _extended(keys[going], limb[going], 8)
+
     def candidates(self, ahead: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions and the patterns to test there, a bounded number at a time."""
-        places = self.stops(ahead)
-        hashes = self._hash(ahead[places + self.last])
-        first, end = (
-            np.searchsorted(self.bucket_hashes, hashes, side) for side in ("left", "right")
-        )
+        places, keys = map(np.concatenate, zip(*self._whole_keys(ahead), strict=True))
+        order = np.argsort(keys)
+        places, keys = places[order], keys[order]
+        first, end = (np.searchsorted(self.bucket_keys, keys, side) for side in ("left", "right"))
         for stops, entries in pairs_in_ranges(first, end - first):
             yield places[stops], self.bucket_patterns[entries]
 
@@ -68,10 +107,7 @@ class PatternSet:
         self.data, self.starts, self.lengths = np.pad(data, (0, 8)), starts, lengths
         classes = np.searchsorted(_LENGTH_CLASSES, lengths, side="right")
         members = [np.flatnonzero(classes == number) for number in np.unique(classes)]
-        self.tables = [
-            _Tables(self._limbs, starts, numbers, min(int(lengths[numbers].min()), _MAX_WINDOW))
-            for numbers in members
-        ]
+        self.tables = [_Tables(self._limbs, starts, lengths, numbers) for numbers in members]
 
     @property
     def _limbs(self) -> np.ndarray:

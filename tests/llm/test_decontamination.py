@@ -87,6 +87,15 @@ def test_shift_table_rules_out_nearly_every_position():
     assert len(tables.stops(limbs(text))) < len(text) / 1000
 
 
+@pytest.mark.parametrize("n_items", [100, 10_000])
+def test_comparisons_do_not_grow_with_the_items_that_share_an_opening(n_items):
+    opening = " which of the following statements is true of number"
+    packed = Texts.of(f"{opening} {at} " for at in range(n_items))
+    text = Texts.of([f"{opening} none{opening} 7x{opening} 7 " * 500]).data
+    [tables] = PatternSet(packed.data, packed.offsets[:-1], packed.lengths).tables
+    assert sum(len(places) for places, _ in tables.candidates(limbs(text))) == 500
+
+
 @pytest.mark.parametrize("max_pass_bytes", [MAX_PASS_BYTES, 100])
 def test_awkward_corpus_in_one_pass_or_several(spark, max_pass_bytes):
     found = find_contamination(documents(spark, ROWS), benchmark(spark), 10, max_pass_bytes)

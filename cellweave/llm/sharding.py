@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 
 from cellweave.bounds import MAX_LOOKUP_ROWS, task_count
 from cellweave.operators.ordering import bucketed_total
-from cellweave.workspace import as_table
+from cellweave.workspace import as_table, discard
 
 logger = logging.getLogger(__name__)
 
 N_SHARDS = 40
 MAX_SHARDS = 100_000
-MAX_ROUNDS = 20
 RECORD_OVERHEAD_BYTES = 16
-# Propagation has settled once two rounds together mend less than this share of the links.
-SETTLED_SHARE = 0.01
 
 # Requests of about equal worth are admitted in this many random lots.
 _LOTS = 256
@@ -45,20 +42,31 @@ class _Graph:
         """Cut the lineage of a table that has at most a row per linked document."""
         return as_table(df.coalesce(task_count(df.sparkSession, self.n_edges, *_ROWS_PER_TASK)))
 
+    def streamed(self, df: DataFrame) -> DataFrame:
+        """Such a table in one partition if the graph is small, so that a round needs no shuffle."""
+        return df.coalesce(1) if self.n_edges <= MAX_LOOKUP_ROWS else df
+
     def lookup(self, df: DataFrame) -> DataFrame:
         """Broadcast such a table if the graph is small. Else adaptive execution splits the hubs."""
         return F.broadcast(df) if self.n_edges <= MAX_LOOKUP_ROWS else df
 
     def requests(self, placement: DataFrame) -> DataFrame:
-        """The documents with more neighbours in a `target` shard than in their own, by `gain`."""
-        homes = placement.select(F.col("doc_id").alias("neighbor"), F.col("shard").alias("target"))
-        votes = self.edges.join(self.lookup(homes), "neighbor").groupBy("doc_id", "target").count()
+        """The documents with more neighbours in a `target` shard than in their own, by `gain`.
+
+        `crowd` grows with the degree of the least connected of those neighbours.
+        """
+        homes = placement.selectExpr("doc_id AS neighbor", "shard AS target", "degree")
+        neighbors = self.streamed(self.edges).join(self.lookup(homes), "neighbor")
+        votes = neighbors.groupBy("doc_id", "target").agg(
+            F.count("*").alias("count"), F.floor(F.log2(F.min("degree"))).alias("crowd")
+        )
         at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
-        favourite = F.max_by("target", F.struct("count", F.xxhash64("doc_id", "target")))
+        merit = F.struct("count", F.xxhash64("doc_id", "target"))
+        favourite = [F.max_by(name, merit).alias(name) for name in ("target", "crowd")]
         return (
             votes.join(self.lookup(placement), "doc_id")
             .groupBy(*placement.columns)
-            .agg(favourite.alias("target"), (F.max("count") - at_home).alias("gain"))
+            .agg(*favourite, (F.max("count") - at_home).alias("gain"))
             .where("gain > 0")
         )
 
@@ -66,7 +74,8 @@ class _Graph:
         """Let only one of two neighbours move, or they might just trade places."""
         ranked = requests.select("doc_id", F.struct("degree", "doc_id"))
         own, other = ranked.toDF("doc_id", "own"), ranked.toDF("neighbor", "other")
-        rivals = self.edges.join(self.lookup(own), "doc_id").join(self.lookup(other), "neighbor")
+        asking = self.streamed(self.edges).join(self.lookup(own), "doc_id")
+        rivals = asking.join(self.lookup(other), "neighbor")
         waiting = rivals.where("own < other" if hubs_first else "own > other").select("doc_id")
         return requests.join(self.lookup(waiting.distinct()), "doc_id", "left_anti")
 
@@ -77,33 +86,38 @@ def _admitted(
     """The requests within the quotas, those that mend the most links per byte first.
 
     Two shards may exchange equal amounts, and a shard's free room is shared out among the rest.
+    The neighbours of a hub come last, as they could fill a shard before a small group is whole.
     """
-    requests = requests.withColumns(
+    requests = graph.streamed(requests).withColumns(
         {
             "cost": F.floor(F.log2(F.greatest("size", F.lit(1)) / F.col("gain"))),
             "lot": F.pmod(F.xxhash64("doc_id", "shard"), _LOTS),
         }
     )
-    route, lot = ["shard", "target"], ["shard", "target", "cost", "lot"]
+    route, lot = ["shard", "target"], ["shard", "target", "crowd", "cost", "lot"]
     flows = requests.groupBy(*route).agg(F.sum("size").alias("asked"))
     both_ways = F.sum("asked").over(Window.partitionBy(F.least(*route), F.greatest(*route)))
     flows = flows.withColumn("exchanged", F.least("asked", both_ways - F.col("asked")))
     free = F.greatest(capacity - F.sum("size"), F.lit(0.0)).alias("room")
-    rooms = placement.groupBy(F.col("shard").alias("target")).agg(free)
+    rooms = graph.streamed(placement).groupBy(F.col("shard").alias("target")).agg(free)
     surplus = F.col("asked") - F.col("exchanged")
     extra = F.try_divide(F.col("room") * surplus, F.sum(surplus).over(Window.partitionBy("target")))
     quota = (F.col("exchanged") + F.zeroifnull(extra)).alias("quota")
     quotas = flows.join(F.broadcast(rooms), "target").select(*route, quota)
-    so_far = F.sum("bytes").over(Window.partitionBy(*route).orderBy("cost", "lot"))
+    so_far = F.sum("bytes").over(Window.partitionBy(*route).orderBy("crowd", "cost", "lot"))
     lots = requests.groupBy(*lot).agg(F.sum("size").alias("bytes")).withColumn("so_far", so_far)
     within = lots.join(graph.lookup(quotas), route).where("so_far <= quota").select(*lot)
     return requests.join(graph.lookup(within), lot, "left_semi").select("doc_id", "target", "gain")
 
 
 def propagate_labels(
-    rows: DataFrame, links: DataFrame, n_shards: int, capacity: float, max_rounds: int = MAX_ROUNDS
+    rows: DataFrame, links: DataFrame, n_shards: int, capacity: float, max_rounds: int | None = None
 ) -> DataFrame:
-    """The `shard` of every `doc_id` of `rows` that has a link. No round cuts more than it mends."""
+    """The `shard` of every `doc_id` of `rows` that has a link.
+
+    Every move lowers the cut, so the rounds come to an end: when neither hubs nor leaves, which
+    take turns to go first, are admitted anywhere. A caller may set `max_rounds` to stop earlier.
+    """
     ends = F.array(*[F.expr(f"struct({a} AS doc_id, {b} AS neighbor)") for a, b in ("ab", "ba")])
     edges = as_table(links.where("a != b").select(F.inline(ends)).distinct())
     graph = _Graph(edges, edges.count())
@@ -112,7 +126,7 @@ def propagate_labels(
     start = F.pmod(F.xxhash64("doc_id"), n_shards).cast("int")
     placement = graph.stored(nodes.agg(F.sum("size").alias("size")).withColumn("shard", start))
     mended = []
-    while len(mended) < max_rounds:
+    while len(mended) != max_rounds and mended[-2:] != [0, 0]:
         requests = graph.stored(graph.requests(placement))
         if requests.isEmpty():
             break
@@ -120,11 +134,10 @@ def propagate_labels(
         moves = graph.stored(_admitted(graph, movers, placement, capacity))
         moved = placement.join(graph.lookup(moves), "doc_id", "left")
         moved = moved.withColumn("shard", F.coalesce("target", "shard"))
-        placement = graph.stored(moved.select(*placement.columns))
-        mended.append(moves.agg(F.sum("gain")).first()[0] or 0)
+        spent, placement = placement, graph.stored(moved.select(*placement.columns))
+        mended.append(graph.streamed(moves).agg(F.sum("gain")).first()[0] or 0)
         logger.info("round %d mended %d of %d links", len(mended), mended[-1], graph.n_edges // 2)
-        if len(mended) > 1 and sum(mended[-2:]) < SETTLED_SHARE * graph.n_edges / 2:
-            break
+        discard(spent, requests, movers, moves)
     return placement.select("doc_id", "shard")
 
 
@@ -157,7 +170,7 @@ def _fill(settled: DataFrame, loose: DataFrame, n_shards: int, capacity: float)
 
 
 def balanced_shards(
-    rows: DataFrame, links: DataFrame, n_shards: int = N_SHARDS, max_rounds: int = MAX_ROUNDS
+    rows: DataFrame, links: DataFrame, n_shards: int = N_SHARDS, max_rounds: int | None = None
 ) -> DataFrame:
     """Add `shard` and `slot`, a row's place in its shard from 0, to a stored, narrow table.
 
@@ -167,6 +180,8 @@ def balanced_shards(
     """
     if not 0 < n_shards <= MAX_SHARDS:
         raise ValueError(f"n_shards must be between 1 and {MAX_SHARDS}")
+    columns = rows.drop("shard", "slot").columns
+    rows = rows.select("doc_id", "size", F.struct(*columns).alias("carried"))
     totals = rows.agg(F.count("*"), F.sum("size"), F.max("size")).first()
     n_rows, n_bytes, largest = (total or 0 for total in totals)
     capacity = n_bytes / n_shards
@@ -183,7 +198,7 @@ def balanced_shards(
         settled, loose = _fill(settled, loose.where(large), n_shards, capacity), loose.where(~large)
     placed = _fill(settled, loose, n_shards, capacity)
     slotted = _total_before(placed, ["shard"], F.lit(1), n_rows // n_shards)
-    return slotted.withColumnRenamed("before", "slot")
+    return slotted.select("carried.*", "shard", F.col("before").alias("slot"))
 
 
 def links_between_copies(rows: DataFrame, digest: str) -> DataFrame:
@@ -200,7 +215,9 @@ def shard_documents(
 
     Returns one row per row of `docs`: `doc_id`, `size` (UTF-8 bytes plus a record's overhead),
     `text_crc32`, `shard` and `slot`. A null text has no bytes and equals no other. Rows that are
-    repeated or have no id each get their own slot. Other columns are ignored.
+    repeated or have no id each get their own slot. A very long text stays whole, so its shard may
+    exceed the mean by its size. Ties between shards, and the order of slots, go by hashes. An empty
+    table gives no rows. Other columns are ignored.
     """
     text = F.col("text").cast("string").cast("binary")
     content = F.coalesce(text, F.lit(b""))

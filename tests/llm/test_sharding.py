@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pyarrow as pa
 
@@ -68,6 +69,40 @@ def test_propagation_cuts_far_fewer_links_than_its_random_start(spark):
     assert cut[1] < cut[0] / 3
 
 
+def test_small_groups_stay_whole_beside_a_hot_one(spark):
+    text = "if(id < 900, 'triple ' || (id div 3), if(id < 60900, 'hot', 'own ' || id)) AS text"
+    found = shard_documents(spark.range(180_000).selectExpr("id AS doc_id", text))
+    assert found.where("doc_id < 900").selectExpr("doc_id div 3", "shard").distinct().count() == 300
+
+
+def halved(spark, links, n_rows):
+    """One of two even shards of equal documents, which carry columns with working names."""
+    table = spark.createDataFrame(pa.table(list(zip(*links, strict=True)), ["a", "b"]))
+    rows = spark.range(n_rows).selectExpr("id doc_id", "1 AS size", "-id AS before", "id AS fits")
+    found = balanced_shards(rows, table, 2).collect()
+    assert sorted(row[:4] for row in found) == [(at, 1, -at, at) for at in range(n_rows)]
+    assert sum(row.shard for row in found) == n_rows // 2
+    return {row.doc_id for row in found if row.shard}
+
+
+def cut_by(half, links):
+    return sum((a in half) != (b in half) for a, b in links)
+
+
+def test_a_graph_larger_than_a_shard_gets_the_best_of_all_even_cuts(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_LOOKUP_ROWS", 0)
+    links = [(0, leaf) for leaf in range(1, 11)]
+    best = min(cut_by(half, links) for half in combinations(range(16), 8))
+    assert cut_by(halved(spark, links, 16), links) == best == 3
+
+
+def test_no_move_for_which_there_is_room_would_lower_the_cut(spark):
+    links = [*combinations(range(4), 2), *combinations(range(4, 7), 2), (7, 8), (8, 9)]
+    half = halved(spark, links, 18) & set(range(10))
+    moved = [half ^ {at} for at in range(10) if 1 <= len(half ^ {at}) <= 9]
+    assert cut_by(half, links) <= min(cut_by(other, links) for other in moved)
+
+
 def test_one_giant_document_and_no_document(spark):
     found = shard_documents(documents(spark, [(1, "x" * 3_000_000), (2, "y")])).collect()
     assert_even_and_gapless(found, 40)

@@ -5,10 +5,16 @@ dimensions can still add is at most the product of the two remaining norms, so a
 cannot beat a query's k-th best score is dropped, and the survivors are compacted before the next
 block. Queries and candidates are both hashed into bounded blocks, and a task searches a tile of
 one of each, so neither side has to fit anywhere as a whole.
+
+The same bound saves shuffles. A first search among the longest candidates gives each query a floor,
+from which all its tiles start. Blocks hold vectors of like width and norm, and a vector is not sent
+to a tile in which, by the norms alone, it cannot reach a floor.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.bounds import task_count
+from cellweave.bounds import collect_small, share, task_count
 from cellweave.llm.ragged import owners, ranges, run_offsets
 from cellweave.llm.tasks import shuffle_width, whole_groups
+from cellweave.workspace import as_table
 
 TOP_K = 10
 SCALE = 1024
 
 _TILE_VALUES = 1 << 22
 _MIN_TILE_ROWS = 1024
+_N_SEEDS = 1024
 _DIMENSION_BLOCKS = 8
 _QUERIES_AT_ONCE, _MAX_STRIP = 64, 2048
 # Below this share of live pairs, a list of them is cheaper than products of whole matrices.
@@ -87,9 +95,9 @@ def surviving_pairs(
 
 
 def _search(
-    queries: VerticalVectors, candidates: VerticalVectors, k: int
+    queries: VerticalVectors, candidates: VerticalVectors, k: int, floors: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    floors = np.full(len(queries.ids), -np.inf)
+    """Each query's best `k` among the candidates that reach its floor, which they raise in turn."""
     for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
         group, best, start = slice(first, first + _QUERIES_AT_ONCE), np.zeros((3, 0), np.int64), 0
         while start < len(candidates.ids):
@@ -106,29 +114,91 @@ def _search(
         yield pa.record_batch({**ids, "score": best[2]})
 
 
-def _one_per_id(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    ids, vectors = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
+def _dense(rows: pa.Table, width: int) -> np.ndarray:
+    vectors = rows["vector"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
-    values = np.zeros((len(ids), width), np.int64)
-    values[owners(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
-    firsts = run_offsets(ids)[:-1]
-    return ids[firsts], values[firsts]
-
-
-def _search_tile(tile: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-    width = pc.max(pc.list_value_length(tile["vector"])).as_py()
-    asks = tile["asks"]
-    queries, candidates = (
-        _one_per_id(tile.filter(side), width) for side in (asks, pc.invert(asks))
-    )
+    places, values = ranges(0, lengths), np.zeros((len(rows), width), np.int64)
+    kept = places < width
+    values[owners(lengths)[kept], places[kept]] = vectors.flatten().to_numpy()[kept]
+    return values
+
+
+def _search_tile(
+    queries: pa.Table, candidates: pa.Table, k: int, floors: np.ndarray
+) -> list[pa.RecordBatch]:
+    """Search candidates that ascend by id. Dimensions that one side lacks add nothing."""
+    sides = queries, candidates
+    width = min(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in sides)
+    asking, stored = ((side["vec_id"].to_numpy(), _dense(side, width)) for side in sides)
     # The dimensions that weigh most in the queries come first, so that the bounds fall fastest.
-    order = np.argsort(-(queries[1].astype(np.float64) ** 2).sum(axis=0), kind="stable")
-    return _search(VerticalVectors(*queries, order), VerticalVectors(*candidates, order), k)
+    order = np.argsort(-(asking[1].astype(np.float64) ** 2).sum(axis=0), kind="stable")
+    return [*_search(VerticalVectors(*asking, order), VerticalVectors(*stored, order), k, floors)]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """One sound vector per id, with a `norm` that is rounded up and a `kind` by width and norm."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.where(F.col("vec_id").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
+    repeated = as_table(rows.groupBy("vec_id").count().where("count > 1").select("vec_id"))
+    rows = rows.where(F.col("vec_id").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
+    if not repeated.isEmpty():
+        least = rows.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.min("vector"))
+        rows = rows.join(repeated, "vec_id", "left_anti").union(least)
+    norm = f"sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) * {1 + _SLACK}"
+    kind = "1000 * ceil(log2(greatest(size(vector), 1))) + ceil(2 * log2(norm))"
+    return rows.selectExpr("*", f"greatest({norm}, 1D) AS norm").selectExpr("*", f"{kind} AS kind")
+
+
+def _with_floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Add `floor`: just under each query's `k`-th best score among the longest candidates."""
+    widest = max(1, _TILE_VALUES // _N_SEEDS)
+    narrow = candidates.where(F.size("vector") <= widest)
+    seeds = narrow.orderBy(F.desc("norm"), "vec_id").limit(_N_SEEDS).toArrow().sort_by("vec_id")
+    shared = share(queries.sparkSession, seeds, seeds.nbytes, "seed candidates")
+
+    @F.arrow_udf("double")
+    def floor(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        asking, floors = pa.table({"vec_id": ids, "vector": vectors}), np.full(len(ids), -np.inf)
+        for part in (slice(at, at + _N_SEEDS) for at in range(0, len(ids), _N_SEEDS)):
+            _search_tile(asking[part], shared.value, k, floors[part])
+        return pa.array(floors - 1)
+
+    return as_table(queries.withColumn("floor", floor("vec_id", "vector")))
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """How one side is hashed: the rows of each `kind` into the blocks `first` to `last`."""
+
+    kinds: list[dict]
+
+    @classmethod
+    def of(cls, rows: DataFrame, reach: Column, n_blocks: Callable[[int, int], int]) -> "_Blocks":
+        """Size each kind's blocks by its own width, and note the most that its rows `reach`."""
+        figures = F.count("*").alias("n"), F.max(F.size("vector")).alias("width")
+        measured = rows.groupBy("kind").agg(*figures, F.max(reach).alias("reach"))
+        kinds, end = collect_small(measured, "kinds of vectors"), 0
+        for kind in kinds:
+            size = n_blocks(kind["n"], max(1, _TILE_VALUES // max(kind["width"], 1)))
+            kind["first"], kind["last"], end = end, end + size - 1, end + size
+        return cls(kinds)
+
+    def __len__(self) -> int:
+        return self.kinds[-1]["last"] + 1 if self.kinds else 1
+
+    def _listed(self, name: str, kind: str = "long") -> Column:
+        return F.lit([own[name] for own in self.kinds]).cast(f"array<{kind}>")
+
+    def own(self) -> Column:
+        """The block of a row of this side."""
+        at = F.array_position(self._listed("kind"), F.col("kind")).cast("int") - 1
+        first, last = (F.get(self._listed(name), at) for name in ("first", "last"))
+        return first + F.pmod(F.xxhash64("vec_id"), last - first + 1)
+
+    def reaching(self, least: Column) -> Column:
+        """The blocks in which some row reaches `least`."""
+        blocks = F.zip_with(*map(self._listed, ("first", "last")), lambda a, b: F.sequence(a, b))
+        reaches = self._listed("reach", "double")
+        return F.flatten(F.filter(blocks, lambda _, at: F.get(reaches, at) >= least))
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -138,36 +208,38 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> DataFram
     `query_id`, `rank` from 1, `vec_id` and the exact `score`, which saturates at the limits of a
     long. Ties go to the smaller id, and a query never finds its own id. Rows with a null id, vector
     or component take no part. Of rows with one id the least vector counts, and a shorter vector
-    ends in zeros.
+    ends in zeros. A very long vector gets small blocks of its own kind, and shrinks no other. If
+    either table is empty there are no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    spark, queries, candidates = queries.sparkSession, _usable(queries), _usable(candidates)
-    size = F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))
-    counts, widths = zip(*(side.agg(*size).first() for side in (queries, candidates)), strict=True)
-    side = max(1, _TILE_VALUES // max(*widths, 1))
-    n_down = max(1, math.ceil(counts[0] / side))
-    n_across = task_count(spark, counts[1], _MIN_TILE_ROWS, side)
-
-    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
-        n_own, n_other = (n_down, n_across) if asks else (n_across, n_down)
-        own, other = F.pmod(F.xxhash64("vec_id"), n_own), F.col("other").cast("long")
-        tile = own * n_across + other if asks else other * n_across + own
-        copied = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return copied.select(tile.alias("tile"), F.lit(asks).alias("asks"), "vec_id", "vector")
+    spark, candidates = queries.sparkSession, _usable(candidates)
+    queries = _with_floors(_usable(queries), candidates, k)
+    # A query's floor can be reached only by candidates of at least this norm.
+    needed = F.col("floor") / F.col("norm")
+    down = _Blocks.of(queries, -needed, lambda n, most: math.ceil(n / most))
+    across = _Blocks.of(
+        candidates, F.col("norm"), lambda n, most: task_count(spark, n, _MIN_TILE_ROWS, most)
+    )
+    asking = queries.withColumn("down", down.own())
+    asking = asking.withColumn("across", F.explode(across.reaching(needed)))
+    offered = candidates.withColumn("across", across.own())
+    offered = offered.withColumn("down", F.explode(down.reaching(-F.col("norm"))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile"):
             runs = run_offsets(tiles["tile"].to_numpy())
-            for start, end in zip(runs[:-1], runs[1:], strict=True):
-                yield from _search_tile(tiles[start:end], k)
+            for tile in (tiles[start:end] for start, end in pairwise(runs)):
+                asks = tile["floor"].is_valid()
+                floors = tile["floor"].drop_null().to_numpy().copy()
+                yield from _search_tile(tile.filter(asks), tile.filter(pc.invert(asks)), k, floors)
 
-    n_tasks = min(n_down * n_across, max(shuffle_width(spark), n_across))
+    n_tasks = min(len(down) * len(across), max(shuffle_width(spark), len(across)))
     found = (
-        dealt(queries, asks=True)
-        .union(dealt(candidates, asks=False))
+        asking.unionByName(offered, allowMissingColumns=True)
+        .selectExpr(f"down * {len(across)} + across AS tile", "floor", "vec_id", "vector")
         .repartitionById(n_tasks, (F.col("tile") % n_tasks).cast("int"))
-        .sortWithinPartitions("tile", "vec_id", "vector")
+        .sortWithinPartitions("tile", "vec_id")
         .mapInArrow(search, "query_id long, vec_id long, score long")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -6,9 +6,11 @@ the vectors. Each keeps its few highest responses (k-max pooling), which tells o
 several, and a logistic layer reads those.
 """
 
+import copy
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +40,11 @@ class Design:
     evidence_prior: float = 2.0
     evidence_rounds: int = 8
     batch_size: int = 32
-    # Training ends at whichever of these comes first, but not within an epoch.
+    # The rates fade to 0 over `max_epochs`. One text in `validate_every` is set aside if that gives
+    # `min_validation` of each label, and training stops at the first epoch that raises their loss.
     max_epochs: int = 12
-    max_updates: int = 360
+    validate_every: int = 10
+    min_validation: int = 100
     learning_rate: float = 0.01
     embedding_rate: float = 0.03
     seed: int = 42
@@ -137,6 +141,11 @@ class TextCnn:
         rows = self.design.table_rows(texts)
         return pa.array([self._probability(self.pooled(text)[0]) for text in rows], pa.float64())
 
+    def log_loss(self, rows: np.ndarray, label: int) -> float:
+        """Minus the logarithm of the probability that one text gets for its label."""
+        odds = np.vdot(self.pooled(rows)[0], self.readout) + self.offset[0]
+        return float(np.logaddexp(0, -odds if label else odds))
+
     @property
     def dense(self) -> list[np.ndarray]:
         """The weights other than the table."""
@@ -160,27 +169,37 @@ class TextCnn:
         return dense, used.ravel(), np.tile(weights * by_word[filters, shifts], (len(used), 1))
 
 
-def train(texts: Sequence[np.ndarray], labels: np.ndarray, design: Design) -> TextCnn:
-    """Fit the `table_rows` of texts to 0/1 labels: the table by plain descent, the rest by Adam."""
+def _epochs(texts: Sequence[np.ndarray], labels: np.ndarray, design: Design) -> Iterator[TextCnn]:
+    """The network after each epoch. The table learns by plain descent, and the rest by Adam."""
     rng = np.random.default_rng(design.seed)
     network = TextCnn(design, _evidence(design, texts, labels), rng)
     moments = [np.zeros((2, *weights.shape)) for weights in network.dense]
     per_epoch = math.ceil(len(texts) / design.batch_size)
-    n_epochs = min(design.max_epochs, math.ceil(design.max_updates / per_epoch)) if texts else 0
-    orders = (np.array_split(rng.permutation(len(texts)), per_epoch) for _ in range(n_epochs))
-    for step, batch in enumerate((batch for order in orders for batch in order), 1):
-        dense, rows, sparse = zip(
-            *(network.gradients(texts[i], labels[i]) for i in batch), strict=True
-        )
-        fading = 1 - (step - 1) / (n_epochs * per_epoch)
-        change = np.concatenate(sparse) * (-fading * design.embedding_rate / len(batch))
-        np.add.at(network.table, np.concatenate(rows), change.astype(np.float32))
-        for number, (weights, (mean, square)) in enumerate(
-            zip(network.dense, moments, strict=True)
-        ):
-            gradient = np.mean([each[number] for each in dense], axis=0)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
-            weights -= fading * design.learning_rate * mean / (1 - 0.9**step) / scale
-    return network
+    for epoch in range(design.max_epochs):
+        batches = np.array_split(rng.permutation(len(texts)), per_epoch) if texts else []
+        for step, batch in enumerate(batches, epoch * per_epoch + 1):
+            found = (network.gradients(texts[i], labels[i]) for i in batch)
+            dense, rows, sparse = zip(*found, strict=True)
+            fading = 1 - (step - 1) / (design.max_epochs * per_epoch)
+            change = np.concatenate(sparse) * (-fading * design.embedding_rate / len(batch))
+            np.add.at(network.table, np.concatenate(rows), change.astype(np.float32))
+            slopes = (np.mean(each, axis=0) for each in zip(*dense, strict=True))
+            for weights, (mean, square), slope in zip(network.dense, moments, slopes, strict=True):
+                mean += 0.1 * (slope - mean)
+                square += 0.01 * (slope**2 - square)
+                scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
+                weights -= fading * design.learning_rate * mean / (1 - 0.9**step) / scale
+        yield network
+
+
+def train(texts: Sequence[np.ndarray], labels: np.ndarray, design: Design) -> TextCnn:
+    """Fit the `table_rows` of texts to 0/1 labels, and keep the epoch that validates best."""
+    aside = np.random.default_rng(design.seed).integers(design.validate_every, size=len(texts)) == 0
+    aside &= min(np.sum(labels[aside] == label) for label in (0, 1)) >= design.min_validation
+    best, least_loss = None, math.inf
+    for network in _epochs(list(compress(texts, ~aside)), labels[~aside], design):
+        loss = sum(map(network.log_loss, compress(texts, aside), labels[aside]))
+        if loss > least_loss:
+            break
+        best, least_loss = copy.deepcopy(network), loss
+    return best

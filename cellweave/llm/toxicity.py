@@ -17,6 +17,8 @@ from cellweave.workspace import as_table
 DEFAULT_THRESHOLD = 0.5
 # A language needs this many labelled documents of each kind to get a threshold of its own.
 MIN_CALIBRATION_DOCUMENTS = 20
+# One labelled document in this many is kept out of the fit, and calibrates the thresholds.
+CALIBRATE_EVERY = 5
 _SCORE_BINS = 100
 
 
@@ -98,30 +100,52 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> DataFrame:
     return usable.groupBy("lang").agg(F.max_by("threshold", merit).alias("threshold"))
 
 
+def divide_labels(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The labels to fit on, and the others, which show how unseen documents score.
+
+    If those would be too few to give any language a threshold, all labels are fitted on.
+    """
+    verdicts = _verdicts(labels)
+    unseen = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), CALIBRATE_EVERY) == 0
+    counts = verdicts.where(unseen).agg(*[F.count_if(F.col("toxic") == y) for y in (0, 1)]).first()
+    unseen &= F.lit(min(counts) >= MIN_CALIBRATION_DOCUMENTS)
+    return verdicts.where(~unseen), verdicts.where(unseen)
+
+
+def _language(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
+
+
 def _judged(
     docs: DataFrame, labels: DataFrame, network: TextCnn | None
 ) -> tuple[DataFrame, Column, Column]:
     """`docs` with two more columns, the score and the threshold. No text is shuffled or stored."""
     score, lang, threshold = (unused_name(docs, name) for name in ("_score", "_lang", "_threshold"))
-    classify = text_function(docs.sparkSession, network or fit_classifier(docs, labels), "double")
-    labelled = prefilter(id_and_text(docs, "lang"), _verdicts(labels).select("doc_id"))
+    if network is None:
+        taught, labels = divide_labels(labels)
+        network = fit_classifier(docs, taught)
+    classify = text_function(docs.sparkSession, network, "double")
+    labelled = prefilter(id_and_text(docs, _language(docs)), _verdicts(labels).select("doc_id"))
     thresholds = calibrate(labelled.withColumn("score", classify("text")), labels)
     thresholds = broadcast_if_small(as_table(thresholds.toDF(lang, threshold)))
     scored = docs.withColumn(score, classify(F.col("text").cast("string")))
-    judged = scored.join(thresholds, F.col("lang") == F.col(lang), "left").drop(lang)
+    judged = scored.join(thresholds, _language(docs) == F.col(lang), "left").drop(lang)
     filled = F.coalesce(threshold, F.lit(DEFAULT_THRESHOLD))
     return judged.withColumn(threshold, filled), F.col(score), F.col(threshold)
 
 
 def screen(docs: DataFrame, labels: DataFrame, network: TextCnn | None = None) -> DataFrame:
-    """Score every whole text, by default with a classifier fitted to `labels`.
+    """Score every whole text, by default with a classifier fitted to a part of `labels`.
+
+    The other part calibrates. For a given `network` all do, so it should not have seen them.
 
     Returns one row per row of `docs`: `doc_id`, `score` from 0 to 1, which depends on the text
     alone, the `threshold` of its `lang`, and `rejected` if the score reaches it. Null and empty
-    texts score as texts without words. A language that is null or has few labels gets the default
-    threshold. Ids may be null or repeated. Other columns are ignored.
+    texts score as texts without words, and very long ones are read whole. A language that is null,
+    absent or has few labels gets the default threshold. Ids may be null or repeated, and an empty
+    table gives no rows. Other columns are ignored.
     """
-    judged, score, threshold = _judged(id_and_text(docs, "lang"), labels, network)
+    judged, score, threshold = _judged(id_and_text(docs, _language(docs)), labels, network)
     rejected = (score >= threshold).alias("rejected")
     return judged.select("doc_id", score.alias("score"), threshold.alias("threshold"), rejected)
 

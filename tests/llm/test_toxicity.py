@@ -5,9 +5,10 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from cellweave.llm import queries, text_cnn
+from cellweave.llm import queries, text_cnn, toxicity
 from cellweave.llm.text_cnn import Design, TextCnn
 from cellweave.llm.toxicity import Sample, calibrate, drop_toxic, fit_classifier, screen
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, sample_rows
@@ -57,6 +58,27 @@ def test_pooling_in_blocks_equals_pooling_at_once(monkeypatch):
     assert network(texts).to_pylist() == pytest.approx(at_once, rel=1e-5)
 
 
+@pytest.mark.parametrize("n_words", [0, 1, 2, 40])
+def test_scores_equal_those_of_a_network_of_plain_loops(n_words):
+    network, texts = random_network(), pa.array([prose(2, n_words)])
+    design, odds = network.design, network.offset[0]
+    vectors = [sum(network.table[row] for row in word) for word in design.table_rows(texts)[0].T]
+    for number, weights in enumerate(network.filters):
+        taps = weights.reshape(-1, design.dimensions)[: design.widths[number // 6]]
+        responses = [sum(map(np.dot, taps, vectors[place:])) for place in range(n_words)]
+        for response, weight in zip(sorted(responses)[::-1], network.readout[number], strict=False):
+            odds += weight * max(response + network.biases[number], 0)
+    assert network(texts)[0].as_py() == pytest.approx(1 / (1 + np.exp(-odds)), rel=1e-5)
+
+
+def test_training_stops_when_the_validation_loss_rises(monkeypatch):
+    epochs, run = [], text_cnn._epochs
+    monkeypatch.setattr(text_cnn, "_epochs", lambda *a: (epochs.append(1) or n for n in run(*a)))
+    design, noise = Design(min_validation=10), np.arange(400) % 2
+    text_cnn.train(design.table_rows(pa.array([prose(i, 40) for i in range(400)])), noise, design)
+    assert 1 < len(epochs) < design.max_epochs
+
+
 def test_wide_filters_learn_a_phrase_of_harmless_words():
     truth = np.arange(1400) % 2
     texts = pa.array(
@@ -107,6 +129,28 @@ def test_without_labels_or_documents(spark):
     assert screen(documents(spark, [], lang=[]), labels(spark, [(1, 1)])).collect() == []
 
 
+def test_fit_calibration_and_held_out_labels_are_kept_apart(spark, tmp_path, monkeypatch):
+    texts = [with_phrases(i, INSULTS[: i % 2 * 2]) for i in range(400)]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    held_out, seen, results = {i for i in range(400) if zlib.crc32(b"%d" % i) % 5 == 0}, {}, []
+
+    def watch(name, step):
+        def watched(docs, known):
+            seen[name] = {row.doc_id for row in known.collect()}
+            return step(docs, known)
+
+        monkeypatch.setattr(toxicity, name, watched)
+
+    watch("fit_classifier", fit_classifier)
+    watch("calibrate", calibrate)
+    for flipped in (set(), held_out):
+        known = {"doc_id": range(400), "toxic": [(i + (i in flipped)) % 2 for i in range(400)]}
+        pq.write_table(pa.table(known), f"{tmp_path}/labels.parquet")
+        results.append(sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()))
+    assert results[0] == results[1]
+    assert seen["calibrate"] == set(range(400)) - held_out - seen["fit_classifier"] != set()
+
+
 def test_query_is_accurate_on_held_out_documents(spark, large_dir):
     truth = dict(sample_rows(large_dir, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, large_dir).collect()

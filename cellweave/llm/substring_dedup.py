@@ -314,7 +314,8 @@ def excise_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
     Matches never cross documents and are judged on the input.
 
     A null text is empty. Repeats within a text, or between rows of the same id, remove nothing. A
-    row without an id loses nothing and takes nothing from others. Other columns are ignored.
+    row without an id loses nothing and takes nothing from others. A very long text is matched
+    whole, and an empty table gives no rows. Other columns are ignored.
     """
     joined, spans = _with_spans(id_and_text(docs), length)
     kept = _remainder(docs.sparkSession, spans, whole_characters=False)

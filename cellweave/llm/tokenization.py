@@ -35,6 +35,8 @@ def _parsed(model: bytes) -> Vocabulary:
 
 def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     """Read a local SentencePiece model, by default `MODEL_FILE` in the folder `$TOKENIZER_DIR`."""
+    if not model_path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a model file, or set TOKENIZER_DIR to the folder of {MODEL_FILE}")
     return _parsed(Path(model_path or Path(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes())
 
 
@@ -148,7 +150,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYT
 
     Returns one row per row of `docs`: `doc_id`, `n_tokens`, `token_ids`, and `round_trip` if
     decoding them gives back the text. A null text is empty and has no tokens. Ids may be null or
-    repeated. Other columns are ignored.
+    repeated, and an empty table gives no rows. Merges of equal score are made from the left, as
+    SentencePiece makes them. Other columns are ignored.
     """
     if chunk_bytes < 2 * margin(vocabulary):
         raise ValueError(f"a chunk needs at least {2 * margin(vocabulary)} bytes")

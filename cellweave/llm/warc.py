@@ -202,7 +202,8 @@ def write_archives(
     `original`.
 
     A null `html` is empty. A repeated row is written again as the same type. A null id is the
-    smallest, and is never referred to. Other columns are ignored.
+    smallest, and is never referred to. A very long page is one record, and an empty table gives no
+    captures. Other columns are ignored.
     """
     folder, schema = qualified(pages.sparkSession, folder), StructType.fromDDL(_WRITTEN)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"

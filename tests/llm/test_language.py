@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,31 @@ def test_awkward_corpus(spark):
     assert all(0 <= row.score <= (row.lang_pred != "und") for row in found)
 
 
+def test_predictions_equal_those_of_exact_sets_whatever_the_held_out_labels(spark, tmp_path):
+    langs = [("l0", "l1", "l2")[at % 3] for at in range(120)]
+    texts = [f"{speech(lang, i)} {speech('l1', -i, i % 20 + 1)}" for i, lang in enumerate(langs)]
+    held_out = [zlib.crc32(b"%d" % at) % 4 == 2 for at in range(120)]
+    counts = {lang: Counter() for lang in langs}
+    for lang, text, unseen in zip(langs, texts, held_out, strict=True):
+        counts[lang].update([] if unseen else grams(text))
+    shares = {}
+    for lang, own in counts.items():
+        total = own.total()
+        shares[lang] = {g: n / total for g, n in own.items() if n / total >= language.MIN_SHARE}
+
+    def is_typical(gram, lang):
+        top = max(own.get(gram, 0) for own in shares.values())
+        return gram in shares[lang] and shares[lang][gram] >= language.MIN_RELATIVE_SHARE * top
+
+    told = ["wrong" if unseen else lang for lang, unseen in zip(langs, held_out, strict=True)]
+    docs = documents(spark, list(enumerate(texts)), lang=told)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for row in queries.language_id(spark, str(tmp_path)).collect():
+        hits = {lang: sum(is_typical(g, lang) for g in grams(texts[row.doc_id])) for lang in shares}
+        assert hits[row.lang_pred] == max(hits.values())
+        assert row.score == pytest.approx(max(hits.values()) / sum(hits.values()), abs=1e-4)
+
+
 def test_empty_tables(spark):
     nothing = fit_filters(lessons(spark, []))
     assert in_order(identify(documents(spark, [(1, "abc")]), nothing).collect()) == [(1, "und", 0)]

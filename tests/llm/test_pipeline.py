@@ -1,5 +1,7 @@
 """The stages one after another, on a made-up corpus with one planted case for each."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -37,7 +39,8 @@ def write_corpus(spark, folder, rows):
 
 @pytest.fixture
 def stored(monkeypatch):
-    """The result of every stage that has run."""
+    """The result of every stage that has run, none of which is released."""
+    monkeypatch.setattr(corpus_pipeline, "discard", lambda *_: None)
     tables, store = [], corpus_pipeline.as_table
     monkeypatch.setattr(
         corpus_pipeline, "as_table", lambda df: tables.append(store(df)) or tables[-1]
@@ -57,6 +60,20 @@ def test_every_stage_takes_effect(spark, tmp_path, stored):
     assert all(row.round_trip for row in rows)
 
 
+def test_a_very_long_text_passes_and_spent_stages_are_released(spark, tmp_path, monkeypatch):
+    files, store, text = [], corpus_pipeline.as_table, prose("long", 60_000)
+
+    def watched(df):
+        files.append((table := store(df)).inputFiles()[0].removeprefix("file:"))
+        return table
+
+    monkeypatch.setattr(corpus_pipeline, "as_table", watched)
+    write_corpus(spark, tmp_path, [(500, text)])
+    [row] = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert load_vocabulary().processor.decode(row.token_ids) == text
+    assert [Path(file).exists() for file in files] == [False] * 4 + [True]
+
+
 def test_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

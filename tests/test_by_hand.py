@@ -5,6 +5,8 @@ from datetime import timedelta
 import pytest
 
 from cellweave.plans import evaluation, history, matrix, predictions, samples
+from cellweave.sources.tables import read_input, write_input
+from cellweave.sources.widths import declare_width
 from tests.datasets import COLUMNS, MIDNIGHT, NAN, write_tables
 
 LATER = MIDNIGHT + timedelta(hours=1)
@@ -119,8 +121,11 @@ EXPECTED = {
 
 
 @pytest.fixture(scope="module")
-def hand_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("by_hand"), dict.fromkeys(COLUMNS, []) | TABLES)
+def hand_dir(spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("by_hand"), dict.fromkeys(COLUMNS, []) | TABLES)
+    panel = declare_width(read_input(spark, folder, "cell_targets"), "targets", 4)
+    write_input(panel, folder, "cell_targets")
+    return folder
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)

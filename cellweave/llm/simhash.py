@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from cellweave.bounds import MAX_FILTER_KEYS, broadcast_if_small
 from cellweave.llm.components import connected_components
 from cellweave.llm.popcount_grid import spanning_links
 from cellweave.llm.ragged import blocks_of_rows, offsets_of, ranges
@@ -81,7 +82,7 @@ def near_duplicates(
     Returns one row per row of `docs`, repeats included: `doc_id`, `fingerprint` and `component_id`,
     the smallest id in the group. Null and empty texts share the fingerprint 0 and link like any
     other. A row without an id links too, and a group without any id has a null `component_id`.
-    Other columns are ignored.
+    A very long text is hashed whole, and an empty table gives no rows. Other columns are ignored.
     """
     return group_fingerprints(as_table(fingerprints(docs, shingle_words)), max_distance)
 
@@ -92,12 +93,22 @@ def drop_near_duplicates(
     """Keep of each group of `near_duplicates` the document with the smallest id, with all columns.
 
     Rows that share an id stay or go together, and of those that also share the text one stays. Rows
-    without an id cannot be named, and all stay.
+    without an id cannot be named, and all stay. No text is shuffled while the ids that go, or
+    that are repeated, are few enough to broadcast.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
-    first, copy = unused_name(docs, "_first"), unused_name(docs, "_copy")
-    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(first))
-    kept = docs.join(firsts, F.col("doc_id") == firsts[first], "left_semi")
-    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    once = kept.withColumn(copy, F.row_number().over(repeats)).where(F.col(copy) == 1).drop(copy)
-    return once.union(docs.where(F.col("doc_id").isNull()))
+    named, copy = unused_name(docs, "_first"), unused_name(docs, "_copy")
+    verdicts = groups.dropna(subset="doc_id").groupBy(F.col("doc_id").alias(named))
+    verdicts = verdicts.agg(F.expr("max(doc_id = component_id) AS stays"), F.count("*").alias("n"))
+    unusual = as_table(verdicts.where("NOT stays OR n > 1"))
+
+    def rows(ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(ids.select(named), MAX_FILTER_KEYS)
+        return docs.join(ids, F.col("doc_id") == F.col(named), how)
+
+    kept, repeated = rows(unusual, "left_anti"), unusual.where("stays")
+    if repeated.isEmpty():
+        return kept
+    number = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    once = rows(repeated, "left_semi").withColumn(copy, number).where(F.col(copy) == 1)
+    return kept.union(once.drop(copy))

@@ -1,5 +1,9 @@
-"""The model store: one row per tensor, with the model's score and settings, by run and fold."""
+"""The model store: one row per tensor, with the model's score and settings, by run and fold.
 
+A large tensor may come as several rows, whose `piece` orders its flat weights.
+"""
+
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +21,7 @@ from cellweave.workspace import child
 MODELS = "models"
 _SCHEMA = (
     "run_name string, fold int, score double, config string, "
-    "tensor_name string, shape array<int>, weights array<float>"
+    "tensor_name string, shape array<int>, weights array<float>, piece long"
 )
 
 
@@ -34,18 +38,19 @@ class SavedModel:
     def rows(self) -> list[tuple]:
         """The model as rows of the store."""
         labels = (self.run_name, self.fold, self.score, self.config)
-        return [(*labels, k, v.shape, v.astype("f4").ravel()) for k, v in self.tensors.items()]
+        return [(*labels, k, v.shape, v.astype("f4").ravel(), 0) for k, v in self.tensors.items()]
 
     def label(self, tensors: DataFrame) -> DataFrame:
-        """Rows of `tensor_name`, `shape` and `weights` as rows of the store for this model."""
+        """Rows of tensors, or of their pieces, as rows of the store for this model."""
         names = ("run_name", "fold", "score", "config")
         labels = [F.lit(getattr(self, name)).alias(name) for name in names]
-        return tensors.select(*labels, "tensor_name", "shape", "weights")
+        return tensors.select(*labels, "tensor_name", "shape", "weights", "piece")
 
 
 def tensor_rows(fold_models: DataFrame) -> DataFrame:
     """Unnest a table of one row per model into store rows. Models without tensors give none."""
-    return fold_models.select("run_name", "fold", "score", "config", F.inline("tensors"))
+    rows = fold_models.select("run_name", "fold", "score", "config", F.inline("tensors"))
+    return rows.withColumn("piece", F.lit(0).cast("long"))
 
 
 def integer_setting(name: str) -> Column:
@@ -94,9 +99,11 @@ def load_models(rows: DataFrame) -> list[SavedModel]:
     """Fetch the models in tensor rows, ordered by run and fold, once their size is checked."""
     n_weights = rows.agg(F.sum(F.array_size("weights"))).first()[0] or 0
     table = fetch_parameters(rows, 4 * n_weights, "model weights")
-    labels, models = table.drop_columns("weights").to_pylist(), {}
+    labels, models, pieces = table.drop_columns("weights").to_pylist(), {}, defaultdict(dict)
     for row, weights in zip(labels, table["weights"], strict=True):
         key = (row["run_name"], row["fold"])
-        model = models.setdefault(key, SavedModel(*key, row["score"], row["config"], {}))
-        model.tensors[row["tensor_name"]] = weights.values.to_numpy().reshape(row["shape"])
+        models.setdefault(key, SavedModel(*key, row["score"], row["config"], {}))
+        pieces[key, row["tensor_name"], *row["shape"]][row["piece"]] = weights.values.to_numpy()
+    for (key, name, *shape), parts in pieces.items():
+        models[key].tensors[name] = np.hstack([parts[at] for at in sorted(parts)]).reshape(shape)
     return [models[key] for key in sorted(models)]

@@ -33,7 +33,7 @@ def jaccard(one, other):
 
 
 def estimates(pairs, size):
-    sides = [fingerprints_of(pa.array(side, pa.string()), size) for side in zip(*pairs, strict=True)]
+    sides = [fingerprints_of(pa.array(own, pa.string()), size) for own in zip(*pairs, strict=True)]
     return likeness_of(*sides, size).to_numpy()
 
 

@@ -1,31 +1,44 @@
 """The arithmetic of the network's layers on one batch, with cells along the last axis.
 
 Each returns its output and a function from the output's gradient to the input's. Layers with
-parameters put the parameters' gradients into the dictionary that this function is given.
+parameters put the parameters' gradients into the `Sink` that this function is given.
 """
 
 from collections.abc import Callable
+from typing import Protocol
 
 import numpy as np
 
+
+class Sink(Protocol):
+    """Takes each tensor's finished gradient, and may change the tensor at once. A dict is one."""
+
+    def __setitem__(self, name: str, gradient: np.ndarray, /) -> None: ...
+
+
 Tensors = dict[str, np.ndarray]
-Backward = Callable[[np.ndarray, Tensors], np.ndarray]
+Backward = Callable[[np.ndarray, Sink], np.ndarray]
 Layer = Callable[[np.ndarray], tuple[np.ndarray, Backward]]
 
 # Above this, tanh(softplus(x)) is 1 even in double precision.
 _MISH_LINEAR_FROM = 20
 
 
-def mish(x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """x * tanh(ln(1 + e^x)), from a single exponential."""
+def _mish_gate(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     exp = np.exp(np.minimum(x, _MISH_LINEAR_FROM))
     gate = exp * (exp + 2)
     gate /= gate + 2
+    return gate, exp
+
+
+def mish(x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """x * tanh(ln(1 + e^x)), from a single exponential. Only `x` is kept for the way back."""
 
-    def backward(gradient: np.ndarray, _: Tensors) -> np.ndarray:
+    def backward(gradient: np.ndarray, _: Sink) -> np.ndarray:
+        gate, exp = _mish_gate(x)
         return gradient * (gate + x * (1 - gate * gate) * exp / (exp + 1))
 
-    return x * gate, backward
+    return x * _mish_gate(x)[0], backward
 
 
 def pool(x: np.ndarray) -> tuple[np.ndarray, Backward]:
@@ -38,10 +51,11 @@ def affine(tensors: Tensors, name: str) -> Layer:
     weight = tensors[f"{name}.weight"]
 
     def layer(x: np.ndarray) -> tuple[np.ndarray, Backward]:
-        def backward(gradient: np.ndarray, gradients: Tensors) -> np.ndarray:
+        def backward(gradient: np.ndarray, gradients: Sink) -> np.ndarray:
+            of_input = weight.T @ gradient
             gradients[f"{name}.weight"] = gradient @ x.T
             gradients[f"{name}.bias"] = gradient.sum(axis=1)
-            return weight.T @ gradient
+            return of_input
 
         return weight @ x + tensors[f"{name}.bias"][:, None], backward
 
@@ -52,9 +66,10 @@ def to_channels(tensors: Tensors, embedding: str, codes: np.ndarray) -> Layer:
     """Cut `[channel * place, cell]` into `[place, channel, cell]` and add each cell's embedding."""
     table = tensors[embedding]
 
-    def backward(gradient: np.ndarray, gradients: Tensors) -> np.ndarray:
-        gradients[embedding] = np.zeros_like(table)
-        np.add.at(gradients[embedding], codes, gradient.sum(axis=0).T)
+    def backward(gradient: np.ndarray, gradients: Sink) -> np.ndarray:
+        of_table = np.zeros_like(table)
+        np.add.at(of_table, codes, gradient.sum(axis=0).T)
+        gradients[embedding] = of_table
         return from_channels(gradient)[0]
 
     return lambda x: (_by_place(x, table.shape[1]) + table[codes].T, backward)
@@ -96,13 +111,14 @@ def convolution(tensors: Tensors, name: str) -> Layer:
     n_out, n_in, taps = weight.shape
 
     def layer(x: np.ndarray) -> tuple[np.ndarray, Backward]:
-        def backward(gradient: np.ndarray, gradients: Tensors) -> np.ndarray:
+        def backward(gradient: np.ndarray, gradients: Sink) -> np.ndarray:
             by_tap, flat = np.zeros((taps * n_in, n_out), x.dtype), x.reshape(-1, x.shape[2])
             for at, (used, sources) in zip(gradient, _overlaps(len(x), taps, n_in), strict=True):
                 by_tap[used] += flat[sources] @ at.T
+            of_input = _slide(weight[:, :, ::-1].swapaxes(0, 1), gradient)
             gradients[f"{name}.weight"] = by_tap.reshape(taps, n_in, n_out).T
             gradients[f"{name}.bias"] = gradient.sum(axis=0).sum(axis=1)
-            return _slide(weight[:, :, ::-1].swapaxes(0, 1), gradient)
+            return of_input
 
         output = _slide(weight, x)
         output += tensors[f"{name}.bias"][:, None]
@@ -120,7 +136,7 @@ def chain(*layers: Layer) -> Layer:
             x, step = apply(x)
             steps.append(step)
 
-        def backward(gradient: np.ndarray, gradients: Tensors) -> np.ndarray:
+        def backward(gradient: np.ndarray, gradients: Sink) -> np.ndarray:
             for step in reversed(steps):
                 gradient = step(gradient, gradients)
             return gradient

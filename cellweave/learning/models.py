@@ -1,7 +1,6 @@
 """The models that the training and scoring jobs run inside their tasks."""
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,6 +10,7 @@ from cellweave.assay import BATCH_SIZE, N_FEATURES, N_TARGETS
 from cellweave.learning.layers import (
     Backward,
     Layer,
+    Sink,
     Tensors,
     added,
     affine,
@@ -24,7 +24,6 @@ from cellweave.learning.layers import (
 from cellweave.learning.moments import Moments
 
 Shapes = dict[str, tuple[int, ...]]
-Gradients = Callable[[np.ndarray], Tensors]
 
 # Length of the projected channels, and the two kernel sizes of each of a stage's branches.
 CHANNEL_LENGTH = 16
@@ -50,6 +49,13 @@ _RANDOM_EMBEDDING = 0.15
 OFFSET_GAIN = 32
 
 
+class Gradients(Protocol):
+    """The way back through a model."""
+
+    def __call__(self, gradient: np.ndarray, into: Sink | None = None) -> Sink:
+        """From the outputs' gradient, put each tensor's `into` a sink, by default a new dict."""
+
+
 class Model(Protocol):
     """What a model must offer to be trained and scored."""
 
@@ -81,10 +87,12 @@ def flatten(model: Model, tensors: Tensors, dtype: type) -> np.ndarray:
 
 
 def unflatten(model: Model, flat: np.ndarray) -> Tensors:
-    """View the result of `flatten` as tensors again."""
-    shapes = model.shapes()
-    parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
-    return {name: part.reshape(shapes[name]) for name, part in zip(shapes, parts, strict=True)}
+    """View the result of `flatten`, or a stack of such, as tensors again."""
+    tensors, end = {}, 0
+    for name, shape in model.shapes().items():
+        start, end = end, end + math.prod(shape)
+        tensors[name] = flat[..., start:end].reshape(*flat.shape[:-1], *shape)
+    return tensors
 
 
 def _cautious_ridge(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
@@ -122,11 +130,13 @@ class Linear:
     def forward(
         self, tensors: Tensors, inputs: np.ndarray, type_codes: np.ndarray
     ) -> tuple[np.ndarray, Gradients]:
-        def gradients(gradient: np.ndarray) -> Tensors:
-            found = self.tensors_of(gradient.T @ inputs, gradient.sum(axis=0))
+        def gradients(gradient: np.ndarray, into: Sink | None = None) -> Sink:
+            found = {} if into is None else into
+            found["linear.weight"], found["linear.bias"] = gradient.T @ inputs, gradient.sum(axis=0)
             if self.n_types:
-                found["embed"] = np.zeros_like(tensors["embed"])
-                np.add.at(found["embed"], type_codes, OFFSET_GAIN * gradient)
+                of_offsets = np.zeros_like(tensors["embed"])
+                np.add.at(of_offsets, type_codes, OFFSET_GAIN * gradient)
+                found["embed"] = of_offsets
             return found
 
         outputs = inputs @ tensors["linear.weight"].T + tensors["linear.bias"]
@@ -219,8 +229,8 @@ class ConvNet:
         hidden, hidden_back = self._hidden(tensors, inputs, type_codes)
         outputs, last_back = chain(affine(tensors, "head2"), mish)(hidden)
 
-        def gradients(gradient: np.ndarray) -> Tensors:
-            found = {}
+        def gradients(gradient: np.ndarray, into: Sink | None = None) -> Sink:
+            found = {} if into is None else into
             hidden_back(last_back(gradient.T, found), found)
             return found
 
@@ -254,20 +264,25 @@ class ConvNet:
         )(inputs.T)
 
 
-def model_of(tensors: Tensors) -> Model:
-    """Work out a saved model's kind, widths and depth from its own tensors."""
-    if "linear.weight" in tensors:
-        model = Linear(*reversed(tensors["linear.weight"].shape), len(tensors.get("embed", ())))
+def model_with(shapes: Shapes) -> Model:
+    """Work out a saved model's kind, widths and depth from the shapes of its tensors."""
+    if "linear.weight" in shapes:
+        model = Linear(*reversed(shapes["linear.weight"]), shapes.get("embed", (0,))[0])
     else:
         model = ConvNet(
-            n_inputs=tensors["proj.weight"].shape[1],
-            n_outputs=len(tensors["head2.bias"]),
-            n_types=len(tensors["embed"]),
-            channels=tensors["embed"].shape[1],
-            stage_channels=len(tensors["stage0.branch0.conv1.bias"]),
-            head=(len(tensors["head0.bias"]), len(tensors["head1.bias"])),
-            n_residual=sum(name.endswith("branch0.conv0.bias") for name in tensors) - 1,
+            n_inputs=shapes["proj.weight"][1],
+            n_outputs=shapes["head2.bias"][0],
+            n_types=shapes["embed"][0],
+            channels=shapes["embed"][1],
+            stage_channels=shapes["stage0.branch0.conv1.bias"][0],
+            head=shapes["head0.bias"] + shapes["head1.bias"],
+            n_residual=sum(name.endswith("branch0.conv0.bias") for name in shapes) - 1,
         )
-    if model.shapes() != {name: tensor.shape for name, tensor in tensors.items()}:
+    if model.shapes() != shapes:
         raise ValueError(f"the tensors do not form a complete {model}")
     return model
+
+
+def model_of(tensors: Tensors) -> Model:
+    """The model whose tensors these are."""
+    return model_with({name: tensor.shape for name, tensor in tensors.items()})

@@ -1,10 +1,14 @@
-"""Applying saved models to cells, in double precision. Loaded models also score streams."""
+"""Applying saved models to cells, in double precision. Loaded models also score streams.
+
+A task holds one model at a time. Large ones are read from their store for each batch, which costs
+little beside the arithmetic, so a task's memory does not grow with the number of folds.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from cellweave.bounds import share, task_count
 from cellweave.functions.arrays import blend_rows, to_matrix, to_vectors
 from cellweave.functions.vectors import is_sound
 from cellweave.learning.layers import Tensors
-from cellweave.learning.models import Model, model_of, unflatten
+from cellweave.learning.models import Model, model_of, model_with, unflatten
 from cellweave.learning.shards import in_batches
 from cellweave.learning.state import table_loader
 from cellweave.sources.model_store import SavedModel
@@ -25,21 +29,33 @@ _CELLS_AT_ONCE = 64
 _MAX_TASK_CELLS = 65_536
 
 
-def _share_tensors(spark: SparkSession, models: Sequence[SavedModel]) -> Broadcast:
-    n_bytes = sum(tensor.nbytes for model in models for tensor in model.tensors.values())
-    return share(spark, [model.tensors for model in models], n_bytes, "model weights")
+def _share_models(
+    spark: SparkSession, models: Sequence[SavedModel]
+) -> Callable[[], list[SavedModel]]:
+    """What a task calls to get `models`. Fetched weights are broadcast, as plain arrays."""
+    held = [model.tensors if model.held_bytes else None for model in models]
+    shared = share(spark, held, sum(model.held_bytes for model in models), "model weights")
+    bare = [replace(model, tensors={}) if model.held_bytes else model for model in models]
+    return lambda: [
+        replace(model, tensors=tensors or model.tensors)
+        for model, tensors in zip(bare, shared.value, strict=True)
+    ]
 
 
-def _apply(model: Model, stored: Tensors, inputs: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    tensors = {name: tensor.astype(np.float64, copy=False) for name, tensor in stored.items()}
+def _apply(model: Model, tensors: Tensors, inputs: np.ndarray, codes: np.ndarray) -> np.ndarray:
     chunks = in_batches(np.arange(len(inputs)), _CELLS_AT_ONCE)
     return np.concatenate([model.forward(tensors, inputs[at], codes[at])[0] for at in chunks])
 
 
+def _outputs(kind: ModelOf, saved: SavedModel, inputs: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    tensors = saved.arrays(np.float64)
+    return _apply(kind(tensors), tensors, inputs, codes)
+
+
 def obstacle(models: Sequence[SavedModel]) -> Column:
     """Why a cell's `inputs` and `type_code` cannot be scored by all `models`; null if they can."""
-    width = model_of(models[0].tensors).n_inputs if models else N_FEATURES
-    type_counts = [len(model.tensors["embed"]) for model in models if "embed" in model.tensors]
+    width = model_with(models[0].shapes).n_inputs if models else N_FEATURES
+    type_counts = [model.shapes["embed"][0] for model in models if "embed" in model.shapes]
     return (
         F.when(~is_sound("inputs", width), "damaged_features")
         .when(F.col("type_code").isNull(), "no_cell_type")
@@ -59,19 +75,18 @@ def with_obstacles(
 
 def predict(cells: DataFrame, models: Sequence[SavedModel], kind: ModelOf = model_of) -> DataFrame:
     """Score `inputs` and `type_code` with every model: `(cell_id, run_name, fold, pred)`."""
-    shared = _share_tensors(cells.sparkSession, models)
-    keys = [(model.run_name, model.fold) for model in models]
+    shared = _share_models(cells.sparkSession, models)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             inputs, codes = to_matrix(batch["inputs"]), batch["type_code"].to_numpy()
-            for (run_name, fold), tensors in zip(keys, shared.value, strict=True):
+            for model in shared():
                 yield pa.record_batch(
                     {
                         "cell_id": batch["cell_id"],
-                        "run_name": pa.repeat(run_name, batch.num_rows),
-                        "fold": np.full(batch.num_rows, fold, np.int32),
-                        "pred": to_vectors(_apply(kind(tensors), tensors, inputs, codes)),
+                        "run_name": pa.repeat(model.run_name, batch.num_rows),
+                        "fold": np.full(batch.num_rows, model.fold, np.int32),
+                        "pred": to_vectors(_outputs(kind, model, inputs, codes)),
                     }
                 )
 
@@ -90,7 +105,7 @@ def predict_blend(
     It is null for a cell that has an `obstacle`, or for which some model's outputs are constant.
     Latent outputs are multiplied by `decoder` first.
     """
-    shared = _share_tensors(cells.sparkSession, models)
+    shared = _share_models(cells.sparkSession, models)
     scores = np.array([model.score for model in models])
 
     @F.arrow_udf("array<double>")
@@ -98,7 +113,7 @@ def predict_blend(
         if not ready.true_count:
             return pa.nulls(len(ready), pa.list_(pa.float64()))
         matrix, codes = to_matrix(inputs.filter(ready)), type_codes.filter(ready).to_numpy()
-        outputs = np.stack([_apply(kind(t), t, matrix, codes) for t in shared.value], axis=1)
+        outputs = np.stack([_outputs(kind, model, matrix, codes) for model in shared()], axis=1)
         outputs = outputs if decoder is None else outputs @ decoder
         counts = np.full(len(matrix), len(scores))
         blends = blend_rows(np.concatenate(outputs), np.tile(scores, len(matrix)), counts)
@@ -112,7 +127,7 @@ def predict_held_out(
     samples: DataFrame, models: Sequence[SavedModel], kind: ModelOf = model_of
 ) -> DataFrame:
     """Add `pred` from the model of each cell's own `fold`; cells of other folds are left out."""
-    shared = _share_tensors(samples.sparkSession, models)
+    shared = _share_models(samples.sparkSession, models)
     model_folds = [model.fold for model in models]
 
     @F.arrow_udf("array<double>")
@@ -120,8 +135,8 @@ def predict_held_out(
         matrix, codes = to_matrix(inputs), type_codes.to_numpy()
         groups = [np.flatnonzero(folds.to_numpy() == fold) for fold in model_folds]
         outputs = [
-            _apply(kind(tensors), tensors, matrix[rows], codes[rows])
-            for tensors, rows in zip(shared.value, groups, strict=True)
+            _outputs(kind, model, matrix[rows], codes[rows])
+            for model, rows in zip(shared(), groups, strict=True)
             if len(rows)
         ]
         return to_vectors(np.concatenate(outputs)[np.argsort(np.concatenate(groups))])

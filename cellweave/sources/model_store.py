@@ -1,30 +1,71 @@
 """The model store: one row per tensor, with the model's score and settings, by run and fold.
 
-A large tensor may come as several rows, whose `piece` orders its flat weights.
+A large tensor may come as several rows, whose `piece` orders its flat weights. Small models are
+fetched whole. Of large ones the application learns only the layout, and tasks read the weights.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellweave.bounds import arrow_table, fetch_parameters, lend, small_table
-from cellweave.sources.folders import exists
+from cellweave.bounds import arrow_table, collect_small, fetch_parameters, lend, small_table
+from cellweave.sources.folders import exists, task_file_system
 from cellweave.sources.tables import write_partitions
 from cellweave.workspace import child
 
 MODELS = "models"
+MAX_FETCHED_BYTES = 32 << 20
+_LABELS = ("run_name", "fold", "score", "config")
 _SCHEMA = (
     "run_name string, fold int, score double, config string, "
     "tensor_name string, shape array<int>, weights array<float>, piece long"
 )
 
 
+@dataclass(frozen=True)
+class StoredTensors:
+    """A model's weights, left in `files` as pieces that begin at `starts` of their tensors."""
+
+    shapes: dict[str, tuple[int, ...]]
+    starts: dict[tuple[str, int], int]
+    files: tuple[str, ...]
+
+    @classmethod
+    def listed(cls, pieces: Sequence[dict]) -> "StoredTensors":
+        """From a model's rows, in the order of `piece`, with `size` and `file` for the weights."""
+        shapes, starts, filled = {}, {}, defaultdict(int)
+        for piece in pieces:
+            name = piece["tensor_name"]
+            shapes[name], starts[name, piece["piece"]] = tuple(piece["shape"]), filled[name]
+            filled[name] += piece["size"]
+        if wrong := [name for name, shape in shapes.items() if math.prod(shape) != filled[name]]:
+            raise ValueError(f"the stored pieces do not make up the tensors {wrong}")
+        return cls(shapes, starts, tuple(sorted({unquote(piece["file"]) for piece in pieces})))
+
+    def read(self, dtype: type) -> dict[str, np.ndarray]:
+        """Fill the tensors a few pieces at a time, so that they are never held twice."""
+        tensors = {name: np.empty(shape, dtype) for name, shape in self.shapes.items()}
+        for file_system, path in map(task_file_system, self.files):
+            with pq.ParquetFile(path, filesystem=file_system, buffer_size=1 << 20) as file:
+                for rows in file.iter_batches(8, columns=["tensor_name", "piece", "weights"]):
+                    names, pieces = rows["tensor_name"].to_pylist(), rows["piece"].to_pylist()
+                    for name, piece, weights in zip(names, pieces, rows["weights"], strict=True):
+                        rest = tensors[name].reshape(-1)[self.starts[name, piece] :]
+                        rest[: len(weights)] = weights.values.to_numpy()
+        return tensors
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """One fold's weights, with its validation score and its settings as JSON text."""
@@ -33,17 +74,36 @@ class SavedModel:
     fold: int
     score: float
     config: str
-    tensors: dict[str, np.ndarray]
+    tensors: dict[str, np.ndarray] | StoredTensors
+
+    @property
+    def shapes(self) -> dict[str, tuple[int, ...]]:
+        """The shape of every tensor."""
+        if isinstance(self.tensors, StoredTensors):
+            return self.tensors.shapes
+        return {name: tensor.shape for name, tensor in self.tensors.items()}
+
+    @property
+    def held_bytes(self) -> int:
+        """The size of the weights that travel with this object."""
+        if isinstance(self.tensors, StoredTensors):
+            return 0
+        return sum(tensor.nbytes for tensor in self.tensors.values())
+
+    def arrays(self, dtype: type) -> dict[str, np.ndarray]:
+        """The tensors in the precision `dtype`. Stored ones are read by the calling process."""
+        if isinstance(self.tensors, StoredTensors):
+            return self.tensors.read(dtype)
+        return {name: tensor.astype(dtype, copy=False) for name, tensor in self.tensors.items()}
 
     def rows(self) -> list[tuple]:
         """The model as rows of the store."""
         labels = (self.run_name, self.fold, self.score, self.config)
-        return [(*labels, k, v.shape, v.astype("f4").ravel(), 0) for k, v in self.tensors.items()]
+        return [(*labels, k, v.shape, v.ravel(), 0) for k, v in self.arrays(np.float32).items()]
 
     def label(self, tensors: DataFrame) -> DataFrame:
         """Rows of tensors, or of their pieces, as rows of the store for this model."""
-        names = ("run_name", "fold", "score", "config")
-        labels = [F.lit(getattr(self, name)).alias(name) for name in names]
+        labels = [F.lit(getattr(self, name)).alias(name) for name in _LABELS]
         return tensors.select(*labels, "tensor_name", "shape", "weights", "piece")
 
 
@@ -97,7 +157,28 @@ def save_models(
 
 def load_models(rows: DataFrame) -> list[SavedModel]:
     """Fetch the models in tensor rows, ordered by run and fold, once their size is checked."""
-    n_weights = rows.agg(F.sum(F.array_size("weights"))).first()[0] or 0
+    return _fetched(rows, rows.agg(F.sum(F.array_size("weights"))).first()[0] or 0)
+
+
+def open_models(spark: SparkSession, folder: str, run_name: str | None = None) -> list[SavedModel]:
+    """The saved models, ready to score, ordered by run and fold.
+
+    Beyond `MAX_FETCHED_BYTES` in all, their weights stay in the store. Such models serve until
+    their folds are replaced there; after that, scoring with them fails.
+    """
+    if not exists(spark, child(folder, MODELS)):
+        return []
+    rows = read_models(spark, folder, run_name)
+    layout = ("tensor_name", "shape", "piece", "size(weights) size", "_metadata.file_path file")
+    pieces = collect_small(rows.selectExpr(*_LABELS, *layout), "pieces of tensors")
+    if 4 * (n_weights := sum(piece["size"] for piece in pieces)) <= MAX_FETCHED_BYTES:
+        return _fetched(rows, n_weights)
+    pieces.sort(key=lambda piece: (piece["run_name"], piece["fold"], piece["piece"] or 0))
+    by_model = groupby(pieces, itemgetter(*_LABELS))
+    return [SavedModel(*labels, StoredTensors.listed(list(own))) for labels, own in by_model]
+
+
+def _fetched(rows: DataFrame, n_weights: int) -> list[SavedModel]:
     table = fetch_parameters(rows, 4 * n_weights, "model weights")
     labels, models, pieces = table.drop_columns("weights").to_pylist(), {}, defaultdict(dict)
     for row, weights in zip(labels, table["weights"], strict=True):

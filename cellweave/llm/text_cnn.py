@@ -4,25 +4,31 @@ A word's vector is the sum of a few rows of a hashed table, some chosen by the w
 stem, so that a single collision cannot stand in for a word. Filters of several widths slide over
 the vectors. Each keeps its few highest responses (k-max pooling), which tells one stray word from
 several, and a logistic layer reads those.
+
+The table starts at zero and the filters at random. Max pooling passes gradients to a few words of a
+text only, which at first are the wrong ones. So the first epochs pool by log-sum-exp, a smooth
+maximum that gives every word a share, and more of it as the word's response grows.
 """
 
 import copy
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cellweave.llm.ragged import owners
 from cellweave.llm.texts import ASCII_NON_ALPHANUMERICS, Texts, Words, folding, mix
 
 _FOLD = folding(ASCII_NON_ALPHANUMERICS)
 _WORDS_AT_ONCE = 1 << 13
-# The chance that a text is positive without any word to blame.
-_UNEXPLAINED = 0.01
+# A word's own two rows learn more slowly than its stem's, which also serve its unseen forms.
+_ROW_PACE = np.array([[0.5], [0.5], [1], [1]], np.float32)
+# Gradients below this hardly move a table row, even if they are the first that it gets.
+_FAINT_GRADIENT = 0.01
 
 
 @dataclass(frozen=True)
@@ -35,10 +41,10 @@ class Design:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 6
     peaks: int = 3
-    # The start values count a table row up to `peaks` times per text, as pooling does, and as if
-    # it also stood that often in this many negative texts.
-    evidence_prior: float = 2.0
-    evidence_rounds: int = 8
+    # The smooth maximum of responses r is log(sum(exp(sharpness * r))).
+    smooth_epochs: int = 4
+    sharpness: float = 6.0
+    smooth_rate: float = 0.05
     batch_size: int = 32
     # The rates fade to 0 over `max_epochs`. One text in `validate_every` is set aside if that gives
     # `min_validation` of each label, and training stops at the first epoch that raises their loss.
@@ -71,43 +77,21 @@ def _highest(responses: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]
     return values.T, places.T
 
 
-def _evidence(design: Design, texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """How strongly each table row alone makes a text positive, by EM on a noisy OR of the rows.
-
-    Rows compete to explain a positive text, so those that merely accompany a cause fade away. A
-    stem that comes back within a text outweighs the text's many rare words, even with few labels.
-    """
-    seen, positives = np.full(1 << design.table_bits, design.evidence_prior * design.peaks), []
-    for text, label in zip(texts, labels, strict=True):
-        rows, counts = np.unique(text, return_counts=True)
-        counts = np.minimum(counts, design.peaks).astype(np.int32)
-        seen[rows] += counts
-        if label:
-            positives.append(np.stack([rows, counts]))
-    if not positives:
-        return np.zeros(len(seen))
-    (rows, counts), holders = np.hstack(positives), owners([part.shape[1] for part in positives])
-    strengths = np.full(len(seen), 1e-4)
-    for _ in range(design.evidence_rounds):
-        explained = 1 - (1 - _UNEXPLAINED) * np.exp(-np.bincount(holders, counts * strengths[rows]))
-        strengths *= np.bincount(rows, counts / explained[holders], len(seen)) / seen
-        alive = strengths[rows] > 1e-7
-        rows, counts, holders = rows[alive], counts[alive], holders[alive]
-    return strengths
+def _logistic(odds: float) -> float:
+    return 0.5 + 0.5 * math.tanh(odds / 2)
 
 
 class TextCnn:
     """The weights. Narrow filters are wide ones whose last positions `mask` keeps at zero."""
 
-    def __init__(self, design: Design, evidence: np.ndarray, rng: np.random.Generator):
+    def __init__(self, design: Design, rng: np.random.Generator):
         self.design, self.span = design, max(design.widths)
         widths = np.repeat(design.widths, design.filters_per_width)
         self.mask = np.repeat(np.arange(self.span) < widths[:, None], design.dimensions, axis=1)
-        self.table = np.zeros((len(evidence), design.dimensions), np.float32)
+        self.table = np.zeros((1 << design.table_bits, design.dimensions), np.float32)
         self.filters = (rng.normal(0, 0.3, self.mask.shape) * self.mask).astype(np.float32)
-        # Max pooling passes gradients to a few words only, so the first dimension starts from
-        # counts, and every filter starts by looking for it (after Li et al., 2017).
-        self.table[:, 0], self.filters[:, 0] = np.minimum(evidence, 1) / 2, 1
+        # With one weight in common, the filters do not pull a word's vector in opposite directions.
+        self.filters[:, 0] = 1
         self.biases = -rng.uniform(0, 0.6, len(widths)).astype(np.float32)
         self.readout = np.full((len(widths), design.peaks), 6 / len(widths), np.float32)
         self.offset = np.array([-4], np.float32)
@@ -134,7 +118,7 @@ class TextCnn:
         return np.maximum(peaks + self.biases[:, None], 0), places
 
     def _probability(self, activations: np.ndarray) -> float:
-        return 0.5 + 0.5 * math.tanh(float(np.vdot(activations, self.readout) + self.offset[0]) / 2)
+        return _logistic(float(np.vdot(activations, self.readout) + self.offset[0]))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The probability of label 1 for each text. One without words activates no filter."""
@@ -168,27 +152,112 @@ class TextCnn:
         dense = [of_filters, slopes.sum(axis=1), error * activations, np.array([error])]
         return dense, used.ravel(), np.tile(weights * by_word[filters, shifts], (len(used), 1))
 
+    def smooth_gradients(
+        self, rows: np.ndarray, label: int, offset: float
+    ) -> tuple[list[np.ndarray], np.ndarray]:
+        """Of the log loss of a text with words: those of the filters and `offset`, and by word.
+
+        The odds are `offset` plus the mean of the filters' smooth maxima.
+        """
+        sharpened, n_words = self.design.sharpness * self.filters, rows.shape[1]
+
+        @lru_cache(1)
+        def block(start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            windows = self._windows(rows, start)
+            responses = sharpened @ windows.T
+            shares = np.exp(responses - (peaks := responses.max(axis=1, keepdims=True)))
+            totals = shares.sum(axis=1, keepdims=True)
+            return windows, shares / totals, peaks + np.log(totals)
+
+        starts = range(0, n_words, _WORDS_AT_ONCE)
+        maxima = np.logaddexp.reduce([block(start)[2] for start in starts])
+        error = float(_logistic(float(maxima.mean()) + offset) - label)
+        of_filters = np.zeros_like(self.filters)
+        of_words = np.zeros((n_words + self.span, self.design.dimensions), np.float32)
+        for start in starts:
+            windows, shares, own_maxima = block(start)
+            slopes = shares * (np.exp(own_maxima - maxima) * (error / len(maxima)))
+            of_filters += self.design.sharpness * (slopes @ windows)
+            for shift, part in enumerate(np.hsplit(slopes.T @ sharpened, self.span)):
+                of_words[start + shift :][: len(part)] += part
+        return [of_filters * self.mask, np.array([error])], of_words[:n_words]
+
+
+class _Adam:
+    """Updates dense weights in place, by the mean of their gradients over a batch of texts."""
+
+    def __init__(self, weights: list[np.ndarray]):
+        self.weights, self.steps = weights, 0
+        self.moments = [np.zeros((2, *own.shape)) for own in weights]
+
+    def update(self, gradients: Sequence[list[np.ndarray]], rate: float) -> None:
+        self.steps += 1
+        slopes = (np.mean(each, axis=0) for each in zip(*gradients, strict=True))
+        for weights, (mean, square), slope in zip(self.weights, self.moments, slopes, strict=True):
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope**2 - square)
+            scale = np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8
+            weights -= rate * mean / (1 - 0.9**self.steps) / scale
+
+
+class _RowAdagrad:
+    """Updates a table in place. Each row has its own step size, so rare words learn too."""
+
+    def __init__(self, table: np.ndarray):
+        self.values, self.columns = table.reshape(-1), np.arange(table.shape[1])
+        self.squares = np.zeros(len(table), np.float32)
+
+    def update(self, rows: np.ndarray, of_words: np.ndarray, rate: float) -> None:
+        for start in range(0, len(of_words), _WORDS_AT_ONCE):
+            part = slice(start, start + _WORDS_AT_ONCE)
+            used, slopes = rows[:, part], of_words[part]
+            np.add.at(self.squares, used.ravel(), np.tile((slopes**2).sum(axis=1), len(used)))
+            steps = -rate * _ROW_PACE / (np.sqrt(self.squares[used]) + _FAINT_GRADIENT)
+            places = used[:, :, None] * len(self.columns) + self.columns
+            np.add.at(self.values, places.ravel(), (steps[:, :, None] * slopes).ravel())
+
+
+def _batches(numbers: Sequence[int], size: int, rng: np.random.Generator) -> list[np.ndarray]:
+    n_batches = math.ceil(len(numbers) / size)
+    return np.array_split(rng.permutation(numbers), n_batches) if n_batches else []
+
+
+def _warm_up(
+    network: TextCnn, texts: Sequence[np.ndarray], labels: np.ndarray, rng: np.random.Generator
+) -> None:
+    """Train the table and the filters under smooth pooling, if texts of both labels have words."""
+    design, worded = network.design, [at for at, text in enumerate(texts) if text.size]
+    n_positive = int(labels[worded].sum())
+    if not 0 < n_positive < len(worded):
+        return
+    # While all responses are 0, a smooth maximum is the logarithm of the number of words.
+    usual_maximum = np.log([texts[at].shape[1] for at in worded]).mean()
+    offset = np.log([n_positive / (len(worded) - n_positive)]) - usual_maximum
+    dense, sparse = _Adam([network.filters, offset]), _RowAdagrad(network.table)
+    for _ in range(design.smooth_epochs):
+        for batch in _batches(worded, design.batch_size, rng):
+            found = (network.smooth_gradients(texts[at], labels[at], offset[0]) for at in batch)
+            of_dense, of_words = zip(*found, strict=True)
+            rows = np.hstack([texts[at] for at in batch])
+            sparse.update(rows, np.vstack(of_words), design.smooth_rate)
+            dense.update(of_dense, design.learning_rate)
+
 
 def _epochs(texts: Sequence[np.ndarray], labels: np.ndarray, design: Design) -> Iterator[TextCnn]:
-    """The network after each epoch. The table learns by plain descent, and the rest by Adam."""
+    """The network after each epoch of k-max pooling, in which the table learns by plain descent."""
     rng = np.random.default_rng(design.seed)
-    network = TextCnn(design, _evidence(design, texts, labels), rng)
-    moments = [np.zeros((2, *weights.shape)) for weights in network.dense]
-    per_epoch = math.ceil(len(texts) / design.batch_size)
-    for epoch in range(design.max_epochs):
-        batches = np.array_split(rng.permutation(len(texts)), per_epoch) if texts else []
-        for step, batch in enumerate(batches, epoch * per_epoch + 1):
+    network = TextCnn(design, rng)
+    _warm_up(network, texts, labels, rng)
+    dense = _Adam(network.dense)
+    for _ in range(design.max_epochs):
+        batches = _batches(range(len(texts)), design.batch_size, rng)
+        for batch in batches:
             found = (network.gradients(texts[i], labels[i]) for i in batch)
-            dense, rows, sparse = zip(*found, strict=True)
-            fading = 1 - (step - 1) / (design.max_epochs * per_epoch)
+            of_dense, rows, sparse = zip(*found, strict=True)
+            fading = 1 - dense.steps / (design.max_epochs * len(batches))
             change = np.concatenate(sparse) * (-fading * design.embedding_rate / len(batch))
             np.add.at(network.table, np.concatenate(rows), change.astype(np.float32))
-            slopes = (np.mean(each, axis=0) for each in zip(*dense, strict=True))
-            for weights, (mean, square), slope in zip(network.dense, moments, slopes, strict=True):
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope**2 - square)
-                scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
-                weights -= fading * design.learning_rate * mean / (1 - 0.9**step) / scale
+            dense.update(of_dense, fading * design.learning_rate)
         yield network
 
 

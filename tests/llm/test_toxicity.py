@@ -31,7 +31,7 @@ def with_phrases(seed, phrases):
 
 def random_network():
     rng = np.random.default_rng(0)
-    network = TextCnn(Design(table_bits=10), np.zeros(1 << 10), rng)
+    network = TextCnn(Design(table_bits=10), rng)
     network.table[:] = rng.normal(0, 0.1, network.table.shape)
     network.readout[:], network.offset[:] = rng.normal(0, 0.2, network.readout.shape), 0
     return network
@@ -51,6 +51,45 @@ def test_gradients_match_finite_differences():
         assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(np.linalg.norm(gradient), rel=0.02)
 
 
+@pytest.mark.parametrize("words_at_once", [7, 100])
+def test_smooth_gradients_match_finite_differences(monkeypatch, words_at_once):
+    monkeypatch.setattr(text_cnn, "_WORDS_AT_ONCE", words_at_once)
+    network = random_network()
+    [rows] = network.design.table_rows(pa.array([prose(0, 30)]))
+
+    def loss():
+        vectors = np.pad(network.table[rows].sum(axis=0, dtype=float), [(0, 2), (0, 0)])
+        responses = np.array([network.filters @ vectors[at : at + 3].ravel() for at in range(30)])
+        maxima = np.log(np.exp(network.design.sharpness * responses).sum(axis=0))
+        return np.logaddexp(0, 5 - maxima.mean())
+
+    (of_filters, _), of_words = network.smooth_gradients(rows, 1, -5)
+    of_table = np.zeros(network.table.shape)
+    np.add.at(of_table, rows.ravel(), np.tile(of_words, (len(rows), 1)))
+    for weights, gradient in ((network.filters, of_filters), (network.table, of_table)):
+        direction, start, losses = gradient / np.linalg.norm(gradient), weights.copy(), []
+        for step in (1e-3, -1e-3, 0):
+            weights[:] = start + step * direction
+            losses.append(loss())
+        assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(np.linalg.norm(gradient), rel=0.01)
+
+
+def test_the_ranking_comes_from_the_updates_alone():
+    truth = np.arange(300) % 2
+    texts = pa.array([with_phrases(i, INSULTS[: 2 * y]) for i, y in enumerate(truth)])
+    rows, frozen = Design().table_rows(texts[:200]), Design(smooth_rate=0, embedding_rate=0)
+    assert len(text_cnn.train(rows, truth[:200], frozen)(texts[200:]).unique()) == 1
+    scores = text_cnn.train(rows, truth[:200], Design())(texts[200:]).to_numpy()
+    assert ((scores >= 0.5) == truth[200:]).all()
+
+
+@pytest.mark.parametrize("truth", [(0, 0, 0), (1, 1, 1), (1, 0, 0)])
+def test_one_label_or_texts_without_words_still_give_scores(truth):
+    texts = pa.array(["", None, prose(3, 20)])
+    scores = text_cnn.train(Design().table_rows(texts), np.array(truth), Design())(texts)
+    assert all(0 < score < 1 for score in scores.to_pylist())
+
+
 def test_pooling_in_blocks_equals_pooling_at_once(monkeypatch):
     network, texts = random_network(), pa.array([prose(1, 500), "one", "", None])
     at_once = network(texts).to_pylist()

@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -13,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# A table carries its folder under this name. A register here would travel with the code of tasks.
+_OWN_FOLDER = "_cellweave_folder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,14 +63,14 @@ def as_table(df: DataFrame) -> DataFrame:
     file_system, own = locate(df.sparkSession, folder)
     file_system.deleteOnExit(own)
     table = df.sparkSession.read.schema(df.schema).parquet(folder)
-    _table_folders[table] = folder
+    vars(table)[_OWN_FOLDER] = folder
     return table
 
 
 def discard(*tables: DataFrame) -> None:
     """Free the folders of results of `as_table` that nothing will read again."""
     for table in tables:
-        file_system, own = locate(table.sparkSession, _table_folders.pop(table))
+        file_system, own = locate(table.sparkSession, vars(table).pop(_OWN_FOLDER))
         file_system.cancelDeleteOnExit(own)
         file_system.delete(own, True)
 

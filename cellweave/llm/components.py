@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.llm.texts import mix
-from cellweave.workspace import as_table
+from cellweave.workspace import as_table, discard
 
 _LINKS_AT_ONCE = 1 << 20
 
@@ -52,8 +52,11 @@ def _local_stars(links: DataFrame, salt: int) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give every `node` of the undirected links `a`, `b` a `label`: one node of its component."""
-    rounds = []
+    """Give every `node` of the undirected links `a`, `b` a `label`: one node of its component.
+
+    Of each round only the table of leaders stays stored, and those shrink from round to round.
+    """
+    rounds, own_links = [], []
     while not rounds or not links.isEmpty():
         stars = as_table(_local_stars(links, salt=len(rounds)))
         leaders = as_table(stars.groupBy("node").agg(F.min_by("root", "rank").alias("label")))
@@ -62,6 +65,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = merged.join(leaders.toDF("root", "b"), "root")
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         links = as_table(merged.where("a != b").select(*ends).distinct())
+        discard(stars, *own_links)
+        own_links = [links]
+    discard(*own_links)
     labels = rounds.pop()
     for leaders in reversed(rounds):
         later = leaders.join(labels.toDF("label", "final"), "label", "left")

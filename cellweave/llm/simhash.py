@@ -15,7 +15,7 @@ from cellweave.llm.popcount_grid import spanning_links
 from cellweave.llm.ragged import blocks_of_rows, offsets_of, ranges
 from cellweave.llm.tasks import id_and_text, text_function, unused_name
 from cellweave.llm.texts import Texts, Words, folding
-from cellweave.workspace import as_table
+from cellweave.workspace import as_table, discard
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -68,6 +68,7 @@ def group_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     labels = connected_components(links).toDF("fingerprint", "label")
     labelled = points.join(labels, "fingerprint", "left")
     labelled = as_table(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
+    discard(points, links)
     firsts = as_table(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")))
     # Both sides of these joins are stored, which lets adaptive execution split their hot keys.
     components = labelled.join(firsts, "label").select("fingerprint", "component_id")

@@ -16,6 +16,7 @@ from cellweave.llm import (
     toxicity,
     vector_search,
     warc,
+    warc_scan,
 )
 from cellweave.workspace import child, new_folder
 
@@ -122,6 +123,21 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return records.select("page_id", size, "payload_digest", "record_type", "refers_to")
 
 
+def rescan_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages, then list their captures again from the archive files alone.
+
+    `stored_bytes` is the record's compressed size, and `has_payload` says whether the archives hold
+    its payload, in the record itself or in the one that it revisits.
+    """
+    folder = out_dir or new_folder(spark, "warc")
+    written = warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    return warc_scan.scan_archives(written.select("record.archive"), folder).select(
+        *("page_id", "url", "record_type", "digest"),
+        F.col("record.length").alias("stored_bytes"),
+        F.expr("record_type = 'response' OR original IS NOT NULL").alias("has_payload"),
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, learned without a held-out quarter."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)

@@ -2,13 +2,16 @@
 
 import gzip
 import random
+import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from cellweave.llm import queries
 from cellweave.llm.capture_index import build_index, look_up
-from cellweave.llm.warc import ARCHIVES, payload_digest, read_records, write_archives
+from cellweave.llm.warc import ARCHIVES, GZIP_WINDOW, payload_digest, read_records, write_archives
 from cellweave.llm.warc_scan import gzip_members, scan_archives
 from tests.llm.corpora import in_order
 from tests.llm.test_warc import PAGES, pages
@@ -51,6 +54,21 @@ def test_a_scan_recovers_the_captures_that_were_written(spark, tmp_path):
     assert in_order(scan_archives(names, str(tmp_path)).collect()) == in_order(written)
 
 
+@pytest.mark.parametrize("rows", [PAGES, []], ids=["odd pages", "no pages"])
+def test_a_rescan_accounts_for_every_page_and_every_stored_byte(spark, tmp_path, rows):
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.rescan_archives(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    expected = [(page_id, payload_digest((html or "").encode())) for page_id, _, html in rows]
+    assert Counter((row.page_id, row.digest) for row in found) == Counter(expected)
+    assert all(row.has_payload for row in found)
+    n_bytes = 0
+    for file in (tmp_path / "out" / ARCHIVES).glob("*.warc.gz"):
+        first = zlib.decompressobj(GZIP_WINDOW)
+        assert b"WARC-Type: warcinfo" in first.decompress(file.read_bytes())
+        n_bytes += len(first.unused_data)
+    assert sum(row.stored_bytes for row in found) == n_bytes
+
+
 def test_a_crawl_is_indexed_and_read_with_its_revisits(spark, tmp_path):
     first = [
         record("request", 0),

@@ -38,7 +38,7 @@ def folds_of(network, run_name):
     return [SavedModel(run_name, at, 0.5 + at / 8, "{}", start) for at, start in enumerate(starts)]
 
 
-@pytest.mark.parametrize("model", [NARROW, Linear(), Linear(n_types=3)])
+@pytest.mark.parametrize("model", [NARROW, Linear(), Linear(n_types=3), WIDE])
 def test_updates_tensor_by_tensor_equal_those_of_the_whole_gradient(model):
     recipe = Recipe(model, from_scratch=True)
     piecewise, whole = recipe.start(0, None), recipe.start(0, None)

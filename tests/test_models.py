@@ -3,6 +3,7 @@
 import math
 import subprocess
 import sys
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -13,9 +14,9 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
 from cellweave.functions.sparse import SparseBatch
-from cellweave.learning.layers import mish
+from cellweave.learning.layers import mish, mish_with_slope
 from cellweave.learning.losses import LOSSES, pearson_loss
-from cellweave.learning.models import FULL_WIDTHS, ConvNet, Linear, model_of
+from cellweave.learning.models import FULL_WIDTHS, ConvNet, Linear, model_of, outputs_of
 from cellweave.learning.settings import Settings, start_state, update
 from tests import brute_force
 
@@ -42,6 +43,24 @@ def test_network_matches_its_definition(n_cells):
     assert_allclose(outputs, brute_force.network(tensors, inputs, codes), atol=1e-12)
 
 
+def test_the_way_back_needs_no_new_exponential(monkeypatch):
+    x = np.array([-1e4, -2, 0, 0.3, 19, 21, 1e4], "f4")
+    (plain, plain_back), (kept, kept_back) = mish(x), mish_with_slope(x)
+    expected = plain_back(x, {})
+    monkeypatch.delattr(np, "exp")
+    assert (kept == plain).all() and (kept_back(x, {}) == expected).all()
+
+
+def test_outputs_alone_are_the_same_and_keep_no_activations():
+    network, rng = ConvNet(), np.random.default_rng(0)
+    batch = random_tensors(network, rng), rng.normal(size=(64, 256)), rng.integers(7, size=64)
+    tracemalloc.start()
+    alone, lean = outputs_of(network, *batch), tracemalloc.get_traced_memory()[1]
+    outputs, full = network.forward(*batch)[0], tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (alone == outputs).all() and lean < full / 3
+
+
 @pytest.mark.parametrize("model", [SMALL_NETWORK, Linear(6, 5)], ids=["network", "linear"])
 def test_gradient_of_every_tensor_matches_finite_differences(model):
     rng = np.random.default_rng(1)

@@ -35,7 +35,6 @@ from cellweave.llm.stretches import Cutter
 from cellweave.llm.suffix_array import common_prefixes, sort_suffixes
 from cellweave.llm.tasks import (
     id_and_text,
-    releasing_shuffles,
     shipped,
     shuffle_width,
     text_function,
@@ -44,7 +43,7 @@ from cellweave.llm.tasks import (
     use_small_batches,
 )
 from cellweave.llm.texts import Texts, mix
-from cellweave.workspace import as_table
+from cellweave.workspace import as_table, releasing_shuffles
 
 MIN_REPEAT_BYTES = 50
 

@@ -1,8 +1,29 @@
 """Conversions between Arrow list columns and NumPy matrices, and row-wise arithmetic."""
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
+# Arithmetic makes several copies of its rows in double precision, so it takes this many at a time.
+PORTION_ROWS = 1024
+
+
+def portions(n_rows: int) -> list[slice]:
+    """Cut `n_rows` into stretches of at most `PORTION_ROWS`."""
+    return [slice(start, start + PORTION_ROWS) for start in range(0, n_rows, PORTION_ROWS)]
+
+
+def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches`, without a copy, in batches that are small and never empty."""
+    return (batch[rows] for batch in batches for rows in portions(len(batch)))
+
+
+def by_portions(kernel: Callable[..., pa.Array], *columns: pa.Array | np.ndarray) -> pa.Array:
+    """Apply a row-wise `kernel` to equally long `columns`, one portion after another."""
+    parts = portions(max(len(columns[0]), 1))
+    return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in parts])
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """Stack a list column of one width into a matrix with a row per list."""

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cellweave.bounds import require_shareable
-from cellweave.functions.arrays import to_matrix
+from cellweave.functions.arrays import in_portions, to_matrix
 from cellweave.operators.array_sums import sum_arrays
 
 
@@ -68,7 +68,7 @@ def fold_moments(samples: DataFrame, n_inputs: int) -> FoldMoments:
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
         totals = {}
-        for batch in batches:
+        for batch in in_portions(batches):
             inputs, targets = to_matrix(batch["inputs"]), to_matrix(batch["targets"])
             folds = batch["fold"].to_numpy()
             for fold in np.unique(folds):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.arrays import to_matrix
+from cellweave.functions.arrays import PORTION_ROWS, in_portions, to_matrix
 from cellweave.workspace import cached
 
 # Up to ten listed values, Spark skips the cached batches that a filter on `block` excludes.
@@ -42,7 +42,7 @@ def model_columns(samples: DataFrame) -> DataFrame:
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each stretch of cells with one block and fold into a single row."""
-    for batch in filter(len, batches):
+    for batch in in_portions(batches):
         columns = {
             name: to_matrix(batch[name], batch[name].type.value_type.to_pandas_dtype())
             for name in ("inputs", "targets")
@@ -60,7 +60,12 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (np.load(io.BytesIO(row.as_buffer())) for batch in batches for row in batch["cells"])
+    """The cells of each packed row, as a view of the batch that it came in."""
+    for data in (row.as_buffer() for batch in batches for row in batch["cells"]):
+        file = pa.BufferReader(data)
+        np.lib.format.read_magic(file)
+        *_, dtype = np.lib.format.read_array_header_1_0(file)
+        yield np.frombuffer(data, dtype, offset=file.tell())
 
 
 @dataclass(frozen=True)
@@ -113,11 +118,15 @@ def shuffled_batches(
     batches: Iterator[pa.RecordBatch], size: int, rng: np.random.Generator
 ) -> Iterator[MiniBatch]:
     """Cut the cells of one shard and round, in a random order, into batches to train on."""
-    if blocks := list(_unpacked(batches)):
-        cells = np.concatenate(blocks)
-        blocks.clear()
-        for rows in in_batches(rng.permutation(len(cells)), size):
-            yield _mini_batch(cells[rows], held_out=False)
+    blocks = list(_unpacked(batches))
+    starts = np.cumsum([0, *map(len, blocks)])
+    for chosen in in_batches(rng.permutation(starts[-1]), size * max(1, PORTION_ROWS // size)):
+        cells = np.empty(len(chosen), blocks[0].dtype)
+        sources = np.searchsorted(starts, chosen, "right") - 1
+        for at in np.unique(sources):
+            own = np.flatnonzero(sources == at)
+            cells.put(own, blocks[at].take(chosen[own] - starts[at]))
+        yield from (_mini_batch(rows, held_out=False) for rows in in_batches(cells, size))
 
 
 def ordered_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[MiniBatch]:

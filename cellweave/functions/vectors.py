@@ -11,7 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellweave.functions.arrays import blend_rows, row_dots, standardize_rows, to_matrix, to_vectors
+from cellweave.functions.arrays import (
+    blend_rows,
+    by_portions,
+    row_dots,
+    standardize_rows,
+    to_matrix,
+    to_vectors,
+)
 
 ColumnOrName = Column | str
 
@@ -115,14 +122,17 @@ def pearson(
     A latent prediction is multiplied by `decoder` first.
     """
 
-    @F.arrow_udf("double")
-    def correlate(left: pa.Array, right: pa.Array) -> pa.Array:
+    def of_portion(left: pa.Array, right: pa.Array) -> pa.Array:
         a, a_deviation = standardize_rows(to_matrix(left))
         outputs = to_matrix(right)
         b, b_deviation = standardize_rows(outputs if decoder is None else outputs @ decoder)
         correlations = np.clip(row_dots(a, b) / a.shape[1], -1, 1)
         return pa.array(correlations, mask=(a_deviation == 0) | (b_deviation == 0))
 
+    @F.arrow_udf("double")
+    def correlate(left: pa.Array, right: pa.Array) -> pa.Array:
+        return by_portions(of_portion, left, right)
+
     return correlate(truth, prediction)
 
 
@@ -131,7 +141,7 @@ def times_matrix(vector: ColumnOrName, matrix: np.ndarray) -> Column:
 
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
-        return to_vectors(to_matrix(vectors) @ matrix)
+        return by_portions(lambda rows: to_vectors(to_matrix(rows) @ matrix), vectors)
 
     return multiply(vector)
 

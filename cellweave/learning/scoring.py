@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellweave.assay import N_FEATURES
 from cellweave.bounds import share, task_count
-from cellweave.functions.arrays import blend_rows, to_matrix, to_vectors
+from cellweave.functions.arrays import blend_rows, by_portions, to_matrix, to_vectors
 from cellweave.functions.vectors import is_sound
 from cellweave.learning.layers import Tensors
 from cellweave.learning.models import Model, model_of, model_with, outputs_of, unflatten
@@ -42,12 +42,12 @@ def _share_models(
     ]
 
 
-def _apply(model: Model, tensors: Tensors, inputs: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    chunks = in_batches(np.arange(len(inputs)), _CELLS_AT_ONCE)
-    return np.concatenate([outputs_of(model, tensors, inputs[at], codes[at]) for at in chunks])
+def _apply(model: Model, tensors: Tensors, inputs: pa.Array, codes: np.ndarray) -> np.ndarray:
+    chunks = zip(in_batches(inputs, _CELLS_AT_ONCE), in_batches(codes, _CELLS_AT_ONCE), strict=True)
+    return np.concatenate([outputs_of(model, tensors, to_matrix(x), own) for x, own in chunks])
 
 
-def _outputs(kind: ModelOf, saved: SavedModel, inputs: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def _outputs(kind: ModelOf, saved: SavedModel, inputs: pa.Array, codes: np.ndarray) -> np.ndarray:
     tensors = saved.arrays(np.float64)
     return _apply(kind(tensors), tensors, inputs, codes)
 
@@ -79,7 +79,7 @@ def predict(cells: DataFrame, models: Sequence[SavedModel], kind: ModelOf = mode
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs, codes = to_matrix(batch["inputs"]), batch["type_code"].to_numpy()
+            inputs, codes = batch["inputs"], batch["type_code"].to_numpy()
             for model in shared():
                 yield pa.record_batch(
                     {
@@ -108,15 +108,18 @@ def predict_blend(
     shared = _share_models(cells.sparkSession, models)
     scores = np.array([model.score for model in models])
 
+    def mix(outputs: np.ndarray) -> pa.Array:
+        outputs = outputs if decoder is None else outputs @ decoder
+        counts = np.full(len(outputs), len(scores))
+        return blend_rows(np.concatenate(outputs), np.tile(scores, len(outputs)), counts)
+
     @F.arrow_udf("array<double>")
     def blend(inputs: pa.Array, type_codes: pa.Array, ready: pa.Array) -> pa.Array:
         if not ready.true_count:
             return pa.nulls(len(ready), pa.list_(pa.float64()))
-        matrix, codes = to_matrix(inputs.filter(ready)), type_codes.filter(ready).to_numpy()
-        outputs = np.stack([_outputs(kind, model, matrix, codes) for model in shared()], axis=1)
-        outputs = outputs if decoder is None else outputs @ decoder
-        counts = np.full(len(matrix), len(scores))
-        blends = blend_rows(np.concatenate(outputs), np.tile(scores, len(matrix)), counts)
+        sound, codes = inputs.filter(ready), type_codes.filter(ready).to_numpy()
+        outputs = np.stack([_outputs(kind, model, sound, codes) for model in shared()], axis=1)
+        blends = by_portions(mix, outputs)
         scored = ready.to_numpy(zero_copy_only=False)
         return blends.take(pa.array(np.cumsum(scored) - 1, mask=~scored))
 
@@ -132,10 +135,10 @@ def predict_held_out(
 
     @F.arrow_udf("array<double>")
     def score(inputs: pa.Array, type_codes: pa.Array, folds: pa.Array) -> pa.Array:
-        matrix, codes = to_matrix(inputs), type_codes.to_numpy()
+        codes = type_codes.to_numpy()
         groups = [np.flatnonzero(folds.to_numpy() == fold) for fold in model_folds]
         outputs = [
-            _outputs(kind, model, matrix[rows], codes[rows])
+            _outputs(kind, model, inputs.take(rows), codes[rows])
             for model, rows in zip(shared(), groups, strict=True)
             if len(rows)
         ]
@@ -155,7 +158,7 @@ def predict_from_state(cells: DataFrame, model: Model, path: str) -> DataFrame:
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         tensors = unflatten(model, load()[0].astype(np.float64))
         for inputs, type_codes in batches:
-            yield to_vectors(_apply(model, tensors, to_matrix(inputs), type_codes.to_numpy()))
+            yield to_vectors(_apply(model, tensors, inputs, type_codes.to_numpy()))
 
     n_tasks = task_count(spark, cells.count(), _CELLS_AT_ONCE // 2, _MAX_TASK_CELLS)
     # The mark keeps Catalyst from running the network again for every use of its outputs.

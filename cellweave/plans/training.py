@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellweave.assay import N_LATENT, TEST
 from cellweave.bounds import small_table
+from cellweave.functions.arrays import PORTION_ROWS
 from cellweave.functions.vectors import pearson, times_matrix, z_scores
 from cellweave.learning.baselines import group_mean_scores, ridge_scores
 from cellweave.learning.descent import Descent, descend
@@ -32,7 +33,7 @@ from cellweave.plans.features import fit_target_basis
 from cellweave.plans.inputs import ALPHA, BETA, Inputs
 from cellweave.sources.model_store import SavedModel, save_models
 from cellweave.sources.tables import read_table, write_table
-from cellweave.workspace import as_table, materialize, new_folder
+from cellweave.workspace import as_table, in_short_batches, materialize, new_folder
 
 NETWORK_RUN = "network"
 FULL_SIZE_RUN = "full_size"
@@ -221,7 +222,9 @@ def latent_train_and_predict(
     cells = with_obstacles(features, inputs.coded_cohort(), models).where("obstacle IS NULL")
     blends = predict_blend(cells, models, decoder)
     tested = blends.select("cell_id", F.lit(TEST).alias("role"), F.col("blend").alias("pred"))
-    return trained.unionByName(tested, allowMissingColumns=True)
+    # A task has a worker for scoring and one for decoding, and each holds whole batches.
+    with in_short_batches(spark, PORTION_ROWS):
+        return as_table(trained.unionByName(tested, allowMissingColumns=True))
 
 
 def cross_validate_stacker(

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 # A table carries its folder under this name. A register here would travel with the code of tasks.
 _OWN_FOLDER = "_cellweave_folder"
@@ -77,14 +78,23 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of the enclosed writes as soon as each has finished."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _with_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(key, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of the enclosed writes as soon as each has finished."""
+    return _with_setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def in_short_batches(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Have the enclosed actions hand at most `n_rows` at a time to their Python workers."""
+    return _with_setting(spark, _BATCH_ROWS, n_rows)
 
 
 def with_fixed_partitions(df: DataFrame) -> DataFrame:

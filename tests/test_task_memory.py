@@ -5,10 +5,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from numpy.testing import assert_array_equal
+from numpy.testing import assert_allclose, assert_array_equal
 
+from cellweave.functions import vectors
 from cellweave.functions.arrays import to_vectors
 from cellweave.learning import shards
+from tests import brute_force
 
 VALUES = np.random.default_rng(0).normal(size=(20_000, 140)).astype("f4")
 
@@ -37,3 +39,12 @@ def test_a_shard_is_shuffled_without_a_copy_of_its_cells():
     order, peak = traced(epoch)
     assert_array_equal(order, np.random.default_rng(1).permutation(len(VALUES)).reshape(-1, 100))
     assert peak < VALUES.nbytes / 2
+
+
+def test_decoded_correlations_need_no_copy_of_the_batch(monkeypatch):
+    monkeypatch.setattr(vectors.F, "arrow_udf", lambda _: lambda kernel: kernel)
+    latent, decoder = VALUES[:, :16].astype(float), VALUES[:16].astype(float)
+    columns = to_vectors(VALUES), to_vectors(latent)
+    found, peak = traced(lambda: vectors.pearson(*columns, decoder))
+    assert_allclose(found, brute_force.pearson(latent @ decoder, VALUES.astype(float)), atol=1e-12)
+    assert peak < VALUES.nbytes

@@ -8,7 +8,8 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
 from cellweave.bounds import small_table
-from cellweave.learning.models import ConvNet, Linear
+from cellweave.learning.layers import in_double_precision
+from cellweave.learning.models import ConvNet, Linear, outputs_of
 from cellweave.learning.scoring import obstacle, predict, predict_blend, predict_held_out
 from cellweave.learning.settings import update
 from cellweave.learning.shards import MiniBatch
@@ -59,6 +60,18 @@ def test_an_update_needs_less_memory_than_a_whole_gradient():
     assert peak < 0.6 * state[0].nbytes
 
 
+def test_scoring_does_not_copy_the_kernels_for_every_batch():
+    start = WIDE.random_start(np.random.default_rng(0))
+    batch, tensors = (INPUTS.astype(float), CODES), in_double_precision(start)
+    tracemalloc.start()
+    outputs = outputs_of(WIDE, tensors, *batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    plain = {name: tensor.astype(float) for name, tensor in start.items()}
+    assert_array_equal(outputs, WIDE.forward(plain, *batch)[0])
+    assert peak < tensors["stage1.branch2.conv0.weight"].nbytes
+
+
 def test_large_models_are_blended_without_being_fetched(spark, cells, out_dir, monkeypatch):
     saved = folds_of(WIDE, "wide")
     save_models(spark, saved, out_dir)

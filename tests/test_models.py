@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
 from cellweave.functions.sparse import SparseBatch
-from cellweave.learning.layers import mish, mish_with_slope
+from cellweave.learning.layers import convolution, mish, mish_with_slope
 from cellweave.learning.losses import LOSSES, pearson_loss
 from cellweave.learning.models import FULL_WIDTHS, ConvNet, Linear, model_of, outputs_of
 from cellweave.learning.settings import Settings, start_state, update
@@ -43,6 +43,23 @@ def test_network_matches_its_definition(n_cells):
     assert_allclose(outputs, brute_force.network(tensors, inputs, codes), atol=1e-12)
 
 
+@pytest.mark.parametrize(("places", "taps", "n_calls"), [(16, 3, 3), (8, 5, 5), (8, 15, 1)])
+def test_a_convolution_multiplies_like_places_in_one_call(monkeypatch, places, taps, n_calls):
+    rng, calls, matmul = np.random.default_rng(0), [], np.matmul
+    weight, x = rng.normal(size=(4, 3, taps)), rng.normal(size=(places, 3, 9))
+    slope = rng.normal(size=(places, 4, 9))
+    monkeypatch.setattr(np, "matmul", lambda *xs, **more: calls.append(1) or matmul(*xs, **more))
+    output, backward = convolution({"c.weight": weight, "c.bias": np.zeros(4)}, "c")(x)
+    of_input = backward(slope, found := {})
+    assert len(calls) == 3 * n_calls
+
+    padded = np.pad(x, [(taps // 2, taps // 2), (0, 0), (0, 0)])
+    windows = np.lib.stride_tricks.sliding_window_view(padded, taps, axis=0)
+    assert_allclose(output, np.einsum("oit,pict->poc", weight, windows), atol=1e-12)
+    assert_allclose(found["c.weight"], np.einsum("poc,pict->oit", slope, windows), atol=1e-12)
+    assert (of_input * x).sum() == pytest.approx((output * slope).sum(), rel=1e-10)
+
+
 def test_the_way_back_needs_no_new_exponential(monkeypatch):
     x = np.array([-1e4, -2, 0, 0.3, 19, 21, 1e4], "f4")
     (plain, plain_back), (kept, kept_back) = mish(x), mish_with_slope(x)

@@ -21,7 +21,7 @@ from cellweave.learning.training import Recipe
 from cellweave.operators import array_sums, decomposition, ordering
 from cellweave.operators.ordering import number_rows
 from cellweave.operators.skew import look_up, with_group_totals
-from cellweave.operators.submission import paginate
+from cellweave.operators.submission import lay_over, paginate, result_rows
 from cellweave.plans import evaluation, features, history, matrix, predictions, samples, training
 from cellweave.workspace import shared_folder
 
@@ -115,6 +115,17 @@ def test_gaps_between_keys_crowd_no_window_and_empty_no_page(spark, monkeypatch,
     assert max(largest) <= 8192
 
 
+def test_a_few_wide_gaps_do_not_have_the_template_numbered_afresh(spark, plan_of):
+    spaced = spark.range(30_000).selectExpr(f"id + (id div 7001 - 2) * {2**40} AS row_id")
+    pages = paginate(spaced.selectExpr("row_id", "row_id AS line_no", "-1D AS target"))
+    assert "Window" not in plan_of(pages)
+    blend = "CAST(sequence(3 * id, 3 * id + 2) AS array<double>) AS blend"
+    blends = spark.range(9000).selectExpr("id AS split_pos", blend)
+    rows = result_rows(lay_over(pages, blends, 3)).toArrow().sort_by("row_id")
+    assert_array_equal(rows["pos"], range(30_000))
+    assert_array_equal(rows["target"], [*range(27_000), *3000 * [-1]])
+
+
 def test_the_packed_matrix_is_written_once_and_not_shuffled_again(
     spark, tiny_dir, plan_of, monkeypatch
 ):
